@@ -42,7 +42,15 @@ def whole_seconds(duration: Column) -> Column:
     return duration.cast("bigint")
 
 
-def slot_number(time: Column, length: timedelta) -> Column:
-    """Numbers consecutive slots of equal length. Two times in one slot lie less than `length` apart."""
-    seconds = F.floor((time - midnight(_EPOCH)).cast("decimal(18,6)"))
-    return F.floor(seconds.cast("bigint") / length.total_seconds())
+def micros(duration: timedelta) -> int:
+    return duration // timedelta(microseconds=1)
+
+
+def epoch_micros(time: Column) -> Column:
+    """Microseconds since 1970. Spark's `unix_micros` would first place the time in the session's zone."""
+    return ((time - midnight(_EPOCH)).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
+def slot_of(time: Column, length: timedelta) -> Column:
+    """Cuts time into consecutive slots of equal length, so that two times in one slot lie less than `length` apart."""
+    return epoch_micros(time) - F.pmod(epoch_micros(time), F.lit(micros(length)))

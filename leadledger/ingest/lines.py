@@ -66,9 +66,9 @@ def _checked(lines: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def accepted_rows(lines: DataFrame, feed: str) -> DataFrame:
-    """The feed's typed table: one row per line without a fault, with the line's `seq`. Repeated lines all stay."""
-    return _checked(lines, feed).where(F.col("fault").isNull()).select(*FORMATS[feed].raw_schema.names)
+def accepted_rows(lines: DataFrame, feed: str, *line_columns: str) -> DataFrame:
+    """The feed's typed table: a row for each line without a fault, with its `seq` and any further `line_columns`."""
+    return _checked(lines, feed).where(F.col("fault").isNull()).select(*FORMATS[feed].raw_schema.names, *line_columns)
 
 
 def rejected_rows(lines: DataFrame, feeds: Iterable[str] = ALL_FEEDS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task, and joining in spite of them.
+"""Finding the keys that hold too many rows for one task, and grouping and joining in spite of them.
 
 Nearly all keys have a handful of rows and are best served by one plain shuffle. A few, such as the CRM's guest
 account, hold a large share of a table. Operators look these up first and spread only their rows over many tasks.
@@ -7,12 +7,16 @@ Which keys are called busy changes the plan, never the result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadledger.operators.joins import null_safe_join
+
+Transform = Callable[[DataFrame], DataFrame]
+
 BUSY_ROWS_SETTING = "spark.leadledger.busyKeyRows"
 DEFAULT_BUSY_ROWS = 50_000
 
@@ -57,6 +61,37 @@ def find_busy_keys(rows: DataFrame, key: str) -> BusyKeys:
     return BusyKeys(tuple(row[key] for row in heaviest.collect()))
 
 
+def per_key(
+    rows: DataFrame, key: str, build: Transform, build_busy: Transform | None = None, busy: BusyKeys | None = None
+) -> DataFrame:
+    """Apply a transformation that treats each key on its own, by the route that suits each key.
+
+    The rows of ordinary keys are shuffled by key once, so all windows and groupings in `build` that include the key
+    need no further shuffle. The rows of busy keys go to `build_busy`, or else to `build`, as they lie; it must reduce
+    them in groups finer than the key. Busy keys are looked up in `rows` if not given.
+    """
+    if busy is None:
+        busy = find_busy_keys(rows, key)
+    if not busy:
+        return build(rows.repartition(key))
+    is_busy = busy.contain(key)
+    return build(rows.where(~is_busy).repartition(key)).unionByName((build_busy or build)(rows.where(is_busy)))
+
+
+def with_busy_key_totals(busy_rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    """`with_key_totals` for rows of busy keys only. They stay where they are; at most `MAX_BUSY_KEYS` rows move."""
+    totals = busy_rows.groupBy(key).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return null_safe_join(busy_rows, F.broadcast(totals), [key])
+
+
+def with_key_totals(rows: DataFrame, key: str, busy: BusyKeys | None = None, **aggregates: Column) -> DataFrame:
+    """Add to every row aggregates over all rows of its key, like a window that a key of any size fits."""
+    over_key = {name: aggregate.over(Window.partitionBy(key)) for name, aggregate in aggregates.items()}
+    return per_key(
+        rows, key, lambda part: part.withColumns(over_key), lambda part: with_busy_key_totals(part, key, **aggregates), busy
+    )
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from leadledger.functions.times import day_of
 from leadledger.operators.joins import null_safe_join
-from leadledger.operators.skew import BusyKeys, find_busy_keys
+from leadledger.operators.skew import BusyKeys, per_key, with_busy_key_totals
 
 # Numbers that agree in all but this many low bits share a slice, which bounds it to 65,536 different numbers.
 BLOCK_BITS = 16
@@ -57,6 +57,9 @@ class Running:
         """The same aggregate over the rows that meet the condition."""
         return replace(self, value=F.when(condition, self.value))
 
+    def total(self) -> Column:
+        return self.aggregate(self.value)
+
     def over(self, partition: Sequence[str], order: Sequence[str]) -> Column:
         # Spark recomputes a frame that reaches to the end for every row, so later rows are scanned backwards.
         direction = F.desc if self.span in (Span.ONWARD, Span.AFTER) else F.asc
@@ -67,7 +70,7 @@ class Running:
             window = window.rowsBetween(Window.unboundedPreceding, -1)
         else:
             window = window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        return self.aggregate(self.value).over(window)
+        return self.total().over(window)
 
 
 def running_max(value: Column, span: Span = Span.THROUGH) -> Running:
@@ -91,9 +94,7 @@ def _scan_levels(
         return within
 
     outside = {name: f"_outside{len(partition)}_{name}" for name in columns}
-    summaries = rows.groupBy(*partition).agg(
-        *(running.aggregate(running.value).alias(outside[name]) for name, running in columns.items())
-    )
+    summaries = rows.groupBy(*partition).agg(*(running.total().alias(outside[name]) for name, running in columns.items()))
     across = {
         outside[name]: replace(running, value=F.col(outside[name]), span=running.span.between_slices())
         for name, running in columns.items()
@@ -134,33 +135,29 @@ class Timeline:
     def apply(
         self, rows: DataFrame, build: Callable[[DataFrame, Timeline], DataFrame], busy: BusyKeys | None = None
     ) -> DataFrame:
-        """Run `build(rows, timeline)`, which must treat each key on its own, by the route that suits each key.
+        """Run `build(rows, timeline)` as in `skew.per_key`. Busy keys get a timeline that scans in slices."""
+        sliced = _SlicedTimeline(self.key, self.time, self.tiebreak)
+        return per_key(rows, self.key, lambda part: build(part, self), lambda part: build(part, sliced), busy)
 
-        Ordinary keys are shuffled once, and all scans and groupings in `build` reuse that shuffle. Busy keys, which
-        are looked up in `rows` if not given, get a timeline that scans in slices.
-        """
-        if busy is None:
-            busy = find_busy_keys(rows, self.key)
-        if not busy:
-            return build(rows.repartition(self.key), self)
-        is_busy = busy.contain(self.key)
-        ordinary = build(rows.where(~is_busy).repartition(self.key), self)
-        return ordinary.unionByName(build(rows.where(is_busy), SlicedTimeline(self.key, self.time, self.tiebreak)))
 
+class _SlicedTimeline(Timeline):
+    """The timeline of busy keys. What one task sorts is bounded by the calendar, not by the number of rows.
 
-class SlicedTimeline(Timeline):
-    """A timeline for keys of any size. What one task sorts is bounded by the calendar, not by the number of rows."""
+    The slices are days, and within a day the single instants. Any number of rows may share an instant, so they are
+    aggregated before the shuffle or, if their order matters, cut further into blocks of the tiebreak.
+    """
 
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
+        if all(running.span is Span.WHOLE for running in columns.values()):
+            return with_busy_key_totals(rows, self.key, **{name: running.total() for name, running in columns.items()})
+
         day = F.coalesce(F.unix_date(day_of(self.time)), F.lit(_DAY_OF_NULL_TIME))
         if self.tiebreak:
             block = F.struct(self.time, F.shiftright(self.tiebreak, BLOCK_BITS).alias("block"))
             return scan_in_slices(rows, self.key, [day, block], [self.tiebreak], columns)
 
         position = [self.key, self.time]
-        instants = rows.groupBy(*position).agg(
-            *(running.aggregate(running.value).alias(name) for name, running in columns.items())
-        )
+        instants = rows.groupBy(*position).agg(*(running.total().alias(name) for name, running in columns.items()))
         per_instant = {name: replace(running, value=F.col(name)) for name, running in columns.items()}
         scanned = scan_in_slices(instants, self.key, [day], [self.time], per_instant)
-        return null_safe_join(rows.drop(*columns), scanned, position, "left")
+        return null_safe_join(rows, scanned, position, "left")

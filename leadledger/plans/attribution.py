@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.metrics import KEYS
+from leadledger.functions.numbers import or_zero
 from leadledger.functions.predicates import in_retention_channel, is_billable_message, is_valid_sale
 from leadledger.functions.times import day_of, midnight
 from leadledger.operators.asof import asof_join, latest_row
@@ -54,6 +55,12 @@ def busy_customers(sources: Sources) -> BusyKeys:
     return find_busy_keys(stack(customers), "crm_id")
 
 
+def valid_sales(conversions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """`crm_id`, `created_at` and `revenue` of the valid sales of all channels that have a customer and a time."""
+    sales = conversions.where(is_valid_sale(rules) & F.col("sub_id_7").isNotNull() & F.col("created_at").isNotNull())
+    return sales.select(F.col("sub_id_7").alias("crm_id"), "created_at", or_zero("revenue").alias("revenue"))
+
+
 def retention_sales(conversions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The valid sales of the retention channels as customer events, with their `country` and `revenue`."""
     return conversions.where(is_valid_sale(rules) & in_retention_channel(rules)).select(

@@ -19,6 +19,7 @@ from leadledger.operators.joins import spine_join
 from leadledger.plans.attribution import busy_customers
 from leadledger.plans.cleaning import cleaned
 from leadledger.plans.postings import as_reported, customer_postings, own_postings, zero_filled
+from leadledger.plans.pricing import price_card
 from leadledger.plans.staging import add_up_all, exact_measures
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.sources.schemas import EVENT_FEEDS
@@ -73,7 +74,8 @@ def mart_for_period(sources: Sources, start: date, end: date, rules: Rules = DEF
         for feed, roles in EVENT_FEEDS.items()
     }
     period = replace(sources, **within)
-    credited = customer_postings(replace(period, touches=sources.touches), rules)
+    card = price_card(sources.email_rates, sources.sms_rates)
+    credited = customer_postings(period.conversions, period.messages, sources.touches, card, rules)
     return _finish(add_up_all([*own_postings(period, rules), credited]), rules)
 
 

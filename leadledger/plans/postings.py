@@ -25,9 +25,10 @@ from leadledger.functions.predicates import (
     is_valid_sale,
 )
 from leadledger.functions.times import day_of
+from leadledger.operators.joins import stack
 from leadledger.operators.skew import BusyKeys
 from leadledger.plans.attribution import SALE, billable_sends, credited, retention_sales
-from leadledger.plans.pricing import price_card, with_rate
+from leadledger.plans.pricing import with_rate
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.sources.tables import Sources
 
@@ -106,13 +107,17 @@ def message_postings(
     return _with_cost(credited(billable_sends(messages), touches, rules, busy), card)
 
 
-def customer_postings(sources: Sources, rules: Rules = DEFAULT_RULES, busy: BusyKeys | None = None) -> DataFrame:
+def customer_postings(
+    conversions: DataFrame,
+    messages: DataFrame,
+    touches: DataFrame,
+    card: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    busy: BusyKeys | None = None,
+) -> DataFrame:
     """`retention_postings` and `message_postings` together, for the price of one shuffle of the touches."""
-    events = retention_sales(sources.conversions, rules).unionByName(
-        billable_sends(sources.messages), allowMissingColumns=True
-    )
-    card = price_card(sources.email_rates, sources.sms_rates)
-    return _with_cost(_with_income(credited(events, sources.touches, rules, busy)), card)
+    events = stack([retention_sales(conversions, rules), billable_sends(messages)])
+    return _with_cost(_with_income(credited(events, touches, rules, busy)), card)
 
 
 def add_up(postings: DataFrame, by: Sequence[str] = KEYS) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql.types import (
 TEXT = StringType()
 LONG = LongType()
 MONEY = DecimalType(20, 8)
+MONEY_SUM = DecimalType(28, 8)
 TIME = TimestampNTZType()
 DAY = DateType()
 
@@ -93,6 +94,11 @@ SCHEMAS = {
 }
 
 
+def columns_of(table: str, *names: str) -> StructType:
+    """The schema of some of a table's columns."""
+    return StructType([SCHEMAS[table][name] for name in names])
+
+
 @dataclass(frozen=True)
 class FeedRoles:
     """Which columns of a feed hold its time, its customer and its amount."""
