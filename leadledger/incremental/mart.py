@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadledger.concurrency import in_parallel
 from leadledger.functions.metrics import COUNTS, KEYS
 from leadledger.incremental.credit import CreditJournal, customers_in, history_of
 from leadledger.operators.joins import stack
@@ -15,7 +16,7 @@ from leadledger.plans.pricing import price_card
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.sources.batches import BatchLog, RunningTotals
 from leadledger.sources.schemas import EVENT_FEEDS, LONG, MONEY_SUM, SCHEMAS, TEXT, schema_of
-from leadledger.sources.tables import Sources, for_each_table
+from leadledger.sources.tables import Sources
 
 _TOTALS = schema_of(partner_id=TEXT, country=TEXT, **{name: LONG if name in COUNTS else MONEY_SUM for name in POSTED_MEASURES})
 
@@ -48,7 +49,7 @@ class IncrementalMart:
         """Apply the new rows of some or all of the five feeds. Numbers must rise from one delivery to the next."""
         if number in self.applied():
             return
-        for_each_table(self._spark, delivery, lambda feed: self.raw[feed].append(number, delivery[feed]))
+        in_parallel(self._spark, delivery, lambda feed: self.raw[feed].append(number, delivery[feed]))
         new = {feed: log.batch(number) for feed, log in self.raw.items()}
 
         customers = customers_in(new)

@@ -12,13 +12,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadledger.concurrency import in_parallel
 from leadledger.incremental.conversions import CurrentConversions
 from leadledger.incremental.deliveries import deliveries_by_arrival, equal_deliveries
 from leadledger.incremental.mart import IncrementalMart
 from leadledger.incremental.payouts import PayoutHistory
 from leadledger.operators.joins import stack
 from leadledger.sources.schemas import EVENT_FEEDS, RATE_CARDS
-from leadledger.sources.tables import for_each_table, read_table, read_tables
+from leadledger.sources.tables import read_table, read_tables
 from leadledger.sources.workspace import new_folder
 
 
@@ -33,7 +34,7 @@ def incremental_mart_refresh(
     def cut(feed: str) -> list[DataFrame]:
         return deliveries_by_arrival(read_table(spark, data_dir, feed), EVENT_FEEDS[feed].time, cutoffs)
 
-    parts = for_each_table(spark, EVENT_FEEDS, cut)
+    parts = in_parallel(spark, EVENT_FEEDS, cut)
     mart = IncrementalMart(spark, output_dir or new_folder(spark, "mart"), *read_tables(spark, data_dir, *RATE_CARDS))
     for number, delivery in enumerate(zip(*parts.values()), start=1):
         mart.apply(number, dict(zip(parts, delivery)))

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadledger.concurrency import in_parallel
 from leadledger.ingest import daily_feeds
 from leadledger.ingest.lines import accepted_rows, rejected_rows
 from leadledger.ingest.raw_layer import QUARANTINE_TABLE, load_raw_layer, load_report, require_readable_times
@@ -19,7 +20,7 @@ from leadledger.operators.joins import stack
 from leadledger.plans.dashboard import with_network
 from leadledger.sources.export_files import read_export_files, restore_export_files
 from leadledger.sources.schemas import EVENT_FEEDS, RATE_CARDS
-from leadledger.sources.tables import for_each_table, read_table, read_tables, store_table, store_tables
+from leadledger.sources.tables import read_table, read_tables, store_table, store_tables
 from leadledger.sources.workspace import new_folder, scratch_folder
 
 
@@ -112,4 +113,4 @@ def date_partitioned_feeds(
             daily_feeds.reload_days(rows, folder, feed, reload)
         return daily_feeds.describe_days(daily_feeds.read_feed(spark, folder, feed), feed)
 
-    return stack(for_each_table(spark, EVENT_FEEDS, store).values())
+    return stack(in_parallel(spark, EVENT_FEEDS, store).values())

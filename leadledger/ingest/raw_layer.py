@@ -7,11 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadledger.concurrency import in_parallel
 from leadledger.functions.times import day_of
 from leadledger.ingest.lines import accepted_rows, rejected_rows, unexpected_headers, unreadable_times
 from leadledger.operators.joins import spine_join, stack
 from leadledger.sources.schemas import ALL_FEEDS, EVENT_FEEDS
-from leadledger.sources.tables import for_each_table, store_table
+from leadledger.sources.tables import store_table
 
 QUARANTINE_TABLE = "rejected_lines"
 
@@ -47,7 +48,7 @@ def load_raw_layer(lines: DataFrame, raw_dir: str, strict: bool = False) -> dict
         rows = rejected_rows(lines) if name == QUARANTINE_TABLE else accepted_rows(lines, name)
         return store_table(rows, raw_dir, name)
 
-    return for_each_table(lines.sparkSession, [QUARANTINE_TABLE, *ALL_FEEDS], load)
+    return in_parallel(lines.sparkSession, [QUARANTINE_TABLE, *ALL_FEEDS], load)
 
 
 def load_report(lines: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:

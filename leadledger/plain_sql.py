@@ -7,18 +7,23 @@ A statement names those that it builds on in a comment such as `-- uses: valid_s
 
 from __future__ import annotations
 
+from functools import cache
 from pathlib import Path
 
 _USES = "-- uses:"
 
 
-def _text(name: str) -> str:
-    (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
-    return path.read_text(encoding="utf-8")
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def has_plain_sql(name: str) -> bool:
+    return name in _files()
 
 
 def _gather(name: str, parts: dict[str, str]) -> None:
-    text = _text(name)
+    text = _files()[name].read_text(encoding="utf-8")
     comments = (line.removeprefix(_USES) for line in text.splitlines() if line.startswith(_USES))
     for entry in (entry.strip() for comment in comments for entry in comment.split(",")):
         used, _, stands_for = entry.partition(" as ")

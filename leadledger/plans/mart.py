@@ -43,13 +43,14 @@ def rounded(mart: DataFrame) -> DataFrame:
     return mart.withColumns({name: round_metric(F.col(name)) for name in MART_MEASURES if name not in COUNTS})
 
 
-def _finish(exact: DataFrame, rules: Rules) -> DataFrame:
-    return rounded(with_metrics(as_reported(on_lead_spine(exact), rules)))
+def unrounded_mart(exact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The mart's rows and columns from the result of `exact_measures`."""
+    return with_metrics(as_reported(on_lead_spine(exact), rules))
 
 
 def mart_from_sources(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The mart straight from the typed tables."""
-    return _finish(exact_measures(sources, rules), rules)
+    return rounded(unrounded_mart(exact_measures(sources, rules), rules))
 
 
 def join_staging(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -76,9 +77,9 @@ def mart_for_period(sources: Sources, start: date, end: date, rules: Rules = DEF
     period = replace(sources, **within)
     card = price_card(sources.email_rates, sources.sms_rates)
     credited = customer_postings(period.conversions, period.messages, sources.touches, card, rules)
-    return _finish(add_up_all([*own_postings(period, rules), credited]), rules)
+    return rounded(unrounded_mart(add_up_all([*own_postings(period, rules), credited]), rules))
 
 
 def mart_without_repeats(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The mart after repeated rows and superseded versions are removed, so a sale rejected later does not count."""
-    return _finish(exact_measures(cleaned(sources), rules, busy=busy_customers(sources)), rules)
+    return rounded(unrounded_mart(exact_measures(cleaned(sources), rules, busy=busy_customers(sources)), rules))

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from leadledger.concurrency import in_parallel
 from leadledger.sources.schemas import ALL_FEEDS, SCHEMAS
 
-Result = TypeVar("Result")
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -36,16 +32,9 @@ def store_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def for_each_table(spark: SparkSession, names: Iterable[str], job: Callable[[str], Result]) -> dict[str, Result]:
-    """Run independent jobs side by side, so that the small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor() as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
-        return {name: future.result() for name, future in running.items()}
-
-
 def store_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """`store_table` for several tables at once."""
-    return for_each_table(spark, tables, lambda name: store_table(tables[name], folder, name))
+    return in_parallel(spark, tables, lambda name: store_table(tables[name], folder, name))
 
 
 @dataclass(frozen=True)

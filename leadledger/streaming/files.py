@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadledger.concurrency import in_parallel
 from leadledger.ingest.lines import REJECTED_LINES, accepted_rows, rejected_rows
 from leadledger.ingest.raw_layer import QUARANTINE_TABLE
 from leadledger.operators.joins import stack
@@ -14,7 +15,6 @@ from leadledger.sources.batches import BatchLog
 from leadledger.sources.export_files import number_lines, scan_files
 from leadledger.sources.formats import FORMATS
 from leadledger.sources.schemas import EVENT_FEEDS, TEXT
-from leadledger.sources.tables import for_each_table
 from leadledger.sources.workspace import scratch_folder
 from leadledger.streaming.job import StreamJob
 
@@ -48,7 +48,7 @@ class FeedIngest(StreamJob):
                 rows = rejected_rows(lines, EVENT_FEEDS) if name == QUARANTINE_TABLE else accepted_rows(lines, name, "file_name")
                 self.tables[name].append(number, rows)
 
-            for_each_table(self.spark, self.tables, append)
+            in_parallel(self.spark, self.tables, append)
 
     def result(self) -> DataFrame:
         """The number of loaded and of rejected lines per feed and file."""

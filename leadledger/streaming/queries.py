@@ -12,10 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadledger.concurrency import in_parallel
 from leadledger.incremental.deliveries import equal_deliveries
 from leadledger.plans.pricing import price_card
 from leadledger.sources.export_files import restore_export_files
-from leadledger.sources.tables import for_each_table, read_table, read_tables, table_path
+from leadledger.sources.tables import read_table, read_tables, table_path
 from leadledger.sources.workspace import new_folder, scratch_folder
 from leadledger.streaming.files import FeedIngest
 from leadledger.streaming.job import StreamJob
@@ -37,7 +38,7 @@ def _replay(
     with scratch_folder(spark, "landing") as landing:
         job = make_job(spark, landing, new_folder(spark, "stream"))
         for _ in range(DELIVERIES):
-            for_each_table(spark, feeds, lambda feed: next(parts[feed]).write.parquet(table_path(landing, feed), mode="append"))
+            in_parallel(spark, feeds, lambda feed: next(parts[feed]).write.parquet(table_path(landing, feed), mode="append"))
             job.catch_up()
     return job.result()
 

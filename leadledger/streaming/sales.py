@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadledger.concurrency import in_parallel
 from leadledger.functions.metrics import KEYS
 from leadledger.functions.predicates import in_retention_channel, is_valid_sale
 from leadledger.incremental.conversions import CurrentConversions
@@ -14,7 +15,6 @@ from leadledger.plans.postings import as_reported, retention_postings, sale_post
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.sources.batches import BatchLog, RunningTotals
 from leadledger.sources.schemas import LONG, MONEY_SUM, TEXT, columns_of, schema_of
-from leadledger.sources.tables import for_each_table
 from leadledger.streaming.job import StreamJob
 
 # What has to be remembered of each feed to attribute a repeat sale again.
@@ -69,7 +69,7 @@ class RetentionRevenue(StreamJob):
         return stack(rows.select(F.lit(feed).alias("feed"), *_REMEMBERED[feed].names) for feed, rows in feeds.items())
 
     def store(self, batch: DataFrame, number: int) -> None:
-        new = for_each_table(self.spark, self.logs, lambda feed: self.logs[feed].append(number, batch.where(F.col("feed") == feed)))
+        new = in_parallel(self.spark, self.logs, lambda feed: self.logs[feed].append(number, batch.where(F.col("feed") == feed)))
         customers = customers_in(new)
         due = retention_postings(**history_of(customers, self.logs, through=number), rules=self.rules)
         self.totals.add(number, self.credit.correct(number, customers, due.withColumn("retention_sales", F.lit(1))))
