@@ -99,8 +99,10 @@ def _scan_levels(
         outside[name]: replace(running, value=F.col(outside[name]), span=running.span.between_slices())
         for name, running in columns.items()
     }
+    # A whole-key value is complete without the slice's own. Falling back on that all the same makes both sides of
+    # the join need the same columns, so Spark computes their common input once.
     merged = {
-        name: F.col(outside[name]) if running.span is Span.WHOLE else running.merge(F.col(name), F.col(outside[name]))
+        name: (F.coalesce if running.span is Span.WHOLE else running.merge)(F.col(outside[name]), F.col(name))
         for name, running in columns.items()
     }
     carried = _scan_levels(summaries, partition[:-1], partition[-1:], across)
