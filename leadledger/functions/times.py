@@ -19,6 +19,12 @@ def day_of(time: Column | str) -> Column:
     return (F.col(time) if isinstance(time, str) else time).cast("date")
 
 
+def next_midnight(time: Column) -> Column:
+    """The first date whose 00:00 is at or after the time."""
+    day = day_of(time)
+    return F.when(time == midnight(day), day).otherwise(F.date_add(day, 1))
+
+
 def month_of(time: Column | str) -> Column:
     """The first day of the month."""
     return F.trunc(day_of(time), "month")

@@ -32,6 +32,11 @@ class CurrentConversions:
         winners = last_per_key(candidates, [_ID], [*VERSION_ORDER, "stored"])
         self.table.upsert(number, winners.where(~F.col("stored")))
 
+    def rows(self) -> DataFrame:
+        """The current versions, with the id as first column."""
+        current = self.table.read()
+        return current.select(_ID, *current.drop(_ID).columns)
+
     def changes(self, number: int) -> tuple[DataFrame, DataFrame]:
         """The versions that delivery `number` made current, and those that they replaced."""
         added = self.table.batch(number)

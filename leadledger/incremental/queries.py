@@ -46,7 +46,7 @@ def conversions_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     current = CurrentConversions(spark, output_dir or new_folder(spark, "conversions"))
     for number, delivery in enumerate(equal_deliveries(read_table(spark, data_dir, "conversions"), "seq", deliveries), start=1):
         current.merge(number, delivery)
-    return current.table.read().select("conversion_id", *(name for name in current.table.schema.names if name != "conversion_id"))
+    return current.rows()
 
 
 def payout_status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 2) -> DataFrame:

@@ -22,6 +22,10 @@ from leadledger.sources.workspace import read_marker, scratch_folder, write_mark
 LAYERS = ("raw", "staging", "mart", "export")
 
 
+class LayerError(ValueError):
+    """A refresh was asked to start from a layer whose input is not there."""
+
+
 @dataclass(frozen=True)
 class Refresh:
     """Rebuilds everything under `output_dir` from the export files under `source_dir`.
@@ -42,18 +46,18 @@ class Refresh:
         """Build the layers from `start_at` to `stop_after`. The layer before `start_at` must be complete."""
         first, last = LAYERS.index(start_at), LAYERS.index(stop_after)
         if first > len(self.complete_layers()):
-            raise ValueError(f"cannot start at {start_at}: the {LAYERS[first - 1]} layer is incomplete or out of date")
+            raise LayerError(f"cannot start at {start_at}: the {LAYERS[first - 1]} layer is incomplete or out of date")
         builders = (self._build_raw, self._build_staging, self._build_mart, self._build_export)
         self._record(LAYERS[:first])
         for index in range(first, last + 1):
             builders[index]()
             self._record(LAYERS[: index + 1])
 
-    def resume(self) -> None:
+    def resume(self, stop_after: str = LAYERS[-1]) -> None:
         """Build whatever a stopped run has left undone."""
         pending = LAYERS[len(self.complete_layers()) :]
         if pending:
-            self.run(start_at=pending[0])
+            self.run(pending[0], stop_after)
 
     def complete_layers(self) -> tuple[str, ...]:
         """The layers that are wholly stored and agree with those before them."""

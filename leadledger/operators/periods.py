@@ -20,12 +20,18 @@ def _bucket(day: str) -> Column:
     return F.greatest(F.least(month_number(day), F.lit(_LAST_BUCKET)), F.lit(_FIRST_BUCKET))
 
 
-def range_join(events: DataFrame, periods: DataFrame, day: str, by: Sequence[str] = (), how: str = "inner") -> DataFrame:
+def covers(day: str) -> Column:
+    """Whether the row's period holds its `day`. A null `dt_to` never ends; a null `dt_from` covers nothing."""
+    return (F.col("dt_from") <= F.col(day)) & (F.col("dt_to").isNull() | (F.col(day) < F.col("dt_to")))
+
+
+def range_join(
+    events: DataFrame, periods: DataFrame, day: str, by: Sequence[str] = (), how: str = "inner"
+) -> DataFrame:
     """Pair each event with every period that covers its `day` and agrees with it in the `by` columns.
 
-    A period with a null `dt_to` never ends; one with a null `dt_from` covers nothing. `how` is `inner` or `left`.
     Each period is listed under all of its months, which makes this a hash join even without `by`: an event is only
-    compared with the periods of its own month.
+    compared with the periods of its own month. `how` is `inner` or `left`.
     """
     starts, ends = F.col("dt_from"), F.col("dt_to")
     period_keys = {key: f"_period_{key}" for key in by}
@@ -37,8 +43,7 @@ def range_join(events: DataFrame, periods: DataFrame, day: str, by: Sequence[str
     condition = [
         *(F.col(key) == F.col(other) for key, other in period_keys.items()),
         _bucket(day) == F.col("_bucket"),
-        starts <= F.col(day),
-        ends.isNull() | (F.col(day) < ends),
+        covers(day),
     ]
     return events.join(broadcast_if_small(listed), condition, how).drop("_bucket", *period_keys.values())
 

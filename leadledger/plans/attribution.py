@@ -9,17 +9,17 @@ A *customer event* is a row with `crm_id`, `created_at` and an `action` of `sale
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadledger.functions.metrics import KEYS
 from leadledger.functions.numbers import or_zero
 from leadledger.functions.predicates import in_retention_channel, is_billable_message, is_valid_sale
-from leadledger.functions.times import day_of, midnight
+from leadledger.functions.times import day_of, midnight, next_midnight
 from leadledger.operators.asof import asof_join, latest_row
 from leadledger.operators.dedup import first_per_key
 from leadledger.operators.joins import stack
-from leadledger.operators.skew import BusyKeys, find_busy_keys
+from leadledger.operators.skew import BusyKeys, find_busy_keys, per_key
 from leadledger.operators.timeline import Running, Span, running_min
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.sources.schemas import EVENT_FEEDS
@@ -107,6 +107,31 @@ def credited(
     return book(attribute(matchable, touches, busy).where(is_paid("last_touch", rules)))
 
 
+def paid_periods(touches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The dates on which a message to a customer is charged to its owner, as periods from `dt_from` up to `dt_to`.
+
+    This is `credited` for messages, worked out once for all dates. It pays where the touches stay fixed and the
+    messages keep coming. A customer has at most one period for every two days, and the last may be open-ended.
+    """
+
+    def build(rows: DataFrame) -> DataFrame:
+        days = rows.groupBy("crm_id", next_midnight(F.col("created_at")).alias("dt_from")).agg(
+            last_touch().total().alias("last_touch"), owner().total().alias("claim")
+        )
+        in_order = Window.partitionBy("crm_id").orderBy("dt_from")
+        paid = is_paid("last_touch", rules)
+        return (
+            days.withColumn("owner", F.min("claim").over(Window.partitionBy("crm_id")))
+            .withColumn("changed", ~paid.eqNullSafe(F.lag(paid).over(in_order)))
+            .where("changed")
+            .withColumn("dt_to", F.lead("dt_from").over(in_order))
+            .where(paid)
+            .select("crm_id", "owner.partner_id", "owner.country", "dt_from", "dt_to")
+        )
+
+    return per_key(touches.where(F.col("crm_id").isNotNull()), "crm_id", build).dropna(subset=list(KEYS))
+
+
 def conversion_attribution(conversions: DataFrame, touches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The last touch and the owner behind every single conversion, to explain why it was or was not credited."""
     events = conversions.select("seq", F.col("sub_id_7").alias("crm_id"), "created_at")

@@ -30,6 +30,10 @@ def standard_labels(countries: Iterable[str] = MARKETS) -> dict[str, CountryLabe
     }
 
 
+def _with_tuples(members: dict) -> dict:
+    return {name: tuple(value) if isinstance(value, list) else value for name, value in members.items()}
+
+
 @dataclass(frozen=True)
 class Rules:
     """Values as the CRM, the tracker and the other systems write them. All text compares exactly.
@@ -71,15 +75,19 @@ class Rules:
     @classmethod
     def from_json(cls, text: str) -> Rules:
         """Rules from a JSON object that names only the attributes that differ from the defaults."""
-        given = json.loads(text, parse_float=Decimal)
-        values = {name: tuple(value) if isinstance(value, list) else value for name, value in given.items()}
-        if "uah_per_usd" in values:
+        values = json.loads(text, parse_float=Decimal, object_hook=_with_tuples)
+        if not isinstance(values, dict):
+            raise ValueError("the rules must be a JSON object")
+        if isinstance(values.get("uah_per_usd"), int):
             values["uah_per_usd"] = Decimal(values["uah_per_usd"])
+        defaults = vars(cls())
+        for name, value in values.items():
+            if name not in defaults:
+                raise ValueError(f"there is no rule called {name}")
+            if not isinstance(value, type(defaults[name])):
+                raise ValueError(f"{name} must be of the same kind as its default, {defaults[name]!r}")
         if "labels" in values:
-            values["labels"] = {
-                country: CountryLabels(tuple(labels["traffic"]), tuple(labels["groups"]))
-                for country, labels in values["labels"].items()
-            }
+            values["labels"] = {country: CountryLabels(**labels) for country, labels in values["labels"].items()}
         return cls(**values)
 
 

@@ -30,6 +30,13 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
 
 
+def ensure_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder unless it exists, and return it."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    return folder
+
+
 def write_marker(spark: SparkSession, path: str, note: str = "") -> None:
     """Write a small file that records how far a job has come."""
     file_system, located = _locate(spark, path)
@@ -66,12 +73,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """Make a work folder for the length of a `with` block. Nothing that reads from it may be used afterwards."""
-    folder = new_folder(spark, label)
-    file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
+    folder = ensure_folder(spark, new_folder(spark, label))
     try:
         yield folder
     finally:
+        file_system, path = _locate(spark, folder)
         file_system.delete(path, True)
 
 

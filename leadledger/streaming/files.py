@@ -15,8 +15,8 @@ from leadledger.sources.batches import BatchLog
 from leadledger.sources.export_files import number_lines, scan_files
 from leadledger.sources.formats import FORMATS
 from leadledger.sources.schemas import EVENT_FEEDS, TEXT
-from leadledger.sources.workspace import scratch_folder
-from leadledger.streaming.job import StreamJob
+from leadledger.sources.workspace import ensure_folder, scratch_folder
+from leadledger.streaming.job import ANY_FILE_AGE, StreamJob
 
 # Each batch has this range of `seq` to itself, so that `seq` stays the order of arrival across batches.
 SEQ_PER_BATCH = 2**40
@@ -38,7 +38,8 @@ class FeedIngest(StreamJob):
         self.tables = {name: BatchLog(spark, output_dir, name, schema) for name, schema in schemas.items()}
 
     def stream(self) -> DataFrame:
-        return scan_files(self.spark.readStream, self.landing_dir, self.prefixes)
+        reader = self.spark.readStream.options(**ANY_FILE_AGE)
+        return scan_files(reader, ensure_folder(self.spark, self.landing_dir), self.prefixes)
 
     def store(self, batch: DataFrame, number: int) -> None:
         with scratch_folder(self.spark, "lines") as scratch:

@@ -8,12 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from leadledger.rules import DEFAULT_RULES, Rules
+from leadledger.sources.batches import UpsertTable
 from leadledger.sources.schemas import SCHEMAS
 from leadledger.sources.tables import table_path
+from leadledger.sources.workspace import ensure_folder
+
+# By default Spark passes over a file whose modification time is a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 class StreamJob(ABC):
-    """After a stop, Spark hands the unfinished batch to `store` again under the same number. The tables in
+    """A stream whose batches are merged into stored tables.
+
+    After a stop, Spark hands the unfinished batch to `store` again under the same number. The tables in
     `leadledger.sources.batches` take each number once, so no row is lost or doubled.
     """
 
@@ -39,7 +46,8 @@ class StreamJob(ABC):
 
     def landed(self, feed: str) -> DataFrame:
         """The Parquet files that land in `<landing_dir>/<feed>.parquet`, as a stream with the feed's schema."""
-        return self.spark.readStream.schema(SCHEMAS[feed]).parquet(table_path(self.landing_dir, feed))
+        folder = ensure_folder(self.spark, table_path(self.landing_dir, feed))
+        return self.spark.readStream.schema(SCHEMAS[feed]).options(**ANY_FILE_AGE).parquet(folder)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as `"1 minute"`, or without one, stop after those that have landed."""
@@ -56,3 +64,25 @@ class StreamJob(ABC):
     def catch_up(self) -> None:
         """Process all that has landed since the last run, and return when it is stored."""
         self.start().awaitTermination()
+
+
+class StatefulJob(StreamJob):
+    """A job whose stream keeps state in Spark's state store, and that maintains a single table."""
+
+    @property
+    @abstractmethod
+    def table(self) -> UpsertTable:
+        """Where the job's result is kept."""
+
+    def merge(self, batch: DataFrame, number: int) -> None:
+        self.table.upsert(number, batch)
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        if number in self.table.numbers():
+            # The table needs nothing more, but Spark saves a batch's state only while the batch is being read.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.merge(batch, number)
+
+    def result(self) -> DataFrame:
+        return self.table.read()

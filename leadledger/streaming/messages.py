@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadledger.functions.numbers import repeated
 from leadledger.functions.predicates import is_billable_message
-from leadledger.operators.selection import KeySet
-from leadledger.plans.postings import message_postings
-from leadledger.plans.pricing import in_usd
+from leadledger.operators.periods import covers
+from leadledger.plans.attribution import paid_periods
+from leadledger.plans.pricing import in_usd, with_rate
 from leadledger.rules import DEFAULT_RULES, Rules
-from leadledger.sources.batches import BatchLog, RunningTotals
+from leadledger.sources.batches import RunningTotals
 from leadledger.sources.schemas import DAY, LONG, MONEY_SUM, TEXT, schema_of
-from leadledger.streaming.job import StreamJob
+from leadledger.sources.workspace import materialize
+from leadledger.streaming.job import StatefulJob
 
-_SENDS = schema_of(id=LONG, subid=TEXT, action=TEXT, date=DAY)
-_KEYS = {"date": DAY, "partner_id": TEXT, "country": TEXT, "action": TEXT}
+_KEYS = ("date", "partner_id", "country", "action")
+_TOTALS = schema_of(date=DAY, partner_id=TEXT, country=TEXT, action=TEXT, sends=LONG, price=MONEY_SUM)
 
 
-class MessageCost(StreamJob):
+class MessageCost(StatefulJob):
     """Credited sends and their cost per date, partner, country and action, against fixed touches and rate cards.
 
-    The state store remembers every id, so a message counts once however late its repeat arrives.
+    The state store remembers every id, so a message counts once however late its repeat arrives. The touches are
+    reduced once to the periods in which each customer is charged. A batch is reduced to one row per customer, date
+    and action before it meets them, so neither side of the join has more rows per customer than the calendar allows.
     """
 
     def __init__(
@@ -36,17 +42,24 @@ class MessageCost(StreamJob):
         super().__init__(spark, landing_dir, output_dir, rules)
         self.touches = touches
         self.card = card
-        self.sends = BatchLog(spark, output_dir, "sends", _SENDS)
-        self.totals = RunningTotals(spark, output_dir, "message_cost", schema_of(**_KEYS, sends=LONG, price=MONEY_SUM), _KEYS)
+
+    @property
+    def table(self) -> RunningTotals:
+        return RunningTotals(self.spark, self.output_dir, "message_cost", _TOTALS, _KEYS)
+
+    @cached_property
+    def _paid_periods(self) -> DataFrame:
+        return materialize(paid_periods(self.touches, self.rules), "paid_periods")
 
     def stream(self) -> DataFrame:
-        return self.landed("messages").where(is_billable_message()).select(*_SENDS.names).dropDuplicates(["id"])
+        sends = self.landed("messages").where(is_billable_message())
+        return sends.select("id", F.col("subid").alias("crm_id"), "action", "date").dropDuplicates(["id"])
 
-    def store(self, batch: DataFrame, number: int) -> None:
-        sends = self.sends.append(number, batch)
-        history = KeySet(sends, "subid").select(self.touches, "crm_id", spread_by=["seq"])
-        charged = message_postings(sends, history, self.card, self.rules)
-        self.totals.add(number, charged.withColumns({"date": F.col("day"), "sends": F.lit(1), "price": F.col("rate.price")}))
+    def merge(self, batch: DataFrame, number: int) -> None:
+        daily = batch.groupBy("crm_id", "date", "action").agg(F.count("*").alias("sends"))
+        charged = daily.join(self._paid_periods, "crm_id").where(covers("date")).select(*_KEYS, "sends")
+        priced = with_rate(charged, self.card, "date")
+        self.table.add(number, priced.withColumn("price", repeated(F.col("rate.price"), F.col("sends"))))
 
     def result(self) -> DataFrame:
-        return self.totals.read().select(*_KEYS, "sends", in_usd(F.col("price"), self.rules).alias("cost_usd"))
+        return self.table.read().select(*_KEYS, "sends", in_usd(F.col("price"), self.rules).alias("cost_usd"))

@@ -6,8 +6,6 @@ and only the keys that a batch changes are written.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,36 +14,30 @@ from leadledger.plans.postings import add_up, lead_postings
 from leadledger.plans.staging import DAILY_KEYS
 from leadledger.sources.batches import UpsertTable
 from leadledger.sources.schemas import DAY, LONG, TEXT, TIME, schema_of
-from leadledger.streaming.job import StreamJob
+from leadledger.streaming.job import StatefulJob
 
 
-class DailyLeads(StreamJob):
+class DailyLeads(StatefulJob):
     """Leads per day, partner and country. A late touch is added to its own day."""
 
     output_mode = "update"
 
-    @cached_property
-    def counts(self) -> UpsertTable:
+    @property
+    def table(self) -> UpsertTable:
         schema = schema_of(day=DAY, partner_id=TEXT, country=TEXT, registrations=LONG, all_leads=LONG)
         return UpsertTable(self.spark, self.output_dir, "daily_leads", schema, DAILY_KEYS)
 
     def stream(self) -> DataFrame:
         return add_up(lead_postings(self.landed("touches"), self.rules).where(F.col("day").isNotNull()), DAILY_KEYS)
 
-    def store(self, batch: DataFrame, number: int) -> None:
-        self.counts.upsert(number, batch)
-
-    def result(self) -> DataFrame:
-        return self.counts.read()
-
 
-class CustomerState(StreamJob):
+class CustomerState(StatefulJob):
     """Each customer's number of touches, owner and last touch. A late touch never replaces a newer one."""
 
     output_mode = "update"
 
-    @cached_property
-    def customers(self) -> UpsertTable:
+    @property
+    def table(self) -> UpsertTable:
         schema = schema_of(
             crm_id=TEXT, touch_count=LONG, owner_partner_id=TEXT, owner_country=TEXT, last_touch_at=TIME, last_source=TEXT
         )
@@ -65,9 +57,3 @@ class CustomerState(StreamJob):
                 latest["utm_source"].alias("last_source"),
             )
         )
-
-    def store(self, batch: DataFrame, number: int) -> None:
-        self.customers.upsert(number, batch)
-
-    def result(self) -> DataFrame:
-        return self.customers.read()

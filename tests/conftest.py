@@ -1,14 +1,17 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from leadledger.operators.joins import BROADCAST_ROWS_SETTING
 from leadledger.operators.skew import BUSY_ROWS_SETTING
 from leadledger.session import build_session
+from leadledger.sources import batches
 from tests.messy_tables import write_messy_tables
 from tests.support import settings
 
@@ -19,6 +22,8 @@ def spark() -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # Small tables are done before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -55,3 +60,35 @@ def large_scale_routes(spark: SparkSession) -> Iterator[None]:
     }
     with settings(spark, overrides):
         yield
+
+
+@pytest.fixture(params=["sample", "messy"])
+def either_dir(request: pytest.FixtureRequest) -> str:
+    """The sample tables as they are, and the messy ones by the routes for large tables."""
+    if request.param == "messy":
+        request.getfixturevalue("large_scale_routes")
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def despite_crashes(monkeypatch: pytest.MonkeyPatch) -> Callable[[Callable[[], object]], None]:
+    """Run an action over and over until it gets through, while it crashes right after each batch that it completes."""
+    write_marker = batches.write_marker
+
+    def write_and_crash(spark: SparkSession, path: str) -> None:
+        write_marker(spark, path)
+        raise OSError("simulated crash")
+
+    def run(action: Callable[[], object]) -> None:
+        with monkeypatch.context() as patch:
+            patch.setattr(batches, "write_marker", write_and_crash)
+            for crashes in count():
+                try:
+                    action()
+                except (OSError, StreamingQueryException) as error:
+                    assert "simulated crash" in str(error)
+                else:
+                    assert crashes > 0
+                    return
+
+    return run
