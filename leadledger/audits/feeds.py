@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import or_zero, percent
-from leadledger.functions.predicates import fails
+from leadledger.functions.predicates import AD_IMPRESSION, EMAIL, SALE, SMS, fails
 from leadledger.functions.times import whole_seconds
 from leadledger.operators.joins import stack
 from leadledger.operators.timeline import BLOCK_BITS, running_max, scan_in_slices
@@ -50,7 +50,8 @@ def _row_checks(rows: DataFrame, feed: str, rules: Rules) -> DataFrame:
     counts = {"total_rows": copies, "repeated_rows": copies - 1}
     counts |= {name: F.when(failed, copies) for name, failed in checks.items()}
     different_rows = rows.groupBy(*rows.drop("seq").columns).agg(F.count("*").alias("copies"))
-    return different_rows.agg(F.lit(feed).alias("feed"), *(or_zero(F.sum(value)).alias(name) for name, value in counts.items()))
+    totals = (or_zero(F.sum(value)).alias(name) for name, value in counts.items())
+    return different_rows.agg(F.lit(feed).alias("feed"), *totals)
 
 
 def _unknown_customers(rows: DataFrame, feed: str, known: DataFrame) -> DataFrame:
@@ -75,6 +76,42 @@ def quality_report(feeds: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES)
     return stack(parts).groupBy("feed").agg(*(F.max(name).alias(name) for name in QUALITY_COUNTS))
 
 
+def _vocabulary(rules: Rules) -> dict[str, dict[str, Sequence[str]]]:
+    """Per feed and column, the exact values that the rules look for."""
+    return {
+        "touches": {"country": rules.markets, "action": rules.lead_actions, "utm_source": rules.advertising_sources},
+        "messages": {"action": (EMAIL, SMS), "postback_status": (rules.delivered_status,)},
+        "conversions": {
+            "country": rules.markets,
+            "status": (SALE,),
+            "sub_id_4": (rules.paid_channel, *rules.retention_channels),
+            "ts": rules.all_labels.traffic,
+            "campaign_group": rules.all_labels.groups,
+        },
+        "payouts": {"country": rules.markets},
+        "ad_events": {"country": rules.markets, "event_name": (AD_IMPRESSION,)},
+    }
+
+
+def misspellings(feeds: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Values that differ only in case or surrounding spaces from one that the rules look for, and so never match it."""
+
+    def of_feed(feed: str, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
+        def meant(column: str) -> Column:
+            alike = F.filter(F.lit(list(wanted[column])), lambda exact: F.lower(exact) == F.lower(F.trim("written")))
+            return F.when(F.col("column_name") == column, F.get(alike, 0))
+
+        return (
+            feeds[feed]
+            .unpivot([], list(wanted), "column_name", "written")
+            .groupBy(F.lit(feed).alias("feed"), "column_name", "written")
+            .agg(F.coalesce(*map(meant, wanted)).alias("meant"), F.count("*").alias("row_count"))
+        )
+
+    counted = stack(of_feed(feed, wanted) for feed, wanted in _vocabulary(rules).items() if feed in feeds)
+    return counted.where(F.col("written") != F.col("meant"))
+
+
 def _delay_bucket(delay: Column) -> Column:
     bucket = F.when(delay.isNull(), "no_time")
     for name, longest in DELAY_BUCKETS.items():

@@ -11,7 +11,7 @@ from leadledger.functions.partner_keys import partner_key
 from leadledger.functions.predicates import is_registration
 from leadledger.functions.times import month_of
 from leadledger.operators.joins import stack
-from leadledger.plans.cleaning import newest_versions
+from leadledger.plans.cleaning import VERSION_ORDER, newest_versions
 from leadledger.plans.postings import charge_postings
 from leadledger.rules import DEFAULT_RULES, Rules
 
@@ -29,6 +29,27 @@ def checked_partner_keys(payouts: DataFrame) -> DataFrame:
     return keyed.select("seq", "partner_id", verdict.alias("verdict"))
 
 
+def cost_with_rebuilt_keys(payouts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Approved charges per partner and country under the exported key and under the rebuilt one, where they differ.
+
+    A charge without a network keeps its exported key.
+    """
+    rebuilt_key = F.coalesce(partner_key("network_id", "affiliates_params5"), "partner_full_id")
+    exported = charge_postings(payouts, rules).withColumnRenamed("cost_cpa", "exported")
+    rebuilt = charge_postings(payouts.withColumn("partner_full_id", rebuilt_key), rules)
+    correction = or_zero(F.sum("cost_cpa")) - or_zero(F.sum("exported"))
+    return (
+        stack([exported, rebuilt])
+        .groupBy(*KEYS)
+        .agg(
+            money_total("exported").alias("exported_cost"),
+            money_total("cost_cpa").alias("rebuilt_cost"),
+            correction.cast("double").alias("correction"),
+        )
+        .where(F.col("correction") != 0)
+    )
+
+
 def contested_customers(touches: DataFrame) -> DataFrame:
     """Customers whose touches name several partners: the owner, and who came first and last in time."""
     in_time_order = F.when(F.col("created_at").isNotNull(), F.struct("created_at", "seq", "affid"))
@@ -52,7 +73,7 @@ def charges_against_registrations(payouts: DataFrame, touches: DataFrame, rules:
 
     Charges beyond the number of customers are the excess, valued at the month's average charge.
     """
-    versions = payouts.select("id", "updated_at", "seq", "status", "created_at", "partner_full_id", "country", "revenue")
+    versions = payouts.select("id", *VERSION_ORDER, "status", "created_at", "partner_full_id", "country", "revenue")
     charged = (
         charge_postings(newest_versions(versions, "id"), rules)
         .where(F.col("day").isNotNull())

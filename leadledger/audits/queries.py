@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadledger.audits import feeds, partners, rate_cards, reconciliation
-from leadledger.plans.pricing import price_card
+from leadledger.plans.pricing import read_price_card
 from leadledger.plans.staging import exact_measures
 from leadledger.sources.schemas import EVENT_FEEDS
 from leadledger.sources.tables import Sources, read_table, read_tables
@@ -16,22 +16,39 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.quality_report({feed: read_table(spark, data_dir, feed) for feed in EVENT_FEEDS})
 
 
+def misspelled_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values such as `cpa` or `MX` that the exact comparisons miss, with the number of rows that each affects."""
+    return feeds.misspellings({feed: read_table(spark, data_dir, feed) for feed in EVENT_FEEDS})
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late touches, conversions and charges arrive, and so how long a reporting period has to stay open."""
-    return feeds.arrival_delays({feed: read_table(spark, data_dir, feed) for feed in ("touches", "conversions", "payouts")})
+    sequenced = ("touches", "conversions", "payouts")
+    return feeds.arrival_delays({feed: read_table(spark, data_dir, feed) for feed in sequenced})
 
 
 def rate_card_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which messages fell into a gap or an overlap of the rate cards."""
-    card = price_card(*read_tables(spark, data_dir, "email_rates", "sms_rates"))
+    card = read_price_card(spark, data_dir)
     return rate_cards.gaps_and_overlaps(*read_tables(spark, data_dir, "messages", "touches"), card)
 
 
+def rate_period_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages each rate card row covers and how many it prices, to find rows that are dead or overridden."""
+    card = read_price_card(spark, data_dir)
+    return rate_cards.period_usage(*read_tables(spark, data_dir, "messages", "touches"), card)
+
+
 def compose_partner_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each charge's partner key rebuilt from its parts, to find keys that a spreadsheet has spoilt or lost."""
     return partners.checked_partner_keys(read_table(spark, data_dir, "payouts"))
 
 
+def rebuilt_key_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each partner's acquisition cost would change if charges were booked under their rebuilt keys."""
+    return partners.cost_with_rebuilt_keys(read_table(spark, data_dir, "payouts"))
+
+
 def ownership_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers claimed by several partners, and whether time order would pick another owner than file order."""
     return partners.contested_customers(read_table(spark, data_dir, "touches"))
@@ -60,5 +77,5 @@ def revenue_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_cost_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole messaging spend, split by the reason for which it was booked in the mart or dropped."""
-    card = price_card(*read_tables(spark, data_dir, "email_rates", "sms_rates"))
+    card = read_price_card(spark, data_dir)
     return reconciliation.message_outcomes(*read_tables(spark, data_dir, "messages", "touches"), card)

@@ -5,27 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadledger.functions.numbers import or_zero, repeated
 from leadledger.functions.predicates import EMAIL, SMS
 from leadledger.operators.joins import stack
 from leadledger.operators.periods import range_join
 from leadledger.operators.skew import salted_join
 from leadledger.plans.attribution import owners
-from leadledger.plans.pricing import CARD_KEYS, with_card_keys
+from leadledger.plans.pricing import CARD_KEYS, in_usd, with_card_keys, with_rate
+from leadledger.rules import DEFAULT_RULES, Rules
 
 
-def gaps_and_overlaps(messages: DataFrame, touches: DataFrame, card: DataFrame) -> DataFrame:
-    """The days with sends that no period of their card covers, or that several do.
-
-    An email has no country. An SMS has its owner's, and is left out if there is none.
-    """
+def _daily_sends(messages: DataFrame, touches: DataFrame) -> DataFrame:
+    """Sends per action, country and date. An email has no country. An SMS has its owner's, or is left out."""
     dated = messages.where(F.col("date").isNotNull()).select("id", F.col("subid").alias("crm_id"), "action", "date")
     located = owners(touches).where(F.col("country").isNotNull())
     texts = salted_join(dated.where(F.col("action") == SMS), located, "crm_id", spread_by=["id"])
-    days = (
+    return (
         stack([dated.where(F.col("action") == EMAIL), texts])
         .groupBy("action", "country", "date")
         .agg(F.count("*").alias("sends"))
     )
+
+
+def gaps_and_overlaps(messages: DataFrame, touches: DataFrame, card: DataFrame) -> DataFrame:
+    """The days with sends that no period of their card covers, or that several do."""
+    days = _daily_sends(messages, touches)
     problem = F.when(F.col("periods") == 0, "gap").otherwise("overlap")
     return (
         range_join(with_card_keys(days), card, "date", CARD_KEYS, "left")
@@ -34,3 +38,28 @@ def gaps_and_overlaps(messages: DataFrame, touches: DataFrame, card: DataFrame)
         .where(F.col("periods") != 1)
         .select("action", "country", "date", "periods", problem.alias("problem"), "sends")
     )
+
+
+def period_usage(messages: DataFrame, touches: DataFrame, card: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every card row with the sends that its period covers, those that it really prices, and what these cost in USD.
+
+    A row prices fewer sends than it covers where a later row has overridden it.
+    """
+    days = with_card_keys(with_rate(_daily_sends(messages, touches), card, "date"))
+    usage = (
+        range_join(days, card, "date", CARD_KEYS)
+        .groupBy("action", "seq")
+        .agg(
+            F.sum("sends").alias("covered_sends"),
+            F.sum(F.when(F.col("rate.seq") == F.col("seq"), F.col("sends"))).alias("priced_sends"),
+        )
+    )
+    return card.join(usage, ["action", "seq"], "left").select(
+        "action",
+        F.col("seq").alias("rate_seq"),
+        F.when(F.col("action") == SMS, F.col("card_country")).alias("country"),
+        "dt_from",
+        "dt_to",
+        *(or_zero(name).alias(name) for name in ("covered_sends", "priced_sends")),
+        in_usd(or_zero(repeated(F.col("price"), F.col("priced_sends"))), rules).alias("cost_usd"),
+    )

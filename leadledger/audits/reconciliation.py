@@ -19,7 +19,7 @@ from leadledger.functions.predicates import (
 from leadledger.functions.times import day_of
 from leadledger.operators.joins import spine_join, stack
 from leadledger.plans import direct
-from leadledger.plans.attribution import attribute, billable_sends, is_paid, retention_sales
+from leadledger.plans.attribution import attribute, attribute_sends, billable_sends, is_paid, retention_sales
 from leadledger.plans.postings import as_reported, customer_postings, lead_postings, sale_postings, zero_filled
 from leadledger.plans.pricing import in_usd, price_card, with_rate
 from leadledger.plans.staging import add_up_all
@@ -30,7 +30,7 @@ COMPARED_MEASURES = ("sales", "revenue", "retention_revenue", "cost_email", "cos
 
 
 def money_without_leads(exact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The keys of `exact_measures` that the mart drops. `partner_known` tells whether the partner has leads elsewhere."""
+    """The keys of `exact_measures` that the mart drops. A known partner has leads in another country."""
     has_leads = F.col("all_leads").isNotNull()
     flagged = exact.withColumn("partner_known", F.bool_or(has_leads).over(Window.partitionBy("partner_id")))
     return as_reported(zero_filled(flagged.where(~has_leads).drop("registrations", "all_leads")), rules)
@@ -68,14 +68,16 @@ def compare_profiles(
         )
         for name in COMPARED_MEASURES
     )
-    return both.select(*KEYS, F.inline(F.array(*per_measure))).withColumn("ratio", ratio("direct_value", "attributed_value"))
+    compared = both.select(*KEYS, F.inline(F.array(*per_measure)))
+    return compared.withColumn("ratio", ratio("direct_value", "attributed_value"))
 
 
 def _unless_no_leads(totals: DataFrame, touches: DataFrame, rules: Rules) -> DataFrame:
     """Turn a booked `outcome` into `no_leads` where the mart lacks the key. `totals` has a few rows per key."""
     in_mart = lead_postings(touches, rules).select(*KEYS).distinct().withColumn("in_mart", F.lit(True))
     lost = F.col("outcome").startswith("booked") & F.col("in_mart").isNull()
-    return totals.join(in_mart, list(KEYS), "left").withColumn("outcome", F.when(lost, "no_leads").otherwise(F.col("outcome")))
+    outcome = F.when(lost, "no_leads").otherwise(F.col("outcome"))
+    return totals.join(in_mart, list(KEYS), "left").withColumn("outcome", outcome)
 
 
 def _touch_outcome(rules: Rules) -> Column:
@@ -84,10 +86,11 @@ def _touch_outcome(rules: Rules) -> Column:
 
 
 def revenue_outcomes(conversions: DataFrame, touches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Rows and revenue per country and outcome. Every conversion is booked, or dropped by the first test that it fails."""
+    """Rows and revenue per country and outcome. A conversion is booked, or dropped by the first test it fails."""
     no_key = F.when(F.col("partner_id").isNull() | F.col("country").isNull(), "no_key")
 
-    repeat_sales = attribute(retention_sales(conversions, rules), touches).withColumn("partner_id", F.col("owner.partner_id"))
+    attributed = attribute(retention_sales(conversions, rules), touches)
+    repeat_sales = attributed.withColumn("partner_id", F.col("owner.partner_id"))
     repeat_outcome = F.coalesce(_touch_outcome(rules), no_key, F.lit("booked_retention"))
 
     others = conversions.where(fails(is_valid_sale(rules) & in_retention_channel(rules)))
@@ -112,9 +115,11 @@ def revenue_outcomes(conversions: DataFrame, touches: DataFrame, rules: Rules =
     )
 
 
-def message_outcomes(messages: DataFrame, touches: DataFrame, card: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def message_outcomes(
+    messages: DataFrame, touches: DataFrame, card: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Sends and cost per action and outcome, and how much of each went into messages that were not delivered."""
-    sends = attribute(billable_sends(messages, "postback_status"), touches).withColumns(
+    sends = attribute_sends(billable_sends(messages, "postback_status"), touches).withColumns(
         {"day": day_of("created_at"), "partner_id": F.col("owner.partner_id"), "country": F.col("owner.country")}
     )
     outcome = F.coalesce(

@@ -10,11 +10,11 @@ from pathlib import Path
 from leadledger import catalog
 from leadledger.ingest.raw_layer import ExportError
 from leadledger.ingest.refresh import LAYERS, LayerError, Refresh
-from leadledger.plans.pricing import price_card
+from leadledger.plans.pricing import read_price_card
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.session import build_session
-from leadledger.sources.schemas import ALL_FEEDS, RATE_CARDS
-from leadledger.sources.tables import read_table, read_tables, store_table, table_path
+from leadledger.sources.schemas import ALL_FEEDS
+from leadledger.sources.tables import read_table, store_table, table_path
 from leadledger.streaming.files import FeedIngest
 from leadledger.streaming.job import StreamJob
 from leadledger.streaming.messages import MessageCost
@@ -82,7 +82,7 @@ def _stream_job(options: argparse.Namespace) -> StreamJob:
     if job is FeedIngest:
         return FeedIngest(*place, dict(options.prefix))
     if job is MessageCost:
-        card = price_card(*read_tables(spark, options.data_dir, *RATE_CARDS))
+        card = read_price_card(spark, options.data_dir)
         return MessageCost(*place, read_table(spark, options.data_dir, "touches"), card, options.rules)
     return job(*place, options.rules)
 

@@ -35,8 +35,16 @@ def unique_leads(touches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .groupBy(F.col("affid").alias("partner_id"), month_of("created_at").alias("month"))
         .agg(F.count("*").alias("leads"), F.hll_sketch_agg("customer", SKETCH_BITS).alias("sketch"))
     )
-    customers = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.sum("leads"))
-    return aggregate_levels(monthly, LEAD_LEVELS, F.sum("leads").alias("all_leads"), customers.alias("unique_customers"))
+    leads = F.sum("leads")
+    customers = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), leads)
+    return aggregate_levels(monthly, LEAD_LEVELS, leads.alias("all_leads"), customers.alias("unique_customers"))
+
+
+def _pairs(networks: DataFrame) -> DataFrame:
+    """The report's rows: each name with all names after it. The list of networks does not grow with traffic."""
+    after = Window.orderBy(F.desc("network")).rowsBetween(Window.unboundedPreceding, -1)
+    listed = networks.withColumn("later", F.collect_list("network").over(after))
+    return listed.select(F.col("network").alias("network_a"), F.explode("later").alias("network_b"))
 
 
 def network_overlap(touches: DataFrame) -> DataFrame:
@@ -50,10 +58,8 @@ def network_overlap(touches: DataFrame) -> DataFrame:
         .agg(F.theta_sketch_agg("customer", SKETCH_BITS).alias("sketch"))
     )
     sketches = materialize(sketches, "audiences")
-    later_networks = F.collect_list("network").over(Window.orderBy(F.desc("network")).rowsBetween(Window.unboundedPreceding, -1))
-    pairs = sketches.select(F.col("network").alias("network_a"), later_networks.alias("later"))
     return (
-        pairs.select("network_a", F.explode("later").alias("network_b"))
+        _pairs(sketches.select("network"))
         .repartition(touches.sparkSession.sparkContext.defaultParallelism, "network_a", "network_b")
         .join(sketches.toDF("network_a", "sketch_a"), "network_a")
         .join(sketches.toDF("network_b", "sketch_b"), "network_b")

@@ -34,15 +34,16 @@ def frequent_values(rows: DataFrame, dimensions: Sequence[str] = TOUCH_DIMENSION
     """
     tracked = F.lit(math.ceil(100 / share))
     candidates = F.lit(math.ceil(2 / share))
-    partial = (
+    sketch = F.call_function("approx_top_k_accumulate", F.col("value"), tracked)
+    union = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), candidates))
+    return (
         rows.unpivot([], list(dimensions), "dimension", "value")
         .where(F.col("value").isNotNull())
         .groupBy("dimension", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
-        .agg(F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", F.col("value"), tracked).alias("sketch"))
-    )
-    merged = partial.groupBy("dimension").agg(
-        F.sum("rows").alias("total_rows"), F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch")
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .groupBy("dimension")
+        .agg(F.sum("rows").alias("total_rows"), union.alias("sketch"))
+        .select("dimension", top.alias("value", "estimated_rows"), "total_rows")
+        .where(F.col("estimated_rows") >= F.col("total_rows") * (0.95 * share))
     )
-    top = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), candidates))
-    listed = merged.select("dimension", top.alias("value", "estimated_rows"), "total_rows")
-    return listed.where(F.col("estimated_rows") >= F.col("total_rows") * (0.95 * share))

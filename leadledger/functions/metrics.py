@@ -20,7 +20,14 @@ BASE_MEASURES = (*COUNTS, *AMOUNTS)
 # The mart's columns after its keys, block by block, in the order in which they are published.
 LEAD_BLOCK = ("registrations", "all_leads", "unique_pct", "epl_primary", "epl_total", "sales", "cr_pct")
 NEW_USER_BLOCK = ("revenue", "cost_cpa", "profit", "romi_new_user")
-RETENTION_BLOCK = ("retention_revenue", "cost_email", "cost_sms", "retention_cost", "retention_profit", "romi_retention")
+RETENTION_BLOCK = (
+    "retention_revenue",
+    "cost_email",
+    "cost_sms",
+    "retention_cost",
+    "retention_profit",
+    "romi_retention",
+)
 TOTAL_BLOCK = ("adsense_revenue", "revenue_tot", "cost_tot", "profit_tot", "gpm_pct", "romi_tot")
 MART_MEASURES = (*LEAD_BLOCK, *NEW_USER_BLOCK, *RETENTION_BLOCK, *TOTAL_BLOCK)
 

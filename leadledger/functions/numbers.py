@@ -49,7 +49,7 @@ def exact_uah(usd: Column, uah: Column, rules: Rules) -> Column:
 
 
 def round_metric(value: Column) -> Column:
-    """Scale, round halves to even and scale back. Adding 0.0 removes the sign of a negative zero."""
+    """To `METRIC_DECIMALS` places, with halves going to the even digit. Adding 0.0 unsigns a negative zero."""
     scale = 10.0**METRIC_DECIMALS
     return F.rint(value * scale) / scale + 0.0
 

@@ -13,6 +13,8 @@ from leadledger.rules import Rules
 EMAIL = "email"
 SMS = "sms"
 PUSH = "push"
+SALE = "sale"
+AD_IMPRESSION = "ad_impression"
 
 
 def fails(test: Column) -> Column:
@@ -42,7 +44,7 @@ def is_delivered(rules: Rules) -> Column:
 
 
 def is_sale() -> Column:
-    return F.col("status") == "sale"
+    return F.col("status") == SALE
 
 
 def in_paid_channel(rules: Rules) -> Column:
@@ -53,19 +55,18 @@ def in_retention_channel(rules: Rules) -> Column:
     return F.col("sub_id_4").isin(*rules.retention_channels)
 
 
+def _is_labelled(labels: CountryLabels) -> Column:
+    return F.col("ts").isin(*labels.traffic) & F.col("campaign_group").isin(*labels.groups)
+
+
 def has_known_labels(rules: Rules) -> Column:
     """The noise filter: both labels belong to a real campaign, in whichever country."""
-    traffic = [label for labels in rules.labels.values() for label in labels.traffic]
-    groups = [label for labels in rules.labels.values() for label in labels.groups]
-    return F.col("ts").isin(traffic) & F.col("campaign_group").isin(groups)
+    return _is_labelled(rules.all_labels)
 
 
 def has_own_country_labels(rules: Rules) -> Column:
     """The strict noise filter: both labels belong to a real campaign of the conversion's own country."""
-    per_country = (
-        (F.col("country") == country) & F.col("ts").isin(*labels.traffic) & F.col("campaign_group").isin(*labels.groups)
-        for country, labels in rules.labels.items()
-    )
+    per_country = ((F.col("country") == country) & _is_labelled(labels) for country, labels in rules.labels.items())
     return reduce(or_, per_country, F.lit(False))
 
 
@@ -80,4 +81,4 @@ def is_approved(rules: Rules) -> Column:
 
 def is_partner_impression(rules: Rules) -> Column:
     """A line of advertising income whose partner is known."""
-    return (F.col("event_name") == "ad_impression") & (F.col("aff_id") != rules.unknown_partner)
+    return (F.col("event_name") == AD_IMPRESSION) & (F.col("aff_id") != rules.unknown_partner)

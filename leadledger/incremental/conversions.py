@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadledger.operators.dedup import last_per_key
-from leadledger.operators.selection import KeySet
+from leadledger.operators.selection import KeyFilter
 from leadledger.plans.cleaning import VERSION_ORDER
 from leadledger.sources.batches import UpsertTable
 from leadledger.sources.schemas import SCHEMAS
@@ -25,8 +25,7 @@ class CurrentConversions:
         """Store the delivered versions that are newer than the stored ones, and set aside rows without an id."""
         self.quarantine.upsert(number, last_per_key(delivery.where(F.col(_ID).isNull()), ["seq"], []))
 
-        ids = KeySet(delivery, _ID)
-        stored = self.table.read(through=number - 1, only=lambda rows: ids.select(rows, _ID))
+        stored = self._before(number, delivery)
         delivered = delivery.where(F.col(_ID).isNotNull()).select(*stored.columns)
         candidates = stored.withColumn("stored", F.lit(True)).unionByName(delivered.withColumn("stored", F.lit(False)))
         winners = last_per_key(candidates, [_ID], [*VERSION_ORDER, "stored"])
@@ -40,5 +39,9 @@ class CurrentConversions:
     def changes(self, number: int) -> tuple[DataFrame, DataFrame]:
         """The versions that delivery `number` made current, and those that they replaced."""
         added = self.table.batch(number)
-        ids = KeySet(added, _ID)
-        return added, self.table.read(through=number - 1, only=lambda rows: ids.select(rows, _ID))
+        return added, self._before(number, added).join(added, _ID, "left_semi")
+
+    def _before(self, number: int, named: DataFrame) -> DataFrame:
+        """The versions that were current before delivery `number`, for at least the ids in `named`."""
+        ids = KeyFilter(named, _ID)
+        return self.table.read(through=number - 1, only=lambda rows: ids.narrow(rows, _ID))

@@ -10,26 +10,21 @@ from pyspark.sql.types import DataType
 
 from leadledger.functions.metrics import KEYS
 from leadledger.functions.numbers import or_zero
-from leadledger.operators.joins import stack
-from leadledger.operators.selection import KeySet
+from leadledger.operators.selection import KeyFilter
+from leadledger.plans.attribution import customer_keys
 from leadledger.sources.batches import BatchLog
 from leadledger.sources.schemas import EVENT_FEEDS, TEXT, schema_of
 
 
-def customers_in(delivery: Mapping[str, DataFrame]) -> KeySet:
+def customers_in(delivery: Mapping[str, DataFrame]) -> KeyFilter:
     """The customers named in a delivery's touches, messages and conversions. No other customer's credit can change."""
-    named = (
-        rows.select(F.col(EVENT_FEEDS[feed].customer).alias("crm_id"))
-        for feed, rows in delivery.items()
-        if EVENT_FEEDS[feed].customer
-    )
-    return KeySet(stack(named), "crm_id")
+    return KeyFilter(customer_keys(delivery), "crm_id")
 
 
-def history_of(customers: KeySet, logs: Mapping[str, BatchLog], through: int) -> dict[str, DataFrame]:
+def history_of(customers: KeyFilter, logs: Mapping[str, BatchLog], through: int) -> dict[str, DataFrame]:
     """All that has been delivered about the customers, for each of the feeds that name customers."""
     return {
-        feed: customers.select(log.read(through), EVENT_FEEDS[feed].customer, spread_by=log.schema.names[:1])
+        feed: customers.narrow(log.read(through), EVENT_FEEDS[feed].customer)
         for feed, log in logs.items()
         if EVENT_FEEDS[feed].customer
     }
@@ -40,12 +35,13 @@ class CreditJournal:
 
     def __init__(self, spark: SparkSession, folder: str, measures: Mapping[str, DataType]) -> None:
         self._measures = list(measures)
-        self._entries = BatchLog(spark, folder, "credit_journal", schema_of(crm_id=TEXT, partner_id=TEXT, country=TEXT, **measures))
+        schema = schema_of(crm_id=TEXT, partner_id=TEXT, country=TEXT, **measures)
+        self._entries = BatchLog(spark, folder, "credit_journal", schema)
 
-    def correct(self, number: int, customers: KeySet, due: DataFrame) -> DataFrame:
+    def correct(self, number: int, customers: KeyFilter, due: DataFrame) -> DataFrame:
         """Store and return the entries that bring the customers' credit from what stands to the postings in `due`."""
         account = ("crm_id", *KEYS)
-        standing = customers.select(self._entries.read(through=number - 1), "crm_id", spread_by=KEYS)
+        standing = customers.narrow(self._entries.read(through=number - 1), "crm_id")
         reversal = standing.select(*account, *((-F.col(name)).alias(name) for name in self._measures))
         differences = (
             due.select(*account, *self._measures)

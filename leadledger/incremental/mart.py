@@ -11,14 +11,22 @@ from leadledger.functions.metrics import COUNTS, KEYS
 from leadledger.incremental.credit import CreditJournal, customers_in, history_of
 from leadledger.operators.joins import stack
 from leadledger.plans.mart import on_lead_spine
-from leadledger.plans.postings import CREDITED_MEASURES, POSTED_MEASURES, add_up, as_reported, customer_postings, own_postings
+from leadledger.plans.postings import (
+    CREDITED_MEASURES,
+    POSTED_MEASURES,
+    add_up,
+    as_reported,
+    customer_postings,
+    own_postings,
+)
 from leadledger.plans.pricing import price_card
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.sources.batches import BatchLog, RunningTotals
 from leadledger.sources.schemas import EVENT_FEEDS, LONG, MONEY_SUM, SCHEMAS, TEXT, schema_of
 from leadledger.sources.tables import Sources
 
-_TOTALS = schema_of(partner_id=TEXT, country=TEXT, **{name: LONG if name in COUNTS else MONEY_SUM for name in POSTED_MEASURES})
+_SUMS = {name: LONG if name in COUNTS else MONEY_SUM for name in POSTED_MEASURES}
+_TOTALS = schema_of(partner_id=TEXT, country=TEXT, **_SUMS)
 
 
 class IncrementalMart:
@@ -32,7 +40,12 @@ class IncrementalMart:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, email_rates: DataFrame, sms_rates: DataFrame, rules: Rules = DEFAULT_RULES
+        self,
+        spark: SparkSession,
+        folder: str,
+        email_rates: DataFrame,
+        sms_rates: DataFrame,
+        rules: Rules = DEFAULT_RULES,
     ) -> None:
         self._spark = spark
         self._cards = {"email_rates": email_rates, "sms_rates": sms_rates}

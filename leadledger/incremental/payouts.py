@@ -7,40 +7,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType
 
 from leadledger.functions.parsing import parse_timestamp
-from leadledger.operators.dedup import first_per_key
-from leadledger.operators.joins import stack
 from leadledger.operators.runs import unchanged_periods
-from leadledger.operators.selection import KeySet
+from leadledger.operators.selection import KeyFilter
 from leadledger.sources.batches import BatchLog, UpsertTable
 from leadledger.sources.schemas import LONG, MONEY, TEXT, TIME, schema_of
 
 _STATE = {"status": IntegerType(), "revenue": MONEY, "partner_id": TEXT, "country": TEXT}
 _VERSIONS = schema_of(id=LONG, changed_at=TIME, seq=LONG, **_STATE)
 _PERIODS = schema_of(id=LONG, valid_from=TIME, valid_to=TIME, **_STATE, withdrawn=BooleanType())
+_PERIOD_KEYS = ["id", "valid_from"]
+
+
+def _differences(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The fresh periods that are new or changed, and as `withdrawn` the stored ones that no longer exist."""
+    contents = F.struct("valid_to", *_STATE)
+    return (
+        fresh.select(*_PERIOD_KEYS, contents.alias("new"))
+        .join(stored.select(*_PERIOD_KEYS, contents.alias("old")), _PERIOD_KEYS, "full")
+        .where(~F.col("new").eqNullSafe(F.col("old")))
+        .select(*_PERIOD_KEYS, "new.*", F.col("new").isNull().alias("withdrawn"))
+    )
 
 
 class PayoutHistory:
     """Periods of unchanged status and amount per charge.
 
     All versions are kept, because a late one can split a period or join two. A delivery recomputes the periods of
-    the charges that it names and withdraws those of their periods that no longer exist.
+    the charges that it names, and stores what has changed about them.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._versions = BatchLog(spark, folder, "payout_versions", _VERSIONS)
-        self._periods = UpsertTable(spark, folder, "payout_periods", _PERIODS, ["id", "valid_from"])
+        self._periods = UpsertTable(spark, folder, "payout_periods", _PERIODS, _PERIOD_KEYS)
 
     def merge(self, number: int, delivery: DataFrame) -> None:
-        """A version takes effect at `updated_at`, or at `created_at` if that is unreadable. With neither it is ignored."""
+        """A version takes effect at `updated_at` if that is readable, else at `created_at`, else never."""
         changed_at = F.coalesce(parse_timestamp(F.col("updated_at")), "created_at")
         versions = delivery.withColumns({"changed_at": changed_at, "partner_id": F.col("partner_full_id")})
-        ids = KeySet(self._versions.append(number, versions), "id")
+        ids = KeyFilter(self._versions.append(number, versions), "id")
 
-        known = ids.select(self._versions.read(through=number), "id", spread_by=["seq"])
+        known = ids.narrow(self._versions.read(through=number), "id")
         fresh = unchanged_periods(known, "id", "changed_at", "seq", tracked=["status", "revenue"])
-        stale = self._periods.read(through=number - 1, only=lambda rows: ids.select(rows, "id"))
-        both = stack([fresh.withColumn("withdrawn", F.lit(False)), stale.withColumn("withdrawn", F.lit(True))])
-        self._periods.upsert(number, first_per_key(both, self._periods.keys, ["withdrawn"]))
+        stored = self._periods.read(through=number - 1, only=lambda rows: ids.narrow(rows, "id"))
+        self._periods.upsert(number, _differences(stored.where(~F.col("withdrawn")), fresh))
 
     def periods(self) -> DataFrame:
         """One row per charge and period. A charge's periods adjoin, and its last one is open and current."""

@@ -41,17 +41,23 @@ def incremental_mart_refresh(
     return stack(mart.measures(number).select(F.lit(number).alias("delivery"), "*") for number in mart.applied())
 
 
-def conversions_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3) -> DataFrame:
+def conversions_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Merge the conversions in several deliveries, and return the current version of each."""
     current = CurrentConversions(spark, output_dir or new_folder(spark, "conversions"))
-    for number, delivery in enumerate(equal_deliveries(read_table(spark, data_dir, "conversions"), "seq", deliveries), start=1):
+    parts = equal_deliveries(read_table(spark, data_dir, "conversions"), "seq", deliveries)
+    for number, delivery in enumerate(parts, start=1):
         current.merge(number, delivery)
     return current.rows()
 
 
-def payout_status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 2) -> DataFrame:
+def payout_status_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Merge the charges in several deliveries, and return the periods in which each had one status and amount."""
     history = PayoutHistory(spark, output_dir or new_folder(spark, "payouts"))
-    for number, delivery in enumerate(equal_deliveries(read_table(spark, data_dir, "payouts"), "seq", deliveries), start=1):
+    parts = equal_deliveries(read_table(spark, data_dir, "payouts"), "seq", deliveries)
+    for number, delivery in enumerate(parts, start=1):
         history.merge(number, delivery)
     return history.periods()

@@ -56,7 +56,9 @@ def _fault(form: ExportFormat) -> Column:
 def _checked(lines: DataFrame, feed: str) -> DataFrame:
     """A feed's data lines with their typed fields and their `fault`."""
     form = FORMATS[feed]
-    typed = {field.name: _parse(_text(index), field.dataType, form.day_first) for index, field in enumerate(form.fields)}
+    typed = {
+        field.name: _parse(_text(index), field.dataType, form.day_first) for index, field in enumerate(form.fields)
+    }
     return (
         lines.where((F.col("feed") == feed) & (F.col("line_no") != 1) & (F.trim("line") != ""))
         .withColumn("fields", F.split("line", SEPARATOR, -1))
@@ -80,7 +82,7 @@ def rejected_rows(lines: DataFrame, feeds: Iterable[str] = ALL_FEEDS) -> DataFra
 
 
 def unexpected_headers(lines: DataFrame) -> DataFrame:
-    """Header lines that differ from the declared one. Fields are read by position, so such a file would load wrongly."""
+    """Header lines that differ from the declared one. Fields go by position, so their files would load wrongly."""
     return lines.where((F.col("line_no") == 1) & (F.col("line") != declared_header()))
 
 

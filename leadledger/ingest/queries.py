@@ -69,8 +69,10 @@ def load_rate_cards(spark: SparkSession, data_dir: str, output_dir: str | None =
     return listed.select("seq", "feed", "country", "dt_from", "dt_to", "cost_usd", "cost_uah")
 
 
-def rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Quarantine the lines that cannot be typed, each with its place and fault. `strict` fails on an unreadable time."""
+def rejected_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Quarantine the lines that cannot be typed, with place and fault. `strict` fails on an unreadable time."""
     lines = _all_lines(spark, data_dir)
     if strict:
         require_readable_times(lines)

@@ -82,7 +82,11 @@ def click_peaks(touches: DataFrame, window: timedelta = BURST_WINDOW) -> DataFra
             .withColumn("burst", F.sum("clicks").over(recent))
             .where(F.col("day") == day_of(time))
             .groupBy("crm_id")
-            .agg(F.max("burst").alias("peak_clicks"), peak["created_at"].alias("peak_at"), F.sum("clicks").alias("total_clicks"))
+            .agg(
+                F.max("burst").alias("peak_clicks"),
+                peak["created_at"].alias("peak_at"),
+                F.sum("clicks").alias("total_clicks"),
+            )
         )
 
     return per_key(_placed(touches).where(is_offer_click()), "crm_id", build)

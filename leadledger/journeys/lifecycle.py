@@ -50,7 +50,7 @@ def funnel(touches: DataFrame, conversions: DataFrame, rules: Rules = DEFAULT_RU
         time = F.col("created_at")
         clicked = timeline.scan(rows, clicked_at=running_min(time, Span.WHOLE).only(is_offer_click() & _since_start()))
         bought_at = F.when(is_purchase() & (time >= F.col("clicked_at")), time)
-        return clicked.groupBy("crm_id", F.col("start.affid").alias("partner_id"), F.col("start.country").alias("country")).agg(
+        return clicked.groupBy("crm_id", F.col("start.affid").alias("partner_id"), "start.country").agg(
             F.min("clicked_at").isNotNull().alias("clicked"),
             F.min(bought_at).isNotNull().alias("bought"),
             (F.max(bought_at) > F.min(bought_at)).alias("bought_again"),
@@ -82,7 +82,11 @@ def cohorts(touches: DataFrame, conversions: DataFrame, rules: Rules = DEFAULT_R
     per_age = (
         follow_customers(touches.where(is_registration()), valid_sales(conversions, rules), spend_by_age, "affid")
         .groupBy(*cohort, "age_months")
-        .agg(F.count("*").alias("present"), F.count("revenue").alias("buyers"), or_zero(F.sum("revenue")).alias("revenue"))
+        .agg(
+            F.count("*").alias("present"),
+            F.count("revenue").alias("buyers"),
+            or_zero(F.sum("revenue")).alias("revenue"),
+        )
     )
     so_far = Window.partitionBy(*cohort).orderBy("age_months")
     # Its registration makes every customer present at age 0, the cohort's first row.

@@ -48,20 +48,23 @@ def step_probabilities(touches: DataFrame, conversions: DataFrame) -> DataFrame:
             F.when(sold_at.isNull(), LOST).otherwise(SALE).alias("ending"),
         )
 
-    def step(origin: str, target: str, steps: Column) -> Column:
+    def step(origin: str, target: str, sign: int) -> Column:
+        steps = F.col("count") * sign
         return F.struct(F.col(origin).alias("origin"), F.col(target).alias("target"), steps.alias("steps"))
 
-    timeline = Timeline("crm_id", "created_at", tiebreak="seq")
-    counted = timeline.apply(stack([sourced.dropna(), sales.dropna()]), arrivals).groupBy("previous", "state", "ending").count()
     # Each touch is taken to be its path's last, and takes that back from the touch before it.
-    times = F.col("count")
-    steps = F.array(step("previous", "state", times), step("state", "ending", times), step("previous", "ending", -times))
+    steps = F.array(step("previous", "state", 1), step("state", "ending", 1), step("previous", "ending", -1))
+    share = F.col("steps") / F.sum("steps").over(Window.partitionBy("origin"))
     return (
-        counted.select(F.inline(steps))
+        Timeline("crm_id", "created_at", tiebreak="seq")
+        .apply(stack([sourced.dropna(), sales.dropna()]), arrivals)
+        .groupBy("previous", "state", "ending")
+        .count()
+        .select(F.inline(steps))
         .groupBy("origin", "target")
         .agg(F.sum("steps").alias("steps"))
         .where(F.col("steps") > 0)
-        .select("origin", "target", (F.col("steps") / F.sum("steps").over(Window.partitionBy("origin"))).alias("weight"))
+        .select("origin", "target", share.alias("weight"))
     )
 
 

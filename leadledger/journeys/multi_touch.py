@@ -42,7 +42,8 @@ def _path_marks(sales: DataFrame, lookback: timedelta) -> DataFrame:
     paths = sales.groupBy("crm_id", F.col("created_at").alias("sold_at")).agg(
         F.count("*").cast("double").alias("sales"), F.sum("revenue").cast("double").alias("revenue")
     )
-    return paths.select("*", F.inline(F.array(mark(sold_at - F.lit(lookback), _BEFORE_ALL, 1), mark(sold_at, _AFTER_ALL, -1))))
+    marks = F.array(mark(sold_at - F.lit(lookback), _BEFORE_ALL, 1), mark(sold_at, _AFTER_ALL, -1))
+    return paths.select("*", F.inline(marks))
 
 
 def _numbered(rows: DataFrame, timeline: Timeline) -> DataFrame:
@@ -58,11 +59,12 @@ def _path_ends(marks: DataFrame) -> DataFrame:
         return F.struct(number.alias("number"), F.lit(step).alias("step"))
 
     before, last = F.col("before"), F.col("last")
+    ends = F.array(end(before + 1, 1), end(last, -1))
     return (
         marks.groupBy("crm_id", "sold_at", *_VALUES)
         .agg(F.min("number").alias("before"), F.max("number").alias("last"))
         .where(last > before)
-        .select("crm_id", *_VALUES, (last - before).alias("length"), F.inline(F.array(end(before + 1, 1), end(last, -1))))
+        .select("crm_id", *_VALUES, (last - before).alias("length"), F.inline(ends))
     )
 
 
@@ -77,7 +79,9 @@ def _credits(rows: DataFrame, timeline: Timeline) -> DataFrame:
         *(F.max(name).alias(name) for name in ("created_at", "seq", "utm_source")),
         *(or_zero(F.sum(value)).alias(name) for name, value in sums.items()),
     )
-    still_open = {f"open_{name}": running_sum(F.col(f"first_{name}_share") - F.col(f"last_{name}_share")) for name in _VALUES}
+    still_open = {
+        f"open_{name}": running_sum(F.col(f"first_{name}_share") - F.col(f"last_{name}_share")) for name in _VALUES
+    }
     linear = {f"linear_{name}": F.col(f"open_{name}") + F.col(f"last_{name}_share") for name in _VALUES}
     models = (
         F.struct(F.lit(model).alias("model"), *(F.col(f"{model}_{name}").alias(name) for name in _VALUES))

@@ -4,7 +4,8 @@ WITH clicks AS (
                WHERE t.crm_id = s.crm_id AND action = 'click_offer' AND created_at >= started_at) AS clicked_at
     FROM customer_starts s
 ), first_sales AS (
-    SELECT *, (SELECT min(created_at) FROM valid_sales WHERE sub_id_7 = crm_id AND created_at >= clicked_at) AS bought_at
+    SELECT *, (SELECT min(created_at) FROM valid_sales
+               WHERE sub_id_7 = crm_id AND created_at >= clicked_at) AS bought_at
     FROM clicks
 ), second_sales AS (
     SELECT *, (SELECT min(created_at) FROM valid_sales WHERE sub_id_7 = crm_id AND created_at > bought_at) AS again_at

@@ -1,5 +1,6 @@
 WITH paused AS (
-    SELECT *, created_at > lag(created_at) OVER (PARTITION BY crm_id ORDER BY created_at, seq) + INTERVAL 30 MINUTE AS gap
+    SELECT *,
+           created_at > lag(created_at) OVER (PARTITION BY crm_id ORDER BY created_at, seq) + INTERVAL 30 MINUTE AS gap
     FROM touches WHERE crm_id IS NOT NULL AND created_at IS NOT NULL
 )
 SELECT crm_id, min(created_at) AS started_at, max(created_at) AS ended_at, count(*) AS touch_count,

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.functions.metrics import KEYS
+from leadledger.functions.metrics import KEYS, derived_metrics
 from leadledger.functions.numbers import ratio
 from leadledger.functions.times import month_number, month_of
 from leadledger.plans.postings import add_up, as_reported
@@ -35,7 +35,8 @@ _CANDIDATES = 200
 def _monthly(exact_daily: DataFrame, rules: Rules) -> DataFrame:
     """Per key and month, the `spend` on acquisition and the `income` after the cost of messages."""
     dated = exact_daily.where(F.col("day").isNotNull()).withColumn("month", month_of("day"))
-    income = F.col("revenue") + F.col("retention_revenue") + F.col("adsense_revenue") - F.col("cost_email") - F.col("cost_sms")
+    metrics = derived_metrics()
+    income = metrics["revenue_tot"] - metrics["retention_cost"]
     return as_reported(add_up(dated, [*KEYS, "month"]), rules).select(
         *KEYS, "month", "registrations", F.col("cost_cpa").alias("spend"), income.alias("income")
     )
@@ -43,14 +44,14 @@ def _monthly(exact_daily: DataFrame, rules: Rules) -> DataFrame:
 
 def fit_elasticity(monthly: DataFrame) -> float:
     """The slope of log income on log spend from month to month within keys, so that a key's quality cancels out."""
-    log_income, log_spend = F.log("income"), F.log("spend")
-    within = monthly.groupBy(*KEYS).agg(F.regr_sxy(log_income, log_spend).alias("sxy"), F.regr_sxx(log_income, log_spend).alias("sxx"))
+    logs = F.log("income"), F.log("spend")
+    within = monthly.groupBy(*KEYS).agg(F.regr_sxy(*logs).alias("sxy"), F.regr_sxx(*logs).alias("sxx"))
     (slope,) = within.agg(ratio(F.sum("sxy"), F.sum("sxx"))).first()
     return float(np.clip(slope or 0.0, *ELASTICITY_RANGE))
 
 
 def _current_returns(monthly: DataFrame) -> DataFrame:
-    """For each key with recent spend, the `month` to plan, its `current_spend` and its `return_per_usd` at that spend."""
+    """For each key with recent spend, the `month` to plan, its `current_spend` and its `return_per_usd`."""
     age = month_number("latest") - month_number("month")
     weight = F.pow(0.5, age / HALF_LIFE_MONTHS)
     keys = (
@@ -66,7 +67,8 @@ def _current_returns(monthly: DataFrame) -> DataFrame:
     overall = keys.agg(ratio(F.sum("income"), F.sum("spend"))).scalar()
     trust = F.col("registrations") / (F.col("registrations") + PRIOR_REGISTRATIONS)
     blended = overall + trust * (F.col("income") / F.col("spend") - overall)
-    return keys.select(*KEYS, "month", "current_spend", F.greatest(blended, F.lit(_LOWEST_RETURN)).alias("return_per_usd"))
+    positive = F.greatest(blended, F.lit(_LOWEST_RETURN))
+    return keys.select(*KEYS, "month", "current_spend", positive.alias("return_per_usd"))
 
 
 def _spend_at(break_even: Column, elasticity: float) -> Column:
@@ -77,14 +79,16 @@ def _spend_at(break_even: Column, elasticity: float) -> Column:
 
 def _spend_within(budget: float | None, keys: DataFrame, elasticity: float) -> Column:
     """Try a range of break-even returns in one pass, and blend the two plans whose totals enclose the budget."""
-    current, lowest, highest = keys.agg(F.sum("current_spend"), F.min("return_per_usd"), F.max("return_per_usd")).first()
+    returns = F.col("return_per_usd")
+    current, lowest, highest = keys.agg(F.sum("current_spend"), F.min(returns), F.max(returns)).first()
     if current is None:
         return F.col("current_spend")
     # From a return at which every key gets its least to one at which every key gets its most.
     candidates = np.geomspace(highest / CHANGE_RANGE[0], lowest / CHANGE_RANGE[1], _CANDIDATES).tolist()
     tried = keys.withColumn("break_even", F.explode(F.lit(candidates))).groupBy("break_even")
     total_at = dict(tried.agg(F.sum(_spend_at(F.col("break_even"), elasticity))).collect())
-    place = np.interp(current if budget is None else budget, [total_at[value] for value in candidates], range(_CANDIDATES))
+    totals = [total_at[value] for value in candidates]
+    place = np.interp(current if budget is None else budget, totals, range(_CANDIDATES))
     below = min(int(place), _CANDIDATES - 2)
     tight, generous = (_spend_at(F.lit(value), elasticity) for value in candidates[below : below + 2])
     return tight + (generous - tight) * float(place - below)

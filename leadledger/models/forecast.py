@@ -28,7 +28,8 @@ def forecast_revenue(conversions: DataFrame, start: date, days: int = 28, rules:
     """
     first, end = start - timedelta(days=HISTORY_DAYS), start + timedelta(days=days)
     sold = (
-        conversions.where(is_valid_sale(rules) & F.col("country").isin(*rules.markets) & in_period(F.col("created_at"), first, end))
+        conversions.where(is_valid_sale(rules) & F.col("country").isin(*rules.markets))
+        .where(in_period(F.col("created_at"), first, end))
         .groupBy("country", day_of("created_at").alias("day"))
         .agg(money_total("revenue").alias("sold"))
     )
@@ -45,7 +46,8 @@ def forecast_revenue(conversions: DataFrame, start: date, days: int = 28, rules:
     pattern = F.coalesce(ratio(F.sum("observed").over(weekday), F.sum("usual").over(weekday)), F.lit(1.0))
     adjusted = ratio("observed", "pattern")
     level = F.coalesce(F.regr_intercept(adjusted, ahead).over(country), F.avg(adjusted).over(country))
-    growth = or_zero(F.regr_slope(adjusted, ahead).over(country)) * DAMPING * (1 - F.pow(DAMPING, ahead)) / (1 - DAMPING)
+    damped_days = DAMPING * (1 - F.pow(DAMPING, ahead)) / (1 - DAMPING)
+    growth = or_zero(F.regr_slope(adjusted, ahead).over(country)) * damped_days
     return (
         calendar.join(sold, ["country", "day"], "left")
         .withColumn("observed", observed)

@@ -18,7 +18,7 @@ from leadledger.functions.predicates import is_registration
 from leadledger.journeys.activity import BURST_CLICKS, click_peaks
 from leadledger.operators.joins import stack
 from leadledger.plans.attribution import valid_sales
-from leadledger.plans.cleaning import newest_versions
+from leadledger.plans.cleaning import VERSION_ORDER, newest_versions
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.sources.workspace import materialize
 
@@ -33,9 +33,13 @@ SIGNALS = {
 MAX_Z = 6.0
 
 
-def partner_counts(touches: DataFrame, conversions: DataFrame, payouts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def partner_counts(
+    touches: DataFrame, conversions: DataFrame, payouts: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The counts behind `SIGNALS`. A customer is new to the first partner who registers it; later times are repeats."""
-    registrations = touches.where(is_registration()).select("crm_id", "seq", F.col("affid").alias("partner_id")).dropna()
+    registrations = (
+        touches.where(is_registration()).select("crm_id", "seq", F.col("affid").alias("partner_id")).dropna()
+    )
     bursting = click_peaks(touches).where(F.col("peak_clicks") >= BURST_CLICKS)
     customers = (
         stack([registrations, bursting, valid_sales(conversions, rules)])
@@ -46,7 +50,7 @@ def partner_counts(touches: DataFrame, conversions: DataFrame, payouts: DataFram
             F.count("revenue").alias("sales"),
         )
     )
-    charges = newest_versions(payouts.select("id", "updated_at", "seq", "status", F.col("partner_full_id").alias("partner_id")), "id")
+    charges = newest_versions(payouts.select("id", *VERSION_ORDER, "status", "partner_full_id"), "id")
     parts = stack(
         [
             registrations.groupBy("partner_id").agg(F.count("*").alias("registrations")),
@@ -55,8 +59,9 @@ def partner_counts(touches: DataFrame, conversions: DataFrame, payouts: DataFram
                 F.sum("bursts").alias("bursting_customers"),
                 F.count_if(F.col("sales") == 0).alias("unconverted_customers"),
             ),
-            charges.groupBy("partner_id").agg(
-                F.count("*").alias("charges"), F.count_if(F.col("status") == rules.declined_status).alias("declined_charges")
+            charges.groupBy(F.col("partner_full_id").alias("partner_id")).agg(
+                F.count("*").alias("charges"),
+                F.count_if(F.col("status") == rules.declined_status).alias("declined_charges"),
             ),
         ]
     )
@@ -87,15 +92,16 @@ def _z_score(hits: str, cases: str, overall: Row) -> Column:
     rate = overall.hits / overall.cases
     chance = rate * (1 - rate)
     scatter = overall.weighted_squared_rates - overall.cases * rate**2
-    between = max(0.0, (scatter - (overall.partners - 1) * chance) / (overall.cases - overall.squared_cases / overall.cases))
+    excess_scatter = max(0.0, scatter - (overall.partners - 1) * chance)
+    between = excess_scatter / (overall.cases - overall.squared_cases / overall.cases)
     z_score = or_zero((ratio(hits, cases) - rate) / F.sqrt(ratio(F.lit(chance), cases) + between))
     return F.greatest(F.least(z_score, F.lit(MAX_Z)), F.lit(-MAX_Z))
 
 
 def _ranked(scored: DataFrame) -> DataFrame:
-    """Rank by counting partners per score. Rounded and bounded scores have a few thousand values to put in order."""
-    at_or_above = F.sum("count").over(Window.orderBy(F.desc("risk_score")))
-    ranks = scored.groupBy("risk_score").count().select("risk_score", (at_or_above - F.col("count") + 1).alias("risk_rank"))
+    """Rank by counting partners per score. With two decimals, scores from -12 to 12 have at most 2,401 values."""
+    above = F.sum("count").over(Window.orderBy(F.desc("risk_score"))) - F.col("count")
+    ranks = scored.groupBy("risk_score").count().select("risk_score", (above + 1).alias("risk_rank"))
     return scored.join(F.broadcast(ranks), "risk_score")
 
 
@@ -104,7 +110,7 @@ def rank_partners(counts: DataFrame) -> DataFrame:
     counts = materialize(counts, "partner_counts")
     overall = counts.agg(*(_moments(*columns).alias(name) for name, columns in SIGNALS.items())).first()
     z_scores = {name: _z_score(*columns, overall[name]) for name, columns in SIGNALS.items()}
-    strongest = F.greatest(*(F.struct(z_score.alias("z"), F.lit(name).alias("name")) for name, z_score in z_scores.items()))
+    strongest = F.greatest(*(F.struct(z_scores[name].alias("z"), F.lit(name).alias("name")) for name in SIGNALS))
     scored = counts.withColumns(
         {
             "risk_score": F.round(sum(z_scores.values()) / math.sqrt(len(SIGNALS)), 2),
@@ -112,4 +118,5 @@ def rank_partners(counts: DataFrame) -> DataFrame:
         }
     )
     rates = (percent(*columns).alias(f"{name}_pct") for name, columns in SIGNALS.items())
-    return _ranked(scored).select("partner_id", "risk_rank", "risk_score", "main_signal", "registrations", "charges", *rates)
+    verdict = ("risk_rank", "risk_score", "main_signal")
+    return _ranked(scored).select("partner_id", *verdict, "registrations", "charges", *rates)

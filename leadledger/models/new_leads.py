@@ -42,7 +42,7 @@ _ACTIVITY = ("offer_clicks", "logins", "touches", "sales")
 
 @dataclass(frozen=True)
 class Study:
-    """Learn from customers who started before `train_before`, and score those from `score_from` until `score_before`."""
+    """Learn from customers who started before `train_before`; score those from `score_from` to `score_before`."""
 
     horizon: timedelta
     train_before: date
@@ -71,23 +71,28 @@ def _traits() -> Column:
     return F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), value) for name, value in traits.items())))
 
 
-def customer_features(touches: DataFrame, conversions: DataFrame, study: Study, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def customer_features(
+    touches: DataFrame, conversions: DataFrame, study: Study, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """One row per customer of the study: its features, and its `later_sales` and `later_revenue` up to the horizon."""
     age = F.col("created_at") - F.col("start.created_at")
     early = age.between(F.lit(timedelta(0)), F.lit(FIRST_DAY))
     later_amount = F.when((age > F.lit(FIRST_DAY)) & (age <= F.lit(study.horizon)), F.col("revenue"))
     kinds = (is_offer_click(), F.col("action") == "login", ~is_purchase(), is_purchase())
-    activity = [F.log1p(F.least(F.count_if(early & kind), F.lit(SATURATION))).alias(name) for name, kind in zip(_ACTIVITY, kinds)]
+    counts = (F.least(F.count_if(early & kind), F.lit(SATURATION)) for kind in kinds)
+    activity = [F.log1p(count).alias(name) for name, count in zip(_ACTIVITY, counts, strict=True)]
+    outcome = [F.count(later_amount).alias("later_sales"), money_total(later_amount).alias("later_revenue")]
 
     def per_customer(rows: DataFrame, _: Timeline) -> DataFrame:
         return (
             rows.withColumn("started_at", F.col("start.created_at"))
             .where(study.is_training() | study.is_scored())
             .groupBy("crm_id", "started_at", "start")
-            .agg(*activity, F.count(later_amount).alias("later_sales"), money_total(later_amount).alias("later_revenue"))
+            .agg(*activity, *outcome)
         )
 
-    customers = follow_customers(touches, valid_sales(conversions, rules), per_customer, "affid", "country", "utm_source")
+    sales = valid_sales(conversions, rules)
+    customers = follow_customers(touches, sales, per_customer, "affid", "country", "utm_source")
     return customers.withColumn("traits", _traits()).drop("start")
 
 
@@ -130,7 +135,8 @@ def predict_conversion(
     The model is stored at `model_path`, which must not exist yet, and the stored one does the scoring.
     """
     converted = F.col("later_sales") > 0
-    scored = _train_and_score(customer_features(touches, conversions, study, rules), converted, "binomial", study, model_path)
+    features = customer_features(touches, conversions, study, rules)
+    scored = _train_and_score(features, converted, "binomial", study, model_path)
     return scored.select("crm_id", converted.alias("converted"), F.col("prediction").alias("probability"))
 
 
@@ -139,5 +145,8 @@ def predict_value(
 ) -> DataFrame:
     """Each scored customer's predicted and actual revenue within the horizon. `model_path` is as above."""
     gain = F.greatest("later_revenue", F.lit(0.0))
-    scored = _train_and_score(customer_features(touches, conversions, study, rules), gain, "poisson", study, model_path)
-    return scored.select("crm_id", F.col("later_revenue").alias("actual_revenue"), F.col("prediction").alias("predicted_revenue"))
+    features = customer_features(touches, conversions, study, rules)
+    scored = _train_and_score(features, gain, "poisson", study, model_path)
+    return scored.select(
+        "crm_id", F.col("later_revenue").alias("actual_revenue"), F.col("prediction").alias("predicted_revenue")
+    )

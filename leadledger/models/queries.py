@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadledger.models import budget, forecast, fraud, new_leads, segments, uplift
 from leadledger.plans.mart import unrounded_mart
-from leadledger.plans.pricing import price_card
+from leadledger.plans.pricing import read_price_card
 from leadledger.plans.staging import exact_daily_measures, exact_measures
 from leadledger.sources.tables import Sources, read_table, read_tables
 from leadledger.sources.workspace import new_folder
@@ -48,9 +48,9 @@ def partner_fraud_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud.rank_partners(fraud.partner_counts(*read_tables(spark, data_dir, "touches", "conversions", "payouts")))
 
 
-def message_uplift_model(spark: SparkSession, data_dir: str, today: date = date(2026, 1, 1)) -> DataFrame:
+def message_uplift_model(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """For each customer and channel, the extra revenue to expect from a message, and whether that earns its price."""
-    card = price_card(*read_tables(spark, data_dir, "email_rates", "sms_rates"))
+    card = read_price_card(spark, data_dir)
     return uplift.recommend_messages(*read_tables(spark, data_dir, "touches", "messages", "conversions"), card, today)
 
 

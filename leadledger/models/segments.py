@@ -6,11 +6,12 @@ import math
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.concurrency import in_parallel
 from leadledger.functions.metrics import KEYS
+from leadledger.functions.numbers import ratio
 from leadledger.sources.workspace import materialize
 
 FEATURES = ("unique_pct", "cr_pct", "epl_total", "cost_per_lead")
@@ -21,27 +22,9 @@ RESTARTS = 8
 ROWS_PER_TASK = 50_000
 
 
-def _standardised(name: str, summary: Row) -> Column:
-    """The feature scaled to mean 0 and standard deviation 1; 0 if it is constant."""
-    stats = summary[name]
-    return F.lit(0.0) if stats.constant else (F.col(name) - stats.mean) / stats.deviation
-
-
-def segment_partners(unrounded_mart: DataFrame, segments: int = 5) -> DataFrame:
-    """The `FEATURES` and a `segment` from 0 up for every key of the mart with enough leads."""
-    profiles = unrounded_mart.where(F.col("all_leads") >= MIN_LEADS).withColumn("cost_per_lead", F.col("cost_tot") / F.col("all_leads"))
-    profiles = materialize(profiles.select(*KEYS, *FEATURES), "profiles")
-    stats = (
-        F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("deviation"), (F.min(name) == F.max(name)).alias("constant")).alias(name)
-        for name in FEATURES
-    )
-    summary = profiles.agg(F.count("*").alias("rows"), *stats).first()
-    if not summary.rows:
-        return profiles.withColumn("segment", F.lit(0))
-
-    points = profiles.withColumn("features", array_to_vector(F.array(*(_standardised(name, summary) for name in FEATURES))))
+def _best_clustering(points: DataFrame, rows: int, segments: int) -> KMeansModel:
     # The seeding samples rows by position, so a fixed layout makes the same input give the same groups.
-    laid_out = points.repartition(math.ceil(summary.rows / ROWS_PER_TASK), *KEYS).sortWithinPartitions(*KEYS).persist()
+    laid_out = points.repartition(math.ceil(rows / ROWS_PER_TASK), *KEYS).sortWithinPartitions(*KEYS).persist()
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment").fit(laid_out)
@@ -50,5 +33,27 @@ def segment_partners(unrounded_mart: DataFrame, segments: int = 5) -> DataFrame:
         models = in_parallel(points.sparkSession, range(RESTARTS), fit)
     finally:
         laid_out.unpersist()
-    best = min(models.values(), key=lambda model: round(model.summary.trainingCost / summary.rows, 9))
-    return best.transform(points).drop("features")
+    return min(models.values(), key=lambda model: round(model.summary.trainingCost / rows, 9))
+
+
+def segment_partners(unrounded_mart: DataFrame, segments: int = 5) -> DataFrame:
+    """The `FEATURES` and a `segment` from 0 up for every key of the mart with enough leads.
+
+    Each feature is scaled to mean 0 and standard deviation 1. A constant one plays no part.
+    """
+    judged = unrounded_mart.where(F.col("all_leads") >= MIN_LEADS)
+    profiles = judged.withColumn("cost_per_lead", ratio("cost_tot", "all_leads")).select(*KEYS, *FEATURES)
+    profiles = materialize(profiles, "profiles")
+    varying = (
+        profiles.unpivot([], list(FEATURES), "name", "value")
+        .groupBy("name")
+        .agg(F.count("*").alias("rows"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("deviation"))
+        .where(F.col("deviation") > 1e-12 * F.abs("mean"))
+        .collect()
+    )
+    if not varying:
+        return profiles.withColumn("segment", F.lit(0))
+
+    scaled = [(F.col(feature.name) - feature.mean) / feature.deviation for feature in sorted(varying)]
+    points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
+    return _best_clustering(points, varying[0].rows, segments).transform(points).drop("features")

@@ -65,6 +65,7 @@ def customer_days(
         whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         last_touched, sales = F.max(F.when(F.col("touches") > 0, F.col("day"))), F.count("revenue")
         is_last = F.row_number().over(in_order) == F.count("*").over(whole)
+        state_today = _engagement(F.lit(today), last_touched.over(whole), sales.over(whole))
         return daily.select(
             "crm_id",
             "day",
@@ -72,7 +73,7 @@ def customer_days(
             F.min("claim").over(whole)["country"].alias("country"),
             _engagement(F.col("day"), last_touched.over(before), sales.over(before)).alias("engagement"),
             or_zero(F.sum("revenue").over(in_order.rangeBetween(0, RESPONSE_DAYS))).alias("response"),
-            F.when(is_last, _engagement(F.lit(today), last_touched.over(whole), sales.over(whole))).alias("engagement_today"),
+            F.when(is_last, state_today).alias("engagement_today"),
         )
 
     known = events.where(F.col("crm_id").isNotNull() & fails(F.col("created_at") >= today.isoformat()))
@@ -120,15 +121,25 @@ def segment_uplift(trials: DataFrame) -> DataFrame:
 
 
 def recommend_messages(
-    touches: DataFrame, messages: DataFrame, conversions: DataFrame, card: DataFrame, today: date, rules: Rules = DEFAULT_RULES
+    touches: DataFrame,
+    messages: DataFrame,
+    conversions: DataFrame,
+    card: DataFrame,
+    today: date | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """For every owned customer and channel, the expected uplift and the price of a message sent `today`, in USD.
 
-    It is `worth_sending` if it has a price and the uplift exceeds that by more than its standard error.
+    It is `worth_sending` if it has a price and the uplift exceeds that by more than its standard error. Without
+    `today`, the day after the last message is taken.
     """
+    today = today or messages.agg(F.coalesce(F.date_add(F.max("date"), 1), F.current_date())).first()[0]
     days = materialize(customer_days(touches, messages, conversions, today, rules), "customer_days")
     options = days.where(F.col("engagement_today").isNotNull()).select(
-        "crm_id", F.explode(F.lit(list(CHANNELS))).alias("action"), "country", F.col("engagement_today").alias("engagement")
+        "crm_id",
+        F.explode(F.lit(list(CHANNELS))).alias("action"),
+        "country",
+        F.col("engagement_today").alias("engagement"),
     )
     # The options join the trials as rows without an outcome, so that a segment without sends gets the average.
     segments = with_rate(segment_uplift(stack([_trials(days, today), options])).withColumn("day", F.lit(today)), card)

@@ -12,7 +12,6 @@ from itertools import count
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from leadledger.operators.skew import find_busy_keys, salted_join
 from leadledger.sources.tables import store_table
@@ -63,10 +62,11 @@ def _finish(remainder: DataFrame) -> DataFrame:
                 parent[root(one)] = root(other)
         if parent:
             nodes = list(parent)
-            yield pa.record_batch({"node": pa.array(nodes, node_type), "component": pa.array(map(root, nodes), node_type)})
+            roots = [root(node) for node in nodes]
+            yield pa.record_batch({"node": pa.array(nodes, node_type), "component": pa.array(roots, node_type)})
 
-    kind = remainder.schema["a"].dataType
-    return remainder.coalesce(1).mapInArrow(union_find, StructType([StructField("node", kind), StructField("component", kind)]))
+    kind = remainder.schema["a"].dataType.simpleString()
+    return remainder.coalesce(1).mapInArrow(union_find, f"node {kind}, component {kind}")
 
 
 def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:

@@ -1,32 +1,35 @@
-"""Narrowing large tables to a set of keys."""
+"""Narrowing large tables to the keys that a delivery names, without shuffling them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.operators.joins import fits_broadcast
-from leadledger.operators.skew import salted_join
+# The filter has at most this many rows of 64 bits. It lets 4% of other keys through once it holds ten million.
+FILTER_WORDS = 2**22
 
 
-class KeySet:
-    """The non-null values of one column of a stored table, such as the customers in a delivery.
+class KeyFilter:
+    """A Bloom filter with one hash function over the non-null values of a column.
 
-    A small set is broadcast, so the large tables are scanned but not shuffled. A large one is joined with salt.
+    Its size is bounded however many keys there are, so it can always be broadcast. In exchange it also passes some
+    other keys. It passes the same ones in every table, which is all that recomputing "the affected keys" needs.
     """
 
-    def __init__(self, rows: DataFrame, key: str) -> None:
-        values = rows.select(key).dropna()
-        self._small = fits_broadcast(values)
-        self._values = values if self._small else values.distinct()
-
-    def select(self, rows: DataFrame, key: str, spread_by: Sequence[str] = ()) -> DataFrame:
-        """The rows whose `key` is in the set. Name `spread_by`, as for `salted_join`, if a key can have many rows."""
-        values = self._values.toDF(key)
-        if self._small:
-            return rows.join(F.broadcast(values), key, "left_semi")
-        if spread_by:
-            return salted_join(rows, values, key, "left_semi", spread_by=spread_by)
-        return rows.join(values, key, "left_semi")
+    def __init__(self, rows: DataFrame, key: str, words: int = FILTER_WORDS) -> None:
+        self._words = words
+        mask = F.call_function("shiftleft", F.lit(1).cast("long"), self._bit(key))
+        keyed = rows.where(F.col(key).isNotNull())
+        self._bits = keyed.groupBy(self._word(key).alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+
+    def _word(self, key: str) -> Column:
+        return F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(self._words))
+
+    @staticmethod
+    def _bit(key: str) -> Column:
+        return F.xxhash64(key).bitwiseAND(63).cast("int")
+
+    def narrow(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose `key`, which must have the type of the filter's own, passes."""
+        passes = (self._word(key) == F.col("_word")) & (F.getbit("_bits", self._bit(key)) == 1)
+        return rows.where(F.col(key).isNotNull()).join(F.broadcast(self._bits), passes, "left_semi")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,9 +88,8 @@ def with_busy_key_totals(busy_rows: DataFrame, key: str, **aggregates: Column) -
 def with_key_totals(rows: DataFrame, key: str, busy: BusyKeys | None = None, **aggregates: Column) -> DataFrame:
     """Add to every row aggregates over all rows of its key, like a window that a key of any size fits."""
     over_key = {name: aggregate.over(Window.partitionBy(key)) for name, aggregate in aggregates.items()}
-    return per_key(
-        rows, key, lambda part: part.withColumns(over_key), lambda part: with_busy_key_totals(part, key, **aggregates), busy
-    )
+    for_busy_keys = partial(with_busy_key_totals, key=key, **aggregates)
+    return per_key(rows, key, lambda part: part.withColumns(over_key), for_busy_keys, busy)
 
 
 def salted_join(

@@ -94,7 +94,7 @@ def _scan_levels(
         return within
 
     outside = {name: f"_outside{len(partition)}_{name}" for name in columns}
-    summaries = rows.groupBy(*partition).agg(*(running.total().alias(outside[name]) for name, running in columns.items()))
+    summaries = rows.groupBy(*partition).agg(*(columns[name].total().alias(outside[name]) for name in columns))
     across = {
         outside[name]: replace(running, value=F.col(outside[name]), span=running.span.between_slices())
         for name, running in columns.items()

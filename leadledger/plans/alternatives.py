@@ -50,7 +50,9 @@ def conversions_with_own_labels(conversions: DataFrame, rules: Rules = DEFAULT_R
     return conversions.where(has_own_country_labels(rules))
 
 
-def retention_by_advertising_touch(conversions: DataFrame, touches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def retention_by_advertising_touch(
+    conversions: DataFrame, touches: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Retention revenue if only bought traffic could take the credit from a partner, not an organic visit.
 
     `regained_sales` counts the sales that the standard rule drops.

@@ -9,23 +9,22 @@ A *customer event* is a row with `crm_id`, `created_at` and an `action` of `sale
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadledger.functions.metrics import KEYS
 from leadledger.functions.numbers import or_zero
-from leadledger.functions.predicates import in_retention_channel, is_billable_message, is_valid_sale
+from leadledger.functions.predicates import SALE, in_retention_channel, is_billable_message, is_valid_sale
 from leadledger.functions.times import day_of, midnight, next_midnight
 from leadledger.operators.asof import asof_join, latest_row
 from leadledger.operators.dedup import first_per_key
 from leadledger.operators.joins import stack
-from leadledger.operators.skew import BusyKeys, find_busy_keys, per_key
+from leadledger.operators.skew import BusyKeys, per_key
 from leadledger.operators.timeline import Running, Span, running_min
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.sources.schemas import EVENT_FEEDS
-from leadledger.sources.tables import Sources
-
-SALE = "sale"
 
 
 def last_touch(*fields: str) -> Running:
@@ -45,14 +44,13 @@ def owners(touches: DataFrame) -> DataFrame:
     return first_per_key(claims.dropna(subset=["crm_id", "partner_id"]), ["crm_id"], ["seq"]).drop("seq")
 
 
-def busy_customers(sources: Sources) -> BusyKeys:
-    """The customers with too many touches, messages and conversions for one task."""
-    customers = (
-        getattr(sources, feed).select(F.col(roles.customer).alias("crm_id"))
+def customer_keys(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The `crm_id` of every row in those of the feeds that name customers."""
+    return stack(
+        feeds[feed].select(F.col(roles.customer).alias("crm_id"))
         for feed, roles in EVENT_FEEDS.items()
-        if roles.customer
+        if roles.customer and feed in feeds
     )
-    return find_busy_keys(stack(customers), "crm_id")
 
 
 def valid_sales(conversions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -80,6 +78,12 @@ def attribute(events: DataFrame, touches: DataFrame, busy: BusyKeys | None = Non
     return asof_join(events, touches, "crm_id", "created_at", busy, last_touch=last_touch(), owner=owner(), **lookups)
 
 
+def attribute_sends(sends: DataFrame, touches: DataFrame) -> DataFrame:
+    """`attribute` for events at midnight. A busy customer's touches then shrink to one row per day."""
+    by_day = (rows.withColumn("as_of", next_midnight(F.col("created_at"))) for rows in (sends, touches))
+    return asof_join(*by_day, "crm_id", "as_of", last_touch=last_touch(), owner=owner()).drop("as_of")
+
+
 def is_paid(touch: str, rules: Rules) -> Column:
     """Whether the touch in the named struct column exists and came from the affiliate channel; never null."""
     return F.col(f"{touch}.utm_source").eqNullSafe(rules.paid_source)
@@ -99,12 +103,9 @@ def book(attributed: DataFrame) -> DataFrame:
     return keyed.dropna(subset=list(KEYS))
 
 
-def credited(
-    events: DataFrame, touches: DataFrame, rules: Rules = DEFAULT_RULES, busy: BusyKeys | None = None
-) -> DataFrame:
-    """The customer events that count for a partner, booked as in `book`."""
-    matchable = events.where(F.col("crm_id").isNotNull() & F.col("created_at").isNotNull())
-    return book(attribute(matchable, touches, busy).where(is_paid("last_touch", rules)))
+def credited(attributed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The attributed events that count for a partner, booked as in `book`."""
+    return book(attributed.where(is_paid("last_touch", rules)))
 
 
 def paid_periods(touches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -66,10 +66,10 @@ def page(mart: DataFrame, name: str) -> DataFrame:
 
 def all_pages(mart: DataFrame) -> DataFrame:
     """All pages in long form: one row per partner, country and measure."""
-    page_of = F.create_map(*(F.lit(text) for name, metrics in PAGES.items() for metric in metrics for text in (metric, name)))
+    page_name = F.coalesce(*(F.when(F.col("metric").isin(*metrics), name) for name, metrics in PAGES.items()))
     values = [F.col(name).cast("double").alias(name) for name in MART_MEASURES]
     long_form = mart.unpivot(list(KEYS), values, "metric", "value")
-    return long_form.select(page_of[F.col("metric")].alias("page"), *long_form.columns)
+    return long_form.select(page_name.alias("page"), *long_form.columns)
 
 
 def roll_up(exact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

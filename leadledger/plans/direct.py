@@ -2,7 +2,7 @@
 
 It has no noise filter and no attribution, and it keeps null keys as groups. It joins repeat sales and messages to
 every touch of their customer, so it **counts retention money once per touch and overstates it**. Use it to reconcile
-with such a warehouse, not to judge partners.
+with such a warehouse, not to assess partners.
 
 The pairs of that join are never formed. Each side is reduced per customer first, and sums are multiplied by the
 number of touches.
@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.functions.metrics import KEYS
 from leadledger.functions.numbers import repeated, uah_to_usd
 from leadledger.functions.predicates import (
     EMAIL,

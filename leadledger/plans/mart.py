@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from leadledger.functions.metrics import COUNTS, KEYS, MART_MEASURES, derived_metrics
 from leadledger.functions.numbers import round_metric
-from leadledger.functions.times import in_period
+from leadledger.functions.times import in_period, month_of
 from leadledger.operators.joins import spine_join
-from leadledger.plans.attribution import busy_customers
+from leadledger.operators.skew import find_busy_keys
+from leadledger.plans.attribution import customer_keys
 from leadledger.plans.cleaning import cleaned
-from leadledger.plans.postings import as_reported, customer_postings, own_postings, zero_filled
+from leadledger.plans.postings import all_postings, as_reported, customer_postings, own_postings, zero_filled
 from leadledger.plans.pricing import price_card
 from leadledger.plans.staging import add_up_all, exact_measures
 from leadledger.rules import DEFAULT_RULES, Rules
@@ -80,6 +81,18 @@ def mart_for_period(sources: Sources, start: date, end: date, rules: Rules = DEF
     return rounded(unrounded_mart(add_up_all([*own_postings(period, rules), credited]), rules))
 
 
+def mart_by_month(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The mart for every calendar month in one pass, over the rows that have a time.
+
+    A key has a row for each month in which it has a lead or any money, since sales follow their leads by weeks.
+    """
+    dated = (kind.where(F.col("day").isNotNull()) for kind in all_postings(sources, rules))
+    keys = ("month", *KEYS)
+    exact = add_up_all((kind.withColumn("month", month_of("day")) for kind in dated), keys)
+    return rounded(with_metrics(as_reported(zero_filled(exact), rules), keys))
+
+
 def mart_without_repeats(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The mart after repeated rows and superseded versions are removed, so a sale rejected later does not count."""
-    return rounded(unrounded_mart(exact_measures(cleaned(sources), rules, busy=busy_customers(sources)), rules))
+    busy = find_busy_keys(customer_keys(vars(sources)), "crm_id")
+    return rounded(unrounded_mart(exact_measures(cleaned(sources), rules, busy=busy), rules))

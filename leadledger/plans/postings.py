@@ -16,6 +16,7 @@ from leadledger.functions.metrics import AMOUNTS, BASE_MEASURES, KEYS
 from leadledger.functions.numbers import or_zero, uah_to_usd
 from leadledger.functions.predicates import (
     EMAIL,
+    SALE,
     SMS,
     in_paid_channel,
     is_approved,
@@ -27,8 +28,8 @@ from leadledger.functions.predicates import (
 from leadledger.functions.times import day_of
 from leadledger.operators.joins import stack
 from leadledger.operators.skew import BusyKeys
-from leadledger.plans.attribution import SALE, billable_sends, credited, retention_sales
-from leadledger.plans.pricing import with_rate
+from leadledger.plans.attribution import attribute, attribute_sends, billable_sends, credited, retention_sales
+from leadledger.plans.pricing import price_card, with_rate
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.sources.tables import Sources
 
@@ -93,18 +94,16 @@ def _with_cost(events: DataFrame, card: DataFrame) -> DataFrame:
     return with_rate(events, card).withColumns(costs)
 
 
-def retention_postings(
-    conversions: DataFrame, touches: DataFrame, rules: Rules = DEFAULT_RULES, busy: BusyKeys | None = None
-) -> DataFrame:
+def retention_postings(conversions: DataFrame, touches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Credited repeat sales."""
-    return _with_income(credited(retention_sales(conversions, rules), touches, rules, busy))
+    return _with_income(credited(attribute(retention_sales(conversions, rules), touches), rules))
 
 
 def message_postings(
-    messages: DataFrame, touches: DataFrame, card: DataFrame, rules: Rules = DEFAULT_RULES, busy: BusyKeys | None = None
+    messages: DataFrame, touches: DataFrame, card: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Credited emails and SMS, delivered or not. One that the card has no price for costs 0."""
-    return _with_cost(credited(billable_sends(messages), touches, rules, busy), card)
+    return _with_cost(credited(attribute_sends(billable_sends(messages), touches), rules), card)
 
 
 def customer_postings(
@@ -117,7 +116,14 @@ def customer_postings(
 ) -> DataFrame:
     """`retention_postings` and `message_postings` together, for the price of one shuffle of the touches."""
     events = stack([retention_sales(conversions, rules), billable_sends(messages)])
-    return _with_cost(_with_income(credited(events, touches, rules, busy)), card)
+    return _with_cost(_with_income(credited(attribute(events, touches, busy), rules)), card)
+
+
+def all_postings(sources: Sources, rules: Rules = DEFAULT_RULES, busy: BusyKeys | None = None) -> list[DataFrame]:
+    """The postings of all feeds, kind by kind."""
+    card = price_card(sources.email_rates, sources.sms_rates)
+    attributed = customer_postings(sources.conversions, sources.messages, sources.touches, card, rules, busy)
+    return [*own_postings(sources, rules), attributed]
 
 
 def add_up(postings: DataFrame, by: Sequence[str] = KEYS) -> DataFrame:
@@ -128,7 +134,8 @@ def add_up(postings: DataFrame, by: Sequence[str] = KEYS) -> DataFrame:
 
 def zero_filled(sums: DataFrame) -> DataFrame:
     """Put 0 for every base measure that a key has no posting for."""
-    return sums.withColumns({name: or_zero(name) for name in sums.columns if name in (*POSTED_MEASURES, *BASE_MEASURES)})
+    measures = {*POSTED_MEASURES, *BASE_MEASURES}
+    return sums.withColumns({name: or_zero(name) for name in sums.columns if name in measures})
 
 
 def as_reported(sums: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import uah_to_usd
@@ -11,6 +11,7 @@ from leadledger.operators.periods import effective_lookup
 from leadledger.operators.skew import salted_join
 from leadledger.plans.attribution import owners
 from leadledger.rules import DEFAULT_RULES, Rules
+from leadledger.sources.tables import read_tables
 
 # What tells the cards apart once they are in one table.
 CARD_KEYS = ("action", "card_country")
@@ -18,9 +19,8 @@ _ANY_COUNTRY = ""
 
 
 def _card(rates: DataFrame, action: str, country: Column, price: str) -> DataFrame:
-    return rates.select(
-        F.lit(action).alias("action"), country.alias("card_country"), "dt_from", "dt_to", "seq", F.col(price).alias("price")
-    )
+    named = rates.withColumns({"action": F.lit(action), "card_country": country, "price": F.col(price)})
+    return named.select(*CARD_KEYS, "dt_from", "dt_to", "seq", "price")
 
 
 def email_card(email_rates: DataFrame) -> DataFrame:
@@ -36,6 +36,10 @@ def price_card(email_rates: DataFrame, sms_rates: DataFrame) -> DataFrame:
     return email_card(email_rates).unionByName(sms_card(sms_rates))
 
 
+def read_price_card(spark: SparkSession, folder: str) -> DataFrame:
+    return price_card(*read_tables(spark, folder, "email_rates", "sms_rates"))
+
+
 def with_card_keys(sends: DataFrame) -> DataFrame:
     """Add `card_country` to rows that have an `action` and a `country`."""
     return sends.withColumn("card_country", F.when(F.col("action") == EMAIL, _ANY_COUNTRY).otherwise(F.col("country")))
@@ -51,7 +55,9 @@ def in_usd(price: Column, rules: Rules) -> Column:
     return F.when(F.col("action") == SMS, uah_to_usd(price, rules)).otherwise(price.cast("double"))
 
 
-def priced_messages(messages: DataFrame, touches: DataFrame, card: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def priced_messages(
+    messages: DataFrame, touches: DataFrame, card: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Every email and SMS with its owner's country, the card row that applied and its cost, whoever is billed."""
     sends = messages.where(is_billable_message()).select("id", F.col("subid").alias("crm_id"), "action", "date")
     located = salted_join(sends, owners(touches), "crm_id", "left", spread_by=["id"])

@@ -92,6 +92,11 @@ def date_window_mart(
     return mart.mart_for_period(Sources.read(spark, data_dir), start, end)
 
 
+def monthly_partner_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart's measures and metrics per calendar month, with each feed booked on its own date."""
+    return mart.mart_by_month(Sources.read(spark, data_dir))
+
+
 def deduplicated_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart without repeated rows and without superseded versions of conversions and charges."""
     return mart.mart_without_repeats(Sources.read(spark, data_dir))
@@ -118,6 +123,16 @@ def network_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.roll_up(staging.exact_measures(Sources.read(spark, data_dir)))
 
 
+def customer_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's owner: the partner and country of its first touch, in order of arrival, that names a partner."""
+    return attribution.owners(read_table(spark, data_dir, "touches"))
+
+
+def customer_paid_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates between which a message to each customer is charged to its owner."""
+    return attribution.paid_periods(read_table(spark, data_dir, "touches"))
+
+
 def asof_last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversion with its customer's last touch at that time and its customer's owner."""
     return attribution.conversion_attribution(*read_tables(spark, data_dir, "conversions", "touches"))
@@ -125,7 +140,7 @@ def asof_last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every email and SMS with the rate card row in force and its cost in USD."""
-    card = pricing.price_card(*read_tables(spark, data_dir, "email_rates", "sms_rates"))
+    card = pricing.read_price_card(spark, data_dir)
     return pricing.priced_messages(*read_tables(spark, data_dir, "messages", "touches"), card)
 
 

@@ -1,7 +1,6 @@
 -- uses: unrounded_mart
-SELECT partner_id, country, registrations, all_leads,
-       round_even(COLUMNS(['unique_pct', 'epl_primary', 'epl_total']) * 10000, 0) / 10000 + 0,
+SELECT COLUMNS('^(month|partner_id|country|registrations|all_leads)$'),
+       round_even(COLUMNS('^(unique|epl)') * 10000, 0) / 10000 + 0,
        sales,
-       round_even(COLUMNS(* EXCLUDE (partner_id, country, registrations, all_leads, unique_pct, epl_primary,
-                                     epl_total, sales)) * 10000, 0) / 10000 + 0
+       round_even(COLUMNS('^(cr|gpm|romi)_|revenue|cost|profit') * 10000, 0) / 10000 + 0
 FROM unrounded_mart

@@ -18,7 +18,8 @@ SELECT * FROM (
     UNION ALL BY NAME
     SELECT date AS day, partner_id, country, price AS sms_uah FROM credited_sends WHERE action = 'sms'
     UNION ALL BY NAME
-    SELECT date AS day, nullif(aff_id, '(not set)') AS partner_id, country, coalesce(total_revenue, 0) AS adsense_revenue
+    SELECT date AS day, nullif(aff_id, '(not set)') AS partner_id, country,
+           coalesce(total_revenue, 0) AS adsense_revenue
     FROM ad_events WHERE event_name = 'ad_impression'
 )
 WHERE partner_id IS NOT NULL AND country IS NOT NULL

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from leadledger.functions.metrics import BASE_MEASURES, KEYS
 from leadledger.operators.joins import stack
 from leadledger.operators.skew import BusyKeys
-from leadledger.plans.postings import add_up, as_reported, customer_postings, own_postings, zero_filled
-from leadledger.plans.pricing import price_card
+from leadledger.plans.postings import add_up, all_postings, as_reported, zero_filled
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.sources.tables import Sources, read_table, store_table, store_tables
 from leadledger.sources.workspace import scratch_folder
@@ -43,9 +42,7 @@ def exact_measures(
     sources: Sources, rules: Rules = DEFAULT_RULES, by: Sequence[str] = KEYS, busy: BusyKeys | None = None
 ) -> DataFrame:
     """All nine measures per key as exact sums; null where the key has no posting of that kind."""
-    card = price_card(sources.email_rates, sources.sms_rates)
-    credited = customer_postings(sources.conversions, sources.messages, sources.touches, card, rules, busy)
-    return add_up_all([*own_postings(sources, rules), credited], by)
+    return add_up_all(all_postings(sources, rules, busy), by)
 
 
 def exact_daily_measures(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:

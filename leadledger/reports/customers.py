@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from leadledger.functions.metrics import derived_metrics
 from leadledger.functions.numbers import money_total, uah_to_usd
-from leadledger.plans.attribution import SALE, owners
+from leadledger.functions.predicates import SALE
+from leadledger.plans.attribution import owners
 from leadledger.plans.postings import customer_postings
 from leadledger.rules import DEFAULT_RULES, Rules
 

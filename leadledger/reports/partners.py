@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadledger.functions.metrics import KEYS, romi
-from leadledger.functions.numbers import exact_uah, or_zero, percent, ratio, uah_to_usd
+from leadledger.functions.numbers import exact_uah, money_total, or_zero, percent, ratio, uah_to_usd
 from leadledger.functions.predicates import is_registration
 from leadledger.functions.times import day_of
 from leadledger.rules import DEFAULT_RULES, Rules
@@ -19,7 +19,7 @@ def best_and_worst(mart: DataFrame, places: int = 10) -> DataFrame:
     """
     profit = F.col("profit_tot")
     sided = mart.where(profit != 0).withColumn("side", F.when(profit > 0, "best").otherwise("worst"))
-    totals = sided.groupBy("country", "side").agg(F.sum(profit.cast("decimal(28,4)")).cast("double").alias("side_total"))
+    totals = sided.groupBy("country", "side").agg(money_total(profit.cast("decimal(28,4)")).alias("side_total"))
     place = F.row_number().over(Window.partitionBy("country", "side").orderBy(F.abs(profit).desc(), "partner_id"))
     return (
         sided.withColumn("place", place)
@@ -49,7 +49,7 @@ def _daily_money(exact_daily: DataFrame) -> DataFrame:
 
 
 def trailing_returns(exact_daily: DataFrame, days: int = 28, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """For each active day of a key, leads, revenue, cost, EPL and ROMI over the `days` calendar days that end with it."""
+    """For each active day of a key: leads, revenue, cost, EPL and ROMI over the `days` calendar days up to it."""
     trailing = Window.partitionBy(*KEYS).orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
     spend = exact_uah(F.col("usd_spend"), F.col("sms_uah"), rules)
     sums = _daily_money(exact_daily).select(
@@ -104,7 +104,8 @@ def registration_spikes(touches: DataFrame, baseline_days: int = 28, sigmas: int
     excess = count * baseline_days - total
     spread = squares * baseline_days - total * total
     return (
-        daily.withColumns({"total": or_zero(F.sum(count).over(baseline)), "squares": or_zero(F.sum(count * count).over(baseline))})
+        daily.withColumn("total", or_zero(F.sum(count).over(baseline)))
+        .withColumn("squares", or_zero(F.sum(count * count).over(baseline)))
         .where((count >= at_least) & (excess > 0) & (excess * excess > spread * sigmas**2))
         .where(F.datediff("day", first_day) >= baseline_days)
         .select(

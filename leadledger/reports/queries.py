@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadledger.plans.mart import mart_from_sources
-from leadledger.plans.pricing import price_card
+from leadledger.plans.pricing import read_price_card
 from leadledger.plans.staging import exact_daily_measures
 from leadledger.reports import customers, marketing, partners
 from leadledger.sources.tables import Sources, read_table, read_tables
@@ -44,5 +44,5 @@ def scenario_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """What contacting each owned customer again has earned and cost."""
-    card = price_card(*read_tables(spark, data_dir, "email_rates", "sms_rates"))
+    card = read_price_card(spark, data_dir)
     return customers.retention_ledger(*read_tables(spark, data_dir, "touches", "conversions", "messages"), card)

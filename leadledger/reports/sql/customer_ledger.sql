@@ -2,7 +2,8 @@
 WITH earned AS (
     SELECT crm_id, count(*) AS sold, sum(revenue) AS amount FROM credited_sales GROUP BY ALL
 ), spent AS (
-    SELECT crm_id, count(*) AS sent, sum(price) FILTER (action = 'email') AS usd, sum(price) FILTER (action = 'sms') AS uah
+    SELECT crm_id, count(*) AS sent, sum(price) FILTER (action = 'email') AS usd,
+           sum(price) FILTER (action = 'sms') AS uah
     FROM credited_sends GROUP BY ALL
 )
 SELECT crm_id, partner_id, country, coalesce(sold, 0) AS retention_sales,

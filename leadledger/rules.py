@@ -72,6 +72,14 @@ class Rules:
     def markets(self) -> tuple[str, ...]:
         return tuple(self.labels)
 
+    @property
+    def all_labels(self) -> CountryLabels:
+        """The labels of all countries together."""
+        return CountryLabels(
+            traffic=tuple(label for labels in self.labels.values() for label in labels.traffic),
+            groups=tuple(label for labels in self.labels.values() for label in labels.groups),
+        )
+
     @classmethod
     def from_json(cls, text: str) -> Rules:
         """Rules from a JSON object that names only the attributes that differ from the defaults."""

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 from leadledger.functions.numbers import or_zero
 from leadledger.operators.dedup import last_per_key
+from leadledger.operators.joins import stack
 from leadledger.sources.schemas import LONG
 from leadledger.sources.workspace import list_folder, write_marker
 
@@ -72,7 +73,8 @@ class BatchLog:
     def _read(self, numbers: Sequence[int]) -> DataFrame:
         schema = StructType([*self.schema, StructField("batch", LONG)])
         if not numbers:
-            return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+            # Unlike an empty list sent from Python, this is empty to the optimiser, which drops the joins on it.
+            return self.spark.range(0).select().limit(0).to(schema)
         folders = (f"{self.path}/batch={number}" for number in numbers)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
@@ -109,7 +111,7 @@ class RunningTotals(UpsertTable):
     def add(self, number: int, changes: DataFrame) -> None:
         """Add signed amounts, any number of rows per key, to the totals as they stood before batch `number`."""
         measures = [name for name in self.schema.names if name not in self.keys]
-        both = self.read(through=number - 1).unionByName(changes.withColumn("_changed", F.lit(True)), allowMissingColumns=True)
+        both = stack([self.read(through=number - 1), changes.withColumn("_changed", F.lit(True))])
         totals = both.groupBy(*self.keys).agg(
             *(or_zero(F.sum(name)).alias(name) for name in measures), F.bool_or("_changed").alias("_changed")
         )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from leadledger.functions.numbers import decimal_comma
 from leadledger.sources.schemas import TEXT, schema_of
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # A sheet holds 1,048,576 rows, one of which is the header.
 SHEET_ROWS = 1_048_575
 
@@ -32,12 +32,12 @@ def write_spreadsheet(table: DataFrame, folder: str, order_by: Sequence[str], sh
     with mark and header, whose names sort in the order of their rows.
     """
     files = max(1, math.ceil(table.count() / sheet_rows))
-    fields = [decimal_comma(F.col(name)).alias(name) if kind == "double" else F.col(name) for name, kind in table.dtypes]
+    numbers = {name: decimal_comma(F.col(name)) for name, kind in table.dtypes if kind == "double"}
     first = table.columns[0]
     (
         table.repartitionByRange(files, *order_by)
         .sortWithinPartitions(*order_by)
-        .select(*fields)
+        .withColumns(numbers)
         .withColumnRenamed(first, BYTE_ORDER_MARK + first)
         .write.mode("overwrite")
         .options(maxRecordsPerFile=sheet_rows, **_DIALECT)

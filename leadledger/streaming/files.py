@@ -46,8 +46,10 @@ class FeedIngest(StreamJob):
             lines = number_lines(self.spark, batch, scratch).withColumn("seq", F.col("seq") + number * SEQ_PER_BATCH)
 
             def append(name: str) -> None:
-                rows = rejected_rows(lines, EVENT_FEEDS) if name == QUARANTINE_TABLE else accepted_rows(lines, name, "file_name")
-                self.tables[name].append(number, rows)
+                if name == QUARANTINE_TABLE:
+                    self.tables[name].append(number, rejected_rows(lines, EVENT_FEEDS))
+                else:
+                    self.tables[name].append(number, accepted_rows(lines, name, "file_name"))
 
             in_parallel(self.spark, self.tables, append)
 

@@ -12,9 +12,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadledger.concurrency import in_parallel
 from leadledger.incremental.deliveries import equal_deliveries
-from leadledger.plans.pricing import price_card
+from leadledger.plans.pricing import read_price_card
 from leadledger.sources.export_files import restore_export_files
 from leadledger.sources.tables import read_table, read_tables, table_path
 from leadledger.sources.workspace import new_folder, scratch_folder
@@ -30,15 +29,15 @@ DELIVERIES = 3
 def _replay(
     spark: SparkSession, data_dir: str, make_job: Callable[[SparkSession, str, str], StreamJob], *feeds: str
 ) -> DataFrame:
-    parts = {}
-    for feed in feeds:
-        rows = read_table(spark, data_dir, feed)
-        parts[feed] = iter(equal_deliveries(rows, "seq" if "seq" in rows.columns else "id", DELIVERIES))
-
+    parts = [
+        equal_deliveries(rows, "seq" if "seq" in rows.columns else "id", DELIVERIES)
+        for rows in read_tables(spark, data_dir, *feeds)
+    ]
     with scratch_folder(spark, "landing") as landing:
         job = make_job(spark, landing, new_folder(spark, "stream"))
-        for _ in range(DELIVERIES):
-            in_parallel(spark, feeds, lambda feed: next(parts[feed]).write.parquet(table_path(landing, feed), mode="append"))
+        for delivery in zip(*parts):
+            for feed, rows in zip(feeds, delivery):
+                rows.write.mode("append").parquet(table_path(landing, feed))
             job.catch_up()
     return job.result()
 
@@ -55,8 +54,9 @@ def stream_customer_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_message_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily messaging spend per partner, country and action, with every streamed message counted once."""
-    card = price_card(*read_tables(spark, data_dir, "email_rates", "sms_rates"))
-    return _replay(spark, data_dir, partial(MessageCost, touches=read_table(spark, data_dir, "touches"), card=card), "messages")
+    card = read_price_card(spark, data_dir)
+    make_job = partial(MessageCost, touches=read_table(spark, data_dir, "touches"), card=card)
+    return _replay(spark, data_dir, make_job, "messages")
 
 
 def stream_revised_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,8 @@ from leadledger.streaming.job import StreamJob
 
 # What has to be remembered of each feed to attribute a repeat sale again.
 _REMEMBERED = {
-    "touches": columns_of("touches", "seq", "crm_id", "created_at", "utm_source", "affid", "country"),
-    "conversions": columns_of(
-        "conversions", "seq", "sub_id_7", "created_at", "status", "sub_id_4", "ts", "campaign_group", "country", "revenue"
-    ),
+    "touches": ("seq", "crm_id", "created_at", "utm_source", "affid", "country"),
+    "conversions": ("sub_id_7", "created_at", "status", "sub_id_4", "ts", "campaign_group", "country", "revenue"),
 }
 
 
@@ -58,7 +56,9 @@ class RetentionRevenue(StreamJob):
     def __init__(self, spark: SparkSession, landing_dir: str, output_dir: str, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, landing_dir, output_dir, rules)
         measures = {"retention_sales": LONG, "retention_revenue": MONEY_SUM}
-        self.logs = {feed: BatchLog(spark, output_dir, feed, schema) for feed, schema in _REMEMBERED.items()}
+        self.logs = {
+            feed: BatchLog(spark, output_dir, feed, columns_of(feed, *columns)) for feed, columns in _REMEMBERED.items()
+        }
         self.credit = CreditJournal(spark, output_dir, measures)
         schema = schema_of(partner_id=TEXT, country=TEXT, **measures)
         self.totals = RunningTotals(spark, output_dir, "retention_revenue", schema, KEYS)
@@ -66,11 +66,13 @@ class RetentionRevenue(StreamJob):
     def stream(self) -> DataFrame:
         repeat_sales = self.landed("conversions").where(is_valid_sale(self.rules) & in_retention_channel(self.rules))
         feeds = {"touches": self.landed("touches"), "conversions": repeat_sales}
-        return stack(rows.select(F.lit(feed).alias("feed"), *_REMEMBERED[feed].names) for feed, rows in feeds.items())
+        return stack(rows.select(F.lit(feed).alias("feed"), *_REMEMBERED[feed]) for feed, rows in feeds.items())
 
     def store(self, batch: DataFrame, number: int) -> None:
-        new = in_parallel(self.spark, self.logs, lambda feed: self.logs[feed].append(number, batch.where(F.col("feed") == feed)))
-        customers = customers_in(new)
+        def remember(feed: str) -> DataFrame:
+            return self.logs[feed].append(number, batch.where(F.col("feed") == feed))
+
+        customers = customers_in(in_parallel(self.spark, self.logs, remember))
         due = retention_postings(**history_of(customers, self.logs, through=number), rules=self.rules)
         self.totals.add(number, self.credit.correct(number, customers, due.withColumn("retention_sales", F.lit(1))))
 

@@ -39,7 +39,12 @@ class CustomerState(StatefulJob):
     @property
     def table(self) -> UpsertTable:
         schema = schema_of(
-            crm_id=TEXT, touch_count=LONG, owner_partner_id=TEXT, owner_country=TEXT, last_touch_at=TIME, last_source=TEXT
+            crm_id=TEXT,
+            touch_count=LONG,
+            owner_partner_id=TEXT,
+            owner_country=TEXT,
+            last_touch_at=TIME,
+            last_source=TEXT,
         )
         return UpsertTable(self.spark, self.output_dir, "customer_state", schema, ["crm_id"])
 

@@ -22,9 +22,8 @@ SOURCES = ["CPA", "CPA", "CPA", "CPA", "google", "tiktok", "organic", "cpa", ""]
 
 # Both changes of the clocks in New York, the edges of a quarter and of two months, and days 7 and 30 apart.
 DAYS = [
-    date(2025, month, day)
-    for month, days in {1: (5,), 2: (7,), 3: (8, 9, 10, 31), 4: (1, 8), 6: (30,), 7: (1,), 11: (1, 2), 12: (1, 2)}.items()
-    for day in days
+    date.fromisoformat(f"2025-{day}")
+    for day in "01-05 02-07 03-08 03-09 03-10 03-31 04-01 04-08 06-30 07-01 11-01 11-02 12-01 12-02".split()
 ]
 CLOCK = [timedelta(seconds=seconds) for seconds in (0, 0, 0.25, 30, 60, 1860, 3660.5, 5400, 9000, 11400, 86399)]
 
@@ -59,7 +58,7 @@ class _Dice(random.Random):
     def table(self, size: int, make_row, filled: tuple[str, ...] = ()) -> list[dict]:
         """Rows with nulls in all but the `filled` columns, and a tenth of them repeated."""
         rows = [make_row(number) for number in range(size)]
-        holed = [{key: value if key in filled or self.random() > 0.05 else None for key, value in row.items()} for row in rows]
+        holed = [{key: row[key] if key in filled or self.random() > 0.05 else None for key in row} for row in rows]
         return holed + self.sample(holed, size // 10)
 
     def in_arrival_order(self, rows: list[dict]) -> list[dict]:
@@ -94,7 +93,8 @@ def _typed_tables(dice: _Dice) -> dict[str, list[dict]]:
 
     def fast_click(number: int) -> dict:
         around_midnight = datetime(2025, 3, 10) + timedelta(seconds=dice.randrange(-60, 61, 10))
-        return touch(number) | {"crm_id": dice.choice([GUEST, "c1"]), "action": "click_offer", "created_at": around_midnight}
+        click = touch(number) | {"action": "click_offer", "created_at": around_midnight}
+        return click | {"crm_id": dice.choice([GUEST, "c1"])}
 
     def message(number: int) -> dict:
         return {
@@ -148,6 +148,9 @@ def _typed_tables(dice: _Dice) -> dict[str, list[dict]]:
         end = min(start + dice.randrange(-1, 8), len(DAYS) - 1)
         return {"dt_from": DAYS[start], "dt_to": dice.choice([DAYS[end]] * 4 + [None])}
 
+    def quote(_: int) -> dict:
+        return {"rate_date": dice.choice(DAYS[4:]), "uah_per_usd": dice.choice(["0", "-1", "40.5", "42.25", "39"])}
+
     def price() -> str:
         return f"{dice.uniform(0, 1):.7f}"
 
@@ -159,11 +162,7 @@ def _typed_tables(dice: _Dice) -> dict[str, list[dict]]:
         "ad_events": dice.table(200, ad_event),
         "email_rates": dice.table(10, lambda _: period() | {"cost_usd": price()}),
         "sms_rates": dice.table(20, lambda _: period() | {"country": dice.choice(["mx", "co"]), "cost_uah": price()}),
-        "fx_rates": dice.table(
-            12,
-            lambda _: {"rate_date": dice.choice(DAYS[4:]), "uah_per_usd": dice.choice(["0", "-1", "40.5", "42.25", "39"])},
-            filled=("rate_date",),
-        ),
+        "fx_rates": dice.table(12, quote, filled=("rate_date",)),
     }
 
 

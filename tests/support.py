@@ -30,7 +30,8 @@ def touch(crm_id, created_at, utm_source="CPA", affid=None, action="login", coun
 
 def sale(crm_id, created_at, revenue, channel="email", partner=None, **more):
     usual = {"conversion_id": 1, "status": "sale", "ts": "Broker MX", "campaign_group": "Finance MX", "country": "mx"}
-    return usual | dict(sub_id_7=crm_id, created_at=created_at, revenue=revenue, sub_id_4=channel, sub_id_5=partner, **more)
+    given = dict(sub_id_7=crm_id, created_at=created_at, revenue=revenue, sub_id_4=channel, sub_id_5=partner)
+    return usual | given | more
 
 
 def message(crm_id, day, action="email", **more):

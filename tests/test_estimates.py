@@ -16,13 +16,15 @@ def test_unique_leads(spark, either_dir):
     leads = sql_rows(
         either_dir,
         """SELECT affid, date_trunc('month', created_at)::DATE, crm_id FROM touches
-           WHERE action IN ('registration', 'login') AND affid IS NOT NULL AND created_at IS NOT NULL AND crm_id IS NOT NULL""",
+           WHERE action IN ('registration', 'login')
+             AND affid IS NOT NULL AND created_at IS NOT NULL AND crm_id IS NOT NULL""",
     )
     groups = defaultdict(list)
     for partner, month, customer in leads:
-        levels = [("partner_month", partner, month), ("partner", partner, None), ("month", None, month), ("total", None, None)]
-        for key in levels:
-            groups[key].append(customer)
+        groups["partner_month", partner, month].append(customer)
+        groups["partner", partner, None].append(customer)
+        groups["month", None, month].append(customer)
+        groups["total", None, None].append(customer)
     wanted = {key: (len(rows), pytest.approx(len(set(rows)), rel=0.05, abs=2)) for key, rows in groups.items()}
     assert {row[:3]: row[3:] for row in queries.approx_unique_leads(spark, either_dir).collect()} == wanted
 
@@ -59,7 +61,8 @@ def test_sale_lag_quantiles(spark, either_dir):
 def test_heavy_hitters(spark, either_dir):
     found = queries.approx_heavy_hitters(spark, either_dir).collect()
     for dimension in distributions.TOUCH_DIMENSIONS:
-        counts = Counter(value for (value,) in sql_rows(either_dir, f"SELECT {dimension} FROM touches") if value is not None)
+        column = sql_rows(either_dir, f"SELECT {dimension} FROM touches")
+        counts = Counter(value for (value,) in column if value is not None)
         total = counts.total()
         listed = {row.value: row for row in found if row.dimension == dimension}
         assert listed.keys() >= {value for value, count in counts.items() if count >= 0.01 * total}

@@ -3,8 +3,6 @@
 from collections import Counter, defaultdict
 from itertools import groupby, pairwise
 
-import pytest
-
 from leadledger.graphs.queries import customer_identity_groups, lead_resale_rings
 from leadledger.journeys.markov import removal_effects
 from leadledger.journeys.queries import markov_attribution
@@ -60,7 +58,8 @@ def test_resale_rings(spark, either_dir):
 
 def removal_effects_by_walking(data_dir):
     """Remove each source in turn and let the probabilities of reaching a sale settle."""
-    sold_at = dict(sql_rows(data_dir, "SELECT sub_id_7, min(created_at) FROM conversions WHERE status = 'sale' GROUP BY 1"))
+    first_sales = "SELECT sub_id_7, min(created_at) FROM conversions WHERE status = 'sale' GROUP BY 1"
+    sold_at = dict(sql_rows(data_dir, first_sales))
     touches = sql_rows(
         data_dir,
         """SELECT crm_id, created_at, utm_source FROM touches
@@ -79,7 +78,7 @@ def removal_effects_by_walking(data_dir):
         for _ in range(3000):
             for origin, targets in steps.items():
                 if origin != removed:
-                    reach[origin] = sum(count * reach.get(state, 0) for state, count in targets.items()) / targets.total()
+                    reach[origin] = sum(targets[state] * reach.get(state, 0) for state in targets) / targets.total()
         return reach[start]
 
     overall = chance(None)
@@ -97,7 +96,11 @@ def test_a_chain_too_large_for_memory_gives_the_same_effects(spark, messy_dir):
 
 
 def test_sources_may_be_named_like_the_special_states(spark, tmp_path):
-    touches = [touch("buyer", "2025-01-01", "start"), touch("buyer", "2025-03-01", "late"), touch("c", "2025-01-01", "sale")]
+    touches = [
+        touch("buyer", "2025-01-01", "start"),
+        touch("buyer", "2025-03-01", "late"),
+        touch("browser", "2025-01-01", "sale"),
+    ]
     no_sales = write_tables(tmp_path / "none", touches=touches)
     assert rows_of(markov_attribution(spark, no_sales)) == [(name, None, None) for name in ("late", "sale", "start")]
     one_sale = write_tables(tmp_path / "one", touches=touches, conversions=[sale("buyer", "2025-02-01", 1)])

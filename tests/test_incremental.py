@@ -17,7 +17,9 @@ def measures_before(data_dir, cutoff):
         f"{feed} AS (FROM main.{feed} QUALIFY coalesce(max(created_at) OVER (ORDER BY seq) < '{cutoff}', true))"
         for feed in ("touches", "conversions", "payouts")
     ]
-    arrived += [f"{feed} AS (FROM main.{feed} WHERE coalesce(date < '{cutoff}', true))" for feed in ("messages", "ad_events")]
+    arrived += [
+        f"{feed} AS (FROM main.{feed} WHERE coalesce(date < '{cutoff}', true))" for feed in ("messages", "ad_events")
+    ]
     return sql_rows(data_dir, f"WITH {', '.join(arrived)} FROM ({plain_sql('mart_measures')})")
 
 

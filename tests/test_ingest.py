@@ -18,7 +18,10 @@ from leadledger.sources.tables import read_table
 from tests.support import frame, rows_of, settings, touch, write_tables
 
 EXPORTS = {
-    "touches": ["1;c1;CPA;;;;;registration;7-03-2025 9:05:00;7_1.5;mx;", "2;c2;CPA;;;;;login;31-02-2025 00:00:00;7_2;mx;"],
+    "touches": [
+        "1;c1;CPA;;;;;registration;7-03-2025 9:05:00;7_1.5;mx;",
+        "2;c2;CPA;;;;;login;31-02-2025 00:00:00;7_2;mx;",
+    ],
     "messages": ["1;c1;1;hello;success;email;delivrd;08-03-2025"],
     "conversions": ["1;2025-03-09 10:00:00;;sale;email;;c1;Broker MX;Finance MX;mx;12.5;USD;"],
     "payouts": ["1;2025-03-07 10:00:00;;1;5;mx;USD;13;9;7;1.5;7_1.5"],
@@ -41,12 +44,13 @@ def exported_rows(output_dir: Path) -> list[dict[str, str]]:
 
 def lines_of(spark, feed, *texts):
     numbered = enumerate(["header", *texts], start=1)
-    return frame(spark, "feed_lines", [dict(feed=feed, file_name="f.csv", line_no=n, line=text) for n, text in numbered])
+    lines = [dict(feed=feed, file_name="f.csv", line_no=number, line=text) for number, text in numbered]
+    return frame(spark, "feed_lines", lines)
 
 
 def test_each_line_is_skipped_accepted_or_rejected_for_its_leftmost_fault(spark):
-    texts = ['2025-01-01; mx;"NA;null;;;1.5', "", "   ", "\t", "2025-01-01;mx;a;b;x;y;1", "1-1-2025;mx;a;b;x;0;1", "x;;;;;;;"]
-    lines = lines_of(spark, "ad_events", *texts)
+    faulty = ["\t", "2025-01-01;mx;a;b;x;y;1", "1-1-2025;mx;a;b;x;0;1", "x;;;;;;;"]
+    lines = lines_of(spark, "ad_events", '2025-01-01; mx;"NA;null;;;1.5', "", "   ", *faulty)
     assert rows_of(accepted_rows(lines, "ad_events")) == [(2, date(2025, 1, 1), " mx", '"NA', "null", None, None, 1.5)]
     assert rows_of(rejected_rows(lines), "line_no", "reason", "bad_column") == [
         (5, "field_count", None),
@@ -97,7 +101,7 @@ def test_a_refresh_can_stop_resume_and_replace_its_output(spark, tmp_path):
 
     assert refresh.complete_layers() == LAYERS
     (row,) = exported_rows(output)
-    wanted = {"partner_id": "7_1.5", "network_id": "7", "all_leads": "1", "cost_email": "0,0008", "profit_tot": "-0,5008"}
+    wanted = dict(partner_id="7_1.5", network_id="7", all_leads="1", cost_email="0,0008", profit_tot="-0,5008")
     assert len(row) == 26 and wanted.items() <= row.items()
     quarantine = read_table(spark, refresh.folder("raw"), "rejected_lines")
     assert rows_of(quarantine, "file_name", "line_no", "reason") == [("touches export (1).csv", 3, "bad_time")]
@@ -129,7 +133,7 @@ def test_spreadsheet_text_is_quoted_where_needed_and_read_back_unchanged(spark,
 def test_every_sheet_is_complete_and_the_sheets_are_in_order(spark, tmp_path, rows):
     write_spreadsheet(spark.range(rows).repartition(3), str(tmp_path / "out"), ["id"], sheet_rows=10)
     sheets = [file.read_text().splitlines() for file in sorted(tmp_path.glob("out/*.csv"))]
-    assert sheets and all(sheet[0] == "﻿id" and len(sheet) <= 11 for sheet in sheets)
+    assert sheets and all(sheet[0] == "\N{BYTE ORDER MARK}id" and len(sheet) <= 11 for sheet in sheets)
     assert [int(line) for sheet in sheets for line in sheet[1:]] == list(range(rows))
 
 

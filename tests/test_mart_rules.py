@@ -35,7 +35,7 @@ def test_the_last_touch_decides_whether_a_repeat_sale_counts(spark, tmp_path):
     credited = {"same_instant", "long_ago", "tie_won"}
     assert {row.partner_id for row in queries.staging_retention_revenue(spark, data_dir).collect()} == credited
     regained = dict(rows_of(queries.eligible_last_touch(spark, data_dir), "partner_id", "regained_sales"))
-    assert regained == dict.fromkeys(credited, 0) | {"then_organic": 1}
+    assert regained == dict.fromkeys(credited, 0) | {"then_organic": 1, "then_unknown_source": 1}
 
 
 def test_the_owner_is_first_in_the_file_and_a_sale_keeps_its_own_country(spark, tmp_path):
@@ -54,7 +54,11 @@ def test_messages_are_sent_at_midnight_and_charged_even_if_they_fail(spark, tmp_
     data_dir = write_tables(
         tmp_path,
         touches=[touch("c", "2025-03-10 09:00", affid="7_1"), touch("early", "2024-01-01", affid="7_2")],
-        messages=[message("c", "2025-03-10"), message("c", "2025-03-11", status="failed"), message("early", "2024-06-01")],
+        messages=[
+            message("c", "2025-03-10"),
+            message("c", "2025-03-11", status="failed"),
+            message("early", "2024-06-01"),
+        ],
         email_rates=[ALWAYS | {"cost_usd": "0.25"}],
     )
     assert rows_of(queries.staging_email_cost(spark, data_dir)) == [("7_1", "mx", 0.25), ("7_2", "mx", 0.0)]

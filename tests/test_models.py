@@ -98,7 +98,8 @@ def test_segments_do_not_depend_on_the_order_of_rows_and_allow_constant_features
 
 
 def test_forecast_beats_repeating_the_last_week_without_seeing_the_future(spark, large_dir):
-    daily = f"SELECT country, created_at::DATE, coalesce(sum(revenue), 0)::DOUBLE FROM ({plain_sql('valid_sales')}) GROUP BY ALL"
+    daily = f"""SELECT country, created_at::DATE, coalesce(sum(revenue), 0)::DOUBLE
+                FROM ({plain_sql("valid_sales")}) GROUP BY ALL"""
     sold = {(country, day): revenue for country, day, revenue in sql_rows(large_dir, daily)}
     rows = rows_of(queries.revenue_forecast(spark, large_dir))
     assert len(rows) == 168
@@ -138,7 +139,7 @@ def test_fraud_score_finds_the_cheat_and_spares_the_unlucky_small_partner(spark,
     add_partner("robots", 100, bursting=0.3)
     add_partner("unlucky", 1, declined=1, buying=0)
 
-    ranked = sorted(queries.partner_fraud_score(spark, write_tables(tmp_path, **tables)).collect(), key=lambda row: row.risk_rank)
+    ranked = queries.partner_fraud_score(spark, write_tables(tmp_path, **tables)).collect()
     by_name = {row.partner_id: row for row in ranked}
     assert len(ranked) == 33 and [row.partner_id for row in ranked if row.risk_score > 4] == ["cheat"]
     assert by_name["robots"].main_signal == "bursting" and by_name["robots"].risk_rank <= 3
@@ -156,7 +157,8 @@ def test_uplift_is_the_planted_effect_not_the_difference_between_customers(spark
         arrived = dice.random() < (0.9 if active else 0.5)
         spent = (10 if active else 0) + (2 if arrived and action == "email" else 0) + dice.random()
         tables["touches"].append(touch(customer, sent - timedelta(days=2 if active else 60), affid="7_1"))
-        tables["messages"].append(message(customer, sent.date(), action, postback_status="delivrd" if arrived else None))
+        postback = "delivrd" if arrived else None
+        tables["messages"].append(message(customer, sent.date(), action, postback_status=postback))
         tables["conversions"].append(sale(customer, sent + timedelta(days=3), f"{spent:.2f}"))
     data_dir = write_tables(
         tmp_path,
@@ -179,9 +181,11 @@ def test_budget_moves_until_the_last_dollar_returns_the_same(spark, tmp_path):
             day = f"2025-{month:02}-10"
             tables["touches"] += [touch("c", day, affid=partner, action="registration")] * 500
             tables["conversions"].append(sale("c", day, strength * spend**0.5, channel="CPA", partner=partner))
-            tables["payouts"].append(dict(partner_full_id=partner, country="mx", status=1, created_at=day, revenue=spend))
+            charge = dict(partner_full_id=partner, country="mx", status=1, created_at=day, revenue=spend)
+            tables["payouts"].append(charge)
 
-    plan = {row.partner_id: row for row in queries.budget_allocation(spark, write_tables(tmp_path, **tables), 450).collect()}
+    proposals = queries.budget_allocation(spark, write_tables(tmp_path, **tables), total=450)
+    plan = {row.partner_id: row for row in proposals.collect()}
     assert {row.month for row in plan.values()} == {date(2025, 6, 1)}
     assert sum(row.proposed_spend for row in plan.values()) == pytest.approx(450)
     assert plan.pop("hopeless").proposed_spend == pytest.approx(100 * budget.CHANGE_RANGE[0])

@@ -14,7 +14,7 @@ from leadledger.operators.joins import BROADCAST_ROWS_SETTING, spine_join
 from leadledger.operators.levels import aggregate_levels
 from leadledger.operators.periods import effective_lookup, range_join
 from leadledger.operators.runs import unchanged_periods
-from leadledger.operators.selection import KeySet
+from leadledger.operators.selection import FILTER_WORDS, KeyFilter
 from leadledger.operators.skew import BUSY_ROWS_SETTING, BusyKeys, find_busy_keys, salted_join, with_key_totals
 from leadledger.operators.timeline import Span, Timeline, running_max, running_min, running_sum
 from tests.support import assert_same_rows, rows_of, settings
@@ -170,13 +170,13 @@ def test_a_level_is_not_confused_with_a_null_key(spark):
     assert rows_of(totals) == [("key", None, 2), ("key", "a", 1), ("total", None, 3)]
 
 
-@pytest.mark.parametrize("broadcast_rows", ["1000", "0"])
-def test_a_key_set_selects_each_row_once(spark, broadcast_rows):
-    log = random_log(8)
-    wanted = spark.createDataFrame([("hot",), ("hot",), ("b",), (None,)], "name string")
-    with settings(spark, {BROADCAST_ROWS_SETTING: broadcast_rows, BUSY_ROWS_SETTING: "30"}):
-        selected = KeySet(wanted, "name").select(spark.createDataFrame(log, LOG), "key", spread_by=["seq"])
-    assert_same_rows(selected.collect(), [row for row in log if row[0] in ("hot", "b")])
+@pytest.mark.parametrize(("words", "most_passed"), [(FILTER_WORDS, 100), (8, 400)], ids=["roomy", "crowded"])
+def test_a_key_filter_passes_all_rows_of_its_keys_and_few_others(spark, words, most_passed):
+    twice = spark.range(1000).union(spark.range(1000))
+    passed = KeyFilter(twice.where("id < 100"), "id", words).narrow(twice.toDF("key"), "key")
+    rows_per_key = dict(passed.groupBy("key").count().collect())
+    assert set(range(100)) <= rows_per_key.keys() and len(rows_per_key) <= most_passed
+    assert set(rows_per_key.values()) == {2}
 
 
 @pytest.mark.parametrize("remainder_edges", [0, 1000], ids=["contraction only", "with remainder"])

@@ -55,6 +55,7 @@ def test_a_scratch_folder_lies_in_the_shared_folder_and_goes_away(spark):
 
 def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_root(SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:///work/"})) == "hdfs:///work"
+    configured = SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:///work/"})
+    assert shared_root(configured) == "hdfs:///work"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))

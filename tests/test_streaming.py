@@ -3,9 +3,9 @@
 import pytest
 
 from leadledger.cli import main
-from leadledger.plans.pricing import price_card
+from leadledger.plans.pricing import read_price_card
 from leadledger.sources.formats import FORMATS
-from leadledger.sources.tables import read_table, read_tables, table_path
+from leadledger.sources.tables import read_table, table_path
 from leadledger.streaming.files import FeedIngest
 from leadledger.streaming.messages import MessageCost
 from leadledger.streaming.sales import RetentionRevenue, RevisedSales
@@ -51,7 +51,7 @@ def test_any_order_and_any_restart(place, land_in_random_halves, messy_dir, name
 
 
 def test_a_message_repeated_after_a_restart_counts_once(spark, place, land_in_random_halves, messy_dir):
-    card = price_card(*read_tables(spark, messy_dir, "email_rates", "sms_rates"))
+    card = read_price_card(spark, messy_dir)
     job = MessageCost(*place, read_table(spark, messy_dir, "touches"), card)
     land_in_random_halves(job, "messages")
     land(job, "messages", read_table(spark, messy_dir, "messages"))
@@ -96,4 +96,5 @@ def test_each_landed_file_is_loaded_once_in_order_of_arrival(place, tmp_path, de
     main(["stream", "feed-ingest", job.landing_dir, job.output_dir])
 
     assert rows_of(job.result()) == [("ad_events", "ad_events a.csv", 1, 0), ("ad_events", "ad_events z.csv", 2, 1)]
-    assert [name for _, name in rows_of(job.tables["ad_events"].read(), "seq", "aff_id")] == ["first", "second", "third"]
+    in_order = job.tables["ad_events"].read().orderBy("seq")
+    assert [row.aff_id for row in in_order.collect()] == ["first", "second", "third"]
