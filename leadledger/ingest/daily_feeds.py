@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from leadledger.functions.numbers import money_total
-from leadledger.functions.times import day_of, in_period
-from leadledger.sources.daily_tables import replace_days, store_by_day
+from leadledger.functions.times import day_of
+from leadledger.sources.daily_tables import read_days, replace_days, store_by_day
 from leadledger.sources.schemas import DAY, EVENT_FEEDS, SCHEMAS
-from leadledger.sources.tables import table_path
 
 
 def _with_day(rows: DataFrame, feed: str) -> DataFrame:
@@ -31,10 +30,8 @@ def reload_days(rows: DataFrame, folder: str, feed: str, days: Collection[date])
 
 
 def read_feed(spark: SparkSession, folder: str, feed: str, period: tuple[date, date] | None = None) -> DataFrame:
-    """A stored feed with its `day`. With a period of start and excluded end, only the files of those days are read."""
-    schema = StructType([*SCHEMAS[feed], StructField("day", DAY)])
-    rows = spark.read.schema(schema).parquet(table_path(folder, feed))
-    return rows.where(in_period(F.col("day"), *period)) if period else rows
+    """A stored feed with its `day`, whole or for a period as in `read_days`."""
+    return read_days(spark, folder, feed, StructType([*SCHEMAS[feed], StructField("day", DAY)]), period)
 
 
 def describe_days(stored: DataFrame, feed: str) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The filter has at most this many rows of 64 bits. It lets 4% of other keys through once it holds ten million.
-FILTER_WORDS = 2**22
+# The filter has at most this many rows of 64 bits. It lets 7% of other keys through once it holds ten million.
+FILTER_WORDS = 2**21
 
 
 class KeyFilter:

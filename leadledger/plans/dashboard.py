@@ -39,10 +39,9 @@ def with_network(mart: DataFrame) -> DataFrame:
 
 def export_mart(stored_mart: DataFrame, export_dir: str) -> DataFrame:
     """Write the mart with its network to `<export_dir>/partner_mart.csv`, and return the written fields as text."""
-    folder = f"{export_dir.rstrip('/')}/{MART_TABLE}.csv"
     rows = with_network(stored_mart)
-    write_spreadsheet(rows, folder, order_by=KEYS)
-    return read_spreadsheet(rows.sparkSession, folder, rows.columns).fillna("", ["network_id", *KEYS])
+    write_spreadsheet(rows, export_dir, MART_TABLE, order_by=KEYS)
+    return read_spreadsheet(rows.sparkSession, export_dir, MART_TABLE, rows.columns).fillna("", ["network_id", *KEYS])
 
 
 def filter_mart(

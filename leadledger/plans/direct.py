@@ -27,6 +27,7 @@ from leadledger.functions.predicates import (
     is_registration,
     is_sale,
 )
+from leadledger.operators.joins import broadcast_if_small
 from leadledger.operators.periods import range_join
 from leadledger.operators.skew import find_busy_keys, salted_join
 from leadledger.plans.mart import join_staging
@@ -115,7 +116,7 @@ def sms_cost(
     A customer's sends are reduced to one row per day before they meet the customer's countries that have a card.
     """
     periods = _closed_periods(sms_rates)
-    countries = touch_counts.countries.join(periods, "country", "left_semi")
+    countries = touch_counts.countries.join(broadcast_if_small(periods.select("country")), "country", "left_semi")
     daily = _sends(messages, SMS).groupBy("crm_id", "date").agg(F.count("*").alias("sends"))
     per_country = (
         range_join(daily.join(countries, "crm_id"), periods, "date", by=["country"])

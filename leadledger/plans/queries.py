@@ -15,8 +15,8 @@ from leadledger.functions.metrics import KEYS
 from leadledger.functions.predicates import EMAIL, SMS
 from leadledger.plans import alternatives, attribution, dashboard, direct, mart, postings, pricing, staging
 from leadledger.rules import DEFAULT_RULES, Rules
-from leadledger.sources.daily_tables import store_by_day
-from leadledger.sources.tables import Sources, read_table, read_tables, store_table, table_path
+from leadledger.sources.daily_tables import read_days, store_by_day
+from leadledger.sources.tables import Sources, read_table, read_tables, store_table
 from leadledger.sources.workspace import new_folder
 
 
@@ -69,8 +69,8 @@ def daily_partner_facts(spark: SparkSession, data_dir: str, output_dir: str | No
     """Store the nine additive measures per day, partner and country, partitioned by day, to sum over any period."""
     folder = output_dir or new_folder(spark, "facts")
     facts = postings.as_reported(staging.exact_daily_measures(Sources.read(spark, data_dir)))
-    store_by_day(facts, folder, staging.DAILY_TABLE)
-    return spark.read.schema(facts.schema).parquet(table_path(folder, staging.DAILY_TABLE)).select(*facts.columns)
+    store_by_day(facts, folder, staging.DAILY_TABLE, sorted_by=KEYS)
+    return read_days(spark, folder, staging.DAILY_TABLE, facts.schema)
 
 
 def partner_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -91,13 +91,10 @@ def registration_spikes(touches: DataFrame, baseline_days: int = 28, sigmas: int
     A day without registrations counts as 0. Days are judged once the log is `baseline_days` old. Both sides of the
     test are scaled to whole numbers and squared, so a day exactly on the limit is never flagged by a rounding error.
     """
-    daily = (
-        touches.where(is_registration())
-        .dropna(subset=["affid", "created_at"])
-        .groupBy(F.col("affid").alias("partner_id"), day_of("created_at").alias("day"))
-        .agg(F.count("*").alias("registrations"))
-    )
-    first_day = daily.agg(F.min("day")).scalar()
+    taken = touches.where(is_registration() & F.col("affid").isNotNull() & F.col("created_at").isNotNull())
+    per_day = taken.groupBy(F.col("affid").alias("partner_id"), day_of("created_at").alias("day"))
+    daily = per_day.agg(F.count("*").alias("registrations"))
+    first_day = taken.agg(day_of(F.min("created_at"))).scalar()
     baseline = Window.partitionBy("partner_id").orderBy(F.unix_date("day")).rangeBetween(-baseline_days, -1)
     count = F.col("registrations").cast("decimal(13,0)")
     total, squares = F.col("total"), F.col("squares")

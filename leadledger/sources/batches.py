@@ -66,7 +66,7 @@ class BatchLog:
         return number not in complete
 
     def _commit(self, number: int, rows: DataFrame, kind: str) -> None:
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        typed = rows.select(*self.schema.names).to(self.schema)
         typed.write.mode("overwrite").parquet(f"{self.path}/batch={number}")
         write_marker(self.spark, f"{self.path}/_complete/{number}.{kind}")
 

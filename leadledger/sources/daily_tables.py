@@ -2,22 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import date
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from leadledger.functions.times import in_period
 from leadledger.sources.tables import table_path
 
 
+def _laid_out(rows: DataFrame, sorted_by: Sequence[str]) -> DataFrame:
+    """Gather a quiet day into one file and spread a heavy day over many tasks."""
+    if not sorted_by:
+        return rows.hint("rebalance", "day")
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(tasks, "day", *sorted_by).sortWithinPartitions("day", *sorted_by)
+
+
 def _write(rows: DataFrame, path: str, overwrite_mode: str) -> None:
-    # Rebalancing gathers a quiet day into one file and spreads a heavy day over many tasks.
-    writer = rows.hint("rebalance", "day").write.mode("overwrite").partitionBy("day")
-    writer.option("partitionOverwriteMode", overwrite_mode).parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).partitionBy("day").parquet(path)
 
 
-def store_by_day(rows: DataFrame, folder: str, name: str) -> None:
-    """Store a table in place of all of its previous days. Rows with a null `day` get a partition of their own."""
-    _write(rows, table_path(folder, name), "static")
+def store_by_day(rows: DataFrame, folder: str, name: str, sorted_by: Sequence[str] = ()) -> None:
+    """Store a table in place of all of its previous days. Rows with a null `day` get a partition of their own.
 
+    Sorting lets readers skip most of a day when they filter on those columns. It costs a sampling pass over `rows`.
+    """
+    _write(_laid_out(rows, sorted_by), table_path(folder, name), "static")
 
-def replace_days(rows: DataFrame, folder: str, name: str) -> None:
+
+def replace_days(rows: DataFrame, folder: str, name: str, sorted_by: Sequence[str] = ()) -> None:
     """Replace the days that occur in `rows`, and leave the files of all other days as they are."""
-    _write(rows, table_path(folder, name), "dynamic")
+    _write(_laid_out(rows, sorted_by), table_path(folder, name), "dynamic")
+
+
+def read_days(
+    spark: SparkSession, folder: str, name: str, schema: StructType, period: tuple[date, date] | None = None
+) -> DataFrame:
+    """A stored table. With a period of start and excluded end, only the files of those days are read."""
+    rows = spark.read.schema(schema).parquet(table_path(folder, name)).select(*schema.names)
+    return rows.where(in_period(F.col("day"), *period)) if period else rows

@@ -25,8 +25,14 @@ _DIALECT = {
 }
 
 
-def write_spreadsheet(table: DataFrame, folder: str, order_by: Sequence[str], sheet_rows: int = SHEET_ROWS) -> None:
-    """Write a stored table of text, counts and rounded doubles in place of the previous export.
+def _path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.csv"
+
+
+def write_spreadsheet(
+    table: DataFrame, folder: str, name: str, order_by: Sequence[str], sheet_rows: int = SHEET_ROWS
+) -> None:
+    """Write a stored table of text, counts and rounded doubles to the directory `<folder>/<name>.csv`, replacing it.
 
     A table that fits one sheet becomes one file. A larger one is written in parallel as several files, each complete
     with mark and header, whose names sort in the order of their rows.
@@ -41,11 +47,11 @@ def write_spreadsheet(table: DataFrame, folder: str, order_by: Sequence[str], sh
         .withColumnRenamed(first, BYTE_ORDER_MARK + first)
         .write.mode("overwrite")
         .options(maxRecordsPerFile=sheet_rows, **_DIALECT)
-        .csv(folder)
+        .csv(_path(folder, name))
     )
 
 
-def read_spreadsheet(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+def read_spreadsheet(spark: SparkSession, folder: str, name: str, columns: Sequence[str]) -> DataFrame:
     """The fields of an export as text, with quoting undone. An empty field is null."""
     schema = schema_of(**dict.fromkeys(columns, TEXT))
-    return spark.read.schema(schema).options(multiLine=True, **_DIALECT).csv(folder)
+    return spark.read.schema(schema).options(multiLine=True, **_DIALECT).csv(_path(folder, name))

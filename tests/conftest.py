@@ -8,12 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
-from leadledger.operators.joins import BROADCAST_ROWS_SETTING
-from leadledger.operators.skew import BUSY_ROWS_SETTING
 from leadledger.session import build_session
 from leadledger.sources import batches
 from tests.messy_tables import write_messy_tables
-from tests.support import settings
+from tests.support import LARGE_SCALE_ROUTES, settings
 
 
 @pytest.fixture(scope="session")
@@ -51,14 +49,7 @@ def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def large_scale_routes(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the routes meant for large ones, in a time zone with daylight saving."""
-    overrides = {
-        BUSY_ROWS_SETTING: "25",
-        BROADCAST_ROWS_SETTING: "3",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "America/New_York",
-    }
-    with settings(spark, overrides):
+    with settings(spark, LARGE_SCALE_ROUTES):
         yield
 
 

@@ -15,9 +15,19 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from leadledger.operators.joins import BROADCAST_ROWS_SETTING
+from leadledger.operators.skew import BUSY_ROWS_SETTING
 from leadledger.plain_sql import plain_sql
 from leadledger.sources.schemas import DAY, MONEY, SCHEMAS, TIME
 
+# These make small tables take the routes meant for large ones, in a time zone with daylight saving.
+LARGE_SCALE_ROUTES = {
+    BUSY_ROWS_SETTING: "25",
+    BROADCAST_ROWS_SETTING: "3",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 _FROM_TEXT = {TIME: datetime.fromisoformat, DAY: date.fromisoformat, MONEY: Decimal}
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 

@@ -121,18 +121,18 @@ def test_a_file_with_other_columns_stops_the_refresh(spark, tmp_path):
 def test_spreadsheet_text_is_quoted_where_needed_and_read_back_unchanged(spark, tmp_path):
     names = [" padded ", "#1", 'a"b', "a;b", "a\\", "line\nbreak", "line\r\nbreak", "line\rbreak", "v1.5", "ü"]
     table = spark.createDataFrame([(name, None) for name in names], "name string, ratio double")
-    write_spreadsheet(table, str(tmp_path / "out"), ["name"])
-    (file,) = tmp_path.glob("out/*.csv")
+    write_spreadsheet(table, str(tmp_path), "out", ["name"])
+    (file,) = tmp_path.glob("out.csv/*.csv")
     assert file.read_bytes().startswith(b"\xef\xbb\xbfname;ratio\n padded ;\n")
     with file.open(encoding="utf-8-sig", newline="") as text:
         assert list(csv.reader(text, delimiter=";"))[1:] == [[name, ""] for name in sorted(names)]
-    assert rows_of(read_spreadsheet(spark, str(tmp_path / "out"), table.columns)) == rows_of(table)
+    assert rows_of(read_spreadsheet(spark, str(tmp_path), "out", table.columns)) == rows_of(table)
 
 
 @pytest.mark.parametrize("rows", [0, 25])
 def test_every_sheet_is_complete_and_the_sheets_are_in_order(spark, tmp_path, rows):
-    write_spreadsheet(spark.range(rows).repartition(3), str(tmp_path / "out"), ["id"], sheet_rows=10)
-    sheets = [file.read_text().splitlines() for file in sorted(tmp_path.glob("out/*.csv"))]
+    write_spreadsheet(spark.range(rows).repartition(3), str(tmp_path), "out", ["id"], sheet_rows=10)
+    sheets = [file.read_text().splitlines() for file in sorted(tmp_path.glob("out.csv/*.csv"))]
     assert sheets and all(sheet[0] == "\N{BYTE ORDER MARK}id" and len(sheet) <= 11 for sheet in sheets)
     assert [int(line) for sheet in sheets for line in sheet[1:]] == list(range(rows))
 

@@ -45,5 +45,7 @@ def test_rates_are_joined_by_hash_and_nothing_runs_in_python(plan_of, query):
 
 def test_a_period_reaches_the_scans_and_wide_columns_stay_on_disk(plan_of):
     plan = plan_of(plans.date_window_mart)
-    assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\((created_at|date),2025-04-01", plan)) == 5
+    scans = re.findall(r"/(\w+)\.parquet\].*PushedFilters: (.*)", plan)
+    read_whole = [table for table, filters in scans if "2025-04-01" not in filters]
+    assert len(scans) == 9 and sorted(read_whole) == ["email_rates", "sms_rates", "touches"]
     assert not re.search("utm_term|click_id|scenario_name", plan)

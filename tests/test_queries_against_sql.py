@@ -1,20 +1,34 @@
 """Every query whose result plain SQL can state, compared with that SQL row by row."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from leadledger.catalog import all_queries
 from leadledger.plain_sql import has_plain_sql
-from tests.support import assert_matches_sql
+from tests.support import LARGE_SCALE_ROUTES, assert_matches_sql, settings
 
 QUERIES = {name: query for name, query in all_queries().items() if has_plain_sql(name)}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), name, sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, messy_dir):
+    """The selected comparisons as futures. Small queries leave most cores idle, so several run at once."""
+    setups = {"sample": (sample_dir, {}), "messy": (messy_dir, LARGE_SCALE_ROUTES)}
+
+    def compare(name, tables):
+        data_dir, overrides = setups[tables]
+        session = spark.newSession()
+        with settings(session, overrides):
+            assert_matches_sql(QUERIES[name](session, data_dir), name, data_dir)
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {test: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("large_scale_routes")
+@pytest.mark.parametrize("tables", ["sample", "messy"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_messy_tables_by_the_routes_for_large_ones(spark, messy_dir, name):
-    assert_matches_sql(QUERIES[name](spark, messy_dir), name, messy_dir)
+def test_query_matches_its_sql(request, comparisons, name, tables):
+    comparisons[request.node].result()
