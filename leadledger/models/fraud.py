@@ -1,6 +1,7 @@
 """A fraud risk score per partner, from four warning rates.
 
 Each rate becomes a z-score against all partners, as in a funnel plot with over-dispersion (Spiegelhalter, 2005).
+Rates are compared on the arcsine scale, on which one rare event does not make a small partner look extreme.
 The variance has two parts: chance, which is large for a small partner, and the spread between honest partners,
 which keeps a very large one from standing out by a harmless difference. The score adds the four z-scores by
 Stouffer's method, so it is about standard normal among honest partners, and over 3 deserves a look.
@@ -32,6 +33,8 @@ SIGNALS = {
 # No single signal can add more than this to the sum of z-scores.
 MAX_Z = 6.0
 
+_CHANCE = 0.25
+
 
 def partner_counts(
     touches: DataFrame, conversions: DataFrame, payouts: DataFrame, rules: Rules = DEFAULT_RULES
@@ -73,6 +76,11 @@ def partner_counts(
     )
 
 
+def _angle(hits: str, cases: str) -> Column:
+    """A rate on the arcsine scale, where chance alone gives it the variance `_CHANCE` / cases whatever the rate is."""
+    return F.asin(F.sqrt(ratio(hits, cases)))
+
+
 def _moments(hits: str, cases: str) -> Column:
     """Aggregate: the sums over all partners that `_z_score` needs."""
     sums = {
@@ -80,7 +88,8 @@ def _moments(hits: str, cases: str) -> Column:
         "hits": F.sum(hits),
         "cases": F.sum(cases),
         "squared_cases": F.sum(F.pow(cases, 2)),
-        "weighted_squared_rates": F.sum(ratio(F.pow(hits, 2), cases)),
+        "angles": F.sum(F.col(cases) * _angle(hits, cases)),
+        "squared_angles": F.sum(F.col(cases) * _angle(hits, cases) ** 2),
     }
     return F.struct(*(value.alias(name) for name, value in sums.items()))
 
@@ -89,12 +98,11 @@ def _z_score(hits: str, cases: str, overall: Row) -> Column:
     """0 for a partner without cases. The spread between partners is DerSimonian and Laird's moment estimate."""
     if overall.partners < 2 or overall.hits in (0, overall.cases):
         return F.lit(0.0)
-    rate = overall.hits / overall.cases
-    chance = rate * (1 - rate)
-    scatter = overall.weighted_squared_rates - overall.cases * rate**2
-    excess_scatter = max(0.0, scatter - (overall.partners - 1) * chance)
+    usual = math.asin(math.sqrt(overall.hits / overall.cases))
+    scatter = overall.squared_angles - overall.angles**2 / overall.cases
+    excess_scatter = max(0.0, scatter - (overall.partners - 1) * _CHANCE)
     between = excess_scatter / (overall.cases - overall.squared_cases / overall.cases)
-    z_score = or_zero((ratio(hits, cases) - rate) / F.sqrt(ratio(F.lit(chance), cases) + between))
+    z_score = or_zero((_angle(hits, cases) - usual) / F.sqrt(ratio(F.lit(_CHANCE), cases) + between))
     return F.greatest(F.least(z_score, F.lit(MAX_Z)), F.lit(-MAX_Z))
 
 

@@ -15,7 +15,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.functions.numbers import money_total
+from leadledger.functions.numbers import money_total, or_zero
 from leadledger.functions.partner_keys import network_of
 from leadledger.functions.predicates import is_offer_click
 from leadledger.functions.times import in_period, midnight
@@ -34,8 +34,9 @@ MAX_TRAITS = 250
 MIN_TRAIT_CUSTOMERS = 10
 # The penalty weighs about as much as this many customers who behave like the average.
 PRIOR_CUSTOMERS = 40
-# Training outcomes are capped at this many standard deviations above the mean.
-OUTLIER_SIGMAS = 8
+# Training outcomes are capped this many standard deviations above the mean of their logarithms. On a plain scale, a
+# shared account with the revenue of thousands of customers would lift the cap along with itself.
+OUTLIER_SIGMAS = 3
 
 _ACTIVITY = ("offer_clicks", "logins", "touches", "sales")
 
@@ -96,12 +97,7 @@ def customer_features(
     return customers.withColumn("traits", _traits()).drop("start")
 
 
-def train(examples: DataFrame, family: str) -> PipelineModel:
-    """Fit `label` with a `binomial` or `poisson` model. Without any variation to learn from, it predicts the mean."""
-    size, mean, spread = examples.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
-    if not spread:
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, double({mean or 0}) AS prediction FROM __THIS__")])
-
+def _frequent_traits(examples: DataFrame) -> list[str]:
     frequent = (
         examples.select(F.explode("traits").alias("trait"))
         .groupBy("trait")
@@ -110,19 +106,39 @@ def train(examples: DataFrame, family: str) -> PipelineModel:
         .orderBy(F.desc("count"), "trait")
         .limit(MAX_TRAITS)
     )
-    vocabulary = [row.trait for row in frequent.collect()] or ["none"]
+    return [row.trait for row in frequent.collect()]
+
+
+def _predicting(expression: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, double({expression}) AS prediction FROM __THIS__")
+
+
+def train(examples: DataFrame) -> PipelineModel:
+    """Fit a non-negative `label`. Without any variation to learn from, the model predicts a constant.
+
+    The label is modelled as a share of its cap, with a logit link (Papke and Wooldridge, 1996). For a yes-or-no label
+    that is logistic regression. For revenue the effects multiply, yet no prediction can leave the range of the labels.
+    """
+    logarithm = F.log("label")
+    (cap,) = examples.agg(F.exp(or_zero(F.avg(logarithm) + OUTLIER_SIGMAS * F.stddev_pop(logarithm)))).first()
+    shares = examples.withColumn("label", F.least(F.col("label") / cap, F.lit(1.0)))
+    size, mean, spread = shares.agg(F.count("*"), or_zero(F.avg("label")), F.stddev_pop("label")).first()
+    if not spread:
+        return PipelineModel([_predicting(f"{mean * cap}")])
+
+    vocabulary = _frequent_traits(examples) or ["none"]
     stages = [
         CountVectorizerModel.from_vocabulary(vocabulary, inputCol="traits", outputCol="trait_flags"),
         VectorAssembler(inputCols=[*_ACTIVITY, "trait_flags"], outputCol="features"),
-        GeneralizedLinearRegression(family=family, regParam=PRIOR_CUSTOMERS / size),
+        GeneralizedLinearRegression(family="binomial", regParam=PRIOR_CUSTOMERS / size, predictionCol="share"),
+        _predicting(f"share * {cap}"),
     ]
-    ceiling = max(1.0, mean + OUTLIER_SIGMAS * spread)
-    return Pipeline(stages=stages).fit(examples.withColumn("label", F.least("label", F.lit(ceiling))))
+    return Pipeline(stages=stages).fit(shares)
 
 
-def _train_and_score(features: DataFrame, label: Column, family: str, study: Study, model_path: str) -> DataFrame:
+def _train_and_score(features: DataFrame, label: Column, study: Study, model_path: str) -> DataFrame:
     features = materialize(features, "features")
-    model = train(features.where(study.is_training()).withColumn("label", label.cast("double")), family)
+    model = train(features.where(study.is_training()).withColumn("label", label.cast("double")))
     model.save(model_path)
     return PipelineModel.load(model_path).transform(features.where(study.is_scored()))
 
@@ -136,7 +152,7 @@ def predict_conversion(
     """
     converted = F.col("later_sales") > 0
     features = customer_features(touches, conversions, study, rules)
-    scored = _train_and_score(features, converted, "binomial", study, model_path)
+    scored = _train_and_score(features, converted, study, model_path)
     return scored.select("crm_id", converted.alias("converted"), F.col("prediction").alias("probability"))
 
 
@@ -146,7 +162,7 @@ def predict_value(
     """Each scored customer's predicted and actual revenue within the horizon. `model_path` is as above."""
     gain = F.greatest("later_revenue", F.lit(0.0))
     features = customer_features(touches, conversions, study, rules)
-    scored = _train_and_score(features, gain, "poisson", study, model_path)
+    scored = _train_and_score(features, gain, study, model_path)
     return scored.select(
         "crm_id", F.col("later_revenue").alias("actual_revenue"), F.col("prediction").alias("predicted_revenue")
     )

@@ -60,6 +60,15 @@ def test_predictions_do_not_see_the_future(spark, sample_dir, tmp_path):
     assert_same_rows(rows_of(with_hindsight, "crm_id", "probability"), rows_of(without, "crm_id", "probability"))
 
 
+def test_one_enormous_account_does_not_steer_the_value_model(spark):
+    dice = random.Random(4)
+    ordinary = [(dice.random(), dice.random(), dice.random(), 0.0, [], dice.uniform(5, 15)) for _ in range(2000)]
+    schema = "offer_clicks double, logins double, touches double, sales double, traits array<string>, label double"
+    examples = spark.createDataFrame([*ordinary, (3.4, 3.4, 3.4, 3.4, [], 1e7)], schema)
+    predicted = new_leads.train(examples).transform(examples.where("label < 100"))
+    assert predicted.where(~F.col("prediction").between(9, 11)).isEmpty()
+
+
 def test_a_study_cannot_train_on_outcomes_that_are_not_known_yet():
     with pytest.raises(ValueError, match="must be known"):
         new_leads.Study(timedelta(days=30), date(2025, 8, 15), date(2025, 9, 1), date(2025, 10, 1))
