@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import argparse
+import difflib
 import inspect
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
+
 from leadledger import catalog
 from leadledger.ingest.raw_layer import ExportError
 from leadledger.ingest.refresh import LAYERS, LayerError, Refresh
@@ -45,6 +48,13 @@ def _file_prefix(text: str) -> tuple[str, str]:
     return feed, prefix
 
 
+def _query_name(name: str) -> str:
+    if name not in catalog.all_queries():
+        (nearest,) = difflib.get_close_matches(name, catalog.all_queries(), n=1, cutoff=0)
+        raise argparse.ArgumentTypeError(f"there is no query {name}; the nearest is {nearest}")
+    return name
+
+
 def _list(_: argparse.Namespace) -> None:
     for package in catalog.PACKAGES:
         print(package)
@@ -63,7 +73,13 @@ def _query(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     refresh = Refresh(
-        build_session(), options.source_dir, options.output_dir, options.rules, dict(options.prefix), options.strict
+        build_session(),
+        options.source_dir,
+        options.output_dir,
+        rules=options.rules,
+        prefixes=dict(options.prefix),
+        strict=options.strict,
+        optional=options.optional,
     )
     if options.resume:
         refresh.resume(options.stop_after)
@@ -111,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the queries").set_defaults(run=_list)
 
     query = commands.add_parser("query", help="run a query over a folder of tables")
-    query.add_argument("name", choices=catalog.all_queries(), metavar="name")
+    query.add_argument("name", type=_query_name)
     query.add_argument("data_dir")
     query.add_argument("--output-dir", help="store the result here as Parquet instead of showing its first rows")
     query.set_defaults(run=_query)
@@ -124,6 +140,9 @@ def _parser() -> argparse.ArgumentParser:
     start.add_argument("--resume", action="store_true", help="start at the first layer that is not complete")
     refresh.add_argument("--stop-after", choices=LAYERS, default=LAYERS[-1])
     refresh.add_argument("--strict", action="store_true", help="fail on an unreadable time")
+    refresh.add_argument(
+        "--optional", choices=ALL_FEEDS, nargs="+", default=[], metavar="FEED", help="feeds that may have no file"
+    )
     refresh.set_defaults(run=_refresh)
 
     stream = commands.add_parser("stream", parents=[shared], help="process the files that have landed in a folder")
@@ -140,5 +159,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.run(options)
-    except (ExportError, LayerError) as error:
+    except (ExportError, LayerError, AnalysisException) as error:
         raise SystemExit(f"leadledger: {error}") from error

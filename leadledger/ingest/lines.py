@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType
 
 from leadledger.functions.parsing import parse_date, parse_decimal, parse_integer, parse_timestamp
 from leadledger.operators.joins import stack
-from leadledger.sources.formats import FORMATS, SEPARATOR, ExportFormat, declared_header
+from leadledger.sources.formats import FORMATS, SEPARATOR, ExportFormat
 from leadledger.sources.schemas import ALL_FEEDS, DAY, LONG, MONEY, TEXT, TIME, schema_of
 
 FIELD_COUNT = "field_count"
@@ -81,11 +81,6 @@ def rejected_rows(lines: DataFrame, feeds: Iterable[str] = ALL_FEEDS) -> DataFra
     )
 
 
-def unexpected_headers(lines: DataFrame) -> DataFrame:
-    """Header lines that differ from the declared one. Fields go by position, so their files would load wrongly."""
-    return lines.where((F.col("line_no") == 1) & (F.col("line") != declared_header()))
-
-
 def unreadable_times(lines: DataFrame) -> DataFrame:
     """Lines with the right number of fields and a date or timestamp that cannot be read, whatever else is wrong."""
 

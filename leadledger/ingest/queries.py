@@ -19,7 +19,7 @@ from leadledger.ingest.refresh import Refresh
 from leadledger.operators.joins import stack
 from leadledger.plans.dashboard import with_network
 from leadledger.sources.export_files import read_export_files, restore_export_files
-from leadledger.sources.schemas import EVENT_FEEDS, RATE_CARDS
+from leadledger.sources.schemas import ALL_FEEDS, EVENT_FEEDS, RATE_CARDS
 from leadledger.sources.tables import read_table, read_tables, store_table, store_tables
 from leadledger.sources.workspace import new_folder, scratch_folder
 
@@ -96,7 +96,7 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     with scratch_folder(spark, "exports") as source_dir:
         restore_export_files(_all_lines(spark, data_dir).withColumn("file_name", F.col("feed")), source_dir)
-        refresh = Refresh(spark, source_dir, output_dir or new_folder(spark, "refresh"))
+        refresh = Refresh(spark, source_dir, output_dir or new_folder(spark, "refresh"), optional=ALL_FEEDS)
         refresh.run()
     return with_network(refresh.stored_mart())
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from leadledger.concurrency import in_parallel
 from leadledger.functions.times import day_of
-from leadledger.ingest.lines import accepted_rows, rejected_rows, unexpected_headers, unreadable_times
+from leadledger.ingest.lines import accepted_rows, rejected_rows, unreadable_times
 from leadledger.operators.joins import spine_join, stack
+from leadledger.sources.formats import declared_header
 from leadledger.sources.schemas import ALL_FEEDS, EVENT_FEEDS
 from leadledger.sources.tables import store_table
 
@@ -18,22 +19,32 @@ QUARANTINE_TABLE = "rejected_lines"
 
 
 class ExportError(ValueError):
-    """An export file has a fault that stops the load. Nothing has been stored."""
+    """The export files have a fault that stops the load. Nothing has been stored."""
 
 
-def _refuse(faulty_lines: DataFrame, fault: str) -> None:
-    found = faulty_lines.orderBy("feed", "seq").first()
+def _refuse(found: Row | None, fault: str) -> None:
     if found:
         raise ExportError(f"{found.file_name}, line {found.line_no}: {fault} in {found.line!r}")
 
 
-def require_declared_headers(lines: DataFrame) -> None:
-    _refuse(unexpected_headers(lines), "unexpected header")
+def require_files(lines: DataFrame, feeds: Collection[str]) -> None:
+    """Each of `feeds` must have a file, and every file must have its feed's declared header.
+
+    Otherwise the load would succeed with wrong figures: a missing feed reads as no money, and fields go by position.
+    """
+    odd_header = F.when(F.col("line") != declared_header(), F.struct("file_name", "line_no", "line"))
+    headers = lines.where((F.col("line_no") == 1) & F.col("feed").isin(*ALL_FEEDS))
+    odd_headers = dict(headers.groupBy("feed").agg(F.min(odd_header)).collect())
+    for feed in sorted(odd_headers):
+        _refuse(odd_headers[feed], "unexpected header")
+    missing = [feed for feed in feeds if feed not in odd_headers]
+    if missing:
+        raise ExportError(f"no export file for {', '.join(missing)}")
 
 
 def require_readable_times(lines: DataFrame) -> None:
     """Strict mode. A changed date format would otherwise move a whole feed into the quarantine."""
-    _refuse(unreadable_times(lines), "unreadable time")
+    _refuse(unreadable_times(lines).orderBy("feed", "seq").first(), "unreadable time")
 
 
 def load_raw_layer(lines: DataFrame, raw_dir: str, strict: bool = False) -> dict[str, DataFrame]:

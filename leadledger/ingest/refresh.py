@@ -5,17 +5,18 @@ Each layer is stored in a folder of its name and is made only from the stored la
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadledger.ingest.raw_layer import load_raw_layer, require_declared_headers
+from leadledger.ingest.raw_layer import load_raw_layer, require_files
 from leadledger.plans.dashboard import export_mart
 from leadledger.plans.mart import MART_TABLE, mart_from_staging
 from leadledger.plans.staging import build_staging_layer, read_staging_layer
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.sources.export_files import read_export_files
+from leadledger.sources.schemas import ALL_FEEDS
 from leadledger.sources.tables import Sources, read_table, store_table
 from leadledger.sources.workspace import read_marker, scratch_folder, write_marker
 
@@ -33,6 +34,7 @@ class Refresh:
     Attributes:
         prefixes: How the file names of a feed start, where that is not the feed's own name.
         strict: Fail on an unreadable time instead of setting the line aside.
+        optional: Feeds that count as empty if they have no file. For any other feed that is an error.
     """
 
     spark: SparkSession
@@ -41,6 +43,7 @@ class Refresh:
     rules: Rules = DEFAULT_RULES
     prefixes: Mapping[str, str] = field(default_factory=dict)
     strict: bool = False
+    optional: Collection[str] = ()
 
     def run(self, start_at: str = LAYERS[0], stop_after: str = LAYERS[-1]) -> None:
         """Build the layers from `start_at` to `stop_after`. The layer before `start_at` must be complete."""
@@ -48,8 +51,8 @@ class Refresh:
         if first > len(self.complete_layers()):
             raise LayerError(f"cannot start at {start_at}: the {LAYERS[first - 1]} layer is incomplete or out of date")
         builders = (self._build_raw, self._build_staging, self._build_mart, self._build_export)
-        self._record(LAYERS[:first])
         for index in range(first, last + 1):
+            self._record(LAYERS[:index])
             builders[index]()
             self._record(LAYERS[: index + 1])
 
@@ -75,7 +78,7 @@ class Refresh:
     def _build_raw(self) -> None:
         with scratch_folder(self.spark, "lines") as scratch:
             lines = read_export_files(self.spark, self.source_dir, scratch, self.prefixes)
-            require_declared_headers(lines)
+            require_files(lines, [feed for feed in ALL_FEEDS if feed not in self.optional])
             load_raw_layer(lines, self.folder("raw"), self.strict)
 
     def _build_staging(self) -> None:

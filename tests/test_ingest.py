@@ -31,8 +31,8 @@ EXPORTS = {
 
 def write_exports(folder: Path, exports: dict[str, list[str]]) -> str:
     folder.mkdir()
-    for feed, lines in exports.items():
-        (folder / f"{feed} export (1).csv").write_text("\n".join([FORMATS[feed].header, *lines]) + "\n")
+    for feed, form in FORMATS.items():
+        (folder / f"{feed} export (1).csv").write_text("\n".join([form.header, *exports.get(feed, [])]) + "\n")
     return str(folder)
 
 
@@ -118,6 +118,12 @@ def test_a_file_with_other_columns_stops_the_refresh(spark, tmp_path):
     assert not (tmp_path / "out" / "raw").exists()
 
 
+def test_a_feed_without_a_file_stops_the_refresh_unless_it_is_optional(spark, tmp_path):
+    misnamed = ["--prefix", "touches=crm", "--prefix", "payouts=charges", "--optional", "payouts"]
+    with pytest.raises(SystemExit, match="no export file for touches$"):
+        main(["refresh", write_exports(tmp_path / "in", EXPORTS), str(tmp_path / "out"), *misnamed])
+
+
 def test_spreadsheet_text_is_quoted_where_needed_and_read_back_unchanged(spark, tmp_path):
     names = [" padded ", "#1", 'a"b', "a;b", "a\\", "line\nbreak", "line\r\nbreak", "line\rbreak", "v1.5", "ü"]
     table = spark.createDataFrame([(name, None) for name in names], "name string, ratio double")
