@@ -9,22 +9,27 @@ from leadledger.functions.numbers import or_zero, repeated
 from leadledger.functions.predicates import EMAIL, SMS
 from leadledger.operators.joins import stack
 from leadledger.operators.periods import range_join
-from leadledger.operators.skew import salted_join
 from leadledger.plans.attribution import owners
 from leadledger.plans.pricing import CARD_KEYS, in_usd, with_card_keys, with_rate
 from leadledger.rules import DEFAULT_RULES, Rules
 
 
 def _daily_sends(messages: DataFrame, touches: DataFrame) -> DataFrame:
-    """Sends per action, country and date. An email has no country. An SMS has its owner's, or is left out."""
-    dated = messages.where(F.col("date").isNotNull()).select("id", F.col("subid").alias("crm_id"), "action", "date")
-    located = owners(touches).where(F.col("country").isNotNull())
-    texts = salted_join(dated.where(F.col("action") == SMS), located, "crm_id", spread_by=["id"])
-    return (
-        stack([dated.where(F.col("action") == EMAIL), texts])
+    """Sends per action, country and date. An email has no country. An SMS has its owner's, or is left out.
+
+    A customer's SMS are reduced to one row per date before they are joined, however many there are.
+    """
+    dated = messages.where(F.col("date").isNotNull())
+    emails = dated.where(F.col("action") == EMAIL).groupBy("action", "date").agg(F.count("*").alias("sends"))
+    texts = (
+        dated.where(F.col("action") == SMS)
+        .groupBy(F.col("subid").alias("crm_id"), "action", "date")
+        .count()
+        .join(owners(touches).where(F.col("country").isNotNull()), "crm_id")
         .groupBy("action", "country", "date")
-        .agg(F.count("*").alias("sends"))
+        .agg(F.sum("count").alias("sends"))
     )
+    return stack([texts, emails])
 
 
 def gaps_and_overlaps(messages: DataFrame, touches: DataFrame, card: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadledger.functions.metrics import KEYS
-from leadledger.functions.numbers import money_total, or_zero, ratio
+from leadledger.functions.numbers import money_total, or_zero, ratio, repeated
 from leadledger.functions.predicates import (
     fails,
     has_known_labels,
@@ -19,7 +19,14 @@ from leadledger.functions.predicates import (
 from leadledger.functions.times import day_of
 from leadledger.operators.joins import spine_join, stack
 from leadledger.plans import direct
-from leadledger.plans.attribution import attribute, attribute_sends, billable_sends, is_paid, retention_sales
+from leadledger.plans.attribution import (
+    attribute,
+    attribute_sends,
+    billable_sends,
+    count_events,
+    is_paid,
+    retention_sales,
+)
 from leadledger.plans.postings import as_reported, customer_postings, lead_postings, sale_postings, zero_filled
 from leadledger.plans.pricing import in_usd, price_card, with_rate
 from leadledger.plans.staging import add_up_all
@@ -104,14 +111,14 @@ def revenue_outcomes(conversions: DataFrame, touches: DataFrame, rules: Rules =
     judged = stack(
         [
             repeat_sales.withColumn("outcome", repeat_outcome),
-            others.withColumnRenamed("sub_id_5", "partner_id").withColumn("outcome", other_outcome),
+            others.withColumns({"partner_id": F.col("sub_id_5"), "outcome": other_outcome, "events": F.lit(1)}),
         ]
     )
-    per_key = judged.groupBy(*KEYS, "outcome").agg(F.count("*").alias("rows"), F.sum("revenue").alias("revenue"))
+    per_key = judged.groupBy(*KEYS, "outcome").agg(count_events().alias("events"), F.sum("revenue").alias("revenue"))
     return (
         _unless_no_leads(per_key, touches, rules)
         .groupBy("country", "outcome")
-        .agg(F.sum("rows").alias("row_count"), money_total("revenue").alias("revenue"))
+        .agg(count_events().alias("row_count"), money_total("revenue").alias("revenue"))
     )
 
 
@@ -131,16 +138,16 @@ def message_outcomes(
     per_key = (
         with_rate(sends, card)
         .groupBy(*KEYS, "action", outcome.alias("outcome"), fails(is_delivered(rules)).alias("undelivered"))
-        .agg(F.count("*").alias("sends"), F.sum("rate.price").alias("price"))
+        .agg(count_events().alias("events"), F.sum(repeated(F.col("rate.price"), F.col("events"))).alias("price"))
     )
     undelivered = F.col("undelivered")
     return (
         _unless_no_leads(per_key, touches, rules)
         .groupBy("action", "outcome")
         .agg(
-            F.sum("sends").alias("sends"),
+            count_events().alias("sends"),
             in_usd(money_total("price"), rules).alias("cost_usd"),
-            or_zero(F.sum(F.when(undelivered, F.col("sends")))).alias("undelivered_sends"),
+            count_events(undelivered).alias("undelivered_sends"),
             in_usd(money_total(F.when(undelivered, F.col("price"))), rules).alias("undelivered_cost_usd"),
         )
     )

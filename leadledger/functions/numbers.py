@@ -26,7 +26,7 @@ def money_total(amount: Column | str) -> Column:
 
 def repeated(amount: Column, times: Column) -> Column:
     """An amount times a count. The casts keep the product within 38 digits, beyond which Spark drops decimals."""
-    return amount.cast("decimal(24,8)") * times.cast("decimal(13,0)")
+    return (amount.cast("decimal(24,8)") * times.cast("decimal(13,0)")).cast("decimal(28,8)")
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.operators.joins import stack
-from leadledger.operators.skew import BusyKeys
+from leadledger.operators.skew import BusyKeys, per_key
 from leadledger.operators.timeline import Running, Timeline, running_max
 
 
@@ -20,25 +22,43 @@ def latest_row(time: str, tiebreak: str, *fields: str) -> Running:
 
 
 def asof_join(
-    events: DataFrame, history: DataFrame, key: str, time: str, busy: BusyKeys | None = None, **lookups: Running
+    events: DataFrame,
+    history: DataFrame,
+    key: str,
+    time: str,
+    busy: BusyKeys | None = None,
+    additive: Sequence[str] = (),
+    **lookups: Running,
 ) -> DataFrame:
     """Every event once, with one more column per lookup into its key's history. A null key matches nothing.
 
     Both sides must have the columns `key` and `time`; the lookups name columns of `history`. Events and history
     are laid on one timeline and scanned together, so the work is linear and no event is paired with all of its
     history.
+
+    Args:
+        busy: The busy keys; looked up in both sides if not given.
+        additive: Columns of `events` that the caller is only going to sum. Naming them allows events of a busy key
+            that agree in all other columns to be merged into one before they are shuffled.
     """
-    carried = [name for name in events.columns if name not in (key, time)]
-    rows = stack(
-        [
-            history.where(F.col(key).isNotNull()),
-            events.select(key, time, F.struct(*carried).alias("_event")),
-        ]
+    carried = [name for name in events.columns if name not in (key, time, *additive)]
+    amounts = {f"_amount_{name}": name for name in additive}
+    packed = events.select(
+        key, time, F.struct(*carried).alias("_event"), *(F.col(name).alias(alias) for alias, name in amounts.items())
     )
     in_history = F.col("_event").isNull()
     over_history = {name: lookup.only(in_history) for name, lookup in lookups.items()}
+    timeline = Timeline(key, time)
+
+    def match(rows: DataFrame, route: Timeline = timeline) -> DataFrame:
+        matched = route.scan(rows, **over_history).where(~in_history)
+        return matched.select(key, time, "_event.*", *amounts, *lookups)
 
-    def match(part: DataFrame, timeline: Timeline) -> DataFrame:
-        return timeline.scan(part, **over_history).where(~in_history).select(key, time, "_event.*", *lookups)
+    def match_busy(rows: DataFrame) -> DataFrame:
+        if additive:
+            merged = rows.where(~in_history).groupBy(key, time, "_event")
+            rows = stack([rows.where(in_history), merged.agg(*(F.sum(alias).alias(alias) for alias in amounts))])
+        return match(rows, timeline.in_slices())
 
-    return Timeline(key, time).apply(rows, match, busy).select(*events.columns, *lookups)
+    joined = per_key(stack([history.where(F.col(key).isNotNull()), packed]), key, match, match_busy, busy)
+    return joined.withColumnsRenamed(amounts).select(*events.columns, *lookups)

@@ -98,7 +98,7 @@ def salted_join(
     on: str | Sequence[str],
     how: str = "inner",
     *,
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     busy: BusyKeys | None = None,
 ) -> DataFrame:
     """Join many fact rows to the few lookup rows of their key, splitting busy keys over many tasks.

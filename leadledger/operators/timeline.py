@@ -138,8 +138,11 @@ class Timeline:
         self, rows: DataFrame, build: Callable[[DataFrame, Timeline], DataFrame], busy: BusyKeys | None = None
     ) -> DataFrame:
         """Run `build(rows, timeline)` as in `skew.per_key`. Busy keys get a timeline that scans in slices."""
-        sliced = _SlicedTimeline(self.key, self.time, self.tiebreak)
-        return per_key(rows, self.key, lambda part: build(part, self), lambda part: build(part, sliced), busy)
+        return per_key(rows, self.key, lambda part: build(part, self), lambda part: build(part, self.in_slices()), busy)
+
+    def in_slices(self) -> Timeline:
+        """The same order, for the rows of busy keys."""
+        return _SlicedTimeline(self.key, self.time, self.tiebreak)
 
 
 class _SlicedTimeline(Timeline):

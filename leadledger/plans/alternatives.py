@@ -12,7 +12,7 @@ from leadledger.functions.metrics import KEYS
 from leadledger.functions.numbers import money_total, percent, uah_to_usd
 from leadledger.functions.predicates import SMS, has_own_country_labels
 from leadledger.operators.periods import effective_lookup
-from leadledger.plans.attribution import attribute, book, is_paid, last_touch, retention_sales
+from leadledger.plans.attribution import attribute, book, count_events, is_paid, last_touch, retention_sales
 from leadledger.plans.postings import message_postings, retention_postings
 from leadledger.plans.pricing import sms_card
 from leadledger.rules import DEFAULT_RULES, Rules
@@ -36,8 +36,8 @@ def sms_cost_at_daily_rates(
         effective_lookup(sends, quotes, "day", by=[], into="quote")
         .groupBy(*KEYS)
         .agg(
-            F.count("*").alias("sends"),
-            F.count_if(F.col("quote").isNull()).alias("unconverted_sends"),
+            count_events().alias("sends"),
+            count_events(F.col("quote").isNull()).alias("unconverted_sends"),
             money_total("sms_uah").alias("cost_uah"),
             money_total(converted).alias("cost_sms"),
         )
@@ -63,9 +63,9 @@ def retention_by_advertising_touch(
         book(attributed.where(is_paid("advertising_touch", rules)))
         .groupBy(*KEYS)
         .agg(
-            F.count("*").alias("retention_sales"),
+            count_events().alias("retention_sales"),
             money_total("revenue").alias("retention_revenue"),
-            F.count_if(~is_paid("last_touch", rules)).alias("regained_sales"),
+            count_events(~is_paid("last_touch", rules)).alias("regained_sales"),
         )
     )
 
@@ -84,9 +84,9 @@ def retention_by_lookback(
         per_limit.append(
             F.struct(
                 F.lit(days).alias("lookback_days"),
-                F.count_if(recent).alias("retention_sales"),
+                count_events(recent).alias("retention_sales"),
                 money_total(F.when(recent, F.col("retention_revenue"))).alias("retention_revenue"),
-                percent(F.count_if(recent), F.count("*")).alias("kept_pct"),
+                percent(count_events(recent), count_events()).alias("kept_pct"),
             )
         )
     per_key = retention_postings(conversions, touches, rules).groupBy(*KEYS).agg(F.array(*per_limit).alias("limits"))

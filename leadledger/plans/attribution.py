@@ -4,7 +4,8 @@ Neither names a partner, so both are decided from the customer's touches, in two
 at or before the event decides whether it counts: its source must be the affiliate channel. The *owner*, the first
 touch in order of arrival that names a partner, decides whose it is.
 
-A *customer event* is a row with `crm_id`, `created_at` and an `action` of `sale`, `email` or `sms`.
+A *customer event* is a row with `crm_id`, `created_at`, an `action` of `sale`, `email` or `sms`, and the number of
+`events` that it stands for. That starts as 1; attribution may merge a busy customer's like events and add it up.
 """
 
 from __future__ import annotations
@@ -59,29 +60,43 @@ def valid_sales(conversions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     return sales.select(F.col("sub_id_7").alias("crm_id"), "created_at", or_zero("revenue").alias("revenue"))
 
 
+def _one() -> Column:
+    return F.lit(1).cast("long").alias("events")
+
+
+def count_events(condition: Column | None = None) -> Column:
+    """Aggregate: the number of customer events, or of those that meet the condition."""
+    return or_zero(F.sum("events" if condition is None else F.when(condition, F.col("events"))))
+
+
 def retention_sales(conversions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The valid sales of the retention channels as customer events, with their `country` and `revenue`."""
     return conversions.where(is_valid_sale(rules) & in_retention_channel(rules)).select(
-        F.col("sub_id_7").alias("crm_id"), "created_at", F.lit(SALE).alias("action"), "country", "revenue"
+        F.col("sub_id_7").alias("crm_id"), "created_at", F.lit(SALE).alias("action"), _one(), "country", "revenue"
     )
 
 
 def billable_sends(messages: DataFrame, *columns: str) -> DataFrame:
     """Emails and SMS as customer events. The log has only dates, so a touch later on the day of a send is not seen."""
     return messages.where(is_billable_message()).select(
-        F.col("subid").alias("crm_id"), midnight(F.col("date")).alias("created_at"), "action", *columns
+        F.col("subid").alias("crm_id"), midnight(F.col("date")).alias("created_at"), "action", _one(), *columns
     )
 
 
+def _look_back(events: DataFrame, touches: DataFrame, time: str, busy: BusyKeys | None, **more: Running) -> DataFrame:
+    additive = [name for name in ("events", "revenue") if name in events.columns and "events" in events.columns]
+    return asof_join(events, touches, "crm_id", time, busy, additive, last_touch=last_touch(), owner=owner(), **more)
+
+
 def attribute(events: DataFrame, touches: DataFrame, busy: BusyKeys | None = None, **lookups: Running) -> DataFrame:
     """Add the structs `last_touch` and `owner`, and any further lookups, in a single pass over the touches."""
-    return asof_join(events, touches, "crm_id", "created_at", busy, last_touch=last_touch(), owner=owner(), **lookups)
+    return _look_back(events, touches, "created_at", busy, **lookups)
 
 
 def attribute_sends(sends: DataFrame, touches: DataFrame) -> DataFrame:
     """`attribute` for events at midnight. A busy customer's touches then shrink to one row per day."""
     by_day = (rows.withColumn("as_of", next_midnight(F.col("created_at"))) for rows in (sends, touches))
-    return asof_join(*by_day, "crm_id", "as_of", last_touch=last_touch(), owner=owner()).drop("as_of")
+    return _look_back(*by_day, "as_of", busy=None).drop("as_of")
 
 
 def is_paid(touch: str, rules: Rules) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.metrics import AMOUNTS, BASE_MEASURES, KEYS
-from leadledger.functions.numbers import or_zero, uah_to_usd
+from leadledger.functions.numbers import or_zero, repeated, uah_to_usd
 from leadledger.functions.predicates import (
     EMAIL,
     SALE,
@@ -81,7 +81,7 @@ def own_postings(sources: Sources, rules: Rules = DEFAULT_RULES) -> list[DataFra
     ]
 
 
-def _amount_of(action: str, amount: str) -> Column:
+def _amount_of(action: str, amount: Column | str) -> Column:
     return F.when(F.col("action") == action, or_zero(amount))
 
 
@@ -90,7 +90,8 @@ def _with_income(events: DataFrame) -> DataFrame:
 
 
 def _with_cost(events: DataFrame, card: DataFrame) -> DataFrame:
-    costs = {"cost_email": _amount_of(EMAIL, "rate.price"), "sms_uah": _amount_of(SMS, "rate.price")}
+    price = repeated(F.col("rate.price"), F.col("events"))
+    costs = {"cost_email": _amount_of(EMAIL, price), "sms_uah": _amount_of(SMS, price)}
     return with_rate(events, card).withColumns(costs)
 
 

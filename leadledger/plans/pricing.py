@@ -60,7 +60,8 @@ def priced_messages(
 ) -> DataFrame:
     """Every email and SMS with its owner's country, the card row that applied and its cost, whoever is billed."""
     sends = messages.where(is_billable_message()).select("id", F.col("subid").alias("crm_id"), "action", "date")
-    located = salted_join(sends, owners(touches), "crm_id", "left", spread_by=["id"])
+    # Copies of one message differ only in the part of the log that they were read from.
+    located = salted_join(sends, owners(touches), "crm_id", "left", spread_by=["id", F.spark_partition_id()])
     return with_rate(located, card, "date").select(
         "id",
         "action",

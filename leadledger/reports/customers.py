@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadledger.functions.metrics import derived_metrics
 from leadledger.functions.numbers import money_total, uah_to_usd
 from leadledger.functions.predicates import SALE
-from leadledger.plans.attribution import owners
+from leadledger.plans.attribution import count_events, owners
 from leadledger.plans.postings import customer_postings
 from leadledger.rules import DEFAULT_RULES, Rules
 
@@ -22,9 +22,9 @@ def retention_ledger(
         customer_postings(conversions, messages, touches, card, rules)
         .groupBy("crm_id")
         .agg(
-            F.count_if(is_sale).alias("retention_sales"),
+            count_events(is_sale).alias("retention_sales"),
             money_total("retention_revenue").alias("retention_revenue"),
-            F.count_if(~is_sale).alias("sends"),
+            count_events(~is_sale).alias("sends"),
             money_total("cost_email").alias("cost_email"),
             uah_to_usd(money_total("sms_uah"), rules).alias("cost_sms"),
         )

@@ -15,8 +15,10 @@ from leadledger.rules import DEFAULT_RULES, Rules
 
 MESSAGE_CHANNELS = (EMAIL, SMS, PUSH)
 
+_SOLD = ("sales", "revenue")
 
-def _counts(*names: str) -> list[Column]:
+
+def _sums(*names: str) -> list[Column]:
     return [or_zero(F.sum(name)).alias(name) for name in names]
 
 
@@ -24,16 +26,17 @@ def campaign_results(touches: DataFrame, conversions: DataFrame, rules: Rules =
     """Per source and campaign, its leads and the valid sales of any channel whose last touch it was."""
     campaign = ("utm_source", "utm_campaign")
     leads = touches.groupBy(*campaign).agg(F.count_if(is_lead(rules)).alias("all_leads"))
+    sold = valid_sales(conversions, rules).withColumn("sales", F.lit(1))
     sales = (
-        asof_join(valid_sales(conversions, rules), touches, "crm_id", "created_at", touch=last_touch("utm_campaign"))
+        asof_join(sold, touches, "crm_id", "created_at", additive=_SOLD, touch=last_touch("utm_campaign"))
         .where(F.col("touch").isNotNull())
         .groupBy(*(F.col("touch")[name].alias(name) for name in campaign))
-        .agg(F.count("*").alias("sales"), F.sum("revenue").alias("revenue"))
+        .agg(*_sums(*_SOLD))
     )
     return (
         stack([leads, sales])
         .groupBy(*campaign)
-        .agg(*_counts("all_leads", "sales"), money_total("revenue").alias("revenue"))
+        .agg(*_sums("all_leads", "sales"), money_total("revenue").alias("revenue"))
         .withColumn("epl", ratio("revenue", "all_leads"))
     )
 
@@ -61,14 +64,14 @@ def flow_results(
     )
     delivered = log.where(is_delivered(rules)).select(_inbox("action", "subid"), "date", "id", *flow)
     sales = conversions.where(is_valid_sale(rules) & F.col("sub_id_4").isin(*MESSAGE_CHANNELS)).select(
-        _inbox("sub_id_4", "sub_id_7"), day_of("created_at").alias("date"), "revenue"
+        _inbox("sub_id_4", "sub_id_7"), day_of("created_at").alias("date"), F.lit(1).alias("sales"), "revenue"
     )
     answers = (
-        asof_join(sales, delivered, "inbox", "date", message=latest_row("date", "id", *flow))
+        asof_join(sales, delivered, "inbox", "date", additive=_SOLD, message=latest_row("date", "id", *flow))
         .where(F.datediff("date", "message.date") <= response_days)
-        .select("message.*", "revenue")
+        .select("message.*", *_SOLD)
         .groupBy(*flow)
-        .agg(F.count_distinct("id").alias("answered"), F.count("*").alias("sales"), F.sum("revenue").alias("revenue"))
+        .agg(F.count_distinct("id").alias("answered"), *_sums(*_SOLD))
     )
-    totals = [*_counts("sends", "delivered", "answered", "sales"), money_total("revenue").alias("revenue")]
+    totals = [*_sums("sends", "delivered", "answered", "sales"), money_total("revenue").alias("revenue")]
     return stack([sent, answers]).groupBy(*flow).agg(*totals)

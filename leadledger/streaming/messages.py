@@ -30,6 +30,8 @@ class MessageCost(StatefulJob):
     and action before it meets them, so neither side of the join has more rows per customer than the calendar allows.
     """
 
+    output_mode = "update"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -52,8 +54,18 @@ class MessageCost(StatefulJob):
         return materialize(paid_periods(self.touches, self.rules), "paid_periods")
 
     def stream(self) -> DataFrame:
-        sends = self.landed("messages").where(is_billable_message())
-        return sends.select("id", F.col("subid").alias("crm_id"), "action", "date").dropDuplicates(["id"])
+        """Each batch's new messages: those whose first batch is also their latest.
+
+        `dropDuplicates` would give the same rows, but would shuffle all copies of a message to one task.
+        """
+        return (
+            self.landed("messages")
+            .where(is_billable_message())
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy("id", F.col("subid").alias("crm_id"), "action", "date")
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where("is_new")
+        )
 
     def merge(self, batch: DataFrame, number: int) -> None:
         daily = batch.groupBy("crm_id", "date", "action").agg(F.count("*").alias("sends"))

@@ -74,7 +74,8 @@ class RetentionRevenue(StreamJob):
 
         customers = customers_in(in_parallel(self.spark, self.logs, remember))
         due = retention_postings(**history_of(customers, self.logs, through=number), rules=self.rules)
-        self.totals.add(number, self.credit.correct(number, customers, due.withColumn("retention_sales", F.lit(1))))
+        corrections = self.credit.correct(number, customers, due.withColumnRenamed("events", "retention_sales"))
+        self.totals.add(number, corrections)
 
     def result(self) -> DataFrame:
         return as_reported(self.totals.read().where(F.col("retention_sales") > 0), self.rules)

@@ -75,6 +75,15 @@ def test_asof_join(spark, busy):
     assert_same_rows(rows_of(joined, "key", "time", "seq", "value", "found.seq", "found.value"), wanted)
 
 
+def test_asof_join_merges_a_busy_keys_like_events(spark):
+    noon = datetime(2025, 1, 1, 12)
+    events = spark.createDataFrame([("hot", noon, 7, 2)] * 50 + [("hot", noon, 8, 1)] + [("a", noon, 7, 1)] * 2, LOG)
+    history = spark.createDataFrame([("hot", noon, 1, None)], LOG)
+    joined = asof_join(events, history, "key", "time", BusyKeys(("hot",)), ["value"], found=latest_row("time", "seq"))
+    wanted = [("a", 7, 1, None), ("a", 7, 1, None), ("hot", 7, 100, 1), ("hot", 8, 1, 1)]
+    assert rows_of(joined, "key", "seq", "value", "found.seq") == wanted
+
+
 def test_a_busy_key_is_spread_over_all_tasks(spark):
     an_hour_apart = F.lit("2025-01-01").cast("timestamp_ntz") + F.lit(timedelta(hours=1)) * F.col("id")
     rows = spark.range(4000).select(F.lit("hot").alias("key"), an_hour_apart.alias("time"), F.col("id").alias("seq"))
