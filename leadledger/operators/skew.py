@@ -40,7 +40,7 @@ class BusyKeys:
     def contain(self, key: str) -> Column:
         """Whether a row's key is busy; never null."""
         listed = F.col(key).isin([value for value in self.values if value is not None])
-        return F.col(key).isNull() | listed if None in self.values else F.col(key).isNotNull() & listed
+        return (F.col(key).isNull() | listed) if None in self.values else (F.col(key).isNotNull() & listed)
 
 
 def find_busy_keys(rows: DataFrame, key: str) -> BusyKeys:

@@ -29,19 +29,18 @@ _DAY_OF_NULL_TIME = -(2**31)
 class Span(Enum):
     """Which rows of its key a row's running value covers. A null time sorts first.
 
-    `THROUGH` and `ONWARD` include all rows at the row's own position. `BEFORE` and `AFTER` exclude the row, and
+    `THROUGH` covers the earlier rows and all at the row's own position. `BEFORE` and `AFTER` exclude the row, and
     need every row of a key to have a position of its own.
     """
 
     THROUGH = auto()
     BEFORE = auto()
-    ONWARD = auto()
     AFTER = auto()
     WHOLE = auto()
 
     def between_slices(self) -> Span:
         """The span to apply to slice summaries, given that a row's own slice is scanned separately."""
-        return {Span.THROUGH: Span.BEFORE, Span.ONWARD: Span.AFTER}.get(self, self)
+        return Span.BEFORE if self is Span.THROUGH else self
 
 
 @dataclass(frozen=True)
@@ -62,7 +61,7 @@ class Running:
 
     def over(self, partition: Sequence[str], order: Sequence[str]) -> Column:
         # Spark recomputes a frame that reaches to the end for every row, so later rows are scanned backwards.
-        direction = F.desc if self.span in (Span.ONWARD, Span.AFTER) else F.asc
+        direction = F.desc if self.span is Span.AFTER else F.asc
         window = Window.partitionBy(*partition).orderBy(*map(direction, order))
         if self.span is Span.WHOLE:
             window = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

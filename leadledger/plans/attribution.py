@@ -5,7 +5,7 @@ at or before the event decides whether it counts: its source must be the affilia
 touch in order of arrival that names a partner, decides whose it is.
 
 A *customer event* is a row with `crm_id`, `created_at`, an `action` of `sale`, `email` or `sms`, and the number of
-`events` that it stands for. That starts as 1; attribution may merge a busy customer's like events and add it up.
+`events` that it stands for, which starts as 1.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ from leadledger.operators.timeline import Running, Span, running_min
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.sources.schemas import EVENT_FEEDS
 
+# Attribution may merge a busy customer's like events into one row, in which these columns are added up.
+ADDITIVE_COLUMNS = ("events", "revenue")
+
 
 def last_touch(*fields: str) -> Running:
     """As-of lookup: `created_at`, `seq`, `utm_source` and any further fields of the customer's last touch."""
@@ -84,7 +87,7 @@ def billable_sends(messages: DataFrame, *columns: str) -> DataFrame:
 
 
 def _look_back(events: DataFrame, touches: DataFrame, time: str, busy: BusyKeys | None, **more: Running) -> DataFrame:
-    additive = [name for name in ("events", "revenue") if name in events.columns and "events" in events.columns]
+    additive = [name for name in events.columns if name in ADDITIVE_COLUMNS]
     return asof_join(events, touches, "crm_id", time, busy, additive, last_touch=last_touch(), owner=owner(), **more)
 
 

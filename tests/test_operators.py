@@ -41,7 +41,7 @@ def test_busy_keys_are_found_from_a_sample(spark):
 @pytest.mark.parametrize("tiebreak", [None, "seq"])
 def test_running_values(spark, busy, tiebreak):
     log = random_log(1, keys=("hot", "hot", "a", "b"))
-    covers = {Span.THROUGH: tuple.__le__, Span.ONWARD: tuple.__ge__, Span.WHOLE: lambda other, own: True}
+    covers = {Span.THROUGH: tuple.__le__, Span.WHOLE: lambda other, own: True}
     if tiebreak:
         covers |= {Span.BEFORE: tuple.__lt__, Span.AFTER: tuple.__gt__}
     cases = [(span, *kind) for span in covers for kind in [(running_sum, sum), (running_min, min), (running_max, max)]]
