@@ -125,15 +125,13 @@ def recommend_messages(
     messages: DataFrame,
     conversions: DataFrame,
     card: DataFrame,
-    today: date | None = None,
+    today: date,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """For every owned customer and channel, the expected uplift and the price of a message sent `today`, in USD.
 
-    It is `worth_sending` if it has a price and the uplift exceeds that by more than its standard error. Without
-    `today`, the day after the last message is taken.
+    It is `worth_sending` if it has a price and the uplift exceeds that by more than its standard error.
     """
-    today = today or messages.agg(F.coalesce(F.date_add(F.max("date"), 1), F.current_date())).first()[0]
     days = materialize(customer_days(touches, messages, conversions, today, rules), "customer_days")
     options = days.where(F.col("engagement_today").isNotNull()).select(
         "crm_id",

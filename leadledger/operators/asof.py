@@ -51,7 +51,7 @@ def asof_join(
     timeline = Timeline(key, time)
 
     def match(rows: DataFrame, route: Timeline = timeline) -> DataFrame:
-        matched = route.scan(rows, **over_history).where(~in_history)
+        matched = route.scan_for(rows, ~in_history, **over_history)
         return matched.select(key, time, "_event.*", *amounts, *lookups)
 
     def match_busy(rows: DataFrame) -> DataFrame:

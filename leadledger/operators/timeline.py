@@ -133,6 +133,10 @@ class Timeline:
         order = [self.time, self.tiebreak] if self.tiebreak else [self.time]
         return _scan_levels(rows, [self.key], order, columns)
 
+    def scan_for(self, rows: DataFrame, wanted: Column, **columns: Running) -> DataFrame:
+        """`scan` all rows, but return only the `wanted` ones."""
+        return self.scan(rows, **columns).where(wanted)
+
     def apply(
         self, rows: DataFrame, build: Callable[[DataFrame, Timeline], DataFrame], busy: BusyKeys | None = None
     ) -> DataFrame:
@@ -154,14 +158,25 @@ class _SlicedTimeline(Timeline):
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
         if all(running.span is Span.WHOLE for running in columns.values()):
             return with_busy_key_totals(rows, self.key, **{name: running.total() for name, running in columns.items()})
-
-        day = F.coalesce(F.unix_date(day_of(self.time)), F.lit(_DAY_OF_NULL_TIME))
         if self.tiebreak:
             block = F.struct(self.time, F.shiftright(self.tiebreak, BLOCK_BITS).alias("block"))
-            return scan_in_slices(rows, self.key, [day, block], [self.tiebreak], columns)
+            return scan_in_slices(rows, self.key, [self._day(), block], [self.tiebreak], columns)
+        return null_safe_join(rows, self._scan_instants(rows, columns), [self.key, self.time], "left")
 
-        position = [self.key, self.time]
-        instants = rows.groupBy(*position).agg(*(running.total().alias(name) for name, running in columns.items()))
+    def scan_for(self, rows: DataFrame, wanted: Column, **columns: Running) -> DataFrame:
+        """Only the instants that have a wanted row are shuffled back to meet it."""
+        if self.tiebreak:
+            return super().scan_for(rows, wanted, **columns)
+        time = F.col(self.time)
+        instants = self._scan_instants(rows, {**columns, "_last_wanted": running_max(time).only(wanted)})
+        needed = instants.where(time.eqNullSafe(F.col("_last_wanted"))).drop("_last_wanted")
+        return null_safe_join(rows.where(wanted), needed, [self.key, self.time], "left")
+
+    def _day(self) -> Column:
+        return F.coalesce(F.unix_date(day_of(self.time)), F.lit(_DAY_OF_NULL_TIME))
+
+    def _scan_instants(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
+        """The running values once for each key and time."""
+        instants = rows.groupBy(self.key, self.time).agg(*(columns[name].total().alias(name) for name in columns))
         per_instant = {name: replace(running, value=F.col(name)) for name, running in columns.items()}
-        scanned = scan_in_slices(instants, self.key, [day], [self.time], per_instant)
-        return null_safe_join(rows, scanned, position, "left")
+        return scan_in_slices(instants, self.key, [self._day()], [self.time], per_instant)
