@@ -80,6 +80,7 @@ def _refresh(options: argparse.Namespace) -> None:
         prefixes=dict(options.prefix),
         strict=options.strict,
         optional=options.optional,
+        null_words=options.null_words,
     )
     if options.resume:
         refresh.resume(options.stop_after)
@@ -143,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument(
         "--optional", choices=ALL_FEEDS, nargs="+", default=[], metavar="FEED", help="feeds that may have no file"
     )
+    refresh.add_argument("--null-words", nargs="+", default=[], metavar="WORD", help="texts that mean a missing value")
     refresh.set_defaults(run=_refresh)
 
     stream = commands.add_parser("stream", parents=[shared], help="process the files that have landed in a folder")

@@ -21,7 +21,7 @@ from leadledger.plans.postings import (
 )
 from leadledger.plans.pricing import price_card
 from leadledger.rules import DEFAULT_RULES, Rules
-from leadledger.sources.batches import BatchLog, RunningTotals
+from leadledger.sources.batches import BatchLog, RunningTotals, require_no_unfinished
 from leadledger.sources.schemas import EVENT_FEEDS, LONG, MONEY_SUM, SCHEMAS, TEXT, schema_of
 from leadledger.sources.tables import Sources
 
@@ -62,6 +62,7 @@ class IncrementalMart:
         """Apply the new rows of some or all of the five feeds. Numbers must rise from one delivery to the next."""
         if number in self.applied():
             return
+        require_no_unfinished(number, self.raw.values(), self._totals)
         in_parallel(self._spark, delivery, lambda feed: self.raw[feed].append(number, delivery[feed]))
         new = {feed: log.batch(number) for feed, log in self.raw.items()}
 

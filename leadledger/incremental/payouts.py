@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, IntegerType
 from leadledger.functions.parsing import parse_timestamp
 from leadledger.operators.runs import unchanged_periods
 from leadledger.operators.selection import KeyFilter
-from leadledger.sources.batches import BatchLog, UpsertTable
+from leadledger.sources.batches import BatchLog, UpsertTable, require_no_unfinished
 from leadledger.sources.schemas import LONG, MONEY, TEXT, TIME, schema_of
 
 _STATE = {"status": IntegerType(), "revenue": MONEY, "partner_id": TEXT, "country": TEXT}
@@ -42,6 +42,7 @@ class PayoutHistory:
 
     def merge(self, number: int, delivery: DataFrame) -> None:
         """A version takes effect at `updated_at` if that is readable, else at `created_at`, else never."""
+        require_no_unfinished(number, [self._versions], self._periods)
         changed_at = F.coalesce(parse_timestamp(F.col("updated_at")), "created_at")
         versions = delivery.withColumns({"changed_at": changed_at, "partner_id": F.col("partner_full_id")})
         ids = KeyFilter(self._versions.append(number, versions), "id")

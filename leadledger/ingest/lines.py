@@ -1,16 +1,17 @@
 """Typing and validating export lines.
 
 Headers and blank lines are skipped. Every other line is either accepted or rejected, never both. Each `;` separates
-fields, quotes are ordinary characters, an empty field is null, and all other text stays exactly as it is.
+fields, quotes are ordinary characters, an empty field is null, and all other text stays exactly as it is. For a
+system that spells out missing values, `null_words` such as `NA` can be made to count as empty too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructField
 
 from leadledger.functions.parsing import parse_date, parse_decimal, parse_integer, parse_timestamp
 from leadledger.operators.joins import stack
@@ -24,9 +25,14 @@ BAD_NUMBER = "bad_number"
 REJECTED_LINES = schema_of(feed=TEXT, seq=LONG, file_name=TEXT, line_no=LONG, line=TEXT, reason=TEXT, bad_column=TEXT)
 
 
-def _text(index: int) -> Column:
-    field = F.get("fields", index)
-    return F.when(field != "", field)
+def _texts(form: ExportFormat, null_words: Collection[str]) -> list[tuple[StructField, Column]]:
+    """Each field with its text, which is null if it is empty or one of `null_words`."""
+    texts = ((field, F.get("fields", index)) for index, field in enumerate(form.fields))
+    return [(field, F.when(~text.isin("", *null_words), text)) for field, text in texts]
+
+
+def _unreadable(field: StructField, text: Column) -> Column:
+    return text.isNotNull() & F.col(field.name).isNull()
 
 
 def _parse(text: Column, data_type: DataType, day_first: bool) -> Column:
@@ -39,58 +45,53 @@ def _parse(text: Column, data_type: DataType, day_first: bool) -> Column:
     return parse_decimal(text, data_type) if data_type == MONEY else parse_integer(text, data_type)
 
 
-def _fault(form: ExportFormat) -> Column:
+def _fault(texts: list[tuple[StructField, Column]]) -> Column:
     """The struct of `reason` and `bad_column` for a line's first fault from the left; null if it has none."""
 
     def fault(reason: str, column: str | None) -> Column:
         return F.struct(F.lit(reason).alias("reason"), F.lit(column).cast(TEXT).alias("bad_column"))
 
-    first = F.when(F.size("fields") != len(form.fields), fault(FIELD_COUNT, None))
-    for index, field in enumerate(form.fields):
+    first = F.when(F.size("fields") != len(texts), fault(FIELD_COUNT, None))
+    for field, text in texts:
         if field.dataType != TEXT:
             reason = BAD_TIME if field.dataType in (TIME, DAY) else BAD_NUMBER
-            first = first.when(_text(index).isNotNull() & F.col(field.name).isNull(), fault(reason, field.name))
+            first = first.when(_unreadable(field, text), fault(reason, field.name))
     return first
 
 
-def _checked(lines: DataFrame, feed: str) -> DataFrame:
+def _checked(lines: DataFrame, feed: str, null_words: Collection[str]) -> DataFrame:
     """A feed's data lines with their typed fields and their `fault`."""
     form = FORMATS[feed]
-    typed = {
-        field.name: _parse(_text(index), field.dataType, form.day_first) for index, field in enumerate(form.fields)
-    }
+    texts = _texts(form, null_words)
+    typed = {field.name: _parse(text, field.dataType, form.day_first) for field, text in texts}
     return (
         lines.where((F.col("feed") == feed) & (F.col("line_no") != 1) & (F.trim("line") != ""))
         .withColumn("fields", F.split("line", SEPARATOR, -1))
         .withColumns(typed)
         # A filter on a plain column would be pushed down, and split the line anew for every field that it tests.
-        .withColumn("fault", F.explode(F.array(_fault(form))))
+        .withColumn("fault", F.explode(F.array(_fault(texts))))
     )
 
 
-def accepted_rows(lines: DataFrame, feed: str, *line_columns: str) -> DataFrame:
+def accepted_rows(lines: DataFrame, feed: str, *line_columns: str, null_words: Collection[str] = ()) -> DataFrame:
     """The feed's typed table: a row for each line without a fault, with its `seq` and any further `line_columns`."""
-    return _checked(lines, feed).where(F.col("fault").isNull()).select(*FORMATS[feed].raw_schema.names, *line_columns)
+    sound = _checked(lines, feed, null_words).where(F.col("fault").isNull())
+    return sound.select(*FORMATS[feed].raw_schema.names, *line_columns)
 
 
-def rejected_rows(lines: DataFrame, feeds: Iterable[str] = ALL_FEEDS) -> DataFrame:
+def rejected_rows(lines: DataFrame, feeds: Iterable[str] = ALL_FEEDS, null_words: Collection[str] = ()) -> DataFrame:
     """The lines with a fault, unchanged, with the `reason` and the leftmost `bad_column`."""
-    return stack(
-        _checked(lines, feed).where(F.col("fault").isNotNull()).select("*", "fault.*").select(*REJECTED_LINES.names)
-        for feed in feeds
-    )
+    faulty = (_checked(lines, feed, null_words).where(F.col("fault").isNotNull()) for feed in feeds)
+    return stack(rows.select("*", "fault.*").select(*REJECTED_LINES.names) for rows in faulty)
 
 
-def unreadable_times(lines: DataFrame) -> DataFrame:
+def unreadable_times(lines: DataFrame, null_words: Collection[str] = ()) -> DataFrame:
     """Lines with the right number of fields and a date or timestamp that cannot be read, whatever else is wrong."""
 
     def of_feed(feed: str, form: ExportFormat) -> DataFrame:
-        unreadable = [
-            _text(index).isNotNull() & F.col(field.name).isNull()
-            for index, field in enumerate(form.fields)
-            if field.dataType in (TIME, DAY)
-        ]
-        faulty = _checked(lines, feed).where(F.col("fault.reason") != FIELD_COUNT)
+        texts = _texts(form, null_words)
+        unreadable = [_unreadable(field, text) for field, text in texts if field.dataType in (TIME, DAY)]
+        faulty = _checked(lines, feed, null_words).where(F.col("fault.reason") != FIELD_COUNT)
         return faulty.where(F.array_contains(F.array(*unreadable), True)).select(*lines.columns)
 
     return stack(of_feed(feed, form) for feed, form in FORMATS.items())

@@ -42,22 +42,25 @@ def require_files(lines: DataFrame, feeds: Collection[str]) -> None:
         raise ExportError(f"no export file for {', '.join(missing)}")
 
 
-def require_readable_times(lines: DataFrame) -> None:
+def require_readable_times(lines: DataFrame, null_words: Collection[str] = ()) -> None:
     """Strict mode. A changed date format would otherwise move a whole feed into the quarantine."""
-    _refuse(unreadable_times(lines).orderBy("feed", "seq").first(), "unreadable time")
+    _refuse(unreadable_times(lines, null_words).orderBy("feed", "seq").first(), "unreadable time")
 
 
-def load_raw_layer(lines: DataFrame, raw_dir: str, strict: bool = False) -> dict[str, DataFrame]:
+def load_raw_layer(
+    lines: DataFrame, raw_dir: str, strict: bool = False, null_words: Collection[str] = ()
+) -> dict[str, DataFrame]:
     """Store the seven raw tables and the quarantine in place of the previous ones, and return them by name.
 
     With `strict`, an unreadable time raises `ExportError` instead of being set aside.
     """
     if strict:
-        require_readable_times(lines)
+        require_readable_times(lines, null_words)
 
     def load(name: str) -> DataFrame:
-        rows = rejected_rows(lines) if name == QUARANTINE_TABLE else accepted_rows(lines, name)
-        return store_table(rows, raw_dir, name)
+        if name == QUARANTINE_TABLE:
+            return store_table(rejected_rows(lines, null_words=null_words), raw_dir, name)
+        return store_table(accepted_rows(lines, name, null_words=null_words), raw_dir, name)
 
     return in_parallel(lines.sparkSession, [QUARANTINE_TABLE, *ALL_FEEDS], load)
 

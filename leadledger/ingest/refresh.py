@@ -35,6 +35,7 @@ class Refresh:
         prefixes: How the file names of a feed start, where that is not the feed's own name.
         strict: Fail on an unreadable time instead of setting the line aside.
         optional: Feeds that count as empty if they have no file. For any other feed that is an error.
+        null_words: Texts such as `NA` that stand for a missing value.
     """
 
     spark: SparkSession
@@ -44,6 +45,7 @@ class Refresh:
     prefixes: Mapping[str, str] = field(default_factory=dict)
     strict: bool = False
     optional: Collection[str] = ()
+    null_words: Collection[str] = ()
 
     def run(self, start_at: str = LAYERS[0], stop_after: str = LAYERS[-1]) -> None:
         """Build the layers from `start_at` to `stop_after`. The layer before `start_at` must be complete."""
@@ -79,7 +81,7 @@ class Refresh:
         with scratch_folder(self.spark, "lines") as scratch:
             lines = read_export_files(self.spark, self.source_dir, scratch, self.prefixes)
             require_files(lines, [feed for feed in ALL_FEEDS if feed not in self.optional])
-            load_raw_layer(lines, self.folder("raw"), self.strict)
+            load_raw_layer(lines, self.folder("raw"), self.strict, self.null_words)
 
     def _build_staging(self) -> None:
         build_staging_layer(Sources.read(self.spark, self.folder("raw")), self.folder("staging"), self.rules)

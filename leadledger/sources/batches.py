@@ -7,7 +7,7 @@ only from its input and from batches up to n can therefore always be repeated. E
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,3 +116,11 @@ class RunningTotals(UpsertTable):
             *(or_zero(F.sum(name)).alias(name) for name in measures), F.bool_or("_changed").alias("_changed")
         )
         self.upsert(number, totals.where("_changed"))
+
+
+def require_no_unfinished(number: int, first_written: Iterable[BatchLog], last_written: BatchLog) -> None:
+    """Refuse batch `number` while another has reached only some of a job's tables, which would disagree for good."""
+    started = {other for log in first_written for other in log.numbers()}
+    unfinished = started - {number, *last_written.numbers()}
+    if unfinished:
+        raise ValueError(f"batch {min(unfinished)} was not finished; apply it again before batch {number}")

@@ -14,7 +14,8 @@ from leadledger.operators.joins import stack
 from leadledger.sources.batches import BatchLog
 from leadledger.sources.export_files import number_lines, scan_files
 from leadledger.sources.formats import FORMATS
-from leadledger.sources.schemas import EVENT_FEEDS, TEXT
+from leadledger.sources.schemas import EVENT_FEEDS, SCHEMAS, TEXT
+from leadledger.sources.tables import Sources
 from leadledger.sources.workspace import ensure_folder, scratch_folder
 from leadledger.streaming.job import ANY_FILE_AGE, StreamJob
 
@@ -53,6 +54,11 @@ class FeedIngest(StreamJob):
 
             in_parallel(self.spark, self.tables, append)
 
+    def sources(self, email_rates: DataFrame, sms_rates: DataFrame) -> Sources:
+        """All that has been loaded so far, with the given rate cards, as input for the mart."""
+        feeds = {feed: self.tables[feed].read().select(*SCHEMAS[feed].names) for feed in EVENT_FEEDS}
+        return Sources(**feeds, email_rates=email_rates, sms_rates=sms_rates)
+
     def result(self) -> DataFrame:
         """The number of loaded and of rejected lines per feed and file."""
         loaded = (self.tables[feed].read().select(F.lit(feed).alias("feed"), "file_name") for feed in EVENT_FEEDS)

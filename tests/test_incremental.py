@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+import pytest
+
 from leadledger.incremental.conversions import CurrentConversions
 from leadledger.incremental.mart import IncrementalMart
 from leadledger.incremental.payouts import PayoutHistory
@@ -52,6 +54,14 @@ def test_late_touches_move_earlier_money(spark, tmp_path, despite_crashes):
     assert rows_of(mart.measures(), "all_leads", "retention_revenue", "cost_email") == [(1, 0.0, 1.0)]
 
 
+def test_a_half_applied_delivery_cannot_be_skipped(spark, tmp_path):
+    mart = IncrementalMart(spark, str(tmp_path), frame(spark, "email_rates", []), frame(spark, "sms_rates", []))
+    touches = frame(spark, "touches", [touch("c", "2025-01-01", affid="7_1")])
+    mart.raw["touches"].append(1, touches)
+    with pytest.raises(ValueError, match="batch 1 was not finished"):
+        mart.apply(2, {"touches": touches})
+
+
 def test_conversions_merge_alike_in_any_cut_and_with_repeats(spark, messy_dir, tmp_path, despite_crashes):
     conversions = read_table(spark, messy_dir, "conversions")
     first, second, third = conversions.randomSplit([1.0, 1.0, 1.0], seed=1)

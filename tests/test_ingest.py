@@ -60,6 +60,14 @@ def test_each_line_is_skipped_accepted_or_rejected_for_its_leftmost_fault(spark)
     ]
 
 
+def test_null_words_count_as_empty_in_every_kind_of_field(spark):
+    lines = lines_of(spark, "ad_events", "NA;NA;NAN;null;null;;1")
+    assert rows_of(rejected_rows(lines), "bad_column") == [("date",)]
+    assert rows_of(rejected_rows(lines, null_words=["NA", "null"])) == []
+    accepted = accepted_rows(lines, "ad_events", null_words=["NA", "null"])
+    assert rows_of(accepted) == [(2, None, None, "NAN", None, None, None, 1)]
+
+
 def test_strict_mode_fails_on_a_bad_time_even_behind_a_bad_number(spark):
     require_readable_times(lines_of(spark, "messages", "x;c;1;;;;;01-01-2025", "cut;short"))
     with pytest.raises(ExportError, match="f.csv, line 2: unreadable time"):

@@ -4,6 +4,7 @@ import pytest
 
 from leadledger.cli import main
 from leadledger.plans.pricing import read_price_card
+from leadledger.plans.staging import exact_measures
 from leadledger.sources.formats import FORMATS
 from leadledger.sources.tables import read_table, table_path
 from leadledger.streaming.files import FeedIngest
@@ -92,9 +93,11 @@ def test_each_landed_file_is_loaded_once_in_order_of_arrival(place, tmp_path, de
     # The line that is cut short is made up for the test.
     drop("ad_events z.csv", ";;first;;;;", "2025-01-01;m", ";;second;;;;")
     despite_crashes(job.catch_up)
-    drop("ad_events a.csv", ";;third;;;;")
+    drop("ad_events a.csv", ";mx;third;ad_impression;;;1.5")
     main(["stream", "feed-ingest", job.landing_dir, job.output_dir])
 
     assert rows_of(job.result()) == [("ad_events", "ad_events a.csv", 1, 0), ("ad_events", "ad_events z.csv", 2, 1)]
     in_order = job.tables["ad_events"].read().orderBy("seq")
     assert [row.aff_id for row in in_order.collect()] == ["first", "second", "third"]
+    loaded = job.sources(frame(job.spark, "email_rates", []), frame(job.spark, "sms_rates", []))
+    assert rows_of(exact_measures(loaded), "partner_id", "adsense_revenue") == [("third", 1.5)]
