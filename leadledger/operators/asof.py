@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.operators.joins import stack
+from leadledger.operators.joins import null_safe_join, stack
 from leadledger.operators.skew import BusyKeys, per_key
 from leadledger.operators.timeline import Running, Timeline, running_max
 
@@ -41,24 +41,23 @@ def asof_join(
         additive: Columns of `events` that the caller is only going to sum. Naming them allows events of a busy key
             that agree in all other columns to be merged into one before they are shuffled.
     """
-    carried = [name for name in events.columns if name not in (key, time, *additive)]
-    amounts = {f"_amount_{name}": name for name in additive}
-    packed = events.select(
-        key, time, F.struct(*carried).alias("_event"), *(F.col(name).alias(alias) for alias, name in amounts.items())
-    )
-    in_history = F.col("_event").isNull()
-    over_history = {name: lookup.only(in_history) for name, lookup in lookups.items()}
+    carried = [name for name in events.columns if name not in (key, time)]
+    packed = events.select(key, time, F.struct(*carried).alias("_event"))
+    is_event = F.col("_event").isNotNull()
+    over_history = {name: lookup.only(~is_event) for name, lookup in lookups.items()}
     timeline = Timeline(key, time)
 
-    def match(rows: DataFrame, route: Timeline = timeline) -> DataFrame:
-        matched = route.scan_for(rows, ~in_history, **over_history)
-        return matched.select(key, time, "_event.*", *amounts, *lookups)
+    def match(rows: DataFrame) -> DataFrame:
+        return timeline.scan(rows, **over_history).where(is_event).select(key, time, "_event.*", *lookups)
 
     def match_busy(rows: DataFrame) -> DataFrame:
+        instants = timeline.scan_instants(rows, **over_history, _last_event=running_max(F.col(time)).only(is_event))
+        answers = instants.where(F.col(time).eqNullSafe(F.col("_last_event"))).drop("_last_event")
+        asking = rows.where(is_event).select(key, time, "_event.*")
         if additive:
-            merged = rows.where(~in_history).groupBy(key, time, "_event")
-            rows = stack([rows.where(in_history), merged.agg(*(F.sum(alias).alias(alias) for alias in amounts))])
-        return match(rows, timeline.in_slices())
+            alike = asking.groupBy(*asking.drop(*additive).columns)
+            asking = alike.agg(*(F.sum(name).alias(name) for name in additive))
+        return null_safe_join(asking, answers, [key, time], "left")
 
-    joined = per_key(stack([history.where(F.col(key).isNotNull()), packed]), key, match, match_busy, busy)
-    return joined.withColumnsRenamed(amounts).select(*events.columns, *lookups)
+    rows = stack([history.where(F.col(key).isNotNull()), packed])
+    return per_key(rows, key, match, match_busy, busy).select(*events.columns, *lookups)

@@ -133,19 +133,24 @@ class Timeline:
         order = [self.time, self.tiebreak] if self.tiebreak else [self.time]
         return _scan_levels(rows, [self.key], order, columns)
 
-    def scan_for(self, rows: DataFrame, wanted: Column, **columns: Running) -> DataFrame:
-        """`scan` all rows, but return only the `wanted` ones."""
-        return self.scan(rows, **columns).where(wanted)
+    def scan_instants(self, rows: DataFrame, **columns: Running) -> DataFrame:
+        """The running values once for each key and time, for keys of any size. The tiebreak plays no part.
+
+        Rows are aggregated per instant before the shuffle, and no task sorts more than one day's instants.
+        """
+        instants = rows.groupBy(self.key, self.time).agg(*(columns[name].total().alias(name) for name in columns))
+        per_instant = {name: replace(running, value=F.col(name)) for name, running in columns.items()}
+        return scan_in_slices(instants, self.key, [self._day()], [self.time], per_instant)
 
     def apply(
         self, rows: DataFrame, build: Callable[[DataFrame, Timeline], DataFrame], busy: BusyKeys | None = None
     ) -> DataFrame:
         """Run `build(rows, timeline)` as in `skew.per_key`. Busy keys get a timeline that scans in slices."""
-        return per_key(rows, self.key, lambda part: build(part, self), lambda part: build(part, self.in_slices()), busy)
+        sliced = _SlicedTimeline(self.key, self.time, self.tiebreak)
+        return per_key(rows, self.key, lambda part: build(part, self), lambda part: build(part, sliced), busy)
 
-    def in_slices(self) -> Timeline:
-        """The same order, for the rows of busy keys."""
-        return _SlicedTimeline(self.key, self.time, self.tiebreak)
+    def _day(self) -> Column:
+        return F.coalesce(F.unix_date(day_of(self.time)), F.lit(_DAY_OF_NULL_TIME))
 
 
 class _SlicedTimeline(Timeline):
@@ -161,22 +166,4 @@ class _SlicedTimeline(Timeline):
         if self.tiebreak:
             block = F.struct(self.time, F.shiftright(self.tiebreak, BLOCK_BITS).alias("block"))
             return scan_in_slices(rows, self.key, [self._day(), block], [self.tiebreak], columns)
-        return null_safe_join(rows, self._scan_instants(rows, columns), [self.key, self.time], "left")
-
-    def scan_for(self, rows: DataFrame, wanted: Column, **columns: Running) -> DataFrame:
-        """Only the instants that have a wanted row are shuffled back to meet it."""
-        if self.tiebreak:
-            return super().scan_for(rows, wanted, **columns)
-        time = F.col(self.time)
-        instants = self._scan_instants(rows, {**columns, "_last_wanted": running_max(time).only(wanted)})
-        needed = instants.where(time.eqNullSafe(F.col("_last_wanted"))).drop("_last_wanted")
-        return null_safe_join(rows.where(wanted), needed, [self.key, self.time], "left")
-
-    def _day(self) -> Column:
-        return F.coalesce(F.unix_date(day_of(self.time)), F.lit(_DAY_OF_NULL_TIME))
-
-    def _scan_instants(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
-        """The running values once for each key and time."""
-        instants = rows.groupBy(self.key, self.time).agg(*(columns[name].total().alias(name) for name in columns))
-        per_instant = {name: replace(running, value=F.col(name)) for name, running in columns.items()}
-        return scan_in_slices(instants, self.key, [self._day()], [self.time], per_instant)
+        return null_safe_join(rows, self.scan_instants(rows, **columns), [self.key, self.time], "left")
