@@ -1,92 +1,82 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by alternating star steps (Kiveris et al., SoCC 2014), with a union-find inside each task.
 
-In each pass every node merges into the neighbour, or itself, with the lowest hash. That removes a constant share of
-the nodes whatever the graph's shape, so even a long chain needs only a logarithmic number of passes.
+Every link points from a node to a smaller one. One step brings the links of a node together, and replaces all links
+that meet in a task by stars around their smallest nodes. The other moves every link on to its parent's parent. The
+number of passes grows with the logarithm of a component's size, even if it is one long chain. The links that point to
+a hub never meet in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.operators.skew import find_busy_keys, salted_join
+from leadledger.operators.arrow_tasks import Batches, map_arrow
+from leadledger.operators.skew import lookup_join
 from leadledger.sources.tables import store_table
 from leadledger.sources.workspace import materialize, scratch_folder
 
-# Once contraction has left no more edges than this, a union-find over them is cheaper than one more pass.
-REMAINDER_EDGES = 100_000
+# A task joins the links of this many Arrow batches at a time, which bounds its memory.
+BATCHES_AT_A_TIME = 50
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return edges.select(F.inline(ends))
+def smallest_reachable(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the numbers below `nodes`, the smallest that it reaches over the edges between `a` and `b`."""
+    root = np.arange(nodes)
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(further := root[root], root):
+            root = further
+    return root
 
 
-def _merges(edges: DataFrame, seed: int) -> DataFrame:
-    """For each `node`, the node that it merges into, as `component`."""
-    own, neighbour = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in "ab")
-    lowest = F.min(F.least(own, neighbour))["node"]
-    return _both_ways(edges).groupBy(F.col("a").alias("node")).agg(lowest.alias("component"))
+def _to_stars(batches: Batches) -> Batches:
+    """Link every node to the smallest that it reaches. A centre keeps a link to itself only if it has no other."""
+    while held := list(islice(batches, BATCHES_AT_A_TIME)):
+        ends = pa.chunked_array([batch[name] for name in ("node", "parent") for batch in held])
+        nodes = ends.unique().sort()
+        root = smallest_reachable(len(nodes), *pc.index_in(ends, nodes).to_numpy().reshape(2, -1))
+        linked = np.flatnonzero(np.bincount(root, minlength=len(nodes)) <= 1)
+        yield pa.record_batch({"node": nodes.take(linked), "parent": nodes.take(root[linked])})
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    """The edges that remain between different merged nodes."""
-    hubs = find_busy_keys(_both_ways(edges), "a")
-    for end, other in ("ab", "ba"):
-        merged = salted_join(edges, merges.withColumnRenamed("node", end), end, spread_by=[other], busy=hubs)
-        edges = merged.withColumnRenamed("component", f"merged_{end}")
-    ordered = edges.select(F.least("merged_a", "merged_b").alias("a"), F.greatest("merged_a", "merged_b").alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
+def _both_ends(stars: DataFrame, above_parent: Column) -> DataFrame:
+    """Each link twice: its `node` with the parent `above` it, and its parent with `above_parent`."""
+    lower = F.struct(F.col("node"), F.nullif(F.col("parent"), F.col("node")).alias("above"))
+    upper = F.struct(F.col("parent").alias("node"), above_parent.alias("above"))
+    return stars.select(F.inline(F.array(lower, upper)))
 
 
-def _finish(remainder: DataFrame) -> DataFrame:
-    """The components of at most `REMAINDER_EDGES` edges."""
+def _unsettled(stars: DataFrame) -> DataFrame:
+    """The nodes that have a parent and any further link, as `parent`, with the smallest node `above` them."""
+    nodes = _both_ends(stars, F.lit(None)).groupBy(F.col("node").alias("parent"))
+    counted = nodes.agg(F.min("above").alias("above"), F.count("*").alias("links"))
+    return counted.where(F.col("above").isNotNull() & (F.col("links") > 1)).drop("links")
 
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict = {}
 
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For each `node` of the undirected edges (`a`, `b`), its `component`: the smallest node connected to it.
 
-        node_type = None
-        for batch in batches:
-            node_type = batch["a"].type
-            for one, other in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(one)] = root(other)
-        if parent:
-            nodes = list(parent)
-            roots = [root(node) for node in nodes]
-            yield pa.record_batch({"node": pa.array(nodes, node_type), "component": pa.array(roots, node_type)})
-
-    kind = remainder.schema["a"].dataType.simpleString()
-    return remainder.coalesce(1).mapInArrow(union_find, f"node {kind}, component {kind}")
-
-
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
-    """For each `node` of the undirected edges (`a`, `b`), a `component`: a node that stands for all connected to it.
-
-    Every pass is written to the shared work folder, so a lost executor costs only its share of the current pass.
+    Edges with a null end are ignored. Every pass is written to the shared work folder, so a lost executor costs only
+    its share of the current pass.
     """
+    links = edges.select(F.col("a").alias("node"), F.col("b").alias("parent")).dropna()
+    kind = links.schema["node"].dataType.simpleString()
     with scratch_folder(edges.sparkSession, "components") as scratch:
-        edges = store_table(edges.select("a", "b").dropna(), scratch, "edges")
-        passes = []
         for number in count():
-            passes.append(store_table(_merges(edges, number), scratch, f"merges_{number}"))
-            edges = store_table(_contract(edges, passes[-1]), scratch, f"edges_{number}")
-            remaining = edges.count()
-            if remaining <= remainder_edges:
+            stars = store_table(map_arrow(links, _to_stars, f"node {kind}, parent {kind}"), scratch, f"stars_{number}")
+            unsettled = store_table(_unsettled(stars), scratch, f"unsettled_{number}")
+            if unsettled.isEmpty():
                 break
+            moved = lookup_join(stars, unsettled, "parent", "left", spread_by=["node"])
+            links = moved.select("node", F.coalesce("above", "parent").alias("parent"))
+            links = links.repartition("node").sortWithinPartitions("node")
 
-        components = _finish(edges) if remaining else passes.pop()
-        for merges in reversed(passes):
-            later = components.select(F.col("node").alias("component"), F.col("component").alias("final"))
-            followed = salted_join(merges, later, "component", "left", spread_by=["node"])
-            components = followed.select("node", F.coalesce("final", "component").alias("component"))
-        return materialize(components, "components")
+        members = _both_ends(stars, F.col("parent")).groupBy("node").agg(F.min("above").alias("component"))
+        return materialize(members, "components")

@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadledger.operators.joins import null_safe_join
+from leadledger.operators.joins import fits_broadcast, null_safe_join
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -122,3 +122,23 @@ def salted_join(
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[Column | str],
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """`salted_join` to a stored table, except that the facts stay where they are if it is counted small.
+
+    `keys_like` is a table with the same keys as `facts` that is cheaper to search for busy ones.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), keys, how)
+    busy = find_busy_keys(facts if keys_like is None else keys_like, keys[0])
+    return salted_join(facts, lookup, keys, how, spread_by=spread_by, busy=busy)

@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from functools import cache
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and host, so that it means the same outside Spark's readers."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toUri().toString()
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     file_system, path = _locate(spark, folder)
@@ -37,11 +44,15 @@ def ensure_folder(spark: SparkSession, folder: str) -> str:
     return folder
 
 
-def write_marker(spark: SparkSession, path: str, note: str = "") -> None:
-    """Write a small file that records how far a job has come."""
+def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, located = _locate(spark, path)
     with closing(file_system.create(located, True)) as stream:
-        stream.write(note.encode())
+        stream.write(content)
+
+
+def write_marker(spark: SparkSession, path: str, note: str = "") -> None:
+    """Write a small file that records how far a job has come."""
+    write_small_file(spark, path, note.encode())
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
@@ -53,6 +64,11 @@ def read_marker(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+@cache
+def _folder_of_this_process() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="leadledger-", ignore_cleanup_errors=True)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one gets a temporary folder instead."""
     context = spark.sparkContext
@@ -61,19 +77,21 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="leadledger-"))
-    return context.getCheckpointDir()
+    return _folder_of_this_process().name
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """The path of a work folder that no other run uses."""
-    return f"{shared_root(spark)}/leadledger/{label}-{uuid.uuid4().hex}"
+    """Make a work folder that no other run uses. It is removed when the application ends."""
+    folder = ensure_folder(spark, f"{shared_root(spark)}/leadledger/{label}-{uuid.uuid4().hex}")
+    file_system, path = _locate(spark, folder)
+    file_system.deleteOnExit(path)
+    return folder
 
 
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """Make a work folder for the length of a `with` block. Nothing that reads from it may be used afterwards."""
-    folder = ensure_folder(spark, new_folder(spark, label))
+    folder = new_folder(spark, label)
     try:
         yield folder
     finally:

@@ -188,13 +188,14 @@ def test_a_key_filter_passes_all_rows_of_its_keys_and_few_others(spark, words, m
     assert set(rows_per_key.values()) == {2}
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 1000], ids=["contraction only", "with remainder"])
-def test_components_of_a_long_chain_a_star_a_cycle_and_a_loop(spark, remainder_edges):
+@pytest.mark.parametrize("broadcast_rows", ["3", "1000"], ids=["salted", "broadcast"])
+def test_components_of_a_long_chain_a_star_a_cycle_and_a_loop(spark, broadcast_rows):
     chain = random.Random(9).sample(range(100), 100)
-    edges = [*pairwise(chain), *((200, leaf) for leaf in range(201, 260)), (300, 301), (301, 302), (302, 300)]
+    edges = [*pairwise(chain), *((259, leaf) for leaf in range(200, 259)), (300, 301), (301, 302), (302, 300)]
+    random.Random(9).shuffle(edges)
     table = spark.createDataFrame([*edges, (301, 300), (400, 400), (500, None)], "a long, b long")
-    with settings(spark, {BUSY_ROWS_SETTING: "30"}):
-        found = connected_components(table, remainder_edges)
-    members = found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    wanted = [list(range(100)), list(range(200, 260)), [300, 301, 302], [400]]
-    assert sorted(row.nodes for row in members.collect()) == wanted
+    many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, {BUSY_ROWS_SETTING: "30", BROADCAST_ROWS_SETTING: broadcast_rows, **many_tasks}):
+        found = connected_components(table)
+    wanted = [range(100), range(200, 260), range(300, 303), [400]]
+    assert rows_of(found) == [(node, nodes[0]) for nodes in wanted for node in nodes]
