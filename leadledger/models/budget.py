@@ -7,12 +7,14 @@ towards that point, but no further from today's level than the model can be trus
 
 from __future__ import annotations
 
+from datetime import date
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.metrics import KEYS, derived_metrics
-from leadledger.functions.numbers import ratio
+from leadledger.functions.numbers import or_zero, ratio
 from leadledger.functions.times import month_number, month_of
 from leadledger.plans.postings import add_up, as_reported
 from leadledger.rules import DEFAULT_RULES, Rules
@@ -23,18 +25,17 @@ RECENT_MONTHS = 3
 HALF_LIFE_MONTHS = 3
 # A key's return is drawn towards the overall one as if it had this many more registrations at that return.
 PRIOR_REGISTRATIONS = 30
-# Spend follows demand as much as it causes income, which biases the fitted elasticity up. So it is kept in this range.
-ELASTICITY_RANGE = (0.3, 0.8)
 # The least and the most that a key may get, as a multiple of today's spend.
 CHANGE_RANGE = (0.5, 2.0)
 
 _LOWEST_RETURN = 0.01
 _CANDIDATES = 200
+_ELASTICITIES = np.linspace(0, 1, 1001)[1:-1]
 
 
-def _monthly(exact_daily: DataFrame, rules: Rules) -> DataFrame:
-    """Per key and month, the `spend` on acquisition and the `income` after the cost of messages."""
-    dated = exact_daily.where(F.col("day").isNotNull()).withColumn("month", month_of("day"))
+def _monthly(exact_daily: DataFrame, before: date, rules: Rules) -> DataFrame:
+    """Per key and earlier month, the `spend` on acquisition and the `income` after the cost of messages."""
+    dated = exact_daily.where(F.col("day") < before).withColumn("month", month_of("day"))
     metrics = derived_metrics()
     income = metrics["revenue_tot"] - metrics["retention_cost"]
     return as_reported(add_up(dated, [*KEYS, "month"]), rules).select(
@@ -43,32 +44,35 @@ def _monthly(exact_daily: DataFrame, rules: Rules) -> DataFrame:
 
 
 def fit_elasticity(monthly: DataFrame) -> float:
-    """The slope of log income on log spend from month to month within keys, so that a key's quality cancels out."""
+    """The slope of log income on log spend from month to month within keys, so that a key's quality cancels out.
+
+    It is shrunk as far as it is uncertain: the result is its posterior mean under a Beta(2, 2) prior, which says only
+    that returns diminish. Without any evidence that is a half.
+    """
     logs = F.log("income"), F.log("spend")
-    within = monthly.groupBy(*KEYS).agg(F.regr_sxy(*logs).alias("sxy"), F.regr_sxx(*logs).alias("sxx"))
-    (slope,) = within.agg(ratio(F.sum("sxy"), F.sum("sxx"))).first()
-    return float(np.clip(slope or 0.0, *ELASTICITY_RANGE))
+    moments = dict(xx=F.regr_sxx(*logs), xy=F.regr_sxy(*logs), yy=F.regr_syy(*logs), free=F.regr_count(*logs) - 1)
+    within = monthly.groupBy(*KEYS).agg(*(moment.alias(name) for name, moment in moments.items()))
+    xx, xy, yy, free = within.where(F.col("free") > 0).agg(*(or_zero(F.sum(name)) for name in moments)).first()
+    unexplained = np.maximum(yy - 2 * xy * _ELASTICITIES + xx * _ELASTICITIES**2, np.finfo(float).tiny)
+    posterior = _ELASTICITIES * (1 - _ELASTICITIES) * (unexplained.min() / unexplained) ** (free / 2)
+    return float(np.average(_ELASTICITIES, weights=posterior))
 
 
-def _current_returns(monthly: DataFrame) -> DataFrame:
-    """For each key with recent spend, the `month` to plan, its `current_spend` and its `return_per_usd`."""
-    age = month_number("latest") - month_number("month")
+def _current_returns(monthly: DataFrame, before: date) -> DataFrame:
+    """For every key, its `current_spend`, and its `return_per_usd` unless nothing was ever spent on it."""
+    age = month_number(F.lit(before)) - month_number("month") - 1
     weight = F.pow(0.5, age / HALF_LIFE_MONTHS)
-    keys = (
-        monthly.withColumn("latest", monthly.where(F.col("spend") > 0).agg(F.max("month")).scalar())
-        .where(age >= 0)
-        .groupBy(*KEYS, F.add_months("latest", 1).alias("month"))
-        .agg(
-            (F.sum(F.when(age < RECENT_MONTHS, F.col("spend"))) / RECENT_MONTHS).alias("current_spend"),
-            *(F.sum(weight * F.col(name)).alias(name) for name in ("income", "spend", "registrations")),
-        )
-        .where((F.col("current_spend") > 0) & (F.col("spend") > 0))
+    recent_spend = F.sum(F.when(age < RECENT_MONTHS, F.col("spend"))) / RECENT_MONTHS
+    keys = monthly.groupBy(*KEYS).agg(
+        F.greatest(recent_spend, F.lit(0.0)).alias("current_spend"),
+        *(F.sum(weight * F.col(name)).alias(name) for name in ("income", "spend", "registrations")),
     )
-    overall = keys.agg(ratio(F.sum("income"), F.sum("spend"))).scalar()
+    has_spend = F.col("spend") > 0
+    overall = keys.where(has_spend).agg(ratio(F.sum("income"), F.sum("spend"))).scalar()
     trust = F.col("registrations") / (F.col("registrations") + PRIOR_REGISTRATIONS)
-    blended = overall + trust * (F.col("income") / F.col("spend") - overall)
-    positive = F.greatest(blended, F.lit(_LOWEST_RETURN))
-    return keys.select(*KEYS, "month", "current_spend", positive.alias("return_per_usd"))
+    blended = overall + or_zero(F.when(has_spend, trust * (ratio("income", "spend") - overall)))
+    positive = F.when(has_spend | (F.col("current_spend") > 0), F.greatest(blended, F.lit(_LOWEST_RETURN)))
+    return keys.select(*KEYS, "current_spend", positive.alias("return_per_usd"))
 
 
 def _spend_at(break_even: Column, elasticity: float) -> Column:
@@ -81,7 +85,7 @@ def _spend_within(budget: float | None, keys: DataFrame, elasticity: float) -> C
     """Try a range of break-even returns in one pass, and blend the two plans whose totals enclose the budget."""
     returns = F.col("return_per_usd")
     current, lowest, highest = keys.agg(F.sum("current_spend"), F.min(returns), F.max(returns)).first()
-    if current is None:
+    if not current:
         return F.col("current_spend")
     # From a return at which every key gets its least to one at which every key gets its most.
     candidates = np.geomspace(highest / CHANGE_RANGE[0], lowest / CHANGE_RANGE[1], _CANDIDATES).tolist()
@@ -94,19 +98,28 @@ def _spend_within(budget: float | None, keys: DataFrame, elasticity: float) -> C
     return tight + (generous - tight) * float(place - below)
 
 
-def allocate(exact_daily: DataFrame, budget: float | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Propose the spend of the month after the last one with spend, from the result of `exact_daily_measures`.
+def allocate(
+    exact_daily: DataFrame,
+    month: date,
+    budget: float | None = None,
+    today: date | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Propose a month's spend from the result of `exact_daily_measures`.
 
-    The proposals add up to `budget`, by default today's total, or come as near to it as `CHANGE_RANGE` allows.
-    `expected_gain` is the change in a key's profit that the model expects from its proposal.
+    Only the months that were complete before it, and by `today` if that is earlier, are learned from. Every key in them
+    is listed; one without recent spend is proposed none. The proposals add up to `budget`, by default the current
+    total, or come as near to it as `CHANGE_RANGE` allows. `expected_gain` is the expected change in a key's profit.
     """
-    monthly = materialize(_monthly(exact_daily, rules), "monthly")
+    before = min(month, today or month).replace(day=1)
+    monthly = materialize(_monthly(exact_daily, before, rules), "monthly")
     elasticity = fit_elasticity(monthly)
-    keys = materialize(_current_returns(monthly), "returns")
+    keys = materialize(_current_returns(monthly, before), "returns")
     current, proposed = F.col("current_spend"), F.col("proposed_spend")
-    current_income = F.col("return_per_usd") * current
+    current_income = or_zero(F.col("return_per_usd") * current)
     return (
-        keys.withColumn("proposed_spend", _spend_within(budget, keys, elasticity))
-        .withColumn("expected_income", current_income * F.pow(proposed / current, elasticity))
+        keys.select(*KEYS, F.lit(month.replace(day=1)).alias("month"), "current_spend", "return_per_usd")
+        .withColumn("proposed_spend", _spend_within(budget, keys, elasticity))
+        .withColumn("expected_income", or_zero(current_income * F.pow(ratio(proposed, current), elasticity)))
         .withColumn("expected_gain", F.col("expected_income") - proposed - (current_income - current))
     )

@@ -7,53 +7,74 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import money_total, or_zero, ratio
 from leadledger.functions.predicates import is_valid_sale
-from leadledger.functions.times import day_of, in_period
+from leadledger.functions.times import day_of
 from leadledger.rules import DEFAULT_RULES, Rules
 
-HISTORY_DAYS = 26 * 7
+# All history counts, but a day this much older than another counts half.
+HALF_LIFE_DAYS = 91
 # Each day ahead carries on this share of the previous day's growth.
 DAMPING = 0.98
 
 
+def _calendar(sold: DataFrame, start: date, days: int, rules: Rules) -> DataFrame:
+    """Each market's days from its first sale to the end of the forecast, with `sold` and the days `ahead`, from 1."""
+    forecast_days = sold.sparkSession.range(days).select(
+        F.explode(F.lit(list(rules.markets))).alias("country"),
+        F.date_add(F.lit(start), F.col("id").cast("int")).alias("day"),
+    )
+    following = F.lead("day").over(Window.partitionBy("country").orderBy("day"))
+    until_following = F.sequence("day", F.coalesce(F.date_sub(following, 1), "day"))
+    return (
+        sold.join(forecast_days, ["country", "day"], "full")
+        .select("country", "sold", until_following.alias("days"))
+        .select("country", "sold", F.posexplode("days").alias("gap", "day"))
+        .withColumn("sold", or_zero(F.when(F.col("gap") == 0, F.col("sold"))))
+        .withColumn("ahead", F.datediff("day", F.lit(start)) + 1)
+    )
+
+
+def _weight(known: Column) -> Column:
+    return F.when(known.isNotNull(), F.pow(2.0, F.col("ahead") / HALF_LIFE_DAYS))
+
+
+def _mean(value: Column, known: Column | None = None) -> Column:
+    """A country's weighted mean over the days on which `known`, or else the value itself, is not null."""
+    weight, country = _weight(value if known is None else known), Window.partitionBy("country")
+    return ratio(F.sum(weight * value).over(country), F.sum(weight).over(country))
+
+
 def forecast_revenue(conversions: DataFrame, start: date, days: int = 28, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The actual and the forecast revenue of valid sales for every market and each of `days` days from `start`.
 
     The forecast uses only sales from before `start`. A day without sales counts as 0 once its country has had one.
     The weekly pattern is shared by all countries, because a small country's own would be mostly noise.
     """
-    first, end = start - timedelta(days=HISTORY_DAYS), start + timedelta(days=days)
     sold = (
         conversions.where(is_valid_sale(rules) & F.col("country").isin(*rules.markets))
-        .where(in_period(F.col("created_at"), first, end))
+        .where(F.col("created_at") < (start + timedelta(days=days)).isoformat())
         .groupBy("country", day_of("created_at").alias("day"))
         .agg(money_total("revenue").alias("sold"))
     )
-    calendar = conversions.sparkSession.range(-HISTORY_DAYS, days).select(
-        F.explode(F.lit(list(rules.markets))).alias("country"),
-        F.date_add(F.lit(start), F.col("id").cast("int")).alias("day"),
-        (F.col("id") + 1).alias("ahead"),
-    )
-
-    country, weekday = Window.partitionBy("country"), Window.partitionBy(F.dayofweek("day"))
-    ahead = F.col("ahead")
-    observed = F.when((ahead <= 0) & (F.count("sold").over(country.orderBy("day")) > 0), or_zero("sold"))
-    usual = F.when(F.col("observed").isNotNull(), F.avg("observed").over(country))
-    pattern = F.coalesce(ratio(F.sum("observed").over(weekday), F.sum("usual").over(weekday)), F.lit(1.0))
-    adjusted = ratio("observed", "pattern")
-    level = F.coalesce(F.regr_intercept(adjusted, ahead).over(country), F.avg(adjusted).over(country))
+    ahead, observed, adjusted = F.col("ahead"), F.col("observed"), F.col("adjusted")
+    weekday = Window.partitionBy(F.dayofweek("day"))
+    pattern = ratio(*(F.sum(_weight(observed) * F.col(name)).over(weekday) for name in ("observed", "usual")))
+    from_centre = ahead - F.col("centre")
+    slope = ratio(_mean(from_centre * (adjusted - F.col("level"))), _mean(from_centre**2, adjusted))
     damped_days = DAMPING * (1 - F.pow(DAMPING, ahead)) / (1 - DAMPING)
-    growth = or_zero(F.regr_slope(adjusted, ahead).over(country)) * damped_days
+    trend = F.col("level") + or_zero(slope) * (damped_days - F.col("centre"))
     return (
-        calendar.join(sold, ["country", "day"], "left")
-        .withColumn("observed", observed)
-        .withColumn("usual", usual)
-        .withColumn("pattern", pattern)
-        .withColumn("forecast_revenue", F.greatest((level + growth) * F.col("pattern"), F.lit(0.0)))
+        _calendar(sold, start, days, rules)
+        .withColumn("observed", F.when(ahead <= 0, F.col("sold")))
+        .withColumn("usual", _mean(observed))
+        .withColumn("pattern", F.coalesce(pattern, F.lit(1.0)))
+        .withColumn("adjusted", ratio(observed, "pattern"))
+        .withColumns({"centre": F.round(_mean(ahead, adjusted), 9), "level": _mean(adjusted)})
+        .withColumn("forecast_revenue", F.greatest(trend * F.col("pattern"), F.lit(0.0)))
         .where(ahead > 0)
-        .select("country", "day", or_zero("sold").alias("actual_revenue"), "forecast_revenue")
+        .select("country", "day", F.col("sold").alias("actual_revenue"), "forecast_revenue")
     )

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import or_zero, percent, ratio
 from leadledger.functions.predicates import is_registration
 from leadledger.journeys.activity import BURST_CLICKS, click_peaks
 from leadledger.operators.joins import stack
+from leadledger.operators.ranks import with_rank
 from leadledger.plans.attribution import valid_sales
 from leadledger.plans.cleaning import VERSION_ORDER, newest_versions
 from leadledger.rules import DEFAULT_RULES, Rules
@@ -30,8 +31,8 @@ SIGNALS = {
     "repeated": ("repeated_registrations", "registrations"),
     "unconverted": ("unconverted_customers", "new_customers"),
 }
-# No single signal can add more than this to the sum of z-scores.
-MAX_Z = 6.0
+# Beyond about this, a z-score grows only by its logarithm, so that one signal alone does not drown the others.
+TEMPERED_Z = 6.0
 
 _CHANCE = 0.25
 
@@ -103,14 +104,7 @@ def _z_score(hits: str, cases: str, overall: Row) -> Column:
     excess_scatter = max(0.0, scatter - (overall.partners - 1) * _CHANCE)
     between = excess_scatter / (overall.cases - overall.squared_cases / overall.cases)
     z_score = or_zero((_angle(hits, cases) - usual) / F.sqrt(ratio(F.lit(_CHANCE), cases) + between))
-    return F.greatest(F.least(z_score, F.lit(MAX_Z)), F.lit(-MAX_Z))
-
-
-def _ranked(scored: DataFrame) -> DataFrame:
-    """Rank by counting partners per score. With two decimals, scores from -12 to 12 have at most 2,401 values."""
-    above = F.sum("count").over(Window.orderBy(F.desc("risk_score"))) - F.col("count")
-    ranks = scored.groupBy("risk_score").count().select("risk_score", (above + 1).alias("risk_rank"))
-    return scored.join(F.broadcast(ranks), "risk_score")
+    return TEMPERED_Z * F.asinh(z_score / TEMPERED_Z)
 
 
 def rank_partners(counts: DataFrame) -> DataFrame:
@@ -121,10 +115,10 @@ def rank_partners(counts: DataFrame) -> DataFrame:
     strongest = F.greatest(*(F.struct(z_scores[name].alias("z"), F.lit(name).alias("name")) for name in SIGNALS))
     scored = counts.withColumns(
         {
-            "risk_score": F.round(sum(z_scores.values()) / math.sqrt(len(SIGNALS)), 2),
+            "risk_score": sum(z_scores.values()) / math.sqrt(len(SIGNALS)),
             "main_signal": F.when(strongest["z"] > 0, strongest["name"]),
         }
     )
     rates = (percent(*columns).alias(f"{name}_pct") for name, columns in SIGNALS.items())
-    verdict = ("risk_rank", "risk_score", "main_signal")
-    return _ranked(scored).select("partner_id", *verdict, "registrations", "charges", *rates)
+    ranked = with_rank(materialize(scored, "scores"), "risk_score", into="risk_rank", spread_by=["partner_id"])
+    return ranked.select("partner_id", "risk_rank", "risk_score", "main_signal", "registrations", "charges", *rates)

@@ -1,17 +1,20 @@
 """Judging a lead by its first day: will it buy, and how much will it bring?
 
-Both models are ridge-penalised generalised linear models over the same features: what the customer did in the 24
+Both models are ridge-penalised logistic regressions over the same features: what the customer did in the 24
 hours from its first registration, and where that registration came from. The outcome is what follows those hours.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,18 +30,20 @@ from leadledger.sources.workspace import materialize
 
 FIRST_DAY = timedelta(hours=24)
 
-# Activity beyond this many events of a kind says nothing more about a person, and would let robots steer the fit.
+# From about this many events of a kind, each further one says ever less, so that robots do not steer the fit.
 SATURATION = 30
-# The most frequent countries, sources, networks and partners get a coefficient; the others share the average.
-MAX_TRAITS = 250
-MIN_TRAIT_CUSTOMERS = 10
-# The penalty weighs about as much as this many customers who behave like the average.
+# Every country, source, network and partner is hashed to a coefficient. With this many slots each, few share one.
+SLOTS_PER_TRAIT = 32
+# The penalty weighs about as much as this many customers who behave like the average, and so shrinks rare traits most.
 PRIOR_CUSTOMERS = 40
-# Training outcomes are capped this many standard deviations above the mean of their logarithms. On a plain scale, a
-# shared account with the revenue of thousands of customers would lift the cap along with itself.
+# Revenue is measured on a scale that flattens out this many standard deviations above the mean of its logarithm. By
+# plain moments, a shared account with the revenue of thousands of customers would stretch the scale to fit itself.
 OUTLIER_SIGMAS = 3
+# The fit is not closer than this, so further digits would only show the order in which tasks finished.
+PREDICTION_DECIMALS = 6
 
 _ACTIVITY = ("offer_clicks", "logins", "touches", "sales")
+_TRAITS = ("country", "source", "network", "partner")
 
 
 @dataclass(frozen=True)
@@ -61,15 +66,10 @@ class Study:
         return in_period(F.col("started_at"), self.score_from, self.score_before)
 
 
-def _traits() -> Column:
-    """Where the registration came from, as tokens such as `country=mx`."""
-    traits = {
-        "country": F.lower(F.trim("start.country")),
-        "source": F.lower(F.trim("start.utm_source")),
-        "network": network_of("start.affid"),
-        "partner": F.col("start.affid"),
-    }
-    return F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), value) for name, value in traits.items())))
+def _traits() -> dict[str, Column]:
+    """Where the registration came from."""
+    country, source = (F.lower(F.trim(f"start.{name}")) for name in ("country", "utm_source"))
+    return dict(zip(_TRAITS, (country, source, network_of("start.affid"), F.col("start.affid")), strict=True))
 
 
 def customer_features(
@@ -80,8 +80,9 @@ def customer_features(
     early = age.between(F.lit(timedelta(0)), F.lit(FIRST_DAY))
     later_amount = F.when((age > F.lit(FIRST_DAY)) & (age <= F.lit(study.horizon)), F.col("revenue"))
     kinds = (is_offer_click(), F.col("action") == "login", ~is_purchase(), is_purchase())
-    counts = (F.least(F.count_if(early & kind), F.lit(SATURATION)) for kind in kinds)
-    activity = [F.log1p(count).alias(name) for name, count in zip(_ACTIVITY, counts, strict=True)]
+    counts = (F.count_if(early & kind) for kind in kinds)
+    damped = (F.log1p(count * SATURATION / (count + SATURATION)) for count in counts)
+    activity = [value.alias(name) for name, value in zip(_ACTIVITY, damped, strict=True)]
     outcome = [F.count(later_amount).alias("later_sales"), money_total(later_amount).alias("later_revenue")]
 
     def per_customer(rows: DataFrame, _: Timeline) -> DataFrame:
@@ -94,53 +95,63 @@ def customer_features(
 
     sales = valid_sales(conversions, rules)
     customers = follow_customers(touches, sales, per_customer, "affid", "country", "utm_source")
-    return customers.withColumn("traits", _traits()).drop("start")
+    return customers.withColumns(_traits()).drop("start")
 
 
-def _frequent_traits(examples: DataFrame) -> list[str]:
-    frequent = (
-        examples.select(F.explode("traits").alias("trait"))
-        .groupBy("trait")
-        .count()
-        .where(F.col("count") >= MIN_TRAIT_CUSTOMERS)
-        .orderBy(F.desc("count"), "trait")
-        .limit(MAX_TRAITS)
-    )
-    return [row.trait for row in frequent.collect()]
-
+def _constants(**values: float) -> SQLTransformer:
+    columns = ", ".join(f"double({value!r}) AS {name}" for name, value in values.items())
+    return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
 
-def _predicting(expression: str) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, double({expression}) AS prediction FROM __THIS__")
 
+def train_share(examples: DataFrame, unit: Callable[[float], float] = lambda mean: 1.0) -> PipelineModel:
+    """Fit a `label` from 0 to 1. Without any variation to learn from, the model predicts a constant.
 
-def train(examples: DataFrame) -> PipelineModel:
-    """Fit a non-negative `label`. Without any variation to learn from, the model predicts a constant.
-
-    The label is modelled as a share of its cap, with a logit link (Papke and Wooldridge, 1996). For a yes-or-no label
-    that is logistic regression. For revenue the effects multiply, yet no prediction can leave the range of the labels.
+    A fraction counts as a yes and a no with matching weights (Papke and Wooldridge, 1996). `unit` gives, from the mean
+    label, the factor by which `predict` multiplies the share.
     """
-    logarithm = F.log("label")
-    (cap,) = examples.agg(F.exp(or_zero(F.avg(logarithm) + OUTLIER_SIGMAS * F.stddev_pop(logarithm)))).first()
-    shares = examples.withColumn("label", F.least(F.col("label") / cap, F.lit(1.0)))
-    size, mean, spread = shares.agg(F.count("*"), or_zero(F.avg("label")), F.stddev_pop("label")).first()
+    size, mean, spread = examples.agg(F.count("*"), or_zero(F.avg("label")), F.stddev_pop("label")).first()
     if not spread:
-        return PipelineModel([_predicting(f"{mean * cap}")])
+        return PipelineModel([_constants(share=mean, unit=unit(mean))])
 
-    vocabulary = _frequent_traits(examples) or ["none"]
+    def outcome(label: float, weight: Column) -> Column:
+        return F.struct(F.lit(label).alias("label"), weight.alias("weight"))
+
+    outcomes = F.array(outcome(1.0, F.col("label")), outcome(0.0, 1 - F.col("label")))
+    weighted = examples.select(*_ACTIVITY, *_TRAITS, F.inline(outcomes)).where(F.col("weight") > 0)
+    features = len(_ACTIVITY) + examples.select(F.posexplode(F.array(*_TRAITS))).distinct().count()
+    slots = 1 << (features * SLOTS_PER_TRAIT).bit_length()
     stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="traits", outputCol="trait_flags"),
-        VectorAssembler(inputCols=[*_ACTIVITY, "trait_flags"], outputCol="features"),
-        GeneralizedLinearRegression(family="binomial", regParam=PRIOR_CUSTOMERS / size, predictionCol="share"),
-        _predicting(f"share * {cap}"),
+        FeatureHasher(inputCols=[*_ACTIVITY, *_TRAITS], outputCol="features", numFeatures=slots),
+        LogisticRegression(regParam=PRIOR_CUSTOMERS / size, standardization=False, weightCol="weight"),
+        _constants(unit=unit(mean)),
     ]
-    return Pipeline(stages=stages).fit(shares)
+    return Pipeline(stages=stages).fit(weighted)
+
 
+def train_amount(examples: DataFrame) -> PipelineModel:
+    """Fit a non-negative `label`, as a share on a scale that is nearly linear for ordinary amounts.
 
-def _train_and_score(features: DataFrame, label: Column, study: Study, model_path: str) -> DataFrame:
+    The effects then multiply, no outlier weighs more than a few customers, and every prediction is finite.
+    """
+    logarithm = F.log("label")
+    (scale,) = examples.agg(F.exp(or_zero(F.avg(logarithm) + OUTLIER_SIGMAS * F.stddev_pop(logarithm)))).first()
+    shares = examples.withColumn("label", F.tanh(F.col("label") / scale))
+    return train_share(shares, unit=lambda mean: scale * math.atanh(mean) / mean if mean else scale)
+
+
+def predict(model: PipelineModel, customers: DataFrame) -> DataFrame:
+    """Add the `prediction` of a model of `train_share` or `train_amount`."""
+    scored = model.transform(customers)
+    share = F.col("share") if "share" in scored.columns else vector_to_array("probability")[1]
+    return scored.withColumn("prediction", F.round(share * F.col("unit"), PREDICTION_DECIMALS))
+
+
+def _train_and_score(
+    features: DataFrame, train: Callable[[DataFrame], PipelineModel], label: Column, study: Study, model_path: str
+) -> DataFrame:
     features = materialize(features, "features")
-    model = train(features.where(study.is_training()).withColumn("label", label.cast("double")))
-    model.save(model_path)
-    return PipelineModel.load(model_path).transform(features.where(study.is_scored()))
+    train(features.where(study.is_training()).withColumn("label", label.cast("double"))).save(model_path)
+    return predict(PipelineModel.load(model_path), features.where(study.is_scored()))
 
 
 def predict_conversion(
@@ -152,7 +163,7 @@ def predict_conversion(
     """
     converted = F.col("later_sales") > 0
     features = customer_features(touches, conversions, study, rules)
-    scored = _train_and_score(features, converted, study, model_path)
+    scored = _train_and_score(features, train_share, converted, study, model_path)
     return scored.select("crm_id", converted.alias("converted"), F.col("prediction").alias("probability"))
 
 
@@ -162,7 +173,7 @@ def predict_value(
     """Each scored customer's predicted and actual revenue within the horizon. `model_path` is as above."""
     gain = F.greatest("later_revenue", F.lit(0.0))
     features = customer_features(touches, conversions, study, rules)
-    scored = _train_and_score(features, gain, study, model_path)
+    scored = _train_and_score(features, train_amount, gain, study, model_path)
     return scored.select(
         "crm_id", F.col("later_revenue").alias("actual_revenue"), F.col("prediction").alias("predicted_revenue")
     )

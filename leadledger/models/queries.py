@@ -10,6 +10,7 @@ from leadledger.models import budget, forecast, fraud, new_leads, segments, upli
 from leadledger.plans.mart import unrounded_mart
 from leadledger.plans.pricing import read_price_card
 from leadledger.plans.staging import exact_daily_measures, exact_measures
+from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.sources.tables import Sources, read_table, read_tables
 from leadledger.sources.workspace import new_folder
 
@@ -17,43 +18,68 @@ CONVERSION_STUDY = new_leads.Study(timedelta(days=30), date(2025, 8, 1), date(20
 VALUE_STUDY = new_leads.Study(timedelta(days=90), date(2025, 5, 1), date(2025, 8, 1), date(2025, 10, 1))
 
 
+def _new_model_path(spark: SparkSession) -> str:
+    return f"{new_folder(spark, 'models')}/model"
+
+
 def lead_conversion_model(
-    spark: SparkSession, data_dir: str, study: new_leads.Study = CONVERSION_STUDY, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    study: new_leads.Study = CONVERSION_STUDY,
+    model_path: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """From a lead's first day, the probability that it buys within 30 days, next to whether it did."""
     tables = read_tables(spark, data_dir, "touches", "conversions")
-    return new_leads.predict_conversion(*tables, study, model_path or new_folder(spark, "conversion-model"))
+    return new_leads.predict_conversion(*tables, study, model_path or _new_model_path(spark), rules=rules)
 
 
 def customer_value_model(
-    spark: SparkSession, data_dir: str, study: new_leads.Study = VALUE_STUDY, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    study: new_leads.Study = VALUE_STUDY,
+    model_path: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """From a customer's first day, its revenue over 90 days, next to what it really brought."""
     tables = read_tables(spark, data_dir, "touches", "conversions")
-    return new_leads.predict_value(*tables, study, model_path or new_folder(spark, "value-model"))
+    return new_leads.predict_value(*tables, study, model_path or _new_model_path(spark), rules=rules)
 
 
-def partner_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def partner_segments(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Five kinds of partner by lead quality, earnings per lead and cost per lead."""
-    return segments.segment_partners(unrounded_mart(exact_measures(Sources.read(spark, data_dir))))
+    return segments.segment_partners(unrounded_mart(exact_measures(Sources.read(spark, data_dir), rules), rules))
 
 
-def revenue_forecast(spark: SparkSession, data_dir: str, start: date = date(2025, 12, 1), days: int = 28) -> DataFrame:
+def revenue_forecast(
+    spark: SparkSession, data_dir: str, start: date = date(2025, 12, 1), days: int = 28, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each market's daily sales revenue for four weeks from `start`, as forecast before it and as it turned out."""
-    return forecast.forecast_revenue(read_table(spark, data_dir, "conversions"), start, days)
+    return forecast.forecast_revenue(read_table(spark, data_dir, "conversions"), start, days, rules)
 
 
-def partner_fraud_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def partner_fraud_score(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Partners ranked by declined charges, click bursts, repeated registrations and leads that never buy."""
-    return fraud.rank_partners(fraud.partner_counts(*read_tables(spark, data_dir, "touches", "conversions", "payouts")))
+    tables = read_tables(spark, data_dir, "touches", "conversions", "payouts")
+    return fraud.rank_partners(fraud.partner_counts(*tables, rules=rules))
 
 
-def message_uplift_model(spark: SparkSession, data_dir: str, today: date = date(2026, 1, 1)) -> DataFrame:
+def message_uplift_model(
+    spark: SparkSession, data_dir: str, today: date = date(2026, 1, 1), rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """For each customer and channel, the extra revenue to expect from a message, and whether that earns its price."""
     card = read_price_card(spark, data_dir)
-    return uplift.recommend_messages(*read_tables(spark, data_dir, "touches", "messages", "conversions"), card, today)
+    tables = read_tables(spark, data_dir, "touches", "messages", "conversions")
+    return uplift.recommend_messages(*tables, card, today, rules=rules)
 
 
-def budget_allocation(spark: SparkSession, data_dir: str, total: float | None = None) -> DataFrame:
-    """Next month's acquisition spend per partner and country, adding up to `total` or else to the current spend."""
-    return budget.allocate(exact_daily_measures(Sources.read(spark, data_dir)), total)
+def budget_allocation(
+    spark: SparkSession,
+    data_dir: str,
+    total: float | None = None,
+    month: date = date(2026, 1, 1),
+    today: date | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """A month's acquisition spend per partner and country, adding up to `total` or else to the current spend."""
+    return budget.allocate(exact_daily_measures(Sources.read(spark, data_dir), rules), month, total, today, rules)

@@ -44,6 +44,10 @@ def sale(crm_id, created_at, revenue, channel="email", partner=None, **more):
     return usual | given | more
 
 
+def charge(partner, created_at, revenue, status=1, country="mx", **more):
+    return dict(partner_full_id=partner, created_at=created_at, revenue=revenue, status=status, country=country, **more)
+
+
 def message(crm_id, day, action="email", **more):
     return dict(subid=crm_id, date=day, action=action, **more)
 
@@ -90,6 +94,12 @@ def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, with paths and filters in full."""
+    with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     def order(row: tuple) -> list:
         return [(value is not None, round(value, 5) if isinstance(value, float) else value) for value in row]

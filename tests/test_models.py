@@ -8,10 +8,14 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from leadledger.models import budget, forecast, new_leads, queries, segments
+from leadledger.models import budget, forecast, fraud, new_leads, queries, segments
 from leadledger.plain_sql import plain_sql
 from leadledger.sources.tables import read_table, read_tables
-from tests.support import assert_same_rows, message, rows_of, sale, sql_rows, touch, write_tables
+from tests.support import assert_same_rows, frame, message, rows_of, sale, sql_rows, touch, write_tables
+
+EXAMPLES = """offer_clicks double, logins double, touches double, sales double,
+              country string, source string, network string, partner string, label double"""
+ORIGIN = ("mx", "cpa", "7")
 
 
 def outcomes(data_dir, days, first_start, last_start):
@@ -62,13 +66,20 @@ def test_predictions_do_not_see_the_future(spark, sample_dir, tmp_path):
 
 def test_one_enormous_account_does_not_steer_the_value_model(spark):
     dice = random.Random(4)
-    ordinary = [(dice.random(), dice.random(), dice.random(), 0.0, [], dice.uniform(5, 15)) for _ in range(2000)]
-    schema = "offer_clicks double, logins double, touches double, sales double, traits array<string>, label double"
-    examples = spark.createDataFrame([*ordinary, (3.4, 3.4, 3.4, 3.4, [], 1e7)], schema)
-    predicted = new_leads.train(examples).transform(examples.where("label < 100"))
+    ordinary = [(*(dice.random() for _ in range(3)), 0.0, *ORIGIN, None, dice.uniform(5, 15)) for _ in range(2000)]
+    examples = spark.createDataFrame([*ordinary, (3.4, 3.4, 3.4, 3.4, *ORIGIN, None, 1e7)], EXAMPLES)
+    predicted = new_leads.predict(new_leads.train_amount(examples), examples.where("label < 100"))
     assert predicted.where(~F.col("prediction").between(9, 11)).isEmpty()
 
 
+def test_the_rarest_of_hundreds_of_partners_moves_its_leads_scores(spark):
+    leads = [(f"7_{lead // 40}", float(lead % 4 == 0)) for lead in range(300 * 40)] + [("7_rare", 1.0)] * 30
+    examples = spark.createDataFrame([(0.0, 0.0, 0.0, 0.0, *ORIGIN, *lead) for lead in leads], EXAMPLES)
+    scored = new_leads.predict(new_leads.train_share(examples), examples)
+    chances = dict(scored.select("partner", "prediction").distinct().collect())
+    assert chances.pop("7_rare") > 0.33 > 0.26 > max(chances.values())
+
+
 def test_a_study_cannot_train_on_outcomes_that_are_not_known_yet():
     with pytest.raises(ValueError, match="must be known"):
         new_leads.Study(timedelta(days=30), date(2025, 8, 15), date(2025, 9, 1), date(2025, 10, 1))
@@ -130,6 +141,24 @@ def test_forecast_continues_a_weekly_pattern(spark, tmp_path):
         assert predicted == pytest.approx(30 if country == "mx" and day.weekday() < 5 else 0)
 
 
+def test_a_sale_from_january_moves_the_forecast_for_december(spark):
+    steady = [sale("c", date(2025, 1, 1) + timedelta(days=number), 30) for number in range(334)]
+    totals = [
+        forecast.forecast_revenue(frame(spark, "conversions", sales), date(2025, 12, 1)).agg(F.sum("forecast_revenue"))
+        for sales in (steady, [*steady, sale("c", "2025-01-15", 300)])
+    ]
+    assert totals[0].first()[0] == pytest.approx(28 * 30) != totals[1].first()[0]
+
+
+def test_two_extreme_cheats_get_different_ranks(spark):
+    declined = {f"honest_{number}": 50 for number in range(400)} | {"cheat": 900, "worse": 901}
+    columns = ["partner_id", "declined_charges", "charges", "new_customers", "registrations"]
+    counts = spark.createDataFrame([(*partner, 1000, 10, 10) for partner in declined.items()], columns)
+    harmless = dict.fromkeys(["bursting_customers", "repeated_registrations", "unconverted_customers"], F.lit(0))
+    ranks = dict(rows_of(fraud.rank_partners(counts.withColumns(harmless)), "partner_id", "risk_rank"))
+    assert (ranks.pop("worse"), ranks.pop("cheat"), set(ranks.values())) == (1, 2, {3})
+
+
 def test_fraud_score_finds_the_cheat_and_spares_the_unlucky_small_partner(spark, tmp_path):
     dice = random.Random(2)
     tables = {"touches": [], "conversions": [], "payouts": []}
@@ -182,18 +211,38 @@ def test_uplift_is_the_planted_effect_not_the_difference_between_customers(spark
     ]
 
 
-def test_budget_moves_until_the_last_dollar_returns_the_same(spark, tmp_path):
-    strengths = {"weak": 18, "middling": 20, "strong": 22, "hopeless": 1}
+def spending_history(strengths, elasticity):
+    """Five months in which each partner's income is its strength times a power of the spend on it."""
     tables = {"touches": [], "conversions": [], "payouts": []}
     for partner, strength in strengths.items():
         for month, spend in enumerate([64, 144, 100, 100, 100], start=1):
-            day = f"2025-{month:02}-10"
+            day, income = f"2025-{month:02}-10", f"{strength * spend**elasticity:.6f}"
             tables["touches"] += [touch("c", day, affid=partner, action="registration")] * 500
-            tables["conversions"].append(sale("c", day, strength * spend**0.5, channel="CPA", partner=partner))
-            charge = dict(partner_full_id=partner, country="mx", status=1, created_at=day, revenue=spend)
-            tables["payouts"].append(charge)
+            tables["conversions"].append(sale("c", day, income, channel="CPA", partner=partner))
+            tables["payouts"].append(charge(partner, day, spend))
+    return tables
+
+
+def test_budget_learns_from_complete_months_and_lists_every_key(spark, tmp_path):
+    tables = spending_history({"weak": 2.0, "strong": 2.1}, elasticity=0.9)
+    tables["payouts"].append(charge("dormant", "2025-01-10", 50))
+    in_mid_june = dict(month=date(2025, 7, 1), today=date(2025, 6, 15))
+    plan = queries.budget_allocation(spark, write_tables(tmp_path / "complete", **tables), **in_mid_june).collect()
+
+    dormant, strong, _ = sorted(plan)
+    assert (dormant.partner_id, dormant.month, dormant.proposed_spend) == ("dormant", date(2025, 7, 1), 0)
+    growth = strong.expected_income / (strong.return_per_usd * strong.current_spend)
+    assert np.log(growth) / np.log(strong.proposed_spend / strong.current_spend) == pytest.approx(0.9, abs=0.002)
 
-    proposals = queries.budget_allocation(spark, write_tables(tmp_path, **tables), total=450)
+    tables["payouts"] += [charge("weak", "2025-06-02", 1), charge("strong", "2026-06-01", 1)]
+    again = queries.budget_allocation(spark, write_tables(tmp_path / "partial", **tables), **in_mid_june)
+    assert_same_rows(again.collect(), plan)
+
+
+def test_budget_moves_until_the_last_dollar_returns_the_same(spark, tmp_path):
+    strengths = {"weak": 18, "middling": 20, "strong": 22, "hopeless": 1}
+    data_dir = write_tables(tmp_path, **spending_history(strengths, elasticity=0.5))
+    proposals = queries.budget_allocation(spark, data_dir, total=450, month=date(2025, 6, 1))
     plan = {row.partner_id: row for row in proposals.collect()}
     assert {row.month for row in plan.values()} == {date(2025, 6, 1)}
     assert sum(row.proposed_spend for row in plan.values()) == pytest.approx(450)
