@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.partner_keys import network_of
@@ -14,6 +14,7 @@ from leadledger.sources.workspace import materialize
 
 # Sketches of 2^14 entries have a standard error of 0.8%.
 SKETCH_BITS = 14
+NETWORKS_PER_BLOCK = 16
 
 LEAD_LEVELS = {"partner_month": ("partner_id", "month"), "partner": ("partner_id",), "month": ("month",), "total": ()}
 
@@ -40,11 +41,20 @@ def unique_leads(touches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return aggregate_levels(monthly, LEAD_LEVELS, leads.alias("all_leads"), customers.alias("unique_customers"))
 
 
-def _pairs(networks: DataFrame) -> DataFrame:
-    """The report's rows: each name with all names after it. The list of networks does not grow with traffic."""
-    after = Window.orderBy(F.desc("network")).rowsBetween(Window.unboundedPreceding, -1)
-    listed = networks.withColumn("later", F.collect_list("network").over(after))
-    return listed.select(F.col("network").alias("network_a"), F.explode("later").alias("network_b"))
+def _pairs(sketches: DataFrame) -> DataFrame:
+    """The report's rows: each network with all after it. Networks are hashed into blocks, and a task pairs two."""
+    blocks = sketches.count() // NETWORKS_PER_BLOCK + 1
+
+    def side(own: str, other: str) -> DataFrame:
+        return sketches.select(
+            F.col("network").alias(f"network_{own}"),
+            F.col("sketch").alias(f"sketch_{own}"),
+            F.pmod(F.hash("network"), F.lit(blocks)).alias(f"block_{own}"),
+            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(f"block_{other}"),
+        )
+
+    paired = side("a", "b").hint("merge").join(side("b", "a"), ["block_a", "block_b"])
+    return paired.where(F.col("network_a") < F.col("network_b"))
 
 
 def network_overlap(touches: DataFrame) -> DataFrame:
@@ -57,16 +67,9 @@ def network_overlap(touches: DataFrame) -> DataFrame:
         .groupBy(network_of("affid").alias("network"))
         .agg(F.theta_sketch_agg("customer", SKETCH_BITS).alias("sketch"))
     )
-    sketches = materialize(sketches, "audiences")
-    return (
-        _pairs(sketches.select("network"))
-        .repartition(touches.sparkSession.sparkContext.defaultParallelism, "network_a", "network_b")
-        .join(sketches.toDF("network_a", "sketch_a"), "network_a")
-        .join(sketches.toDF("network_b", "sketch_b"), "network_b")
-        .select(
-            "network_a",
-            "network_b",
-            F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b")).alias("shared_customers"),
-            F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS)).alias("combined_customers"),
-        )
+    return _pairs(materialize(sketches, "audiences")).select(
+        "network_a",
+        "network_b",
+        F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b")).alias("shared_customers"),
+        F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS)).alias("combined_customers"),
     )

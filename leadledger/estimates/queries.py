@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadledger.estimates import audiences, distributions
 from leadledger.journeys.lifecycle import sale_lags
+from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.sources.tables import read_table, read_tables
 
 
-def approx_unique_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_unique_leads(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """About how many different customers stand behind the leads, per partner, per month, per both and overall."""
-    return audiences.unique_leads(read_table(spark, data_dir, "touches"))
+    return audiences.unique_leads(read_table(spark, data_dir, "touches"), rules)
 
 
 def approx_network_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,9 +20,9 @@ def approx_network_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return audiences.network_overlap(read_table(spark, data_dir, "touches"))
 
 
-def approx_sale_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_sale_lag_quantiles(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """About how long each partner's customers take from registration to a sale."""
-    return distributions.lag_quantiles(sale_lags(*read_tables(spark, data_dir, "touches", "conversions")))
+    return distributions.lag_quantiles(sale_lags(*read_tables(spark, data_dir, "touches", "conversions"), rules=rules))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:

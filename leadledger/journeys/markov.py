@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from itertools import count
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +23,7 @@ from leadledger.sources.workspace import materialize, scratch_folder
 # Sources carry a prefix as states, so that none can be mistaken for one of the three special states.
 START, SALE, LOST, SOURCE_PREFIX = "start", "sale", "lost", "via "
 
-# A chain with at most this many different steps, and so states, is inverted in memory.
-IN_MEMORY_STEPS = 2_000
-# A larger chain is followed until no walk is more likely than this to be still under way.
+# The chain is followed until no walk is more likely than this to be still under way.
 NEGLIGIBLE = 1e-15
 
 
@@ -68,20 +65,6 @@ def step_probabilities(touches: DataFrame, conversions: DataFrame) -> DataFrame:
     )
 
 
-def _visits_by_inversion(chain: DataFrame) -> DataFrame:
-    """V as the inverse of I - P; only its entries from the start, to the sale and on the diagonal."""
-    steps = chain.collect()
-    states = sorted({state for step in steps for state in (step.origin, step.target)})
-    index = {state: position for position, state in enumerate(states)}
-    system = np.eye(len(states))
-    for step in steps:
-        system[index[step.origin], index[step.target]] -= step.weight
-    visits = np.linalg.inv(system)
-    wanted = {pair for state in states for pair in ((START, state), (state, state), (state, SALE)) if pair[1] in index}
-    entries = [(origin, target, float(visits[index[origin], index[target]])) for origin, target in sorted(wanted)]
-    return chain.sparkSession.createDataFrame(entries, chain.schema)
-
-
 def _summed(entries: DataFrame) -> DataFrame:
     return entries.groupBy("origin", "target").agg(F.sum("weight").alias("weight"))
 
@@ -91,7 +74,7 @@ def _product(left: DataFrame, right: DataFrame) -> DataFrame:
     return joined.select("origin", "target", (F.col("first") * F.col("second")).alias("weight"))
 
 
-def _visits_by_doubling(chain: DataFrame) -> DataFrame:
+def _expected_visits(chain: DataFrame) -> DataFrame:
     """V as I + P + P^2 + ..., with joins as matrix products. Each pass doubles the number of terms."""
     with scratch_folder(chain.sparkSession, "chain") as scratch:
         visits = chain.select("origin", F.col("origin").alias("target"), F.lit(1.0).alias("weight")).distinct()
@@ -104,10 +87,9 @@ def _visits_by_doubling(chain: DataFrame) -> DataFrame:
         return materialize(visits, "visits")
 
 
-def removal_effects(touches: DataFrame, conversions: DataFrame, in_memory_steps: int = IN_MEMORY_STEPS) -> DataFrame:
+def removal_effects(touches: DataFrame, conversions: DataFrame) -> DataFrame:
     """Per source, its `removal_effect` and its share of all of them. Both are null if no path ends in a sale."""
-    chain = materialize(step_probabilities(touches, conversions), "chain")
-    visits = _visits_by_inversion(chain) if chain.count() <= in_memory_steps else _visits_by_doubling(chain)
+    visits = _expected_visits(materialize(step_probabilities(touches, conversions), "chain"))
 
     def entry(which: Column) -> Column:
         return or_zero(F.sum(F.when(which, F.col("weight"))))

@@ -26,6 +26,8 @@ _TIMELINE = Timeline("crm_id", "created_at", tiebreak="seq")
 _VALUES = ("sales", "revenue")
 # As `seq`, these put the marks at a path's two ends before and after all touches of the same instant.
 _BEFORE_ALL, _AFTER_ALL = -(2**63), 2**63 - 1
+# Shares are decimals, so that a path takes away exactly what it added. Spark drops the spare places in additions.
+_SHARE, _SHARE_PLACES = "decimal(36,17)", 13
 
 
 def _is_touch() -> Column:
@@ -74,17 +76,19 @@ def _credits(rows: DataFrame, timeline: Timeline) -> DataFrame:
     for model, step in {"first": 1, "last": -1}.items():
         for name in _VALUES:
             value = F.when(F.col("step") == step, F.col(name))
-            sums |= {f"{model}_{name}": value, f"{model}_{name}_share": value / F.col("length")}
+            share = F.round((value / F.col("length")).cast(_SHARE), _SHARE_PLACES)
+            sums[f"{model}_{name}"] = or_zero(F.sum(value))
+            sums[f"{model}_{name}_share"] = or_zero(F.sum(share)).cast(_SHARE)
     per_touch = rows.groupBy("crm_id", "number").agg(
         *(F.max(name).alias(name) for name in ("created_at", "seq", "utm_source")),
-        *(or_zero(F.sum(value)).alias(name) for name, value in sums.items()),
+        *(total.alias(name) for name, total in sums.items()),
     )
     still_open = {
         f"open_{name}": running_sum(F.col(f"first_{name}_share") - F.col(f"last_{name}_share")) for name in _VALUES
     }
     linear = {f"linear_{name}": F.col(f"open_{name}") + F.col(f"last_{name}_share") for name in _VALUES}
     models = (
-        F.struct(F.lit(model).alias("model"), *(F.col(f"{model}_{name}").alias(name) for name in _VALUES))
+        F.struct(F.lit(model).alias("model"), *(F.col(f"{model}_{of}").cast("double").alias(of) for of in _VALUES))
         for model in ("first", "last", "linear")
     )
     return timeline.scan(per_touch, **still_open).withColumns(linear).select("utm_source", F.inline(F.array(*models)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadledger.journeys import activity, lifecycle, markov, multi_touch
+from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.sources.tables import read_table, read_tables
 
 
@@ -23,19 +24,19 @@ def click_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.bursting_customers(read_table(spark, data_dir, "touches"))
 
 
-def lead_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_funnel(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How many of each partner's customers go from registration to offer click, first sale and repeat sale."""
-    return lifecycle.funnel(*read_tables(spark, data_dir, "touches", "conversions"))
+    return lifecycle.funnel(*read_tables(spark, data_dir, "touches", "conversions"), rules=rules)
 
 
-def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_revenue(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Buyers and revenue of each partner's monthly registration cohorts as they age."""
-    return lifecycle.cohorts(*read_tables(spark, data_dir, "touches", "conversions"))
+    return lifecycle.cohorts(*read_tables(spark, data_dir, "touches", "conversions"), rules=rules)
 
 
-def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_touch_attribution(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Sales and revenue per traffic source under first-touch, last-touch and linear attribution over 30 days."""
-    return multi_touch.compare_models(*read_tables(spark, data_dir, "conversions", "touches"))
+    return multi_touch.compare_models(*read_tables(spark, data_dir, "conversions", "touches"), rules=rules)
 
 
 def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

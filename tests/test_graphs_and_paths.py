@@ -4,9 +4,7 @@ from collections import Counter, defaultdict
 from itertools import groupby, pairwise
 
 from leadledger.graphs.queries import customer_identity_groups, lead_resale_rings
-from leadledger.journeys.markov import removal_effects
 from leadledger.journeys.queries import markov_attribution
-from leadledger.sources.tables import read_tables
 from tests.support import assert_same_rows, rows_of, sale, sql_rows, touch, write_tables
 
 
@@ -90,11 +88,6 @@ def test_removal_effects(spark, either_dir):
     assert_same_rows(markov_attribution(spark, either_dir).collect(), removal_effects_by_walking(either_dir))
 
 
-def test_a_chain_too_large_for_memory_gives_the_same_effects(spark, messy_dir):
-    effects = removal_effects(*read_tables(spark, messy_dir, "touches", "conversions"), in_memory_steps=0)
-    assert_same_rows(effects.collect(), removal_effects_by_walking(messy_dir))
-
-
 def test_sources_may_be_named_like_the_special_states(spark, tmp_path):
     touches = [
         touch("buyer", "2025-01-01", "start"),
