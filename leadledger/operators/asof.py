@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.operators.joins import null_safe_join, stack
-from leadledger.operators.skew import BusyKeys, per_key
+from leadledger.operators.skew import SALTS, BusyKeys, find_busy_keys
 from leadledger.operators.timeline import Running, Timeline, running_max
+from leadledger.sources.workspace import materialize
 
 
 def latest_row(time: str, tiebreak: str, *fields: str) -> Running:
@@ -21,6 +23,35 @@ def latest_row(time: str, tiebreak: str, *fields: str) -> Running:
     return running_max(F.struct(time, tiebreak, *fields)).only(F.col(time).isNotNull())
 
 
+def _match(events: DataFrame, history: DataFrame, timeline: Timeline, lookups: Mapping[str, Running]) -> DataFrame:
+    """The join for ordinary keys: one shuffle, and one scan of each key's events and history together."""
+    place = [timeline.key, timeline.time]
+    packed = events.select(*place, F.struct(*events.drop(*place).columns).alias("_event"))
+    is_event = F.col("_event").isNotNull()
+    over_history = {name: lookup.only(~is_event) for name, lookup in lookups.items()}
+    scanned = timeline.scan(stack([history, packed]).repartition(timeline.key), **over_history)
+    return scanned.where(is_event).select(*place, "_event.*", *lookups)
+
+
+def _match_busy(events: DataFrame, history: DataFrame, timeline: Timeline, lookups: Mapping[str, Running]) -> DataFrame:
+    """The join for busy keys. Both sides are read once and stored, the history as one row per instant.
+
+    Each instant's answer goes to its events once per salt that occurs among them, so even a flood is spread.
+    """
+    place = [timeline.key, timeline.time]
+    instants = history.groupBy(*place).agg(*(lookup.total().alias(name) for name, lookup in lookups.items()))
+    salted = events.withColumn("_salt", F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(SALTS)))
+    rows = materialize(stack([instants, salted]), "busy_rows")
+
+    is_event = F.col("_salt").isNotNull()
+    asking = rows.where(is_event).select(*salted.columns)
+    asked = asking.groupBy(*place).agg(F.collect_set("_salt").alias("_salts"))
+    stored = {name: replace(lookup, value=F.col(name)) for name, lookup in lookups.items()}
+    scanned = timeline.scan_by_day(stack([rows.where(~is_event).select(*place, *lookups), asked]), **stored)
+    answers = scanned.select(*place, F.explode("_salts").alias("_salt"), *lookups)
+    return null_safe_join(asking, answers, [*place, "_salt"])
+
+
 def asof_join(
     events: DataFrame,
     history: DataFrame,
@@ -41,23 +72,17 @@ def asof_join(
         additive: Columns of `events` that the caller is only going to sum. Naming them allows events of a busy key
             that agree in all other columns to be merged into one before they are shuffled.
     """
-    carried = [name for name in events.columns if name not in (key, time)]
-    packed = events.select(key, time, F.struct(*carried).alias("_event"))
-    is_event = F.col("_event").isNotNull()
-    over_history = {name: lookup.only(~is_event) for name, lookup in lookups.items()}
-    timeline = Timeline(key, time)
-
-    def match(rows: DataFrame) -> DataFrame:
-        return timeline.scan(rows, **over_history).where(is_event).select(key, time, "_event.*", *lookups)
+    is_keyed = F.col(key).isNotNull()
+    keyed, history, timeline = events.where(is_keyed), history.where(is_keyed), Timeline(key, time)
+    if busy is None:
+        busy = find_busy_keys(history.select(key).union(keyed.select(key)), key)
 
-    def match_busy(rows: DataFrame) -> DataFrame:
-        instants = timeline.scan_instants(rows, **over_history, _last_event=running_max(F.col(time)).only(is_event))
-        answers = instants.where(F.col(time).eqNullSafe(F.col("_last_event"))).drop("_last_event")
-        asking = rows.where(is_event).select(key, time, "_event.*")
+    parts = [events.where(~is_keyed)]
+    if busy:
+        is_busy = busy.contain(key)
+        crowd = keyed.where(is_busy)
         if additive:
-            alike = asking.groupBy(*asking.drop(*additive).columns)
-            asking = alike.agg(*(F.sum(name).alias(name) for name in additive))
-        return null_safe_join(asking, answers, [key, time], "left")
-
-    rows = stack([history.where(F.col(key).isNotNull()), packed])
-    return per_key(rows, key, match, match_busy, busy).select(*events.columns, *lookups)
+            crowd = crowd.groupBy(*crowd.drop(*additive).columns).agg(*(F.sum(name).alias(name) for name in additive))
+        parts.append(_match_busy(crowd, history.where(is_busy), timeline, lookups))
+        keyed, history = keyed.where(~is_busy), history.where(~is_busy)
+    return stack([_match(keyed, history, timeline, lookups), *parts]).select(*events.columns, *lookups)

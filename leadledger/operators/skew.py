@@ -21,8 +21,9 @@ Transform = Callable[[DataFrame], DataFrame]
 BUSY_ROWS_SETTING = "spark.leadledger.busyKeyRows"
 DEFAULT_BUSY_ROWS = 50_000
 
-# A key that is not among this many heaviest holds less than 0.01% of the rows and takes the plain route.
-MAX_BUSY_KEYS = 10_000
+# A key with less than this share of an average task's rows overloads none, however large the table is. So the number
+# of busy keys is bounded by that of the shuffle partitions.
+HARMLESS_TASK_SHARE = 0.05
 # How many rows of a key at the threshold the sample is expected to hold.
 SAMPLED_ROWS_AT_THRESHOLD = 100
 SALTS = 1024
@@ -44,22 +45,18 @@ class BusyKeys:
 
 
 def find_busy_keys(rows: DataFrame, key: str) -> BusyKeys:
-    """Estimate from a sample which keys hold more rows than `spark.leadledger.busyKeyRows`.
+    """Estimate from a sample which keys hold more rows than `spark.leadledger.busyKeyRows` and are not harmless.
 
     Runs one job that reads the key column. Where `rows` is costly to compute, pass the table it derives from.
     """
-    threshold = int(rows.sparkSession.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
+    settings = rows.sparkSession.conf
+    threshold = int(settings.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
     sampled_threshold = min(threshold, SAMPLED_ROWS_AT_THRESHOLD)
-    heaviest = (
-        rows.select(key)
-        .sample(fraction=sampled_threshold / threshold, seed=0)
-        .groupBy(key)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") >= sampled_threshold)
-        .orderBy(F.desc("_rows"))
-        .limit(MAX_BUSY_KEYS)
-    )
-    return BusyKeys(tuple(row[key] for row in heaviest.collect()))
+    sample = rows.select(key).sample(fraction=sampled_threshold / threshold, seed=0)
+    sizes = sample.groupBy(key).agg(F.count("*").alias("_rows"))
+    task_rows = sizes.agg(F.sum("_rows")).scalar() / int(settings.get("spark.sql.shuffle.partitions"))
+    busy = sizes.where(F.col("_rows") >= F.greatest(F.lit(sampled_threshold), HARMLESS_TASK_SHARE * task_rows))
+    return BusyKeys(tuple(row[key] for row in busy.collect()))
 
 
 def per_key(
@@ -80,7 +77,7 @@ def per_key(
 
 
 def with_busy_key_totals(busy_rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
-    """`with_key_totals` for rows of busy keys only. They stay where they are; at most `MAX_BUSY_KEYS` rows move."""
+    """`with_key_totals` for rows of busy keys only. They stay where they are; one row per busy key moves."""
     totals = busy_rows.groupBy(key).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     return null_safe_join(busy_rows, F.broadcast(totals), [key])
 

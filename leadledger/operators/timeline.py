@@ -140,7 +140,11 @@ class Timeline:
         """
         instants = rows.groupBy(self.key, self.time).agg(*(columns[name].total().alias(name) for name in columns))
         per_instant = {name: replace(running, value=F.col(name)) for name, running in columns.items()}
-        return scan_in_slices(instants, self.key, [self._day()], [self.time], per_instant)
+        return self.scan_by_day(instants, **per_instant)
+
+    def scan_by_day(self, rows: DataFrame, **columns: Running) -> DataFrame:
+        """Add the running values to rows of which there are few per key and time, sorting one day in a task."""
+        return scan_in_slices(rows, self.key, [self._day()], [self.time], columns)
 
     def apply(
         self, rows: DataFrame, build: Callable[[DataFrame, Timeline], DataFrame], busy: BusyKeys | None = None

@@ -33,6 +33,7 @@ from leadledger.operators.skew import find_busy_keys, salted_join
 from leadledger.plans.mart import join_staging
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.sources.tables import Sources
+from leadledger.sources.workspace import materialize
 
 VIEW_PREFIX = "direct_"
 MART_VIEW = VIEW_PREFIX + "partner_mart"
@@ -49,13 +50,23 @@ def _total(amount: Column | str) -> Column:
 
 
 class TouchCounts:
-    """How many touches each customer has per partner and country."""
-
-    def __init__(self, touches: DataFrame) -> None:
-        known = touches.where(F.col("crm_id").isNotNull())
-        self.counts = known.groupBy("crm_id", "affid", "country").agg(F.count("*").alias("touches"))
-        self.countries = known.select("crm_id", "country").distinct()
-        self._busy = find_busy_keys(known, "crm_id")
+    """How many touches and leads each customer has per partner and country. The touches are read once, for all uses."""
+
+    def __init__(self, touches: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
+        counts = touches.groupBy("crm_id", "affid", "country").agg(
+            F.count("*").alias("touches"),
+            F.count_if(is_lead(rules) & is_registration()).alias("registrations"),
+            F.count_if(is_lead(rules)).alias("all_leads"),
+        )
+        self._all = materialize(counts, "touch_counts")
+        self.counts = self._all.where(F.col("crm_id").isNotNull()).select("crm_id", "affid", "country", "touches")
+        self.countries = self.counts.select("crm_id", "country").distinct()
+        self._busy = find_busy_keys(self.counts, "crm_id")
+
+    def leads(self) -> DataFrame:
+        """What `leads` gives for the touches."""
+        taken = self._all.where(F.col("all_leads") > 0)
+        return _per_key(taken, "affid", registrations=F.sum("registrations"), all_leads=F.sum("all_leads"))
 
     def multiply(self, per_customer: DataFrame, on: Sequence[str] = ("crm_id",)) -> DataFrame:
         """Join a few rows per customer to the counts, and count their `amount` once per touch."""
@@ -129,9 +140,9 @@ def sms_cost(
 
 def staging_tables(sources: Sources, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
     """The seven staging results, under the same names as in the staging layer."""
-    touch_counts = TouchCounts(sources.touches)
+    touch_counts = TouchCounts(sources.touches, rules)
     return {
-        "leads": leads(sources.touches, rules),
+        "leads": touch_counts.leads(),
         "sales": sales(sources.conversions, rules),
         "retention_revenue": retention_revenue(sources.conversions, touch_counts, rules),
         "acquisition_cost": acquisition_cost(sources.payouts, rules),

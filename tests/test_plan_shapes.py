@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from leadledger.estimates import queries as estimates
+from leadledger.graphs import queries as graphs
 from leadledger.journeys import queries as journeys
+from leadledger.operators.skew import BUSY_ROWS_SETTING
 from leadledger.plans import queries as plans
 from tests.support import settings
 
@@ -49,3 +52,23 @@ def test_a_period_reaches_the_scans_and_wide_columns_stay_on_disk(plan_of):
     read_whole = [table for table, filters in scans if "2025-04-01" not in filters]
     assert len(scans) == 9 and sorted(read_whole) == ["email_rates", "sms_rates", "touches"]
     assert not re.search("utm_term|click_id|scenario_name", plan)
+
+
+@pytest.mark.parametrize(
+    ("query", "feed_scans", "most_exchanges"), [(plans.network_rollup, 5, 16), (plans.asof_last_touch, 3, 9)]
+)
+def test_a_busy_customer_adds_no_scan_of_a_feed_to_the_plan(spark, plan_of, query, feed_scans, most_exchanges):
+    with settings(spark, {BUSY_ROWS_SETTING: "1000"}):
+        plan = plan_of(query)
+    assert "busy_rows" in plan
+    assert len(re.findall(r"/(touches|messages|conversions)\.parquet\]", plan)) == feed_scans
+    assert plan.count("Exchange hashpartitioning") <= most_exchanges
+
+
+def test_the_direct_profile_reads_the_touches_only_to_count_them(plan_of):
+    assert "/touches.parquet" not in plan_of(plans.direct_partner_mart)
+
+
+@pytest.mark.parametrize("query", [estimates.approx_network_overlap, graphs.lead_resale_rings])
+def test_no_growing_table_goes_to_one_task(plan_of, query):
+    assert not re.search("SinglePartition|Coalesce 1", plan_of(query))
