@@ -39,8 +39,9 @@ DELAY_BUCKETS = {
 
 def _row_checks(rows: DataFrame, feed: str, rules: Rules) -> DataFrame:
     roles = EVENT_FEEDS[feed]
-    bad_country = fails(F.col("country").isin(*rules.markets)) if "country" in rows.columns else F.lit(False)
-    checks = {"missing_time": F.col(roles.time).isNull(), "bad_country": bad_country}
+    checks = {"missing_time": F.col(roles.time).isNull()}
+    if "country" in rows.columns:
+        checks["bad_country"] = fails(F.col("country").isin(*rules.markets))
     if roles.customer:
         checks["missing_customer"] = F.col(roles.customer).isNull()
     if roles.amount:
@@ -63,8 +64,8 @@ def _unknown_customers(rows: DataFrame, feed: str, known: DataFrame) -> DataFram
 def quality_report(feeds: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per feed that counts its rows failing each check.
 
-    A row is repeated if it equals another apart from `seq`. A customer is unknown if no touch names it. Customer and
-    amount checks are null for a feed without such a column. Messages carry no country, so none of theirs is bad.
+    A row is repeated if it equals another apart from `seq`. A customer is unknown if no touch names it. Country,
+    customer and amount checks are null for a feed without such a column.
     """
     known = feeds["touches"].select("crm_id").dropna().distinct()
     parts = [_row_checks(rows, feed, rules) for feed, rows in feeds.items()]

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadledger.audits import feeds, partners, rate_cards, reconciliation
+from leadledger.audits import feeds, partners, rate_cards, reconciliation, restatement
 from leadledger.plans.pricing import read_price_card
 from leadledger.plans.staging import exact_measures
+from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.sources.schemas import EVENT_FEEDS
 from leadledger.sources.tables import Sources, read_table, read_tables
 
 
-def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_quality_report(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per feed, the repeated rows, missing times, bad countries, unknown customers and odd amounts."""
-    return feeds.quality_report({feed: read_table(spark, data_dir, feed) for feed in EVENT_FEEDS})
+    return feeds.quality_report({feed: read_table(spark, data_dir, feed) for feed in EVENT_FEEDS}, rules)
 
 
-def misspelled_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def misspelled_labels(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Values such as `cpa` or `MX` that the exact comparisons miss, with the number of rows that each affects."""
-    return feeds.misspellings({feed: read_table(spark, data_dir, feed) for feed in EVENT_FEEDS})
+    return feeds.misspellings({feed: read_table(spark, data_dir, feed) for feed in EVENT_FEEDS}, rules)
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,16 +28,21 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.arrival_delays({feed: read_table(spark, data_dir, feed) for feed in sequenced})
 
 
+def mart_restatement(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per partner and closed month, how far late rows have moved the figures that were reported at its end."""
+    return restatement.restatements(Sources.read(spark, data_dir), rules)
+
+
 def rate_card_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which messages fell into a gap or an overlap of the rate cards."""
     card = read_price_card(spark, data_dir)
     return rate_cards.gaps_and_overlaps(*read_tables(spark, data_dir, "messages", "touches"), card)
 
 
-def rate_period_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_period_usage(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How many messages each rate card row covers and how many it prices, to find rows that are dead or overridden."""
     card = read_price_card(spark, data_dir)
-    return rate_cards.period_usage(*read_tables(spark, data_dir, "messages", "touches"), card)
+    return rate_cards.period_usage(*read_tables(spark, data_dir, "messages", "touches"), card, rules=rules)
 
 
 def compose_partner_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +50,9 @@ def compose_partner_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return partners.checked_partner_keys(read_table(spark, data_dir, "payouts"))
 
 
-def rebuilt_key_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuilt_key_cost(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How each partner's acquisition cost would change if charges were booked under their rebuilt keys."""
-    return partners.cost_with_rebuilt_keys(read_table(spark, data_dir, "payouts"))
+    return partners.cost_with_rebuilt_keys(read_table(spark, data_dir, "payouts"), rules)
 
 
 def ownership_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,28 +60,28 @@ def ownership_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return partners.contested_customers(read_table(spark, data_dir, "touches"))
 
 
-def payout_lead_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def payout_lead_reconciliation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each partner's approved charges against the customers that it registered, by month, to find overbilling."""
-    return partners.charges_against_registrations(*read_tables(spark, data_dir, "payouts", "touches"))
+    return partners.charges_against_registrations(*read_tables(spark, data_dir, "payouts", "touches"), rules=rules)
 
 
-def money_without_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+def money_without_leads(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Revenue and cost that the mart leaves out because the partner has no lead in that country."""
-    return reconciliation.money_without_leads(exact_measures(Sources.read(spark, data_dir)))
+    return reconciliation.money_without_leads(exact_measures(Sources.read(spark, data_dir), rules), rules)
 
 
-def profile_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_reconciliation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How far the direct profile's figures lie from the attributed ones, per partner, country and measure."""
     tables = read_tables(spark, data_dir, "touches", "messages", "conversions", "email_rates", "sms_rates")
-    return reconciliation.compare_profiles(*tables)
+    return reconciliation.compare_profiles(*tables, rules=rules)
 
 
-def revenue_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_waterfall(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The tracker's whole revenue, split by the reason for which it was booked in the mart or dropped."""
-    return reconciliation.revenue_outcomes(*read_tables(spark, data_dir, "conversions", "touches"))
+    return reconciliation.revenue_outcomes(*read_tables(spark, data_dir, "conversions", "touches"), rules=rules)
 
 
-def message_cost_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_cost_waterfall(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The whole messaging spend, split by the reason for which it was booked in the mart or dropped."""
     card = read_price_card(spark, data_dir)
-    return reconciliation.message_outcomes(*read_tables(spark, data_dir, "messages", "touches"), card)
+    return reconciliation.message_outcomes(*read_tables(spark, data_dir, "messages", "touches"), card, rules=rules)

@@ -14,8 +14,8 @@ WITH feed_rows AS (
 )
 SELECT d.feed, count(r.feed) AS total_rows, count(r.feed) - d.n AS repeated_rows,
        count(r.feed) - count(time) AS missing_time,
-       CASE WHEN d.feed = 'messages' THEN 0
-            ELSE count(r.feed) - count(*) FILTER (country IN ('mx', 'co', 'es', 'ro', 'ph', 'vn')) END AS bad_country,
+       CASE WHEN d.feed <> 'messages'
+            THEN count(r.feed) - count(*) FILTER (country IN ('mx', 'co', 'es', 'ro', 'ph', 'vn')) END AS bad_country,
        CASE WHEN d.feed NOT IN ('payouts', 'ad_events') THEN count(r.feed) - count(customer) END AS missing_customer,
        CASE WHEN d.feed IN ('messages', 'conversions') THEN count(customer) - count(k.crm_id) END AS unknown_customer,
        CASE WHEN d.feed NOT IN ('touches', 'messages') THEN count(r.feed) - count(amount) END AS missing_amount,

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterable, Sequence
+from datetime import date
 from importlib import import_module
+from types import NoneType
+from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadledger.rules import Rules
+
 Query = Callable[[SparkSession, str], DataFrame]
+Reader = Callable[[str], object]
 
 PACKAGES = (
     "ingest",
@@ -23,6 +29,18 @@ PACKAGES = (
     "models",
 )
 
+_READERS: dict[object, Reader] = {
+    str: str,
+    int: int,
+    float: float,
+    bool: {"true": True, "false": False}.__getitem__,
+    date: date.fromisoformat,
+}
+
+
+class ParameterError(ValueError):
+    """A query was given a parameter that it lacks, or a value that does not fit."""
+
 
 def queries_of(package: str) -> dict[str, Query]:
     module = import_module(f"leadledger.{package}.queries")
@@ -35,3 +53,36 @@ def queries_of(package: str) -> dict[str, Query]:
 
 def all_queries() -> dict[str, Query]:
     return {name: query for package in PACKAGES for name, query in queries_of(package).items()}
+
+
+def _reader(kind: object) -> Reader | None:
+    """How to read a type from text, with commas between the items of a list and `none` for None."""
+    if not get_args(kind):
+        return _READERS.get(kind)
+    inner = _reader(get_args(kind)[0])
+    if inner and NoneType in get_args(kind):
+        return lambda text: None if text == "none" else inner(text)
+    if inner and get_origin(kind) in (Collection, Sequence):
+        return lambda text: [inner(item) for item in text.split(",") if item]
+    return None
+
+
+def parameters_of(query: Query) -> dict[str, Reader]:
+    """The optional parameters of a query that can be given as text."""
+    kinds = get_type_hints(query)
+    readers = {name: _reader(kinds[name]) for name in list(inspect.signature(query).parameters)[2:]}
+    return {name: reader for name, reader in readers.items() if reader}
+
+
+def arguments_for(query: Query, settings: Iterable[str], rules: Rules) -> dict[str, object]:
+    """Keyword arguments from texts like `start=2025-07-01`, with the rules if the query depends on any."""
+    parameters = parameters_of(query)
+    arguments = {"rules": rules} if "rules" in inspect.signature(query).parameters else {}
+    for name, equals, text in (setting.partition("=") for setting in settings):
+        if name not in parameters or not equals:
+            raise ParameterError(f"{query.__name__} takes NAME=VALUE for {', '.join(parameters) or 'no parameter'}")
+        try:
+            arguments[name] = parameters[name](text)
+        except (ValueError, KeyError) as error:
+            raise ParameterError(f"cannot read {text!r} as the value of {name}") from error
+    return arguments

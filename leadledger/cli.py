@@ -1,4 +1,4 @@
-"""The command line: refresh all layers, run a query, or keep a streaming job going."""
+"""The command line: refresh all layers, run a query, load a warehouse and report from it, or run a stream."""
 
 from __future__ import annotations
 
@@ -6,13 +6,15 @@ import argparse
 import difflib
 import inspect
 from collections.abc import Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
 
 from leadledger import catalog
-from leadledger.ingest.raw_layer import ExportError
+from leadledger.ingest.raw_layer import ExportError, Exports
 from leadledger.ingest.refresh import LAYERS, LayerError, Refresh
+from leadledger.ingest.warehouse import Request, Warehouse
 from leadledger.plans.pricing import read_price_card
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.session import build_session
@@ -60,10 +62,14 @@ def _list(_: argparse.Namespace) -> None:
         print(package)
         for name, query in catalog.queries_of(package).items():
             print(f"  {name:28}{inspect.getdoc(query).splitlines()[0]}")
+            if parameters := catalog.parameters_of(query):
+                print(f"  {'':28}--set {' '.join(f'{parameter}=...' for parameter in parameters)}")
 
 
 def _query(options: argparse.Namespace) -> None:
-    result = catalog.all_queries()[options.name](build_session(), options.data_dir)
+    query = catalog.all_queries()[options.name]
+    arguments = catalog.arguments_for(query, options.settings, options.rules)
+    result = query(build_session(), options.data_dir, **arguments)
     if options.output_dir:
         store_table(result, options.output_dir, options.name)
         print(table_path(options.output_dir, options.name))
@@ -71,17 +77,23 @@ def _query(options: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _exports(options: argparse.Namespace) -> Exports:
+    return Exports(options.source_dir, dict(options.prefix), options.strict, options.optional, options.null_words)
+
+
+def _load(options: argparse.Namespace) -> None:
+    Warehouse(build_session(), options.warehouse_dir).load(_exports(options))
+    print(options.warehouse_dir)
+
+
+def _report(options: argparse.Namespace) -> None:
+    request = Request(options.start, options.end, options.countries, options.networks, options.partners)
+    Warehouse(build_session(), options.warehouse_dir, options.rules).report(request, options.csv_file)
+    print(options.csv_file)
+
+
 def _refresh(options: argparse.Namespace) -> None:
-    refresh = Refresh(
-        build_session(),
-        options.source_dir,
-        options.output_dir,
-        rules=options.rules,
-        prefixes=dict(options.prefix),
-        strict=options.strict,
-        optional=options.optional,
-        null_words=options.null_words,
-    )
+    refresh = Refresh(build_session(), _exports(options), options.output_dir, options.rules, options.daily_fx)
     if options.resume:
         refresh.resume(options.stop_after)
     else:
@@ -114,9 +126,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="leadledger", description="Profit and loss of affiliate traffic.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--rules", type=_rules_file, default=DEFAULT_RULES, help="JSON file with changed rules")
-    shared.add_argument(
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument("--rules", type=_rules_file, default=DEFAULT_RULES, help="JSON file with changed rules")
+
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument(
         "--prefix",
         type=_file_prefix,
         action="append",
@@ -125,29 +139,54 @@ def _parser() -> argparse.ArgumentParser:
         help="how a feed's file names start, if not with the feed's name",
     )
 
-    commands.add_parser("list", help="list the queries").set_defaults(run=_list)
+    exports = argparse.ArgumentParser(add_help=False, parents=[files])
+    exports.add_argument("source_dir")
+    exports.add_argument("--strict", action="store_true", help="fail on an unreadable time")
+    exports.add_argument(
+        "--optional", choices=ALL_FEEDS, nargs="+", default=[], metavar="FEED", help="feeds that may have no file"
+    )
+    exports.add_argument("--null-words", nargs="+", default=[], metavar="WORD", help="texts that mean a missing value")
+
+    commands.add_parser("list", help="list the queries and their parameters").set_defaults(run=_list)
 
-    query = commands.add_parser("query", help="run a query over a folder of tables")
+    query = commands.add_parser("query", parents=[rules], help="run a query over a folder of tables")
     query.add_argument("name", type=_query_name)
     query.add_argument("data_dir")
+    query.add_argument(
+        "--set",
+        dest="settings",
+        action="extend",
+        nargs="+",
+        default=[],
+        metavar="NAME=VALUE",
+        help="parameters such as start=2025-07-01, countries=mx,co or networks=none",
+    )
     query.add_argument("--output-dir", help="store the result here as Parquet instead of showing its first rows")
     query.set_defaults(run=_query)
 
-    refresh = commands.add_parser("refresh", parents=[shared], help="rebuild all layers from export files")
-    refresh.add_argument("source_dir")
+    refresh = commands.add_parser("refresh", parents=[exports, rules], help="rebuild all layers from export files")
     refresh.add_argument("output_dir")
     start = refresh.add_mutually_exclusive_group()
     start.add_argument("--start-at", choices=LAYERS, default=LAYERS[0])
     start.add_argument("--resume", action="store_true", help="start at the first layer that is not complete")
     refresh.add_argument("--stop-after", choices=LAYERS, default=LAYERS[-1])
-    refresh.add_argument("--strict", action="store_true", help="fail on an unreadable time")
-    refresh.add_argument(
-        "--optional", choices=ALL_FEEDS, nargs="+", default=[], metavar="FEED", help="feeds that may have no file"
-    )
-    refresh.add_argument("--null-words", nargs="+", default=[], metavar="WORD", help="texts that mean a missing value")
+    refresh.add_argument("--daily-fx", action="store_true", help="convert SMS cost at the rates in the fx_rates export")
     refresh.set_defaults(run=_refresh)
 
-    stream = commands.add_parser("stream", parents=[shared], help="process the files that have landed in a folder")
+    load = commands.add_parser("load", parents=[exports], help="load export files into a warehouse stored by day")
+    load.add_argument("warehouse_dir")
+    load.set_defaults(run=_load)
+
+    report = commands.add_parser("report", parents=[rules], help="write a warehouse's mart for some dates as CSV")
+    report.add_argument("warehouse_dir")
+    report.add_argument("csv_file")
+    report.add_argument("--start", type=date.fromisoformat, required=True, help="the first day")
+    report.add_argument("--end", type=date.fromisoformat, required=True, help="the day after the last")
+    for listed in ("countries", "networks", "partners"):
+        report.add_argument(f"--{listed}", nargs="+", help=f"the {listed} to keep; all by default")
+    report.set_defaults(run=_report)
+
+    stream = commands.add_parser("stream", parents=[files, rules], help="process the files that land in a folder")
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("landing_dir")
     stream.add_argument("output_dir")
@@ -161,5 +200,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.run(options)
-    except (ExportError, LayerError, AnalysisException) as error:
+    except (ExportError, LayerError, catalog.ParameterError, AnalysisException) as error:
         raise SystemExit(f"leadledger: {error}") from error

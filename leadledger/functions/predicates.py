@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leadledger.rules import Rules
+from leadledger.rules import CountryLabels, Rules
 
 EMAIL = "email"
 SMS = "sms"
@@ -22,6 +21,13 @@ def fails(test: Column) -> Column:
     return ~test.eqNullSafe(True)
 
 
+def any_of(tests: Sequence[Column]) -> Column:
+    """The tests joined by OR, as a balanced tree so that there may be hundreds."""
+    if len(tests) <= 1:
+        return tests[0] if tests else F.lit(False)
+    return any_of(tests[: len(tests) // 2]) | any_of(tests[len(tests) // 2 :])
+
+
 def is_lead(rules: Rules) -> Column:
     return F.col("action").isin(*rules.lead_actions)
 
@@ -66,8 +72,7 @@ def has_known_labels(rules: Rules) -> Column:
 
 def has_own_country_labels(rules: Rules) -> Column:
     """The strict noise filter: both labels belong to a real campaign of the conversion's own country."""
-    per_country = ((F.col("country") == country) & _is_labelled(labels) for country, labels in rules.labels.items())
-    return reduce(or_, per_country, F.lit(False))
+    return any_of([(F.col("country") == country) & _is_labelled(labels) for country, labels in rules.labels.items()])
 
 
 def is_valid_sale(rules: Rules) -> Column:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leadledger.functions.predicates import any_of
+
 _EPOCH = date(1970, 1, 1)
 
 
@@ -43,6 +47,14 @@ def in_period(time: Column, start: date, end: date) -> Column:
     return (time >= start.isoformat()) & (time < end.isoformat())
 
 
+def on_days(time: Column, days: Collection[date | None]) -> Column:
+    """Whether a date or timestamp lies on one of the days, with None for a null time. This too reaches the scan."""
+    dated = enumerate(sorted(set(days) - {None}))
+    runs = [[day for _, day in run] for _, run in groupby(dated, lambda entry: entry[1].toordinal() - entry[0])]
+    tests = [in_period(time, run[0], run[-1] + timedelta(days=1)) for run in runs]
+    return any_of([*tests, time.isNull()] if None in days else tests)
+
+
 def whole_seconds(duration: Column) -> Column:
     """The difference of two timestamps in seconds, with any fraction dropped."""
     return duration.cast("bigint")

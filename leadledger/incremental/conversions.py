@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadledger.operators.dedup import last_per_key
-from leadledger.operators.selection import KeyFilter
 from leadledger.plans.cleaning import VERSION_ORDER
 from leadledger.sources.batches import UpsertTable
 from leadledger.sources.schemas import SCHEMAS
@@ -15,17 +14,20 @@ _ID = "conversion_id"
 
 
 class CurrentConversions:
-    """One row per conversion id. The newest version wins whenever it arrives, so the order of deliveries is free."""
+    """One row per conversion id. The newest version wins whenever it arrives, so the order of deliveries is free.
+
+    The table lies in the order of the ids, so a delivery reads only the ranges of ids that it names.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = UpsertTable(spark, folder, "current_conversions", SCHEMAS["conversions"], [_ID])
+        self.table = UpsertTable(spark, folder, "current_conversions", SCHEMAS["conversions"], [_ID], F.col(_ID))
         self.quarantine = UpsertTable(spark, folder, "conversions_without_id", SCHEMAS["conversions"], ["seq"])
 
     def merge(self, number: int, delivery: DataFrame) -> None:
         """Store the delivered versions that are newer than the stored ones, and set aside rows without an id."""
         self.quarantine.upsert(number, last_per_key(delivery.where(F.col(_ID).isNull()), ["seq"], []))
 
-        stored = self._before(number, delivery)
+        stored = self.table.read(through=number - 1, like=delivery)
         delivered = delivery.where(F.col(_ID).isNotNull()).select(*stored.columns)
         candidates = stored.withColumn("stored", F.lit(True)).unionByName(delivered.withColumn("stored", F.lit(False)))
         winners = last_per_key(candidates, [_ID], [*VERSION_ORDER, "stored"])
@@ -39,9 +41,4 @@ class CurrentConversions:
     def changes(self, number: int) -> tuple[DataFrame, DataFrame]:
         """The versions that delivery `number` made current, and those that they replaced."""
         added = self.table.batch(number)
-        return added, self._before(number, added).join(added, _ID, "left_semi")
-
-    def _before(self, number: int, named: DataFrame) -> DataFrame:
-        """The versions that were current before delivery `number`, for at least the ids in `named`."""
-        ids = KeyFilter(named, _ID)
-        return self.table.read(through=number - 1, only=lambda rows: ids.narrow(rows, _ID))
+        return added, self.table.read(through=number - 1, like=added)

@@ -1,53 +1,120 @@
-"""Correcting credit that was given before all of a customer's touches were known."""
+"""Keeping the credit for repeat sales and messages right while they and the touches arrive in any order.
 
-from __future__ import annotations
+Every event is stored with its last touch so far, and every customer with its owner, its latest touch and the days on
+which it has touches and events. Touches and events lie in the order of their days. A delivery thus reads only:
+
+- the stored events from its earliest touch of their customer on, or all of the customer's if the owner changes;
+- for an event older than its customer's latest touch, the touches of that day and of the last day with any before it.
 
-from collections.abc import Mapping
+Rows that arrive on time read no earlier day, however long their customer's history is.
+"""
+
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
-
-from leadledger.functions.metrics import KEYS
-from leadledger.functions.numbers import or_zero
-from leadledger.operators.selection import KeyFilter
-from leadledger.plans.attribution import customer_keys
-from leadledger.sources.batches import BatchLog
-from leadledger.sources.schemas import EVENT_FEEDS, TEXT, schema_of
-
-
-def customers_in(delivery: Mapping[str, DataFrame]) -> KeyFilter:
-    """The customers named in a delivery's touches, messages and conversions. No other customer's credit can change."""
-    return KeyFilter(customer_keys(delivery), "crm_id")
-
-
-def history_of(customers: KeyFilter, logs: Mapping[str, BatchLog], through: int) -> dict[str, DataFrame]:
-    """All that has been delivered about the customers, for each of the feeds that name customers."""
-    return {
-        feed: customers.narrow(log.read(through), EVENT_FEEDS[feed].customer)
-        for feed, log in logs.items()
-        if EVENT_FEEDS[feed].customer
-    }
-
-
-class CreditJournal:
-    """Signed entries per customer, partner and country that add up to the credit which currently stands."""
-
-    def __init__(self, spark: SparkSession, folder: str, measures: Mapping[str, DataType]) -> None:
-        self._measures = list(measures)
-        schema = schema_of(crm_id=TEXT, partner_id=TEXT, country=TEXT, **measures)
-        self._entries = BatchLog(spark, folder, "credit_journal", schema)
-
-    def correct(self, number: int, customers: KeyFilter, due: DataFrame) -> DataFrame:
-        """Store and return the entries that bring the customers' credit from what stands to the postings in `due`."""
-        account = ("crm_id", *KEYS)
-        standing = customers.narrow(self._entries.read(through=number - 1), "crm_id")
-        reversal = standing.select(*account, *((-F.col(name)).alias(name) for name in self._measures))
-        differences = (
-            due.select(*account, *self._measures)
-            .unionByName(reversal)
-            .groupBy(*account)
-            .agg(*(or_zero(F.sum(name)).alias(name) for name in self._measures))
-        )
-        changed = F.array_contains(F.array(*(F.col(name) != 0 for name in self._measures)), True)
-        return self._entries.append(number, differences.where(changed))
+from pyspark.sql.types import ArrayType
+
+from leadledger.functions.times import day_of
+from leadledger.operators.asof import asof_join
+from leadledger.operators.joins import stack
+from leadledger.operators.selection import by_day_then_key
+from leadledger.operators.skew import BusyKeys, find_busy_keys, salted_join
+from leadledger.plans.attribution import ADDITIVE_COLUMNS, last_touch, owner
+from leadledger.sources.batches import BatchLog, UpsertTable
+from leadledger.sources.schemas import DAY, LONG, MONEY_SUM, TEXT, TIME, columns_of, schema_of
+from leadledger.sources.tables import store_table
+
+_TOUCH = columns_of("touches", "created_at", "seq", "utm_source")
+_OWNER = schema_of(seq=LONG, partner_id=TEXT, country=TEXT)
+_STATE = {"owner": _OWNER, "last_touch": _TOUCH, "touch_days": ArrayType(DAY), "event_days": ArrayType(DAY)}
+_EVENT_KEYS = {"crm_id": TEXT, "created_at": TIME, "action": TEXT, "country": TEXT}
+
+
+def _delivered_states(touches: DataFrame, events: DataFrame) -> DataFrame:
+    """Per customer, the state that the delivery alone would give it, as the struct `new`."""
+    is_event, day = F.col("events").isNotNull(), day_of("created_at")
+    state = F.struct(
+        owner().total().alias("owner"),
+        last_touch().only(~is_event).total().alias("last_touch"),
+        F.collect_set(F.when(~is_event, day)).alias("touch_days"),
+        F.collect_set(F.when(is_event, day)).alias("event_days"),
+        F.min(F.when(is_event, F.col("created_at"))).alias("first_event_at"),
+    )
+    return stack([touches, events]).groupBy("crm_id").agg(state.alias("new"))
+
+
+def _merged_state() -> dict[str, Column]:
+    """The state from the structs `old`, which is null for a customer not seen before, and `new`."""
+    merges = {"owner": F.least, "last_touch": F.greatest, "touch_days": F.array_union, "event_days": F.array_union}
+    return {name: F.coalesce(merge(f"old.{name}", f"new.{name}"), f"new.{name}") for name, merge in merges.items()}
+
+
+def _unsettled_event_days() -> Column:
+    """The days of a customer's stored events whose credit may change, or to which new events are added."""
+    has_new_owner, first_touched = ~F.col("owner").eqNullSafe(F.col("old.owner")), F.array_min("new.touch_days")
+    return F.filter(
+        "old.event_days", lambda day: has_new_owner | (day >= first_touched) | F.array_contains("new.event_days", day)
+    )
+
+
+def _deciding_touch_days() -> Column:
+    """The days of a customer's stored touches, other than the latest, among which a new event's last touch may be."""
+    stored = F.col("old.touch_days")
+    days_before = F.transform("new.event_days", lambda day: F.array_max(F.filter(stored, lambda other: other < day)))
+    has_late_event = F.col("new.first_event_at") < F.col("old.last_touch.created_at")
+    return F.when(has_late_event, F.array_intersect(stored, F.concat("new.event_days", days_before)))
+
+
+def _on(customers: DataFrame, days: Column) -> DataFrame:
+    return customers.select("crm_id", F.explode(days).alias("created_at"))
+
+
+def _with_owner(events: DataFrame, customers: DataFrame, owner_column: str, busy: BusyKeys) -> DataFrame:
+    owners = customers.select("crm_id", F.col(owner_column).alias("owner"))
+    return salted_join(events, owners, "crm_id", spread_by=["created_at"], busy=busy)
+
+
+class CreditLedger:
+    """The tables under `folder` from which a delivery's effect on credit is worked out."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        by_day = by_day_then_key("created_at", "crm_id")
+        events = schema_of(**_EVENT_KEYS, events=LONG, revenue=MONEY_SUM, last_touch=_TOUCH)
+        self._customers = UpsertTable(spark, folder, "customers", schema_of(crm_id=TEXT, **_STATE), ["crm_id"])
+        self._touches = BatchLog(spark, folder, "touch_history", columns_of("touches", "crm_id", *_TOUCH.names), by_day)
+        self._events = UpsertTable(spark, folder, "customer_events", events, list(_EVENT_KEYS), by_day)
+
+    def apply(self, number: int, touches: DataFrame, events: DataFrame, scratch: str) -> DataFrame:
+        """Take in a delivery's touches and customer events, both of which are read several times.
+
+        Returns:
+            The events concerned, with `last_touch` and `owner`: as they now stand, and with negated `events` and
+            `revenue` as they stood. Their postings add up to the change in credit. They depend on `scratch`, and are
+            the same if the delivery is applied again.
+        """
+        touches = touches.where(F.col("crm_id").isNotNull()).select("crm_id", *_TOUCH.names, "affid", "country")
+        events = events.dropna(subset=["crm_id", "created_at"])
+        known = self._customers.read(number - 1, like=stack([touches, events]))
+        known = known.select("crm_id", F.struct(*_STATE).alias("old"))
+        customers = _delivered_states(touches, events).join(known, "crm_id", "left").withColumns(_merged_state())
+        customers = store_table(customers, scratch, "customers")
+
+        before = self._events.read(number - 1, like=_on(customers, _unsettled_event_days()))
+        before = store_table(before, scratch, "events_before")
+        candidates = [
+            self._touches.append(number, touches.dropna(subset=["created_at"])),
+            self._touches.read(number - 1, like=_on(customers, _deciding_touch_days())),
+            customers.select("crm_id", "old.last_touch.*"),
+        ]
+        sums = (F.sum(name).alias(name) for name in ADDITIVE_COLUMNS)
+        merged = stack([before, events]).groupBy(*_EVENT_KEYS).agg(*sums, F.max("last_touch").alias("last_touch"))
+        busy = find_busy_keys(stack([touches, events, before]), "crm_id")
+        matched = asof_join(merged, stack(candidates), "crm_id", "created_at", busy, found=last_touch())
+
+        self._customers.upsert(number, customers)
+        after = matched.withColumn("last_touch", F.greatest("last_touch", "found")).to(self._events.schema)
+        after = store_table(after, scratch, "events_after")
+        self._events.upsert(number, after)
+        undone = before.withColumns({name: -F.col(name) for name in ADDITIVE_COLUMNS})
+        return stack([_with_owner(after, customers, "owner", busy), _with_owner(undone, customers, "old.owner", busy)])

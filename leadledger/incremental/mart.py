@@ -8,22 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadledger.concurrency import in_parallel
 from leadledger.functions.metrics import COUNTS, KEYS
-from leadledger.incremental.credit import CreditJournal, customers_in, history_of
+from leadledger.incremental.credit import CreditLedger
 from leadledger.operators.joins import stack
+from leadledger.plans.attribution import customer_events
 from leadledger.plans.mart import on_lead_spine
-from leadledger.plans.postings import (
-    CREDITED_MEASURES,
-    POSTED_MEASURES,
-    add_up,
-    as_reported,
-    customer_postings,
-    own_postings,
-)
+from leadledger.plans.postings import POSTED_MEASURES, add_up, as_reported, credited_postings, own_postings
 from leadledger.plans.pricing import price_card
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.sources.batches import BatchLog, RunningTotals, require_no_unfinished
 from leadledger.sources.schemas import EVENT_FEEDS, LONG, MONEY_SUM, SCHEMAS, TEXT, schema_of
 from leadledger.sources.tables import Sources
+from leadledger.sources.workspace import scratch_folder
 
 _SUMS = {name: LONG if name in COUNTS else MONEY_SUM for name in POSTED_MEASURES}
 _TOTALS = schema_of(partner_id=TEXT, country=TEXT, **_SUMS)
@@ -32,9 +27,9 @@ _TOTALS = schema_of(partner_id=TEXT, country=TEXT, **_SUMS)
 class IncrementalMart:
     """After any number of deliveries, `measures` equals a full refresh over all of them.
 
-    Rows that name their partner are simply added. Repeat sales and messages are attributed anew, but only for the
-    customers in the delivery, and only the difference to their earlier credit is merged into the totals. Totals are
-    also kept for keys without leads, so their money appears as soon as a lead does.
+    Rows that name their partner are simply added. For repeat sales and messages, a `CreditLedger` gives the difference
+    that the delivery makes to their credit. Totals are also kept for keys without leads, so their money appears as
+    soon as a lead does.
 
     The rate cards and rules must stay the same for all deliveries; a change to them calls for a full refresh.
     """
@@ -51,7 +46,7 @@ class IncrementalMart:
         self._cards = {"email_rates": email_rates, "sms_rates": sms_rates}
         self._rules = rules
         self.raw = {feed: BatchLog(spark, folder, feed, SCHEMAS[feed]) for feed in EVENT_FEEDS}
-        self._credit = CreditJournal(spark, folder, dict.fromkeys(CREDITED_MEASURES, MONEY_SUM))
+        self._credit = CreditLedger(spark, folder)
         self._totals = RunningTotals(spark, folder, "partner_totals", _TOTALS, KEYS)
 
     def applied(self) -> list[int]:
@@ -66,13 +61,12 @@ class IncrementalMart:
         in_parallel(self._spark, delivery, lambda feed: self.raw[feed].append(number, delivery[feed]))
         new = {feed: log.batch(number) for feed, log in self.raw.items()}
 
-        customers = customers_in(new)
-        history = history_of(customers, self.raw, through=number)
-        due = customer_postings(**history, card=price_card(**self._cards), rules=self._rules)
-        corrections = self._credit.correct(number, customers, due)
-
-        postings = [*own_postings(Sources(**new, **self._cards), self._rules), corrections]
-        self._totals.add(number, stack(map(add_up, postings)))
+        events = customer_events(new["conversions"], new["messages"], self._rules)
+        with scratch_folder(self._spark, "delivery") as scratch:
+            concerned = self._credit.apply(number, new["touches"], events, scratch)
+            corrections = credited_postings(concerned, price_card(**self._cards), self._rules)
+            postings = [*own_postings(Sources(**new, **self._cards), self._rules), corrections]
+            self._totals.add(number, stack(map(add_up, postings)))
 
     def measures(self, through: int | None = None) -> DataFrame:
         """The nine unrounded base measures of every key with a lead, now or as they stood after delivery `through`."""

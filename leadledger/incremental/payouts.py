@@ -8,7 +8,6 @@ from pyspark.sql.types import BooleanType, IntegerType
 
 from leadledger.functions.parsing import parse_timestamp
 from leadledger.operators.runs import unchanged_periods
-from leadledger.operators.selection import KeyFilter
 from leadledger.sources.batches import BatchLog, UpsertTable, require_no_unfinished
 from leadledger.sources.schemas import LONG, MONEY, TEXT, TIME, schema_of
 
@@ -18,6 +17,17 @@ _PERIODS = schema_of(id=LONG, valid_from=TIME, valid_to=TIME, **_STATE, withdraw
 _PERIOD_KEYS = ["id", "valid_from"]
 
 
+def charge_versions(payouts: DataFrame) -> DataFrame:
+    """A version takes effect at `updated_at` if that is readable, else at `created_at`, else never."""
+    changed_at = F.coalesce(parse_timestamp(F.col("updated_at")), "created_at")
+    return payouts.withColumns({"changed_at": changed_at, "partner_id": F.col("partner_full_id")}).to(_VERSIONS)
+
+
+def charge_periods(versions: DataFrame) -> DataFrame:
+    """From all versions of some charges, the periods in which each kept one status and amount."""
+    return unchanged_periods(versions, "id", "changed_at", "seq", tracked=["status", "revenue"])
+
+
 def _differences(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The fresh periods that are new or changed, and as `withdrawn` the stored ones that no longer exist."""
     contents = F.struct("valid_to", *_STATE)
@@ -33,23 +43,19 @@ class PayoutHistory:
     """Periods of unchanged status and amount per charge.
 
     All versions are kept, because a late one can split a period or join two. A delivery recomputes the periods of
-    the charges that it names, and stores what has changed about them.
+    the charges that it names, and stores what has changed about them. Both tables lie in the order of the ids, so only
+    the named ranges of them are read.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._versions = BatchLog(spark, folder, "payout_versions", _VERSIONS)
-        self._periods = UpsertTable(spark, folder, "payout_periods", _PERIODS, _PERIOD_KEYS)
+        self._versions = BatchLog(spark, folder, "payout_versions", _VERSIONS, F.col("id"))
+        self._periods = UpsertTable(spark, folder, "payout_periods", _PERIODS, _PERIOD_KEYS, F.col("id"))
 
     def merge(self, number: int, delivery: DataFrame) -> None:
-        """A version takes effect at `updated_at` if that is readable, else at `created_at`, else never."""
         require_no_unfinished(number, [self._versions], self._periods)
-        changed_at = F.coalesce(parse_timestamp(F.col("updated_at")), "created_at")
-        versions = delivery.withColumns({"changed_at": changed_at, "partner_id": F.col("partner_full_id")})
-        ids = KeyFilter(self._versions.append(number, versions), "id")
-
-        known = ids.narrow(self._versions.read(through=number), "id")
-        fresh = unchanged_periods(known, "id", "changed_at", "seq", tracked=["status", "revenue"])
-        stored = self._periods.read(through=number - 1, only=lambda rows: ids.narrow(rows, "id"))
+        delivered = self._versions.append(number, charge_versions(delivery))
+        fresh = charge_periods(delivered.unionByName(self._versions.read(through=number - 1, like=delivered)))
+        stored = self._periods.read(through=number - 1, like=delivered)
         self._periods.upsert(number, _differences(stored.where(~F.col("withdrawn")), fresh))
 
     def periods(self) -> DataFrame:

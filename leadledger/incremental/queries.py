@@ -17,9 +17,11 @@ from leadledger.incremental.conversions import CurrentConversions
 from leadledger.incremental.deliveries import deliveries_by_arrival, equal_deliveries
 from leadledger.incremental.mart import IncrementalMart
 from leadledger.incremental.payouts import PayoutHistory
+from leadledger.incremental.repricing import DailyFacts, before_corrections
 from leadledger.operators.joins import stack
+from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.sources.schemas import EVENT_FEEDS, RATE_CARDS
-from leadledger.sources.tables import read_table, read_tables
+from leadledger.sources.tables import Sources, read_table, read_tables
 from leadledger.sources.workspace import new_folder
 
 
@@ -28,6 +30,7 @@ def incremental_mart_refresh(
     data_dir: str,
     output_dir: str | None = None,
     cutoffs: Sequence[date] = (date(2025, 11, 1), date(2025, 12, 1)),
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Apply what had arrived before each cutoff, then the rest, and return the mart as it stood after each delivery."""
 
@@ -35,7 +38,8 @@ def incremental_mart_refresh(
         return deliveries_by_arrival(read_table(spark, data_dir, feed), EVENT_FEEDS[feed].time, cutoffs)
 
     parts = in_parallel(spark, EVENT_FEEDS, cut)
-    mart = IncrementalMart(spark, output_dir or new_folder(spark, "mart"), *read_tables(spark, data_dir, *RATE_CARDS))
+    cards = read_tables(spark, data_dir, *RATE_CARDS)
+    mart = IncrementalMart(spark, output_dir or new_folder(spark, "mart"), *cards, rules=rules)
     for number, delivery in enumerate(zip(*parts.values()), start=1):
         mart.apply(number, dict(zip(parts, delivery)))
     return stack(mart.measures(number).select(F.lit(number).alias("delivery"), "*") for number in mart.applied())
@@ -61,3 +65,12 @@ def payout_status_history(
     for number, delivery in enumerate(parts, start=1):
         history.merge(number, delivery)
     return history.periods()
+
+
+def rate_correction_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Store the daily facts at the prices as first entered, apply the cards' corrections, and list what they move."""
+    sources, facts = Sources.read(spark, data_dir), DailyFacts(spark, output_dir or new_folder(spark, "facts"), rules)
+    facts.build(before_corrections(sources))
+    return facts.reprice(sources)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from leadledger.functions.numbers import money_total
-from leadledger.functions.times import day_of
+from leadledger.functions.times import day_of, on_days
 from leadledger.sources.daily_tables import read_days, replace_days, store_by_day
 from leadledger.sources.schemas import DAY, EVENT_FEEDS, SCHEMAS
 
@@ -24,9 +24,9 @@ def store_feed(rows: DataFrame, folder: str, feed: str) -> None:
     store_by_day(_with_day(rows, feed), folder, feed)
 
 
-def reload_days(rows: DataFrame, folder: str, feed: str, days: Collection[date]) -> None:
-    """Replace the given days by what `rows` holds for them. A day that `rows` has nothing for stays as it is."""
-    replace_days(_with_day(rows, feed).where(F.col("day").isin(list(days))), folder, feed)
+def reload_days(rows: DataFrame, folder: str, feed: str, days: Collection[date | None]) -> None:
+    """Replace the given days by what `rows` holds for them, even if that is nothing. None is the null day."""
+    replace_days(_with_day(rows.where(on_days(F.col(EVENT_FEEDS[feed].time), days)), feed), folder, feed, days)
 
 
 def read_feed(spark: SparkSession, folder: str, feed: str, period: tuple[date, date] | None = None) -> DataFrame:

@@ -13,15 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField
 
+from leadledger.concurrency import in_parallel
 from leadledger.functions.parsing import parse_date, parse_decimal, parse_integer, parse_timestamp
 from leadledger.operators.joins import stack
 from leadledger.sources.formats import FORMATS, SEPARATOR, ExportFormat
 from leadledger.sources.schemas import ALL_FEEDS, DAY, LONG, MONEY, TEXT, TIME, schema_of
+from leadledger.sources.tables import store_table
 
 FIELD_COUNT = "field_count"
 BAD_TIME = "bad_time"
 BAD_NUMBER = "bad_number"
+BAD_HEADER = "bad_header"
 
+QUARANTINE_TABLE = "rejected_lines"
 REJECTED_LINES = schema_of(feed=TEXT, seq=LONG, file_name=TEXT, line_no=LONG, line=TEXT, reason=TEXT, bad_column=TEXT)
 
 
@@ -59,13 +63,17 @@ def _fault(texts: list[tuple[StructField, Column]]) -> Column:
     return first
 
 
+def is_data_line() -> Column:
+    return (F.col("line_no") != 1) & (F.trim("line") != "")
+
+
 def _checked(lines: DataFrame, feed: str, null_words: Collection[str]) -> DataFrame:
     """A feed's data lines with their typed fields and their `fault`."""
     form = FORMATS[feed]
     texts = _texts(form, null_words)
     typed = {field.name: _parse(text, field.dataType, form.day_first) for field, text in texts}
     return (
-        lines.where((F.col("feed") == feed) & (F.col("line_no") != 1) & (F.trim("line") != ""))
+        lines.where((F.col("feed") == feed) & is_data_line())
         .withColumn("fields", F.split("line", SEPARATOR, -1))
         .withColumns(typed)
         # A filter on a plain column would be pushed down, and split the line anew for every field that it tests.
@@ -73,16 +81,39 @@ def _checked(lines: DataFrame, feed: str, null_words: Collection[str]) -> DataFr
     )
 
 
-def accepted_rows(lines: DataFrame, feed: str, *line_columns: str, null_words: Collection[str] = ()) -> DataFrame:
-    """The feed's typed table: a row for each line without a fault, with its `seq` and any further `line_columns`."""
-    sound = _checked(lines, feed, null_words).where(F.col("fault").isNull())
-    return sound.select(*FORMATS[feed].raw_schema.names, *line_columns)
+def _accepted(checked: DataFrame, feed: str, *line_columns: str) -> DataFrame:
+    return checked.where(F.col("fault").isNull()).select(*FORMATS[feed].raw_schema.names, *line_columns)
+
+
+def _rejected(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("fault").isNotNull()).select("*", "fault.*").select(*REJECTED_LINES.names)
+
+
+def accepted_rows(lines: DataFrame, feed: str, null_words: Collection[str] = ()) -> DataFrame:
+    """The feed's typed table: a row for each line without a fault, with its `seq`."""
+    return _accepted(_checked(lines, feed, null_words), feed)
 
 
 def rejected_rows(lines: DataFrame, feeds: Iterable[str] = ALL_FEEDS, null_words: Collection[str] = ()) -> DataFrame:
     """The lines with a fault, unchanged, with the `reason` and the leftmost `bad_column`."""
-    faulty = (_checked(lines, feed, null_words).where(F.col("fault").isNotNull()) for feed in feeds)
-    return stack(rows.select("*", "fault.*").select(*REJECTED_LINES.names) for rows in faulty)
+    return stack(_rejected(_checked(lines, feed, null_words)) for feed in feeds)
+
+
+def sort_out(
+    lines: DataFrame, feeds: Iterable[str], scratch: str, *line_columns: str, null_words: Collection[str] = ()
+) -> dict[str, DataFrame]:
+    """By table name, each feed's `accepted_rows` with any further `line_columns`, and the quarantine of all feeds.
+
+    Every line is parsed once, into `scratch`, and both results are read from there.
+    """
+
+    def parse(feed: str) -> DataFrame:
+        checked = _checked(lines, feed, null_words).drop("fields")
+        return store_table(checked.withColumn("line", F.when(F.col("fault").isNotNull(), F.col("line"))), scratch, feed)
+
+    parsed = in_parallel(lines.sparkSession, feeds, parse)
+    tables = {feed: _accepted(rows, feed, *line_columns) for feed, rows in parsed.items()}
+    return tables | {QUARANTINE_TABLE: stack(map(_rejected, parsed.values()))}
 
 
 def unreadable_times(lines: DataFrame, null_words: Collection[str] = ()) -> DataFrame:

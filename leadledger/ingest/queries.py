@@ -5,7 +5,7 @@ A load stores its tables under `output_dir`, or in a new work folder if none is
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,21 +13,21 @@ from pyspark.sql import functions as F
 
 from leadledger.concurrency import in_parallel
 from leadledger.ingest import daily_feeds
-from leadledger.ingest.lines import accepted_rows, rejected_rows
-from leadledger.ingest.raw_layer import QUARANTINE_TABLE, load_raw_layer, load_report, require_readable_times
-from leadledger.ingest.refresh import Refresh
+from leadledger.ingest.lines import QUARANTINE_TABLE, accepted_rows, rejected_rows
+from leadledger.ingest.raw_layer import Exports, archived_lines, load_report, require_readable_times
+from leadledger.ingest.refresh import Refresh, load_raw_layer
+from leadledger.ingest.warehouse import Request, Warehouse
 from leadledger.operators.joins import stack
 from leadledger.plans.dashboard import with_network
-from leadledger.sources.export_files import read_export_files, restore_export_files
-from leadledger.sources.schemas import ALL_FEEDS, EVENT_FEEDS, RATE_CARDS
-from leadledger.sources.tables import read_table, read_tables, store_table, store_tables
-from leadledger.sources.workspace import new_folder, scratch_folder
+from leadledger.rules import DEFAULT_RULES, Rules
+from leadledger.sources.schemas import EVENT_FEEDS, RATE_CARDS
+from leadledger.sources.tables import read_table, store_table, store_tables
+from leadledger.sources.workspace import new_folder
 
-
-def _all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the five feeds from `feed_lines` and those of the two cards from `card_lines`."""
-    feeds, cards = read_tables(spark, data_dir, "feed_lines", "card_lines")
-    return feeds.where(F.col("feed").isin(*EVENT_FEEDS)).unionByName(cards.where(F.col("feed").isin(*RATE_CARDS)))
+STANDING_REQUESTS = {
+    "year": Request(date(2025, 1, 1), date(2026, 1, 1)),
+    "autumn": Request(date(2025, 9, 15), date(2025, 11, 15), ("mx", "es", "vn"), networks=("23", "62", "305")),
+}
 
 
 def _load_feed(spark: SparkSession, data_dir: str, feed: str, output_dir: str | None) -> DataFrame:
@@ -73,36 +73,47 @@ def rejected_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Quarantine the lines that cannot be typed, with place and fault. `strict` fails on an unreadable time."""
-    lines = _all_lines(spark, data_dir)
+    lines = archived_lines(spark, data_dir)
     if strict:
         require_readable_times(lines)
     return store_table(rejected_rows(lines), output_dir or new_folder(spark, "raw"), QUARANTINE_TABLE)
 
 
 def raw_layer_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Restore the archived files, load them into the seven raw tables, and report what each table received."""
-    archive = _all_lines(spark, data_dir)
-    with scratch_folder(spark, "exports") as scratch:
-        restore_export_files(archive, f"{scratch}/files")
-        lines = read_export_files(spark, f"{scratch}/files", scratch)
-        stored = load_raw_layer(lines, output_dir or new_folder(spark, "raw"))
-    return load_report(archive, stored)
-
-
-def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Restore the archived files, run all layers up to the spreadsheet, and return the exported rows with their types.
-
-    Each feed is restored as one export, so that its lines keep their order of arrival whatever their files were called.
-    """
-    with scratch_folder(spark, "exports") as source_dir:
-        restore_export_files(_all_lines(spark, data_dir).withColumn("file_name", F.col("feed")), source_dir)
-        refresh = Refresh(spark, source_dir, output_dir or new_folder(spark, "refresh"), optional=ALL_FEEDS)
-        refresh.run()
+    """Load the exports into the raw tables, and report what each of the seven feeds received."""
+    stored = load_raw_layer(spark, Exports(data_dir), output_dir or new_folder(spark, "raw"))
+    return load_report(archived_lines(spark, data_dir), stored)
+
+
+def full_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Run all layers from the exports to the spreadsheet, and return the exported rows with their types."""
+    refresh = Refresh(spark, Exports(data_dir), output_dir or new_folder(spark, "refresh"), rules)
+    refresh.run()
     return with_network(refresh.stored_mart())
 
 
+def warehouse_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    requests: Mapping[str, Request] = STANDING_REQUESTS,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Load the exports by day, answer each request as the file `<name>.csv`, and return all answers unrounded."""
+    warehouse = Warehouse(spark, output_dir or new_folder(spark, "warehouse"), rules)
+    warehouse.load(Exports(data_dir))
+
+    def report(name: str) -> DataFrame:
+        rows = warehouse.report(requests[name], f"{warehouse.folder}/{name}.csv")
+        return rows.select(F.lit(name).alias("request"), "*")
+
+    return stack(in_parallel(spark, requests, report).values())
+
+
 def date_partitioned_feeds(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, reload: Collection[date] | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reload: Collection[date | None] | None = None
 ) -> DataFrame:
     """Store each feed by its own day and describe the stored days. With `reload`, replace only those days."""
     folder = output_dir or new_folder(spark, "daily-feeds")

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from leadledger.concurrency import in_parallel
 from leadledger.functions.times import day_of
-from leadledger.ingest.lines import accepted_rows, rejected_rows, unreadable_times
+from leadledger.ingest.lines import QUARANTINE_TABLE, sort_out, unreadable_times
 from leadledger.operators.joins import spine_join, stack
-from leadledger.sources.formats import declared_header
-from leadledger.sources.schemas import ALL_FEEDS, EVENT_FEEDS
-from leadledger.sources.tables import store_table
-
-QUARANTINE_TABLE = "rejected_lines"
+from leadledger.sources.export_files import read_export_files
+from leadledger.sources.files import exists
+from leadledger.sources.formats import FORMATS, declared_header
+from leadledger.sources.schemas import ALL_FEEDS, EVENT_FEEDS, RATE_CARDS
+from leadledger.sources.tables import read_table, read_tables, table_path
 
 
 class ExportError(ValueError):
@@ -47,22 +47,46 @@ def require_readable_times(lines: DataFrame, null_words: Collection[str] = ()) -
     _refuse(unreadable_times(lines, null_words).orderBy("feed", "seq").first(), "unreadable time")
 
 
-def load_raw_layer(
-    lines: DataFrame, raw_dir: str, strict: bool = False, null_words: Collection[str] = ()
-) -> dict[str, DataFrame]:
-    """Store the seven raw tables and the quarantine in place of the previous ones, and return them by name.
+def archived_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the five feeds from the table `feed_lines`, and those of the two cards from `card_lines`."""
+    feeds, cards = read_tables(spark, folder, "feed_lines", "card_lines")
+    return feeds.where(F.col("feed").isin(*EVENT_FEEDS)).unionByName(cards.where(F.col("feed").isin(*RATE_CARDS)))
 
-    With `strict`, an unreadable time raises `ExportError` instead of being set aside.
-    """
-    if strict:
-        require_readable_times(lines, null_words)
 
-    def load(name: str) -> DataFrame:
-        if name == QUARANTINE_TABLE:
-            return store_table(rejected_rows(lines, null_words=null_words), raw_dir, name)
-        return store_table(accepted_rows(lines, name, null_words=null_words), raw_dir, name)
+@dataclass(frozen=True)
+class Exports:
+    """The exports in a folder: text files, or their lines as they were archived in `feed_lines` and `card_lines`.
+
+    An archived line keeps its own `seq`, file name and line number, and exchange rates are taken from the table
+    `fx_rates` beside the archive. Text files are numbered as they are read, and their headers are checked.
+
+    Attributes:
+        prefixes: How the file names of a feed start, where that is not the feed's own name.
+        strict: Fail on an unreadable time instead of setting the line aside.
+        optional: Feeds that count as empty if they have no file, as the exchange rates always do.
+        null_words: Texts such as `NA` that stand for a missing value.
+    """
 
-    return in_parallel(lines.sparkSession, [QUARANTINE_TABLE, *ALL_FEEDS], load)
+    folder: str
+    prefixes: Mapping[str, str] = field(default_factory=dict)
+    strict: bool = False
+    optional: Collection[str] = ()
+    null_words: Collection[str] = ()
+
+    def typed_tables(self, spark: SparkSession, scratch: str) -> dict[str, DataFrame]:
+        """The eight sources and the quarantine by name. They can be read for as long as `scratch` exists."""
+        if exists(spark, table_path(self.folder, "feed_lines")):
+            lines = archived_lines(spark, self.folder)
+        else:
+            lines = read_export_files(spark, self.folder, scratch, self.prefixes)
+            require_files(lines, [feed for feed in ALL_FEEDS if feed not in self.optional])
+        if self.strict:
+            require_readable_times(lines, self.null_words)
+
+        has_rates = exists(spark, table_path(self.folder, "fx_rates"))
+        ready = {"fx_rates": read_table(spark, self.folder, "fx_rates")} if has_rates else {}
+        unparsed = [feed for feed in FORMATS if feed not in ready]
+        return sort_out(lines, unparsed, scratch, null_words=self.null_words) | ready
 
 
 def load_report(lines: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,20 +5,18 @@ Each layer is stored in a folder of its name and is made only from the stored la
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadledger.ingest.raw_layer import load_raw_layer, require_files
+from leadledger.ingest.raw_layer import Exports
 from leadledger.plans.dashboard import export_mart
 from leadledger.plans.mart import MART_TABLE, mart_from_staging
 from leadledger.plans.staging import build_staging_layer, read_staging_layer
 from leadledger.rules import DEFAULT_RULES, Rules
-from leadledger.sources.export_files import read_export_files
-from leadledger.sources.schemas import ALL_FEEDS
-from leadledger.sources.tables import Sources, read_table, store_table
-from leadledger.sources.workspace import read_marker, scratch_folder, write_marker
+from leadledger.sources.files import read_marker, write_marker
+from leadledger.sources.tables import Sources, read_table, store_table, store_tables
+from leadledger.sources.workspace import scratch_folder
 
 LAYERS = ("raw", "staging", "mart", "export")
 
@@ -27,25 +25,21 @@ class LayerError(ValueError):
     """A refresh was asked to start from a layer whose input is not there."""
 
 
+def load_raw_layer(spark: SparkSession, exports: Exports, raw_dir: str) -> dict[str, DataFrame]:
+    """Store the raw tables and the quarantine in place of the previous ones, and return them by name."""
+    with scratch_folder(spark, "lines") as scratch:
+        return store_tables(spark, exports.typed_tables(spark, scratch), raw_dir)
+
+
 @dataclass(frozen=True)
 class Refresh:
-    """Rebuilds everything under `output_dir` from the export files under `source_dir`.
-
-    Attributes:
-        prefixes: How the file names of a feed start, where that is not the feed's own name.
-        strict: Fail on an unreadable time instead of setting the line aside.
-        optional: Feeds that count as empty if they have no file. For any other feed that is an error.
-        null_words: Texts such as `NA` that stand for a missing value.
-    """
+    """Rebuilds everything under `output_dir` from the exports. With `daily_fx`, SMS are converted at daily rates."""
 
     spark: SparkSession
-    source_dir: str
+    exports: Exports
     output_dir: str
     rules: Rules = DEFAULT_RULES
-    prefixes: Mapping[str, str] = field(default_factory=dict)
-    strict: bool = False
-    optional: Collection[str] = ()
-    null_words: Collection[str] = ()
+    daily_fx: bool = False
 
     def run(self, start_at: str = LAYERS[0], stop_after: str = LAYERS[-1]) -> None:
         """Build the layers from `start_at` to `stop_after`. The layer before `start_at` must be complete."""
@@ -78,13 +72,11 @@ class Refresh:
         write_marker(self.spark, self.folder("_progress"), " ".join(complete))
 
     def _build_raw(self) -> None:
-        with scratch_folder(self.spark, "lines") as scratch:
-            lines = read_export_files(self.spark, self.source_dir, scratch, self.prefixes)
-            require_files(lines, [feed for feed in ALL_FEEDS if feed not in self.optional])
-            load_raw_layer(lines, self.folder("raw"), self.strict, self.null_words)
+        load_raw_layer(self.spark, self.exports, self.folder("raw"))
 
     def _build_staging(self) -> None:
-        build_staging_layer(Sources.read(self.spark, self.folder("raw")), self.folder("staging"), self.rules)
+        sources = Sources.read(self.spark, self.folder("raw"), daily_fx=self.daily_fx)
+        build_staging_layer(sources, self.folder("staging"), self.rules)
 
     def _build_mart(self) -> None:
         staging = read_staging_layer(self.spark, self.folder("staging"))

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadledger.sources.workspace import new_folder, write_small_file
+from leadledger.sources.files import write_small_file
+from leadledger.sources.workspace import new_folder
 
 Batches = Iterator[pa.RecordBatch]
 

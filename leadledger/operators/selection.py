@@ -1,35 +1,47 @@
-"""Narrowing large tables to the keys that a delivery names, without shuffling them."""
+"""Reading from a large stored table only what concerns a few keys.
+
+The table has a `position` column, a number derived from its keys, and every file is sorted by it. The wanted positions
+are covered by a few ranges, which Parquet's statistics turn into skipped row groups and pages.
+"""
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The filter has at most this many rows of 64 bits. It lets 7% of other keys through once it holds ten million.
-FILTER_WORDS = 2**21
+from leadledger.functions.predicates import any_of
+from leadledger.functions.times import day_of
+from leadledger.operators.skew import lookup_join
 
+POSITION = "position"
+# Fewer ranges read more, but the rows are the same: the ranges always cover all wanted positions.
+RANGES = 64
+_CELL_BITS = 14
+_KEY_BITS_PER_DAY = 40
 
-class KeyFilter:
-    """A Bloom filter with one hash function over the non-null values of a column.
 
-    Its size is bounded however many keys there are, so it can always be broadcast. In exchange it also passes some
-    other keys. It passes the same ones in every table, which is all that recomputing "the affected keys" needs.
-    """
+def by_day_then_key(time: str, *keys: str) -> Column:
+    """A position that keeps each day's rows together, and within the day those of each key."""
+    key_bits = F.shiftrightunsigned(F.xxhash64(*keys), 64 - _KEY_BITS_PER_DAY)
+    return F.shiftleft(F.unix_date(day_of(time)).cast("long"), _KEY_BITS_PER_DAY) + key_bits
 
-    def __init__(self, rows: DataFrame, key: str, words: int = FILTER_WORDS) -> None:
-        self._words = words
-        mask = F.call_function("shiftleft", F.lit(1).cast("long"), self._bit(key))
-        keyed = rows.where(F.col(key).isNotNull())
-        self._bits = keyed.groupBy(self._word(key).alias("_word")).agg(F.bit_or(mask).alias("_bits"))
 
-    def _word(self, key: str) -> Column:
-        return F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(self._words))
+def covering_ranges(wanted: DataFrame) -> list[tuple[int, int]]:
+    """At most `RANGES` ranges, ends included, that hold all positions and leave out the widest gaps between them."""
+    bounds = F.min(POSITION), F.max(POSITION)
+    lowest, highest = wanted.agg(*bounds).first()
+    if lowest is None:
+        return []
+    cell = F.shiftright(POSITION, max(0, (highest - lowest).bit_length() - _CELL_BITS))
+    cells = sorted(row[1:] for row in wanted.groupBy(cell).agg(*bounds).collect())
+    widest_first = sorted(range(1, len(cells)), key=lambda after: cells[after - 1][1] - cells[after][0])
+    cuts = [0, *sorted(widest_first[: RANGES - 1]), len(cells)]
+    return [(cells[first][0], cells[end - 1][1]) for first, end in pairwise(cuts)]
 
-    @staticmethod
-    def _bit(key: str) -> Column:
-        return F.xxhash64(key).bitwiseAND(63).cast("int")
 
-    def narrow(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose `key`, which must have the type of the filter's own, passes."""
-        passes = (self._word(key) == F.col("_word")) & (F.getbit("_bits", self._bit(key)) == 1)
-        return rows.where(F.col(key).isNotNull()).join(F.broadcast(self._bits), passes, "left_semi")
+def at_positions(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The stored rows whose position occurs in `wanted`, which is read several times."""
+    within = stored.where(any_of([F.col(POSITION).between(*bounds) for bounds in covering_ranges(wanted)]))
+    return lookup_join(within, wanted.distinct(), POSITION, "left_semi", spread_by=stored.columns)

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from leadledger.functions.metrics import KEYS
 from leadledger.functions.numbers import money_total, percent, uah_to_usd
 from leadledger.functions.predicates import SMS, has_own_country_labels
-from leadledger.operators.periods import effective_lookup
 from leadledger.plans.attribution import attribute, book, count_events, is_paid, last_touch, retention_sales
 from leadledger.plans.postings import message_postings, retention_postings
-from leadledger.plans.pricing import sms_card
+from leadledger.plans.pricing import sms_card, with_quote
 from leadledger.rules import DEFAULT_RULES, Rules
 
 LOOKBACK_DAYS = (1, 7, 30, 90)
@@ -27,17 +26,14 @@ def sms_cost_at_daily_rates(
 
     Sends from before the first exchange rate add nothing to `cost_sms` and are counted as unconverted.
     """
-    quotes = fx_rates.where(F.col("uah_per_usd") > 0).select(
-        F.col("rate_date").alias("dt_from"), F.lit(None).cast("date").alias("dt_to"), "seq", "uah_per_usd"
-    )
     sends = message_postings(messages.where(F.col("action") == SMS), touches, sms_card(sms_rates), rules)
-    converted = F.col("sms_uah").cast("double") / F.col("quote.uah_per_usd").cast("double")
+    converted = F.col("sms_uah").cast("double") / F.col("uah_per_usd")
     return (
-        effective_lookup(sends, quotes, "day", by=[], into="quote")
+        with_quote(sends, fx_rates)
         .groupBy(*KEYS)
         .agg(
             count_events().alias("sends"),
-            count_events(F.col("quote").isNull()).alias("unconverted_sends"),
+            count_events(F.col("uah_per_usd").isNull()).alias("unconverted_sends"),
             money_total("sms_uah").alias("cost_uah"),
             money_total(converted).alias("cost_sms"),
         )

@@ -72,11 +72,11 @@ def count_events(condition: Column | None = None) -> Column:
     return or_zero(F.sum("events" if condition is None else F.when(condition, F.col("events"))))
 
 
-def retention_sales(conversions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def retention_sales(conversions: DataFrame, rules: Rules = DEFAULT_RULES, *columns: str) -> DataFrame:
     """The valid sales of the retention channels as customer events, with their `country` and `revenue`."""
-    return conversions.where(is_valid_sale(rules) & in_retention_channel(rules)).select(
-        F.col("sub_id_7").alias("crm_id"), "created_at", F.lit(SALE).alias("action"), _one(), "country", "revenue"
-    )
+    sales = conversions.where(is_valid_sale(rules) & in_retention_channel(rules))
+    customer, action = F.col("sub_id_7").alias("crm_id"), F.lit(SALE).alias("action")
+    return sales.select(customer, "created_at", action, _one(), "country", "revenue", *columns)
 
 
 def billable_sends(messages: DataFrame, *columns: str) -> DataFrame:
@@ -86,6 +86,11 @@ def billable_sends(messages: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def customer_events(conversions: DataFrame, messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """All that is credited or charged through its customer: repeat sales, emails and SMS."""
+    return stack([retention_sales(conversions, rules), billable_sends(messages)])
+
+
 def _look_back(events: DataFrame, touches: DataFrame, time: str, busy: BusyKeys | None, **more: Running) -> DataFrame:
     additive = [name for name in events.columns if name in ADDITIVE_COLUMNS]
     return asof_join(events, touches, "crm_id", time, busy, additive, last_touch=last_touch(), owner=owner(), **more)

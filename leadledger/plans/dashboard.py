@@ -13,7 +13,7 @@ from leadledger.operators.levels import aggregate_levels
 from leadledger.plans.mart import MART_TABLE, on_lead_spine, with_metrics
 from leadledger.plans.postings import POSTED_MEASURES, as_reported
 from leadledger.rules import DEFAULT_RULES, Rules
-from leadledger.sources.spreadsheet import read_spreadsheet, write_spreadsheet
+from leadledger.sources.spreadsheet import write_spreadsheet
 
 PAGES = {
     "leads": ("registrations", "all_leads", "unique_pct", "cost_cpa"),
@@ -39,9 +39,8 @@ def with_network(mart: DataFrame) -> DataFrame:
 
 def export_mart(stored_mart: DataFrame, export_dir: str) -> DataFrame:
     """Write the mart with its network to `<export_dir>/partner_mart.csv`, and return the written fields as text."""
-    rows = with_network(stored_mart)
-    write_spreadsheet(rows, export_dir, MART_TABLE, order_by=KEYS)
-    return read_spreadsheet(rows.sparkSession, export_dir, MART_TABLE, rows.columns).fillna("", ["network_id", *KEYS])
+    rows, path = with_network(stored_mart), f"{export_dir.rstrip('/')}/{MART_TABLE}.csv"
+    return write_spreadsheet(rows, path, order_by=KEYS).fillna("", ["network_id", *KEYS])
 
 
 def filter_mart(

@@ -6,24 +6,20 @@ Money of a key without leads is left out; `leadledger.audits.reconciliation.mone
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.metrics import COUNTS, KEYS, MART_MEASURES, derived_metrics
 from leadledger.functions.numbers import round_metric
-from leadledger.functions.times import in_period, month_of
+from leadledger.functions.times import month_of
 from leadledger.operators.joins import spine_join
 from leadledger.operators.skew import find_busy_keys
 from leadledger.plans.attribution import customer_keys
 from leadledger.plans.cleaning import cleaned
-from leadledger.plans.postings import all_postings, as_reported, customer_postings, own_postings, zero_filled
-from leadledger.plans.pricing import price_card
+from leadledger.plans.postings import all_postings, as_reported, zero_filled
 from leadledger.plans.staging import add_up_all, exact_measures
 from leadledger.rules import DEFAULT_RULES, Rules
-from leadledger.sources.schemas import EVENT_FEEDS
 from leadledger.sources.tables import Sources
 
 MART_TABLE = "partner_mart"
@@ -65,20 +61,13 @@ def mart_from_staging(tables: Mapping[str, DataFrame]) -> DataFrame:
     return rounded(join_staging(tables))
 
 
-def mart_for_period(sources: Sources, start: date, end: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The mart from `start` up to, but not including, `end`.
+def mart_for_period(period: Sources, history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The unrounded mart of feeds that were each cut to a period by their own date.
 
-    Leads, sales and costs happen on different days, so each feed is filtered on its own date. Last touches and
-    owners are still sought in the whole history. A key with money but no lead in the period is absent.
+    Last touches and owners are still sought in `history`, the touches of all time. A key with money but no lead in the
+    period is absent.
     """
-    within = {
-        feed: getattr(sources, feed).where(in_period(F.col(roles.time), start, end))
-        for feed, roles in EVENT_FEEDS.items()
-    }
-    period = replace(sources, **within)
-    card = price_card(sources.email_rates, sources.sms_rates)
-    credited = customer_postings(period.conversions, period.messages, sources.touches, card, rules)
-    return rounded(unrounded_mart(add_up_all([*own_postings(period, rules), credited]), rules))
+    return unrounded_mart(add_up_all(all_postings(period, rules, history=history)), rules)
 
 
 def mart_by_month(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:

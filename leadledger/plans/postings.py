@@ -26,23 +26,29 @@ from leadledger.functions.predicates import (
     is_valid_sale,
 )
 from leadledger.functions.times import day_of
-from leadledger.operators.joins import stack
 from leadledger.operators.skew import BusyKeys
-from leadledger.plans.attribution import attribute, attribute_sends, billable_sends, credited, retention_sales
-from leadledger.plans.pricing import price_card, with_rate
+from leadledger.plans.attribution import (
+    attribute,
+    attribute_sends,
+    billable_sends,
+    credited,
+    customer_events,
+    retention_sales,
+)
+from leadledger.plans.pricing import price_card, with_quote, with_rate
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.sources.tables import Sources
 
 POSTED_MEASURES = tuple("sms_uah" if name == "cost_sms" else name for name in BASE_MEASURES)
-# The measures that depend on a customer's touches, and so can change when a touch arrives late.
-CREDITED_MEASURES = ("retention_revenue", "cost_email", "sms_uah")
 
 
 def _post(rows: DataFrame, time: str, partner: str, **measures: Column) -> DataFrame:
+    """A posting keeps its row's `seq`, if the feed has one, which tells when it arrived."""
     return rows.where(F.col(partner).isNotNull() & F.col("country").isNotNull()).select(
         day_of(time).alias("day"),
         F.col(partner).alias("partner_id"),
         "country",
+        *{"seq"}.intersection(rows.columns),
         *(value.alias(name) for name, value in measures.items()),
     )
 
@@ -95,6 +101,11 @@ def _with_cost(events: DataFrame, card: DataFrame) -> DataFrame:
     return with_rate(events, card).withColumns(costs)
 
 
+def credited_postings(attributed: DataFrame, card: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The postings of customer events that have their `last_touch` and `owner`."""
+    return _with_cost(_with_income(credited(attributed, rules)), card)
+
+
 def retention_postings(conversions: DataFrame, touches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Credited repeat sales."""
     return _with_income(credited(attribute(retention_sales(conversions, rules), touches), rules))
@@ -116,14 +127,24 @@ def customer_postings(
     busy: BusyKeys | None = None,
 ) -> DataFrame:
     """`retention_postings` and `message_postings` together, for the price of one shuffle of the touches."""
-    events = stack([retention_sales(conversions, rules), billable_sends(messages)])
-    return _with_cost(_with_income(credited(attribute(events, touches, busy), rules)), card)
+    return credited_postings(attribute(customer_events(conversions, messages, rules), touches, busy), card, rules)
+
+
+def _at_daily_rates(postings: DataFrame, fx_rates: DataFrame, rules: Rules) -> DataFrame:
+    """Restate each SMS price as the amount that costs, at the fixed exchange rate, what it did at its day's rate."""
+    price, exact = F.col("sms_uah"), "decimal(38,18)"
+    restated = price.cast("double") * float(rules.uah_per_usd) / F.col("uah_per_usd")
+    return with_quote(postings, fx_rates).withColumn("sms_uah", F.coalesce(restated.cast(exact), price.cast(exact)))
 
 
-def all_postings(sources: Sources, rules: Rules = DEFAULT_RULES, busy: BusyKeys | None = None) -> list[DataFrame]:
-    """The postings of all feeds, kind by kind."""
-    card = price_card(sources.email_rates, sources.sms_rates)
-    attributed = customer_postings(sources.conversions, sources.messages, sources.touches, card, rules, busy)
+def all_postings(
+    sources: Sources, rules: Rules = DEFAULT_RULES, busy: BusyKeys | None = None, history: DataFrame | None = None
+) -> list[DataFrame]:
+    """The postings of all feeds, kind by kind. `history` holds the touches that decide credit, if not those given."""
+    card, touches = price_card(sources.email_rates, sources.sms_rates), sources.touches if history is None else history
+    attributed = customer_postings(sources.conversions, sources.messages, touches, card, rules, busy)
+    if sources.fx_rates is not None:
+        attributed = _at_daily_rates(attributed, sources.fx_rates, rules)
     return [*own_postings(sources, rules), attributed]
 
 

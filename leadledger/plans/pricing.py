@@ -50,6 +50,15 @@ def with_rate(sends: DataFrame, card: DataFrame, day: str = "day") -> DataFrame:
     return effective_lookup(with_card_keys(sends), card, day, CARD_KEYS, into="rate").drop("card_country")
 
 
+def with_quote(sends: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """Add `uah_per_usd`: the latest positive exchange rate on or before the row's `day`, or null if there is none."""
+    quotes = fx_rates.where(F.col("uah_per_usd") > 0).select(
+        F.col("rate_date").alias("dt_from"), F.lit(None).cast("date").alias("dt_to"), "seq", "uah_per_usd"
+    )
+    quoted = effective_lookup(sends, quotes, "day", by=[], into="quote")
+    return quoted.withColumn("uah_per_usd", F.col("quote.uah_per_usd").cast("double")).drop("quote")
+
+
 def in_usd(price: Column, rules: Rules) -> Column:
     """A price, or a sum of prices, of the row's `action` as a double in USD."""
     return F.when(F.col("action") == SMS, uah_to_usd(price, rules)).otherwise(price.cast("double"))

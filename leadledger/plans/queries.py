@@ -20,86 +20,114 @@ from leadledger.sources.tables import Sources, read_table, read_tables, store_ta
 from leadledger.sources.workspace import new_folder
 
 
-def staging_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_leads(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Registrations, and registrations plus logins, per partner and country."""
-    return staging.staged(postings.lead_postings(read_table(spark, data_dir, "touches")))
+    return staging.staged(postings.lead_postings(read_table(spark, data_dir, "touches"), rules), rules)
 
 
-def staging_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_sales(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Number and revenue of the affiliate channel's sales per partner and country, without noise campaigns."""
-    return staging.staged(postings.sale_postings(read_table(spark, data_dir, "conversions")))
+    return staging.staged(postings.sale_postings(read_table(spark, data_dir, "conversions"), rules), rules)
 
 
-def staging_retention_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_retention_revenue(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Revenue of the repeat sales that follow a paid touch, per owner and country of the sale."""
-    return staging.staged(postings.retention_postings(*read_tables(spark, data_dir, "conversions", "touches")))
+    tables = read_tables(spark, data_dir, "conversions", "touches")
+    return staging.staged(postings.retention_postings(*tables, rules=rules), rules)
 
 
-def staging_acquisition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_acquisition_cost(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Approved charges per partner and country."""
-    return staging.staged(postings.charge_postings(read_table(spark, data_dir, "payouts")))
+    return staging.staged(postings.charge_postings(read_table(spark, data_dir, "payouts"), rules), rules)
 
 
-def staging_email_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_email_cost(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Cost of the emails that follow a paid touch, per owner and the owner's country."""
     messages, touches, rates = read_tables(spark, data_dir, "messages", "touches", "email_rates")
     emails = messages.where(F.col("action") == EMAIL)
-    return staging.staged(postings.message_postings(emails, touches, pricing.email_card(rates))).drop("cost_sms")
+    charged = postings.message_postings(emails, touches, pricing.email_card(rates), rules)
+    return staging.staged(charged, rules).drop("cost_sms")
 
 
-def staging_sms_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_sms_cost(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Cost in USD of the SMS that follow a paid touch, per owner and the owner's country."""
     messages, touches, rates = read_tables(spark, data_dir, "messages", "touches", "sms_rates")
     texts = messages.where(F.col("action") == SMS)
-    return staging.staged(postings.message_postings(texts, touches, pricing.sms_card(rates))).drop("cost_email")
+    charged = postings.message_postings(texts, touches, pricing.sms_card(rates), rules)
+    return staging.staged(charged, rules).drop("cost_email")
 
 
-def staging_ad_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_ad_revenue(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Income from ad impressions per known partner and country."""
-    return staging.staged(postings.ad_postings(read_table(spark, data_dir, "ad_events")))
+    return staging.staged(postings.ad_postings(read_table(spark, data_dir, "ad_events"), rules), rules)
 
 
-def staging_layer_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def staging_layer_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Store the seven staging tables and return them side by side, with null where a table lacks the key."""
-    stored = staging.build_staging_layer(Sources.read(spark, data_dir), output_dir or new_folder(spark, "staging"))
+    folder = output_dir or new_folder(spark, "staging")
+    stored = staging.build_staging_layer(Sources.read(spark, data_dir), folder, rules)
     return staging.side_by_side(stored.values())
 
 
-def daily_partner_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_partner_facts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Store the nine additive measures per day, partner and country, partitioned by day, to sum over any period."""
     folder = output_dir or new_folder(spark, "facts")
-    facts = postings.as_reported(staging.exact_daily_measures(Sources.read(spark, data_dir)))
+    facts = postings.as_reported(staging.exact_daily_measures(Sources.read(spark, data_dir), rules), rules)
     store_by_day(facts, folder, staging.DAILY_TABLE, sorted_by=KEYS)
     return read_days(spark, folder, staging.DAILY_TABLE, facts.schema)
 
 
-def partner_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store and return the mart: leads, sales, revenue, cost, profit and return on spend per partner and country."""
-    rows = mart.mart_from_sources(Sources.read(spark, data_dir))
+def partner_mart(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    daily_fx: bool = False,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Store and return the mart: leads, sales, revenue, cost, profit and return on spend per partner and country.
+
+    With `daily_fx`, SMS are converted at each day's rate from `fx_rates`, and at the fixed one only if there is none.
+    """
+    rows = mart.mart_from_sources(Sources.read(spark, data_dir, daily_fx=daily_fx), rules)
     return store_table(rows, output_dir or new_folder(spark, "mart"), mart.MART_TABLE)
 
 
-def export_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    daily_fx: bool = False,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
     """Write the mart as CSV for spreadsheets with a decimal comma, and return the fields as they were written."""
     folder = output_dir or new_folder(spark, "export")
-    return dashboard.export_mart(partner_mart(spark, data_dir, folder), folder)
+    return dashboard.export_mart(partner_mart(spark, data_dir, folder, daily_fx, rules), folder)
 
 
 def date_window_mart(
-    spark: SparkSession, data_dir: str, start: date = date(2025, 4, 1), end: date = date(2025, 7, 1)
+    spark: SparkSession,
+    data_dir: str,
+    start: date = date(2025, 4, 1),
+    end: date = date(2025, 7, 1),
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The mart from `start` up to, but not including, `end`, with each feed filtered on its own date."""
-    return mart.mart_for_period(Sources.read(spark, data_dir), start, end)
+    period = Sources.read(spark, data_dir, (start, end))
+    return mart.rounded(mart.mart_for_period(period, read_table(spark, data_dir, "touches"), rules))
 
 
-def monthly_partner_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_partner_mart(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The mart's measures and metrics per calendar month, with each feed booked on its own date."""
-    return mart.mart_by_month(Sources.read(spark, data_dir))
+    return mart.mart_by_month(Sources.read(spark, data_dir), rules)
 
 
-def deduplicated_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicated_mart(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The mart without repeated rows and without superseded versions of conversions and charges."""
-    return mart.mart_without_repeats(Sources.read(spark, data_dir))
+    return mart.mart_without_repeats(Sources.read(spark, data_dir), rules)
 
 
 def mart_slice(
@@ -108,19 +136,21 @@ def mart_slice(
     countries: Collection[str] | None = ("mx", "co", "ph"),
     networks: Collection[str] | None = ("7", "23", "212"),
     partners: Collection[str] | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The mart's rows for some countries, networks and partners. `None` stands for all."""
-    return dashboard.filter_mart(mart.mart_from_sources(Sources.read(spark, data_dir)), countries, networks, partners)
+    rows = mart.mart_from_sources(Sources.read(spark, data_dir), rules)
+    return dashboard.filter_mart(rows, countries, networks, partners)
 
 
-def metric_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_pages(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The mart in long form, with each measure assigned to one of the dashboard's four pages."""
-    return dashboard.all_pages(mart.mart_from_sources(Sources.read(spark, data_dir)))
+    return dashboard.all_pages(mart.mart_from_sources(Sources.read(spark, data_dir), rules))
 
 
-def network_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_rollup(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The mart totalled per partner, per network and country, per network, per country and overall."""
-    return dashboard.roll_up(staging.exact_measures(Sources.read(spark, data_dir)))
+    return dashboard.roll_up(staging.exact_measures(Sources.read(spark, data_dir), rules), rules)
 
 
 def customer_owners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,26 +158,26 @@ def customer_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.owners(read_table(spark, data_dir, "touches"))
 
 
-def customer_paid_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_paid_periods(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The dates between which a message to each customer is charged to its owner."""
-    return attribution.paid_periods(read_table(spark, data_dir, "touches"))
+    return attribution.paid_periods(read_table(spark, data_dir, "touches"), rules)
 
 
-def asof_last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
+def asof_last_touch(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every conversion with its customer's last touch at that time and its customer's owner."""
-    return attribution.conversion_attribution(*read_tables(spark, data_dir, "conversions", "touches"))
+    return attribution.conversion_attribution(*read_tables(spark, data_dir, "conversions", "touches"), rules=rules)
 
 
-def rate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_lookup(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every email and SMS with the rate card row in force and its cost in USD."""
     card = pricing.read_price_card(spark, data_dir)
-    return pricing.priced_messages(*read_tables(spark, data_dir, "messages", "touches"), card)
+    return pricing.priced_messages(*read_tables(spark, data_dir, "messages", "touches"), card, rules=rules)
 
 
-def historical_fx(spark: SparkSession, data_dir: str) -> DataFrame:
+def historical_fx(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """SMS cost per partner and country at each day's exchange rate, next to the cost at the fixed rate."""
     tables = read_tables(spark, data_dir, "messages", "touches", "sms_rates", "fx_rates")
-    return alternatives.sms_cost_at_daily_rates(*tables)
+    return alternatives.sms_cost_at_daily_rates(*tables, rules=rules)
 
 
 def country_allowlist(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -156,55 +186,56 @@ def country_allowlist(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT
     return allowed.select("seq", "conversion_id", "country", "ts", "campaign_group", "revenue")
 
 
-def eligible_last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
+def eligible_last_touch(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Retention revenue per partner and country if only touches from advertising sources counted as last touch."""
-    return alternatives.retention_by_advertising_touch(*read_tables(spark, data_dir, "conversions", "touches"))
+    tables = read_tables(spark, data_dir, "conversions", "touches")
+    return alternatives.retention_by_advertising_touch(*tables, rules=rules)
 
 
-def lookback_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookback_sensitivity(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Retention revenue per partner and country if the last touch expired after 1, 7, 30 or 90 days."""
-    return alternatives.retention_by_lookback(*read_tables(spark, data_dir, "conversions", "touches"))
+    return alternatives.retention_by_lookback(*read_tables(spark, data_dir, "conversions", "touches"), rules=rules)
 
 
-def direct_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+def direct_leads(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Direct profile: leads per partner and country, those without partner or country included."""
-    return direct.leads(read_table(spark, data_dir, "touches"))
+    return direct.leads(read_table(spark, data_dir, "touches"), rules)
 
 
-def direct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def direct_sales(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Direct profile: the affiliate channel's sales, noise campaigns included."""
-    return direct.sales(read_table(spark, data_dir, "conversions"))
+    return direct.sales(read_table(spark, data_dir, "conversions"), rules)
 
 
-def direct_retention_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def direct_retention_revenue(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Direct profile: repeat sales, each counted once for every touch of its customer."""
     conversions, touches = read_tables(spark, data_dir, "conversions", "touches")
-    return direct.retention_revenue(conversions, direct.TouchCounts(touches))
+    return direct.retention_revenue(conversions, direct.TouchCounts(touches, rules), rules)
 
 
-def direct_acquisition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def direct_acquisition_cost(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Direct profile: approved charges, those without partner or country included."""
-    return direct.acquisition_cost(read_table(spark, data_dir, "payouts"))
+    return direct.acquisition_cost(read_table(spark, data_dir, "payouts"), rules)
 
 
-def direct_email_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def direct_email_cost(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Direct profile: emails, each charged once for every touch and every rate period that covers it."""
     messages, touches, rates = read_tables(spark, data_dir, "messages", "touches", "email_rates")
-    return direct.email_cost(messages, direct.TouchCounts(touches), rates)
+    return direct.email_cost(messages, direct.TouchCounts(touches, rules), rates)
 
 
-def direct_sms_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def direct_sms_cost(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Direct profile: SMS, each charged once for every touch and every covering period of that touch's country."""
     messages, touches, rates = read_tables(spark, data_dir, "messages", "touches", "sms_rates")
-    return direct.sms_cost(messages, direct.TouchCounts(touches), rates)
+    return direct.sms_cost(messages, direct.TouchCounts(touches, rules), rates, rules)
 
 
-def direct_ad_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def direct_ad_revenue(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Direct profile: income from ad impressions, that without a country included."""
-    return direct.ad_revenue(read_table(spark, data_dir, "ad_events"))
+    return direct.ad_revenue(read_table(spark, data_dir, "ad_events"), rules)
 
 
-def direct_partner_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def direct_partner_mart(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Direct profile: register its eight SQL views and return the unrounded mart, ordered by partner and country."""
-    direct.register_views(Sources.read(spark, data_dir))
+    direct.register_views(Sources.read(spark, data_dir), rules)
     return spark.table(direct.MART_VIEW).orderBy(*KEYS)

@@ -4,27 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadledger.incremental.payouts import charge_periods, charge_versions
 from leadledger.plans.mart import mart_from_sources
 from leadledger.plans.pricing import read_price_card
 from leadledger.plans.staging import exact_daily_measures
-from leadledger.reports import customers, marketing, partners
+from leadledger.reports import customers, marketing, partners, settlement
+from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.sources.tables import Sources, read_table, read_tables
 from leadledger.sources.workspace import materialize
 
 
-def top_partners_by_country(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def top_partners_by_country(
+    spark: SparkSession, data_dir: str, places: int = 10, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each country's ten most profitable and ten most loss-making partners."""
-    return partners.best_and_worst(materialize(mart_from_sources(Sources.read(spark, data_dir)), "mart"), places)
+    return partners.best_and_worst(materialize(mart_from_sources(Sources.read(spark, data_dir), rules), "mart"), places)
 
 
-def rolling_partner_romi(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+def rolling_partner_romi(spark: SparkSession, data_dir: str, days: int = 28, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Earnings per lead and return on spend over the trailing four weeks, per partner, country and day."""
-    return partners.trailing_returns(exact_daily_measures(Sources.read(spark, data_dir)), days)
+    return partners.trailing_returns(exact_daily_measures(Sources.read(spark, data_dir), rules), days, rules)
 
 
-def partner_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+def partner_payback(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """When each partner's income in a country had covered its cost for good, and how deep the loss ran."""
-    return partners.payback(exact_daily_measures(Sources.read(spark, data_dir)))
+    return partners.payback(exact_daily_measures(Sources.read(spark, data_dir), rules), rules)
+
+
+def partner_settlement(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each partner's monthly statement: charges approved and taken back, the amount to pay and any debt carried."""
+    periods = charge_periods(charge_versions(read_table(spark, data_dir, "payouts")))
+    return settlement.monthly_statements(periods, rules)
 
 
 def lead_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,17 +42,18 @@ def lead_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return partners.registration_spikes(read_table(spark, data_dir, "touches"))
 
 
-def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_performance(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Leads, last-touch sales and earnings per lead of every traffic source and campaign."""
-    return marketing.campaign_results(*read_tables(spark, data_dir, "touches", "conversions"))
+    return marketing.campaign_results(*read_tables(spark, data_dir, "touches", "conversions"), rules=rules)
 
 
-def scenario_response(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_response(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Delivery, answers and sales of every message flow and channel."""
-    return marketing.flow_results(*read_tables(spark, data_dir, "messages", "conversions"))
+    return marketing.flow_results(*read_tables(spark, data_dir, "messages", "conversions"), rules=rules)
 
 
-def customer_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_ledger(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """What contacting each owned customer again has earned and cost."""
     card = read_price_card(spark, data_dir)
-    return customers.retention_ledger(*read_tables(spark, data_dir, "touches", "conversions", "messages"), card)
+    tables = read_tables(spark, data_dir, "touches", "conversions", "messages")
+    return customers.retention_ledger(*tables, card, rules=rules)

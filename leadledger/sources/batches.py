@@ -3,61 +3,77 @@
 A batch is written to a folder of its own and counts only once its marker file exists. Writing a batch again after
 that does nothing, and writing it again before that replaces the half-written folder. A job that computes batch n
 only from its input and from batches up to n can therefore always be repeated. Each table has one writer at a time.
+
+Files are sorted by a position derived from the rows' keys, so a job reads only the pages that its input concerns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from leadledger.functions.numbers import or_zero
 from leadledger.operators.dedup import last_per_key
 from leadledger.operators.joins import stack
+from leadledger.operators.selection import POSITION, at_positions
+from leadledger.sources.files import list_folder, write_marker
 from leadledger.sources.schemas import LONG
-from leadledger.sources.workspace import list_folder, write_marker
+from leadledger.sources.tables import store_table
+from leadledger.sources.workspace import scratch_folder
 
-# An upsert table is written out whole this often, which bounds the number of batches that a reader merges.
+# An upsert table merges its batches of one generation when it has this many. A row is thus rewritten, and a reader
+# meets batches, only in proportion to the logarithm of their number.
 COMPACT_EVERY = 16
+# A page is the least that can be skipped.
+PAGE_ROWS = 1_000
 
 
 class BatchLog:
-    """An append-only table in `<folder>/<name>`."""
+    """An append-only table in `<folder>/<name>`. It needs a `position`, a long over its columns, to be read in part."""
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, schema: StructType) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, schema: StructType, position: Column | None = None
+    ) -> None:
         self.spark = spark
         self.path = f"{folder.rstrip('/')}/{name}"
         self.schema = schema
+        self._position = position
 
     def numbers(self) -> list[int]:
         """The complete batches, in order."""
-        return sorted(self._markers())
+        return sorted(self._generations())
 
     def append(self, number: int, rows: DataFrame) -> DataFrame:
         """Store batch `number` unless it is complete already, and return its stored rows."""
         if self._is_new(number):
-            self._commit(number, rows, "part")
+            self._commit(number, rows)
         return self.batch(number)
 
     def batch(self, number: int) -> DataFrame:
         """The rows stored as batch `number`; none if there is no such batch."""
-        return self._read([number] if number in self._markers() else []).drop("batch")
+        return self._read([number] if number in self._generations() else []).drop("batch")
+
+    def read(self, through: int | None = None, like: DataFrame | None = None) -> DataFrame:
+        """The rows of all complete batches, or of those up to and including `through`.
 
-    def read(self, through: int | None = None) -> DataFrame:
-        """The rows of all complete batches, or of those up to and including `through`."""
-        return self._read(self._needed(through)).drop("batch")
+        With `like`, a stored table that has the columns of the position, only the rows at its rows' positions are read.
+        """
+        return self._read(list(self._needed(through)), like).drop("batch")
 
-    def _markers(self) -> dict[int, str]:
+    def _generations(self) -> dict[int, int]:
         names = (name.partition(".") for name in list_folder(self.spark, f"{self.path}/_complete"))
-        return {int(number): kind for number, _, kind in names if number.isdigit()}
+        return {int(number): int(generation) for number, _, generation in names if number.isdigit()}
 
-    def _needed(self, through: int | None) -> list[int]:
-        """The batches that make up the table: those since it was last written whole."""
-        markers = {number: kind for number, kind in self._markers().items() if through is None or number <= through}
-        since = max((number for number, kind in markers.items() if kind == "whole"), default=0)
-        return sorted(number for number in markers if number >= since)
+    def _needed(self, through: int | None) -> dict[int, int]:
+        """The batches that make up the table. A batch has absorbed the earlier ones of lower generations."""
+        needed = {}
+        for number, generation in sorted(self._generations().items(), reverse=True):
+            if (through is None or number <= through) and generation >= next(reversed(needed.values()), 0):
+                needed[number] = generation
+        return needed
 
     def _is_new(self, number: int) -> bool:
         complete = self.numbers()
@@ -65,31 +81,48 @@ class BatchLog:
             raise ValueError(f"batch {number} is out of order for {self.path}, which has the batches {complete[-3:]}")
         return number not in complete
 
-    def _commit(self, number: int, rows: DataFrame, kind: str) -> None:
+    def _commit(self, number: int, rows: DataFrame, generation: int = 0) -> None:
         typed = rows.select(*self.schema.names).to(self.schema)
-        typed.write.mode("overwrite").parquet(f"{self.path}/batch={number}")
-        write_marker(self.spark, f"{self.path}/_complete/{number}.{kind}")
+        if self._position is not None:
+            typed = typed.withColumn(POSITION, self._position).sortWithinPartitions(POSITION)
+        writer = typed.write.mode("overwrite").option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.parquet(f"{self.path}/batch={number}")
+        write_marker(self.spark, f"{self.path}/_complete/{number}.{generation}")
 
-    def _read(self, numbers: Sequence[int]) -> DataFrame:
+    def _read(self, numbers: Sequence[int], like: DataFrame | None = None) -> DataFrame:
         schema = StructType([*self.schema, StructField("batch", LONG)])
         if not numbers:
             # Unlike an empty list sent from Python, this is empty to the optimiser, which drops the joins on it.
             return self.spark.range(0).select().limit(0).to(schema)
         folders = (f"{self.path}/batch={number}" for number in numbers)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        rows = self.spark.read.schema(schema.add(POSITION, LONG)).option("basePath", self.path).parquet(*folders)
+        if like is not None:
+            rows = at_positions(rows, like.select(self._position.alias(POSITION)).dropna())
+        return rows.drop(POSITION)
 
 
 class UpsertTable(BatchLog):
-    """A table with one row per key. A batch holds only the rows that changed; the latest batch wins."""
-
-    def __init__(self, spark: SparkSession, folder: str, name: str, schema: StructType, keys: Sequence[str]) -> None:
-        super().__init__(spark, folder, name, schema)
+    """A table with one row per key. A batch holds only the rows that changed; the latest batch wins.
+
+    The position must depend on the keys alone, and is their hash by default.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        schema: StructType,
+        keys: Sequence[str],
+        position: Column | None = None,
+    ) -> None:
+        super().__init__(spark, folder, name, schema, F.xxhash64(*keys) if position is None else position)
         self.keys = list(keys)
 
-    def read(self, through: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows, or those as of batch `through`. `only` selects keys before their versions are merged."""
-        numbers = self._needed(through)
-        versions = only(self._read(numbers)) if only else self._read(numbers)
+    def read(self, through: int | None = None, like: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those as of batch `through`. `like` selects keys before their versions are merged."""
+        numbers = list(self._needed(through))
+        versions = self._read(numbers, like)
         current = last_per_key(versions, self.keys, ["batch"]) if len(numbers) > 1 else versions
         return current.select(*self.schema.names)
 
@@ -97,12 +130,14 @@ class UpsertTable(BatchLog):
         """Store rows, at most one per key, in place of those with the same keys, unless batch `number` is complete."""
         if not self._is_new(number):
             return
-        earlier = self._needed(number)
-        if len(earlier) < COMPACT_EVERY:
-            self._commit(number, changed, "part")
-        else:
-            versions = self._read(earlier).unionByName(changed.select(*self.schema.names, F.lit(number).alias("batch")))
-            self._commit(number, last_per_key(versions, self.keys, ["batch"]), "whole")
+        earlier, generation = self._needed(number), 0
+        while list(earlier.values()).count(generation) >= COMPACT_EVERY:
+            generation += 1
+        if generation:
+            absorbed = self._read([batch for batch in earlier if earlier[batch] < generation])
+            versions = absorbed.unionByName(changed.select(*self.schema.names, F.lit(number).alias("batch")))
+            changed = last_per_key(versions, self.keys, ["batch"])
+        self._commit(number, changed, generation)
 
 
 class RunningTotals(UpsertTable):
@@ -110,12 +145,12 @@ class RunningTotals(UpsertTable):
 
     def add(self, number: int, changes: DataFrame) -> None:
         """Add signed amounts, any number of rows per key, to the totals as they stood before batch `number`."""
-        measures = [name for name in self.schema.names if name not in self.keys]
-        both = stack([self.read(through=number - 1), changes.withColumn("_changed", F.lit(True))])
-        totals = both.groupBy(*self.keys).agg(
-            *(or_zero(F.sum(name)).alias(name) for name in measures), F.bool_or("_changed").alias("_changed")
-        )
-        self.upsert(number, totals.where("_changed"))
+        sums = [or_zero(F.sum(name)).alias(name) for name in self.schema.names if name not in self.keys]
+        with scratch_folder(self.spark, "totals") as scratch:
+            changes = store_table(changes.groupBy(*self.keys).agg(*sums).to(self.schema), scratch, "changes")
+            both = stack([self.read(number - 1, like=changes), changes.withColumn("_changed", F.lit(True))])
+            totals = both.groupBy(*self.keys).agg(*sums, F.bool_or("_changed").alias("_changed"))
+            self.upsert(number, totals.where("_changed"))
 
 
 def require_no_unfinished(number: int, first_written: Iterable[BatchLog], last_written: BatchLog) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from leadledger.functions.times import in_period
 from leadledger.sources.tables import table_path
 
+# Spark's name for the partition of a null value.
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _laid_out(rows: DataFrame, sorted_by: Sequence[str]) -> DataFrame:
     """Gather a quiet day into one file and spread a heavy day over many tasks."""
@@ -33,9 +36,18 @@ def store_by_day(rows: DataFrame, folder: str, name: str, sorted_by: Sequence[st
     _write(_laid_out(rows, sorted_by), table_path(folder, name), "static")
 
 
-def replace_days(rows: DataFrame, folder: str, name: str, sorted_by: Sequence[str] = ()) -> None:
-    """Replace the days that occur in `rows`, and leave the files of all other days as they are."""
-    _write(_laid_out(rows, sorted_by), table_path(folder, name), "dynamic")
+def replace_days(
+    rows: DataFrame, folder: str, name: str, days: Collection[date | None], sorted_by: Sequence[str] = ()
+) -> None:
+    """Make `rows` the content of the named days, to which they must all belong. No other day's files are touched.
+
+    A named day without rows is emptied, and None names the null day.
+    """
+    path = table_path(folder, name)
+    emptied = set(days) - {row.day for row in rows.select("day").distinct().collect()}
+    _write(_laid_out(rows, sorted_by), path, "dynamic")
+    for day in emptied:
+        rows.drop("day").limit(0).write.mode("overwrite").parquet(f"{path}/day={day or _NULL_DAY}")
 
 
 def read_days(

@@ -47,6 +47,7 @@ FORMATS = {
     "ad_events": ExportFormat(_fields("ad_events")),
     "email_rates": ExportFormat(_fields("email_rates")),
     "sms_rates": ExportFormat(_fields("sms_rates")),
+    "fx_rates": ExportFormat(_fields("fx_rates")),
 }
 
 

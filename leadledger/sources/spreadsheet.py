@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-import math
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import decimal_comma
+from leadledger.sources.files import join_files, list_folder
 from leadledger.sources.schemas import TEXT, schema_of
+from leadledger.sources.workspace import new_folder
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-# A sheet holds 1,048,576 rows, one of which is the header.
-SHEET_ROWS = 1_048_575
 
+_PART_NUMBERS = re.compile(r"part-(\d+)-.*-c(\d+)\.csv")
 _DIALECT = {
     "sep": ";",
-    "header": True,
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
@@ -25,33 +25,21 @@ _DIALECT = {
 }
 
 
-def _path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.csv"
+def write_spreadsheet(table: DataFrame, path: str, order_by: Sequence[str]) -> DataFrame:
+    """Write a stored table of text, counts and rounded doubles as the one file `path`, in place of any earlier one.
 
+    Tasks sort and format ranges of the rows in parallel. Their parts are then strung together behind the header.
 
-def write_spreadsheet(
-    table: DataFrame, folder: str, name: str, order_by: Sequence[str], sheet_rows: int = SHEET_ROWS
-) -> None:
-    """Write a stored table of text, counts and rounded doubles to the directory `<folder>/<name>.csv`, replacing it.
-
-    A table that fits one sheet becomes one file. A larger one is written in parallel as several files, each complete
-    with mark and header, whose names sort in the order of their rows.
+    Returns:
+        The fields as they were written, as text, with quoting undone and null for an empty one.
     """
-    files = max(1, math.ceil(table.count() / sheet_rows))
+    spark, folder = table.sparkSession, new_folder(table.sparkSession, "spreadsheet")
     numbers = {name: decimal_comma(F.col(name)) for name, kind in table.dtypes if kind == "double"}
-    first = table.columns[0]
-    (
-        table.repartitionByRange(files, *order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumns(numbers)
-        .withColumnRenamed(first, BYTE_ORDER_MARK + first)
-        .write.mode("overwrite")
-        .options(maxRecordsPerFile=sheet_rows, **_DIALECT)
-        .csv(_path(folder, name))
-    )
-
-
-def read_spreadsheet(spark: SparkSession, folder: str, name: str, columns: Sequence[str]) -> DataFrame:
-    """The fields of an export as text, with quoting undone. An empty field is null."""
-    schema = schema_of(**dict.fromkeys(columns, TEXT))
-    return spark.read.schema(schema).options(multiLine=True, **_DIALECT).csv(_path(folder, name))
+    table.orderBy(*order_by).withColumns(numbers).write.mode("append").options(**_DIALECT).csv(folder)
+
+    parts = filter(None, map(_PART_NUMBERS.fullmatch, list_folder(spark, folder)))
+    in_order = sorted(parts, key=lambda part: tuple(map(int, part.groups())))
+    header = BYTE_ORDER_MARK + _DIALECT["sep"].join(table.columns) + _DIALECT["lineSep"]
+    join_files(spark, header.encode(), (f"{folder}/{part[0]}" for part in in_order), path)
+    as_text = spark.read.schema(schema_of(**dict.fromkeys(table.columns, TEXT)))
+    return as_text.options(multiLine=True, **_DIALECT).csv(folder)

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadledger.concurrency import in_parallel
-from leadledger.sources.schemas import ALL_FEEDS, SCHEMAS
+from leadledger.functions.times import in_period
+from leadledger.sources.files import locate
+from leadledger.sources.schemas import EVENT_FEEDS, RATE_CARDS, SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
@@ -17,8 +22,17 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, or any other table with the schema it was stored with."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(folder, name))
+    if name not in SCHEMAS:
+        return spark.read.parquet(table_path(folder, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)).drop("day")
+
+
+def read_period(spark: SparkSession, folder: str, feed: str, start: date, end: date) -> DataFrame:
+    """A feed's rows from `start` up to, but not including, `end`. If it is stored by day, no other day is opened."""
+    rows = spark.read.schema(SCHEMAS[feed]).parquet(table_path(folder, feed))
+    if "day" in rows.columns:
+        rows = rows.where(in_period(F.col("day"), start, end)).drop("day")
+    return rows.where(in_period(F.col(EVENT_FEEDS[feed].time), start, end))
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -26,10 +40,22 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 
 def store_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store a table in place of its previous contents, and return the stored rows."""
-    path = table_path(folder, name)
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Store a table in place of its previous contents, and return the stored rows.
+
+    If there are previous contents, the rows are first written aside, so a computation that fails does not cost them.
+    """
+    path, reader = table_path(folder, name), rows.sparkSession.read.schema(rows.schema)
+    draft = table_path(folder, f"{name}.draft-{uuid.uuid4().hex}")
+    file_system, located = locate(rows.sparkSession, path)
+    if not file_system.exists(located):
+        rows.write.parquet(path)
+        return reader.parquet(path)
+    try:
+        rows.write.parquet(draft)
+        reader.parquet(draft).write.mode("overwrite").parquet(path)
+    finally:
+        file_system.delete(locate(rows.sparkSession, draft)[1], True)
+    return reader.parquet(path)
 
 
 def store_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -39,7 +65,7 @@ def store_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: s
 
 @dataclass(frozen=True)
 class Sources:
-    """The seven typed tables that the mart is made from."""
+    """The seven typed tables that the mart is made from. With `fx_rates`, SMS are converted at each day's rate."""
 
     touches: DataFrame
     messages: DataFrame
@@ -48,7 +74,16 @@ class Sources:
     ad_events: DataFrame
     email_rates: DataFrame
     sms_rates: DataFrame
+    fx_rates: DataFrame | None = None
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> Sources:
-        return cls(**{name: read_table(spark, folder, name) for name in ALL_FEEDS})
+    def read(
+        cls, spark: SparkSession, folder: str, period: tuple[date, date] | None = None, daily_fx: bool = False
+    ) -> Sources:
+        """The tables of a folder. With a period, each feed is cut to it as by `read_period`."""
+        feeds = {
+            feed: read_period(spark, folder, feed, *period) if period else read_table(spark, folder, feed)
+            for feed in EVENT_FEEDS
+        }
+        cards = {card: read_table(spark, folder, card) for card in RATE_CARDS}
+        return cls(**feeds, **cards, fx_rates=read_table(spark, folder, "fx_rates") if daily_fx else None)

@@ -8,62 +8,17 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import contextmanager
 from functools import cache
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from leadledger.sources.files import ensure_folder, locate
 from leadledger.sources.tables import store_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system that holds a path, and the path in its terms."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
-
-
-def full_uri(spark: SparkSession, path: str) -> str:
-    """A path with its scheme and host, so that it means the same outside Spark's readers."""
-    file_system, located = _locate(spark, path)
-    return file_system.makeQualified(located).toUri().toString()
-
-
-def list_folder(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if it does not exist."""
-    file_system, path = _locate(spark, folder)
-    return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
-
-
-def ensure_folder(spark: SparkSession, folder: str) -> str:
-    """Make a folder unless it exists, and return it."""
-    file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
-    return folder
-
-
-def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
-    file_system, located = _locate(spark, path)
-    with closing(file_system.create(located, True)) as stream:
-        stream.write(content)
-
-
-def write_marker(spark: SparkSession, path: str, note: str = "") -> None:
-    """Write a small file that records how far a job has come."""
-    write_small_file(spark, path, note.encode())
-
-
-def read_marker(spark: SparkSession, path: str) -> str:
-    """The note in a marker file; empty if there is no such file."""
-    file_system, located = _locate(spark, path)
-    if not file_system.exists(located):
-        return ""
-    with closing(file_system.open(located)) as stream:
-        return bytes(stream.readAllBytes()).decode()
-
-
 @cache
 def _folder_of_this_process() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="leadledger-", ignore_cleanup_errors=True)
@@ -83,7 +38,7 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """Make a work folder that no other run uses. It is removed when the application ends."""
     folder = ensure_folder(spark, f"{shared_root(spark)}/leadledger/{label}-{uuid.uuid4().hex}")
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     file_system.deleteOnExit(path)
     return folder
 
@@ -95,7 +50,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, path = _locate(spark, folder)
+        file_system, path = locate(spark, folder)
         file_system.delete(path, True)
 
 

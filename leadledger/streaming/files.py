@@ -6,17 +6,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from leadledger.concurrency import in_parallel
-from leadledger.ingest.lines import REJECTED_LINES, accepted_rows, rejected_rows
-from leadledger.ingest.raw_layer import QUARANTINE_TABLE
-from leadledger.operators.joins import stack
+from leadledger.ingest.lines import BAD_HEADER, QUARANTINE_TABLE, REJECTED_LINES, is_data_line, sort_out
+from leadledger.operators.joins import broadcast_if_small, stack
 from leadledger.sources.batches import BatchLog
 from leadledger.sources.export_files import number_lines, scan_files
-from leadledger.sources.formats import FORMATS
+from leadledger.sources.files import ensure_folder
+from leadledger.sources.formats import FORMATS, declared_header
 from leadledger.sources.schemas import EVENT_FEEDS, SCHEMAS, TEXT
-from leadledger.sources.tables import Sources
-from leadledger.sources.workspace import ensure_folder, scratch_folder
+from leadledger.sources.tables import Sources, store_table
+from leadledger.sources.workspace import scratch_folder
 from leadledger.streaming.job import ANY_FILE_AGE, StreamJob
 
 # Each batch has this range of `seq` to itself, so that `seq` stays the order of arrival across batches.
@@ -27,6 +28,7 @@ class FeedIngest(StreamJob):
     """Appends every landed file of the five feeds to its raw table, exactly once, and its bad lines to the quarantine.
 
     A file must be complete when it appears: write it under a name that starts with `_` or `.`, then rename it.
+    Fields go by position, so all lines of a file with an unexpected header are quarantined.
     """
 
     def __init__(
@@ -39,20 +41,19 @@ class FeedIngest(StreamJob):
         self.tables = {name: BatchLog(spark, output_dir, name, schema) for name, schema in schemas.items()}
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.options(**ANY_FILE_AGE)
-        return scan_files(reader, ensure_folder(self.spark, self.landing_dir), self.prefixes)
+        return scan_files(self.reader(), ensure_folder(self.spark, self.landing_dir), self.prefixes)
 
     def store(self, batch: DataFrame, number: int) -> None:
         with scratch_folder(self.spark, "lines") as scratch:
-            lines = number_lines(self.spark, batch, scratch).withColumn("seq", F.col("seq") + number * SEQ_PER_BATCH)
+            lines = number_lines(self.spark, batch.where(F.col("feed").isin(*EVENT_FEEDS)), scratch)
+            lines, file = lines.withColumn("seq", F.col("seq") + number * SEQ_PER_BATCH), ["feed", "file_name"]
+            odd_files = lines.where((F.col("line_no") == 1) & (F.col("line") != declared_header())).select(*file)
+            odd_files = broadcast_if_small(store_table(odd_files, scratch, "odd_files"))
 
-            def append(name: str) -> None:
-                if name == QUARANTINE_TABLE:
-                    self.tables[name].append(number, rejected_rows(lines, EVENT_FEEDS))
-                else:
-                    self.tables[name].append(number, accepted_rows(lines, name, "file_name"))
-
-            in_parallel(self.spark, self.tables, append)
+            rows = sort_out(lines.join(odd_files, file, "left_anti"), EVENT_FEEDS, scratch, "file_name")
+            misread = lines.join(odd_files, file, "left_semi").where(is_data_line())
+            rows[QUARANTINE_TABLE] = stack([rows[QUARANTINE_TABLE], misread.withColumn("reason", F.lit(BAD_HEADER))])
+            in_parallel(self.spark, rows, lambda name: self.tables[name].append(number, rows[name]))
 
     def sources(self, email_rates: DataFrame, sms_rates: DataFrame) -> Sources:
         """All that has been loaded so far, with the given rate cards, as input for the mart."""
@@ -67,3 +68,10 @@ class FeedIngest(StreamJob):
             .groupBy("feed", "file_name")
             .agg(F.count_if(F.col("reason").isNull()).alias("loaded_rows"), F.count("reason").alias("rejected_rows"))
         )
+
+
+class PiecewiseFeedIngest(FeedIngest):
+    """For exports that land as folders of pieces. Only the first piece has the header, so a batch takes them all."""
+
+    def reader(self) -> DataStreamReader:
+        return self.spark.readStream.options(**ANY_FILE_AGE)

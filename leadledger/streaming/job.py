@@ -5,14 +5,16 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.sources.batches import UpsertTable
+from leadledger.sources.files import ensure_folder
 from leadledger.sources.schemas import SCHEMAS
 from leadledger.sources.tables import table_path
-from leadledger.sources.workspace import ensure_folder
 
+BATCH_BYTES_SETTING = "spark.leadledger.streamBatchBytes"
+DEFAULT_BATCH_BYTES = 64 << 30
 # By default Spark passes over a file whose modification time is a week older than the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
@@ -44,10 +46,15 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say at present."""
 
+    def reader(self) -> DataStreamReader:
+        """A reader that works off a backlog in batches of about `spark.leadledger.streamBatchBytes` of files."""
+        batch_bytes = self.spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+        return self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE)
+
     def landed(self, feed: str) -> DataFrame:
         """The Parquet files that land in `<landing_dir>/<feed>.parquet`, as a stream with the feed's schema."""
         folder = ensure_folder(self.spark, table_path(self.landing_dir, feed))
-        return self.spark.readStream.schema(SCHEMAS[feed]).options(**ANY_FILE_AGE).parquet(folder)
+        return self.reader().schema(SCHEMAS[feed]).parquet(folder)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as `"1 minute"`, or without one, stop after those that have landed."""

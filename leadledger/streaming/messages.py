@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from leadledger.functions.numbers import repeated
 from leadledger.functions.predicates import is_billable_message
 from leadledger.operators.periods import covers
+from leadledger.operators.selection import by_day_then_key
 from leadledger.plans.attribution import paid_periods
 from leadledger.plans.pricing import in_usd, with_rate
 from leadledger.rules import DEFAULT_RULES, Rules
-from leadledger.sources.batches import RunningTotals
+from leadledger.sources.batches import BatchLog, RunningTotals
 from leadledger.sources.schemas import DAY, LONG, MONEY_SUM, TEXT, schema_of
-from leadledger.sources.workspace import materialize
+from leadledger.sources.tables import store_table
+from leadledger.sources.workspace import new_folder, scratch_folder
 from leadledger.streaming.job import StatefulJob
 
 _KEYS = ("date", "partner_id", "country", "action")
@@ -28,6 +30,7 @@ class MessageCost(StatefulJob):
     The state store remembers every id, so a message counts once however late its repeat arrives. The touches are
     reduced once to the periods in which each customer is charged. A batch is reduced to one row per customer, date
     and action before it meets them, so neither side of the join has more rows per customer than the calendar allows.
+    Only the periods of the batch's customers are read, and only the totals of its dates and keys.
     """
 
     output_mode = "update"
@@ -47,11 +50,14 @@ class MessageCost(StatefulJob):
 
     @property
     def table(self) -> RunningTotals:
-        return RunningTotals(self.spark, self.output_dir, "message_cost", _TOTALS, _KEYS)
+        return RunningTotals(self.spark, self.output_dir, "message_cost", _TOTALS, _KEYS, by_day_then_key(*_KEYS))
 
     @cached_property
-    def _paid_periods(self) -> DataFrame:
-        return materialize(paid_periods(self.touches, self.rules), "paid_periods")
+    def _paid_periods(self) -> BatchLog:
+        periods, folder = paid_periods(self.touches, self.rules), new_folder(self.spark, "message_cost")
+        stored = BatchLog(self.spark, folder, "paid_periods", periods.schema, F.xxhash64("crm_id"))
+        stored.append(0, periods)
+        return stored
 
     def stream(self) -> DataFrame:
         """Each batch's new messages: those whose first batch is also their latest.
@@ -68,10 +74,12 @@ class MessageCost(StatefulJob):
         )
 
     def merge(self, batch: DataFrame, number: int) -> None:
-        daily = batch.groupBy("crm_id", "date", "action").agg(F.count("*").alias("sends"))
-        charged = daily.join(self._paid_periods, "crm_id").where(covers("date")).select(*_KEYS, "sends")
-        priced = with_rate(charged, self.card, "date")
-        self.table.add(number, priced.withColumn("price", repeated(F.col("rate.price"), F.col("sends"))))
+        with scratch_folder(self.spark, "batch") as scratch:
+            daily = batch.groupBy("crm_id", "date", "action").agg(F.count("*").alias("sends"))
+            daily = store_table(daily, scratch, "daily")
+            charged = daily.join(self._paid_periods.read(like=daily), "crm_id").where(covers("date"))
+            priced = with_rate(charged.select(*_KEYS, "sends"), self.card, "date")
+            self.table.add(number, priced.withColumn("price", repeated(F.col("rate.price"), F.col("sends"))))
 
     def result(self) -> DataFrame:
         return self.table.read().select(*_KEYS, "sends", in_usd(F.col("price"), self.rules).alias("cost_usd"))

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from leadledger.incremental.deliveries import equal_deliveries
 from leadledger.plans.pricing import read_price_card
+from leadledger.rules import DEFAULT_RULES, Rules
 from leadledger.sources.export_files import restore_export_files
 from leadledger.sources.tables import read_table, read_tables, table_path
 from leadledger.sources.workspace import new_folder, scratch_folder
-from leadledger.streaming.files import FeedIngest
+from leadledger.streaming.files import PiecewiseFeedIngest
 from leadledger.streaming.job import StreamJob
 from leadledger.streaming.messages import MessageCost
 from leadledger.streaming.sales import RetentionRevenue, RevisedSales
@@ -42,9 +43,9 @@ def _replay(
     return job.result()
 
 
-def stream_daily_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_leads(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Leads per day, partner and country, kept current as touches stream in."""
-    return _replay(spark, data_dir, DailyLeads, "touches")
+    return _replay(spark, data_dir, partial(DailyLeads, rules=rules), "touches")
 
 
 def stream_customer_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,28 +53,28 @@ def stream_customer_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir, CustomerState, "touches")
 
 
-def stream_message_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_message_cost(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Daily messaging spend per partner, country and action, with every streamed message counted once."""
     card = read_price_card(spark, data_dir)
-    make_job = partial(MessageCost, touches=read_table(spark, data_dir, "touches"), card=card)
+    make_job = partial(MessageCost, touches=read_table(spark, data_dir, "touches"), card=card, rules=rules)
     return _replay(spark, data_dir, make_job, "messages")
 
 
-def stream_revised_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revised_sales(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Sales per partner and country, kept current while the tracker confirms, corrects and rejects conversions."""
-    return _replay(spark, data_dir, RevisedSales, "conversions")
+    return _replay(spark, data_dir, partial(RevisedSales, rules=rules), "conversions")
 
 
-def stream_retention_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_retention_revenue(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Credited repeat sales per partner and country, corrected whenever a late touch changes the credit."""
-    return _replay(spark, data_dir, RetentionRevenue, "conversions", "touches")
+    return _replay(spark, data_dir, partial(RetentionRevenue, rules=rules), "conversions", "touches")
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Let the archived export files land, whole and in no particular order, and report what was loaded from each."""
     lines = read_table(spark, data_dir, "feed_lines").withColumn("turn", F.hash("feed", "file_name"))
     with scratch_folder(spark, "landing") as landing:
-        job = FeedIngest(spark, landing, new_folder(spark, "stream"))
+        job = PiecewiseFeedIngest(spark, landing, new_folder(spark, "stream"))
         for files in equal_deliveries(lines, "turn", deliveries):
             restore_export_files(files, landing)
             job.catch_up()

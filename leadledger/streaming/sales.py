@@ -5,24 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadledger.concurrency import in_parallel
 from leadledger.functions.metrics import KEYS
-from leadledger.functions.predicates import in_retention_channel, is_valid_sale
 from leadledger.incremental.conversions import CurrentConversions
-from leadledger.incremental.credit import CreditJournal, customers_in, history_of
+from leadledger.incremental.credit import CreditLedger
 from leadledger.operators.joins import stack
-from leadledger.plans.postings import as_reported, retention_postings, sale_postings
+from leadledger.plans.attribution import credited, retention_sales
+from leadledger.plans.postings import as_reported, sale_postings
 from leadledger.rules import DEFAULT_RULES, Rules
-from leadledger.sources.batches import BatchLog, RunningTotals
-from leadledger.sources.schemas import LONG, MONEY_SUM, TEXT, columns_of, schema_of
+from leadledger.sources.batches import RunningTotals
+from leadledger.sources.schemas import LONG, MONEY_SUM, TEXT, schema_of
+from leadledger.sources.tables import store_table
+from leadledger.sources.workspace import scratch_folder
 from leadledger.streaming.job import StreamJob
 
-# What has to be remembered of each feed to attribute a repeat sale again.
-_REMEMBERED = {
-    "touches": ("seq", "crm_id", "created_at", "utm_source", "affid", "country"),
-    "conversions": ("sub_id_7", "created_at", "status", "sub_id_4", "ts", "campaign_group", "country", "revenue"),
-}
-
 
 class RevisedSales(StreamJob):
     """The affiliate channel's sales per partner and country, counting only each conversion's current version."""
@@ -50,32 +45,27 @@ class RetentionRevenue(StreamJob):
     """Credited repeat sales per partner and country, from a stream of conversions and a stream of touches.
 
     A stream-to-stream join cannot do this, because a touch that arrives months late can take a sale's credit away.
-    Instead, each batch attributes the sales of the customers in it again and books the difference.
+    Instead, a `CreditLedger` gives the difference that each batch makes, and that is booked.
     """
 
     def __init__(self, spark: SparkSession, landing_dir: str, output_dir: str, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, landing_dir, output_dir, rules)
-        measures = {"retention_sales": LONG, "retention_revenue": MONEY_SUM}
-        self.logs = {
-            feed: BatchLog(spark, output_dir, feed, columns_of(feed, *columns)) for feed, columns in _REMEMBERED.items()
-        }
-        self.credit = CreditJournal(spark, output_dir, measures)
-        schema = schema_of(partner_id=TEXT, country=TEXT, **measures)
+        self.credit = CreditLedger(spark, output_dir)
+        schema = schema_of(partner_id=TEXT, country=TEXT, retention_sales=LONG, retention_revenue=MONEY_SUM)
         self.totals = RunningTotals(spark, output_dir, "retention_revenue", schema, KEYS)
 
     def stream(self) -> DataFrame:
-        repeat_sales = self.landed("conversions").where(is_valid_sale(self.rules) & in_retention_channel(self.rules))
-        feeds = {"touches": self.landed("touches"), "conversions": repeat_sales}
-        return stack(rows.select(F.lit(feed).alias("feed"), *_REMEMBERED[feed]) for feed, rows in feeds.items())
+        touches = self.landed("touches").select("seq", "crm_id", "created_at", "utm_source", "affid", "country")
+        return stack([touches, retention_sales(self.landed("conversions"), self.rules)])
 
     def store(self, batch: DataFrame, number: int) -> None:
-        def remember(feed: str) -> DataFrame:
-            return self.logs[feed].append(number, batch.where(F.col("feed") == feed))
-
-        customers = customers_in(in_parallel(self.spark, self.logs, remember))
-        due = retention_postings(**history_of(customers, self.logs, through=number), rules=self.rules)
-        corrections = self.credit.correct(number, customers, due.withColumnRenamed("events", "retention_sales"))
-        self.totals.add(number, corrections)
+        if number in self.totals.numbers():
+            return
+        with scratch_folder(self.spark, "batch") as scratch:
+            batch, is_sale = store_table(batch, scratch, "batch"), F.col("events").isNotNull()
+            concerned = self.credit.apply(number, batch.where(~is_sale), batch.where(is_sale), scratch)
+            measures = {"events": "retention_sales", "revenue": "retention_revenue"}
+            self.totals.add(number, credited(concerned, self.rules).withColumnsRenamed(measures))
 
     def result(self) -> DataFrame:
         return as_reported(self.totals.read().where(F.col("retention_sales") > 0), self.rules)

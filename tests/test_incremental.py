@@ -1,28 +1,67 @@
 """Incremental tables end up like a computation from scratch, whatever happens to the deliveries on the way."""
 
-from datetime import datetime
+from collections import Counter
+from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from leadledger.audits.queries import mart_restatement
+from leadledger.functions.metrics import BASE_MEASURES
 from leadledger.incremental.conversions import CurrentConversions
 from leadledger.incremental.mart import IncrementalMart
 from leadledger.incremental.payouts import PayoutHistory
 from leadledger.incremental.queries import incremental_mart_refresh
+from leadledger.incremental.repricing import DailyFacts, before_corrections
 from leadledger.plain_sql import plain_sql
-from leadledger.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows, frame, message, rows_of, sale, sql_rows, touch
-
-
-def measures_before(data_dir, cutoff):
-    """The mart's base measures over the rows that had arrived before the cutoff."""
-    arrived = [
-        f"{feed} AS (FROM main.{feed} QUALIFY coalesce(max(created_at) OVER (ORDER BY seq) < '{cutoff}', true))"
-        for feed in ("touches", "conversions", "payouts")
-    ]
+from leadledger.sources import batches
+from leadledger.sources.tables import Sources, read_table
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    charge,
+    frame,
+    message,
+    rows_of,
+    sale,
+    settings,
+    sql_rows,
+    touch,
+    write_tables,
+)
+
+
+def arrivals(feed, test):
+    """A feed with `seq`, cut to the rows whose arrival passes a test. An unknown arrival is the earliest."""
+    return f"{feed} AS (FROM main.{feed} QUALIFY coalesce(max(created_at) OVER (ORDER BY seq), '-infinity') {test})"
+
+
+def measures_before(data_dir, cutoff, statement="mart_measures"):
+    """The mart's base measures, or another statement, over the rows that had arrived before the cutoff."""
+    arrived = [arrivals(feed, f"< '{cutoff}'") for feed in ("touches", "conversions", "payouts")]
     arrived += [
         f"{feed} AS (FROM main.{feed} WHERE coalesce(date < '{cutoff}', true))" for feed in ("messages", "ad_events")
     ]
-    return sql_rows(data_dir, f"WITH {', '.join(arrived)} FROM ({plain_sql('mart_measures')})")
+    return sql_rows(data_dir, f"WITH {', '.join(arrived)} FROM ({plain_sql(statement)})")
+
+
+@pytest.fixture
+def rows_scanned(spark, monkeypatch):
+    """By table, the rows that Parquet hands over to the selective reads of stored batches."""
+    scanned, at_positions = Counter(), batches.at_positions
+
+    def measured(stored, wanted):
+        name = stored.inputFiles()[0].split("/")[-3]
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            trial = at_positions(stored, wanted)
+            trial.collect()
+        scan = trial._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned[name] += scan.metrics().apply("numOutputRows").value()
+        return at_positions(stored, wanted)
+
+    monkeypatch.setattr(batches, "at_positions", measured)
+    monkeypatch.setattr(batches, "PAGE_ROWS", 100)
+    return scanned
 
 
 def test_after_each_delivery_the_mart_equals_a_full_refresh(spark, either_dir):
@@ -94,3 +133,92 @@ def test_a_late_version_can_join_periods(spark, tmp_path):
     assert history.periods().count() == 3
     history.merge(2, frame(spark, "payouts", [version(2, 2, 4)]))
     assert rows_of(history.periods(), "valid_from", "valid_to", "status") == [(datetime(2025, 1, 1), None, 2)]
+
+
+def test_a_small_delivery_for_a_busy_customer_reads_little_of_a_large_store(spark, tmp_path, rows_scanned):
+    def every_ten_minutes(feed, row):
+        times = spark.range(50_000, numPartitions=1).select(F.col("id").alias("seq"))
+        times = times.withColumn("created_at", F.expr("timestamp_ntz '2025-01-01' + seq * interval 10 minutes"))
+        return times.join(frame(spark, feed, [row]).drop(*times.columns))
+
+    mart = IncrementalMart(spark, str(tmp_path), frame(spark, "email_rates", []), frame(spark, "sms_rates", []))
+    year = {"touches": touch("guest", None, affid="7_1"), "conversions": sale("guest", None, 1)}
+    mart.apply(1, {feed: every_ten_minutes(feed, row) for feed, row in year.items()})
+
+    last_sale = datetime(2025, 1, 1) + 49_999 * timedelta(minutes=10)
+    news = {
+        "touches": [touch("guest", last_sale, "google", seq=50_000)],
+        "conversions": [sale("guest", "2025-12-31", 500), sale("guest", "2025-03-01 00:05", 20)],
+    }
+    mart.apply(2, {feed: frame(spark, feed, rows) for feed, rows in news.items()})
+    assert rows_of(mart.measures(), "retention_revenue") == [(50_000 - 1 + 20,)]
+    assert 0 < rows_scanned["touch_history"] < 1_000 and 0 < rows_scanned["customer_events"] < 2_500
+
+
+def test_a_small_delivery_of_versions_reads_only_the_ranges_of_its_ids(spark, tmp_path, rows_scanned):
+    conversions, charges = CurrentConversions(spark, str(tmp_path)), PayoutHistory(spark, str(tmp_path))
+    for number, ids in enumerate([range(30_000), [7, 29_999, 30_000]], start=1):
+        day = f"2025-01-0{number}"
+        versions = [sale("c", day, 1, conversion_id=one, updated_at=day) for one in ids]
+        conversions.merge(number, frame(spark, "conversions", versions))
+        charges.merge(number, frame(spark, "payouts", [charge("7_1", day, number, id=one) for one in ids]))
+    assert conversions.table.batch(2).count() == 3 and charges.periods().count() == 30_003
+    assert len(rows_scanned) == 3 and max(rows_scanned.values()) < 2_000
+
+
+def test_only_days_with_another_price_are_rewritten_and_only_once(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "tables",
+        touches=[touch("c", "2025-01-01", affid="7_1")],
+        messages=[message("c", f"2025-01-0{day}") for day in (2, 3, 3, 4, 8)],
+        email_rates=[
+            {"dt_from": "2025-01-01", "cost_usd": 1},
+            {"dt_from": "2025-01-08", "cost_usd": 2},
+            {"dt_from": "2025-01-03", "dt_to": "2025-01-04", "cost_usd": 5},
+        ],
+    )
+    sources, facts = Sources.read(spark, data_dir), DailyFacts(spark, str(tmp_path))
+    facts.build(before_corrections(sources))
+    built = set(tmp_path.glob("*/day=*/*.parquet"))
+
+    moved = rows_of(facts.reprice(sources), "day", "cost_email_before", "cost_email_after")
+    repriced = set(tmp_path.glob("*/day=*/*.parquet"))
+    assert moved == [(date(2025, 1, 3), 2, 10), (date(2025, 1, 4), 1, 0)]
+    assert {file.parent.name for file in built ^ repriced} == {"day=2025-01-03", "day=2025-01-04"}
+    stored = rows_of(facts.rows(), "day", "all_leads", "cost_email")
+    assert [row[1:] for row in stored] == [(1, 0), (0, 1), (0, 10), (0, 0), (0, 2)]
+    assert facts.reprice(sources).isEmpty() and set(tmp_path.glob("*/day=*/*.parquet")) == repriced
+
+
+def restatements_month_by_month(data_dir):
+    """Compute the facts anew for every month's end. Only retention revenue can be both late and credited otherwise."""
+
+    def totals(facts, month):
+        sums = Counter()
+        for day, partner, country, *measures in facts:
+            if day and day.replace(day=1) == month:
+                sums.update({(partner, country, name): value for name, value in zip(BASE_MEASURES, measures)})
+        return sums
+
+    facts = plain_sql("daily_partner_facts")
+    whole = sql_rows(data_dir, facts)
+    newest = f"""SELECT max(arrived_at)::DATE FROM (
+        SELECT arrived_at FROM ({plain_sql("arrivals")})
+        UNION SELECT date FROM messages UNION SELECT date FROM ad_events
+    )"""
+    [(last_arrival,)] = sql_rows(data_dir, newest)
+    for month in {day.replace(day=1) for day, *_ in whole if day and day < last_arrival.replace(day=1)}:
+        close = (month + timedelta(days=31)).replace(day=1)
+        reported = totals(measures_before(data_dir, close, "daily_partner_facts"), month)
+        late_sales = arrivals("conversions", f">= '{close}'")
+        of_late_sales = totals(sql_rows(data_dir, f"WITH {late_sales} FROM ({facts})"), month)
+        restated = totals(whole, month)
+        for key in reported.keys() | restated.keys():
+            change = restated[key] - reported[key]
+            late = {"retention_revenue": of_late_sales[key], "cost_email": 0, "cost_sms": 0}.get(key[2], change)
+            if abs(late) > 1e-11 or abs(change - late) > 1e-11:
+                yield month, *key, *map(float, (reported[key], restated[key], late, change - late))
+
+
+def test_restatements_in_one_pass_equal_those_month_by_month(spark, either_dir):
+    assert_same_rows(mart_restatement(spark, either_dir).collect(), restatements_month_by_month(either_dir))

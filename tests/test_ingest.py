@@ -7,15 +7,18 @@ from pathlib import Path
 import pytest
 
 from leadledger.cli import main
+from leadledger.functions.times import on_days
 from leadledger.ingest import daily_feeds, queries
 from leadledger.ingest.lines import accepted_rows, rejected_rows
-from leadledger.ingest.raw_layer import ExportError, require_readable_times
+from leadledger.ingest.raw_layer import ExportError, Exports, require_readable_times
 from leadledger.ingest.refresh import LAYERS, LayerError, Refresh
+from leadledger.plans.queries import date_window_mart
 from leadledger.sources.export_files import read_export_files, restore_export_files
 from leadledger.sources.formats import FORMATS
-from leadledger.sources.spreadsheet import read_spreadsheet, write_spreadsheet
-from leadledger.sources.tables import read_table
-from tests.support import frame, rows_of, settings, touch, write_tables
+from leadledger.sources.schemas import EVENT_FEEDS
+from leadledger.sources.spreadsheet import write_spreadsheet
+from leadledger.sources.tables import read_table, table_path
+from tests.support import frame, plan_of, rows_of, settings, touch, write_tables
 
 EXPORTS = {
     "touches": [
@@ -36,12 +39,15 @@ def write_exports(folder: Path, exports: dict[str, list[str]]) -> str:
     return str(folder)
 
 
-def exported_rows(output_dir: Path) -> list[dict[str, str]]:
-    (file,) = output_dir.glob("export/partner_mart.csv/*.csv")
+def spreadsheet_rows(file: Path) -> list[dict[str, str]]:
     with file.open(encoding="utf-8-sig", newline="") as text:
         return list(csv.DictReader(text, delimiter=";"))
 
 
+def exported_rows(output_dir: Path) -> list[dict[str, str]]:
+    return spreadsheet_rows(output_dir / "export" / "partner_mart.csv")
+
+
 def lines_of(spark, feed, *texts):
     numbered = enumerate(["header", *texts], start=1)
     lines = [dict(feed=feed, file_name="f.csv", line_no=number, line=text) for number, text in numbered]
@@ -101,11 +107,11 @@ def test_a_refresh_can_stop_resume_and_replace_its_output(spark, tmp_path):
     main(["refresh", write_exports(tmp_path / "earlier", earlier), str(output)])
     assert [row["partner_id"] for row in exported_rows(output)] == ["99_"]
 
-    refresh = Refresh(spark, write_exports(tmp_path / "in", EXPORTS), str(output))
+    refresh = Refresh(spark, Exports(write_exports(tmp_path / "in", EXPORTS)), str(output))
     refresh.run(stop_after="raw")
     with pytest.raises(LayerError, match="staging layer is incomplete or out of date"):
         refresh.run(start_at="mart")
-    Refresh(spark, str(tmp_path / "no longer there"), str(output)).resume()
+    Refresh(spark, Exports(str(tmp_path / "no longer there")), str(output)).resume()
 
     assert refresh.complete_layers() == LAYERS
     (row,) = exported_rows(output)
@@ -118,6 +124,46 @@ def test_a_refresh_can_stop_resume_and_replace_its_output(spark, tmp_path):
     assert exported_rows(output) == [row]
 
 
+def test_archived_lines_keep_seq_file_and_line_number_in_the_raw_layer(spark, messy_dir, tmp_path):
+    # The lines of each messy feed arrive from two files in turn, so no order of file names gives their order.
+    queries.raw_layer_load(spark, messy_dir, str(tmp_path / "alone"))
+    Refresh(spark, Exports(messy_dir), str(tmp_path)).run(stop_after="raw")
+    loads = {feed: getattr(queries, f"load_{feed}") for feed in EVENT_FEEDS}
+    for name, load in (loads | {"rejected_lines": queries.rejected_lines}).items():
+        stored = [rows_of(spark.read.parquet(table_path(str(tmp_path / layer), name))) for layer in ("alone", "raw")]
+        assert stored == [rows_of(load(spark, messy_dir))] * 2
+
+
+def test_a_warehouse_answers_any_dates_at_each_days_exchange_rate(spark, tmp_path):
+    texts = [f"1;c1;{day};hello;success;sms;delivrd;{day}-03-2025" for day in (8, 20, 31)]
+    login = "3;c3;google;;;;;login;25-03-2025 0:0:0;{};"
+    exports = EXPORTS | {
+        "ad_events": ["2025-03-09;mx;7_1.5;ad_impression;;;1"],
+        "touches": [*EXPORTS["touches"], *map(login.format, ["7_1.5;mx", "7_1.5;co", "70_;mx"])],
+        "messages": texts,
+        "sms_rates": ["mx;2025-01-01;;82"],
+        "fx_rates": ["2025-03-10;20.5", "2025-03-15;0", "2025-03-31;10.25"],
+    }
+    source, warehouse, file = write_exports(tmp_path / "in", exports), tmp_path / "warehouse", tmp_path / "my.csv"
+    main(["load", source, str(warehouse)])
+    loaded = set(warehouse.rglob("*"))
+
+    request = ["--start", "2025-03-08", "--end", "2025-03-31", "--countries", "mx", "--networks", "7"]
+    main(["report", str(warehouse), str(file), *request])
+    assert [(row["partner_id"], row["all_leads"], row["cost_sms"]) for row in spreadsheet_rows(file)] == [
+        ("7_1.5", "1", "6,0")
+    ]
+    assert set(warehouse.rglob("*")) == loaded
+    assert rows_of(read_table(spark, str(warehouse), "rejected_lines"), "reason") == [("bad_time",)]
+
+    scans = plan_of(date_window_mart(spark, str(warehouse))).splitlines()
+    pruned = [scan for scan in scans if "PartitionFilters: [isnotnull(day" in scan]
+    assert [sum(f"/{feed}.parquet" in scan for scan in pruned) for feed in EVENT_FEEDS] == [1, 1, 2, 1, 1]
+
+    main(["refresh", source, str(tmp_path / "out"), "--daily-fx"])
+    assert [row["cost_sms"] for row in exported_rows(tmp_path / "out")] == ["0,0", "0,0", "14,0"]
+
+
 def test_a_file_with_other_columns_stops_the_refresh(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "email_rates.csv").write_text("dt_to (<);dt_from (>=);cost_usd\n2025-02-01;2025-01-01;1\n")
@@ -135,20 +181,23 @@ def test_a_feed_without_a_file_stops_the_refresh_unless_it_is_optional(spark, tm
 def test_spreadsheet_text_is_quoted_where_needed_and_read_back_unchanged(spark, tmp_path):
     names = [" padded ", "#1", 'a"b', "a;b", "a\\", "line\nbreak", "line\r\nbreak", "line\rbreak", "v1.5", "ü"]
     table = spark.createDataFrame([(name, None) for name in names], "name string, ratio double")
-    write_spreadsheet(table, str(tmp_path), "out", ["name"])
-    (file,) = tmp_path.glob("out.csv/*.csv")
+    file = tmp_path / "out.csv"
+    written = write_spreadsheet(table, str(file), ["name"])
     assert file.read_bytes().startswith(b"\xef\xbb\xbfname;ratio\n padded ;\n")
     with file.open(encoding="utf-8-sig", newline="") as text:
         assert list(csv.reader(text, delimiter=";"))[1:] == [[name, ""] for name in sorted(names)]
-    assert rows_of(read_spreadsheet(spark, str(tmp_path), "out", table.columns)) == rows_of(table)
+    assert rows_of(written) == rows_of(table)
 
 
-@pytest.mark.parametrize("rows", [0, 25])
-def test_every_sheet_is_complete_and_the_sheets_are_in_order(spark, tmp_path, rows):
-    write_spreadsheet(spark.range(rows).repartition(3), str(tmp_path), "out", ["id"], sheet_rows=10)
-    sheets = [file.read_text().splitlines() for file in sorted(tmp_path.glob("out.csv/*.csv"))]
-    assert sheets and all(sheet[0] == "\N{BYTE ORDER MARK}id" and len(sheet) <= 11 for sheet in sheets)
-    assert [int(line) for sheet in sheets for line in sheet[1:]] == list(range(rows))
+@pytest.mark.parametrize("rows", [0, 250])
+def test_a_spreadsheet_written_in_parts_is_one_file_with_one_mark_and_header(spark, tmp_path, rows):
+    file = tmp_path / "out.csv"
+    file.write_text("the previous export")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxRecordsPerFile": "20"}):
+        written = write_spreadsheet(spark.range(rows).repartition(3), str(file), ["id"])
+    assert len(written.inputFiles()) > rows // 20
+    assert file.read_bytes() == b"\xef\xbb\xbfid\n" + b"".join(b"%d\n" % row for row in range(rows))
+    assert list(tmp_path.glob("[!.]*")) == [file]
 
 
 def test_reloading_a_day_leaves_the_other_days_files_alone(spark, tmp_path):
@@ -164,3 +213,18 @@ def test_reloading_a_day_leaves_the_other_days_files_alone(spark, tmp_path):
     assert first_files and first_files == set(tmp_path.glob("out/touches.parquet/day=2025-01-01/*"))
     one_day = daily_feeds.read_feed(spark, output, "touches", (second, date(2025, 1, 3)))
     assert rows_of(one_day, "crm_id") == [("y",), ("z",)]
+
+
+def test_an_emptied_day_and_the_null_day_can_be_reloaded(spark, tmp_path):
+    output, days = str(tmp_path / "out"), [date(2025, 1, 2), date(2025, 1, 3), None]
+    before = [touch("a", "2025-01-01"), touch("b", "2025-01-02"), touch("c", None)]
+    daily_feeds.store_feed(frame(spark, "touches", before), output, "touches")
+    after = read_table(spark, write_tables(tmp_path / "after", touches=[touch("x", None)]), "touches")
+
+    daily_feeds.reload_days(after, output, "touches", days)
+    assert rows_of(read_table(spark, output, "touches"), "crm_id") == [("a",), ("x",)]
+    daily_feeds.reload_days(after.limit(0), output, "touches", [None])
+    assert rows_of(read_table(spark, output, "touches"), "crm_id") == [("a",)]
+
+    pushed = plan_of(after.where(on_days(after.created_at, days))).partition("PushedFilters")[2]
+    assert "LessThan(created_at,2025-01-04" in pushed and "IsNull(created_at)" in pushed

@@ -13,8 +13,9 @@ from leadledger.operators.dedup import first_per_key, last_per_key
 from leadledger.operators.joins import BROADCAST_ROWS_SETTING, spine_join
 from leadledger.operators.levels import aggregate_levels
 from leadledger.operators.periods import effective_lookup, range_join
+from leadledger.operators.ranks import with_rank
 from leadledger.operators.runs import unchanged_periods
-from leadledger.operators.selection import FILTER_WORDS, KeyFilter
+from leadledger.operators.selection import POSITION, RANGES, at_positions, covering_ranges
 from leadledger.operators.skew import BUSY_ROWS_SETTING, BusyKeys, find_busy_keys, salted_join, with_key_totals
 from leadledger.operators.timeline import Span, Timeline, running_max, running_min, running_sum
 from tests.support import assert_same_rows, rows_of, settings
@@ -87,6 +88,7 @@ def test_asof_join_merges_a_busy_keys_like_events(spark):
 def test_a_busy_key_is_spread_over_all_tasks(spark):
     an_hour_apart = F.lit("2025-01-01").cast("timestamp_ntz") + F.lit(timedelta(hours=1)) * F.col("id")
     rows = spark.range(4000).select(F.lit("hot").alias("key"), an_hour_apart.alias("time"), F.col("id").alias("seq"))
+    flood = rows.withColumns({"time": F.lit(None).cast("timestamp_ntz"), "seq": F.lit(1)})
     unmerged_shuffles = {
         BUSY_ROWS_SETTING: "1000",
         "spark.sql.adaptive.enabled": "false",
@@ -95,6 +97,7 @@ def test_a_busy_key_is_spread_over_all_tasks(spark):
     with settings(spark, unmerged_shuffles):
         for result in [
             asof_join(rows, rows, "key", "time", found=latest_row("time", "seq")),
+            asof_join(flood, rows, "key", "time", found=latest_row("time", "seq")),
             salted_join(rows, rows.select("key").distinct(), "key", spread_by=["seq"]),
         ]:
             per_task = [count for _, count in result.groupBy(F.spark_partition_id()).count().collect()]
@@ -179,13 +182,22 @@ def test_a_level_is_not_confused_with_a_null_key(spark):
     assert rows_of(totals) == [("key", None, 2), ("key", "a", 1), ("total", None, 3)]
 
 
-@pytest.mark.parametrize(("words", "most_passed"), [(FILTER_WORDS, 100), (8, 400)], ids=["roomy", "crowded"])
-def test_a_key_filter_passes_all_rows_of_its_keys_and_few_others(spark, words, most_passed):
-    twice = spark.range(1000).union(spark.range(1000))
-    passed = KeyFilter(twice.where("id < 100"), "id", words).narrow(twice.toDF("key"), "key")
-    rows_per_key = dict(passed.groupBy("key").count().collect())
-    assert set(range(100)) <= rows_per_key.keys() and len(rows_per_key) <= most_passed
-    assert set(rows_per_key.values()) == {2}
+@pytest.mark.parametrize("wanted", [[], [-(2**63), 5, 2**63 - 1], [*range(0, 600, 3), 90_000]], ids=len)
+def test_ranges_cover_all_wanted_positions_and_leave_out_the_widest_gaps(spark, large_scale_routes, wanted):
+    stored = spark.range(1000).union(spark.range(1000)).toDF(POSITION)
+    positions = spark.createDataFrame([(position,) for position in wanted * 2], stored.schema)
+    ranges = covering_ranges(positions)
+    assert len(ranges) == min(len(wanted), RANGES)
+    assert [position for position in [*wanted, 700] if any(low <= position <= high for low, high in ranges)] == wanted
+    assert rows_of(at_positions(stored, positions)) == sorted((at,) for at in wanted * 2 if 0 <= at < 1000)
+
+
+def test_ranks_across_ranges_with_ties(spark):
+    scores = [(number, float(number % 37 if number % 3 else 5)) for number in range(300)]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", BUSY_ROWS_SETTING: "50"}):
+        table = spark.createDataFrame(scores, ["id", "score"])
+        ranked = rows_of(with_rank(table, "score", "rank", spread_by=["id"]), "id", "rank")
+    assert ranked == [(number, 1 + sum(other > score for _, other in scores)) for number, score in scores]
 
 
 @pytest.mark.parametrize("broadcast_rows", ["3", "1000"], ids=["salted", "broadcast"])

@@ -5,8 +5,10 @@ import pytest
 
 from leadledger.sources import batches
 from leadledger.sources.batches import BatchLog, RunningTotals, UpsertTable
+from leadledger.sources.files import list_folder, write_marker
 from leadledger.sources.schemas import LONG, TEXT, schema_of
-from leadledger.sources.workspace import CHECKPOINT_SETTING, list_folder, scratch_folder, shared_root, write_marker
+from leadledger.sources.tables import store_table
+from leadledger.sources.workspace import CHECKPOINT_SETTING, scratch_folder, shared_root
 from tests.support import rows_of
 
 SCHEMA = schema_of(key=TEXT, value=LONG)
@@ -35,7 +37,16 @@ def test_upserts_read_the_same_before_and_after_compaction(spark, tmp_path, monk
     for number, change in enumerate(changes):
         state |= change
         assert rows_of(table.read(through=number)) == sorted(state.items())
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=4", "batch=5"}
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=2", "batch=5"}
+    assert rows_of(table.batch(5)) == [("a", 6), ("b", 4)]
+
+
+def test_a_failed_write_leaves_the_last_good_table(spark, tmp_path):
+    stored = store_table(spark.range(2), str(tmp_path), "table")
+    with pytest.raises(Exception, match="simulated failure"):
+        store_table(stored.selectExpr("bigint(raise_error('simulated failure')) AS id"), str(tmp_path), "table")
+    assert rows_of(store_table(stored.union(stored), str(tmp_path), "table")) == [(0,), (0,), (1,), (1,)]
+    assert list_folder(spark, str(tmp_path)) == ["table.parquet"]
 
 
 def test_running_totals_store_only_the_keys_that_changed(spark, tmp_path):
@@ -53,6 +64,11 @@ def test_a_scratch_folder_lies_in_the_shared_folder_and_goes_away(spark):
     assert list_folder(spark, folder) == []
 
 
+def test_a_local_session_without_a_shared_folder_is_not_changed():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert Path(shared_root(SimpleNamespace(sparkContext=context, conf={}))).is_dir()
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:///work/"})

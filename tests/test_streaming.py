@@ -8,10 +8,11 @@ from leadledger.plans.staging import exact_measures
 from leadledger.sources.formats import FORMATS
 from leadledger.sources.tables import read_table, table_path
 from leadledger.streaming.files import FeedIngest
+from leadledger.streaming.job import BATCH_BYTES_SETTING
 from leadledger.streaming.messages import MessageCost
 from leadledger.streaming.sales import RetentionRevenue, RevisedSales
 from leadledger.streaming.touches import CustomerState, DailyLeads
-from tests.support import assert_matches_sql, frame, rows_of, sale, touch
+from tests.support import assert_matches_sql, frame, rows_of, sale, settings, touch
 
 
 @pytest.fixture
@@ -101,3 +102,19 @@ def test_each_landed_file_is_loaded_once_in_order_of_arrival(place, tmp_path, de
     assert [row.aff_id for row in in_order.collect()] == ["first", "second", "third"]
     loaded = job.sources(frame(job.spark, "email_rates", []), frame(job.spark, "sms_rates", []))
     assert rows_of(exact_measures(loaded), "partner_id", "adsense_revenue") == [("third", 1.5)]
+
+
+def test_a_backlog_comes_in_bounded_batches_and_a_file_with_other_columns_is_set_aside(spark, place, tmp_path):
+    header = FORMATS["ad_events"].header
+    # The swapped header is made up for the test.
+    headers = {"right": header, "swapped": header.replace("ad_revenue;total_revenue", "total_revenue;ad_revenue")}
+    (tmp_path / "landing").mkdir()
+    for name, first_line in headers.items():
+        (tmp_path / "landing" / f"ad_events {name}").write_text(f"{first_line}\n;mx;7_1;ad_impression;;1.5;0\n")
+    job = FeedIngest(*place)
+    with settings(spark, {BATCH_BYTES_SETTING: "100"}):
+        job.catch_up()
+
+    assert job.tables["ad_events"].numbers() == [0, 1]
+    assert rows_of(job.result()) == [("ad_events", "ad_events right", 1, 0), ("ad_events", "ad_events swapped", 0, 1)]
+    assert rows_of(job.tables["rejected_lines"].read(), "line_no", "reason") == [(2, "bad_header")]
