@@ -26,8 +26,9 @@ from leadledger.llm.columns import clean_text, nulls_last
 from leadledger.llm.warc_records import PAGE_ID_FIELD, format_index_line, format_record, target_uri
 from leadledger.operators.arrow_tasks import Batches, map_arrow
 from leadledger.operators.skew import lookup_join
+from leadledger.sources.files import ensure_folder, full_uri, list_folder
 from leadledger.sources.tables import store_table
-from leadledger.sources.workspace import ensure_folder, full_uri, list_folder, materialize, scratch_folder
+from leadledger.sources.workspace import materialize, scratch_folder
 
 PACKAGE_SUFFIX = ".wacz"
 # A package's index is sorted in memory, so it has this many lines at most.
