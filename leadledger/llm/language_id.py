@@ -218,9 +218,12 @@ def identify_languages(
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, *, text_column: str = "text", min_score: float = 0.4
+    docs: DataFrame, model: LanguageModel, *, text_column: str = "text", min_score: float = 0.5
 ) -> DataFrame:
-    """The rows, unchanged, whose text has a language with at least `min_score`. Texts that are `und` always go."""
+    """The rows, unchanged, whose text has a language with at least `min_score`. Texts that are `und` always go.
+
+    By default a text also goes if no language accounts for half of it, as with gibberish or an even mixture.
+    """
     rows = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"))
     identified = identify_languages(rows, model)
     return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
