@@ -32,8 +32,8 @@ FIRST_DAY = timedelta(hours=24)
 
 # From about this many events of a kind, each further one says ever less, so that robots do not steer the fit.
 SATURATION = 30
-# Every country, source, network and partner is hashed to a coefficient. With this many slots each, few share one.
-SLOTS_PER_TRAIT = 32
+# Every country, source, network and partner is hashed to a coefficient. With so many slots each, few share one.
+SLOTS_PER_TRAIT = 10
 # The penalty weighs about as much as this many customers who behave like the average, and so shrinks rare traits most.
 PRIOR_CUSTOMERS = 40
 # Revenue is measured on a scale that flattens out this many standard deviations above the mean of its logarithm. By

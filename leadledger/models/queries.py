@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadledger.models import budget, forecast, fraud, new_leads, segments, uplift
+from leadledger.models import budget, forecast, fraud, holdout, new_leads, segments, uplift
 from leadledger.plans.mart import unrounded_mart
 from leadledger.plans.pricing import read_price_card
 from leadledger.plans.staging import exact_daily_measures, exact_measures
@@ -73,6 +73,13 @@ def message_uplift_model(
     return uplift.recommend_messages(*tables, card, today, rules=rules)
 
 
+def message_holdout_lift(
+    spark: SparkSession, data_dir: str, today: date = date(2026, 1, 1), rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The revenue that one message of each flow causes, measured against the messages held back at random."""
+    return holdout.flow_lift(*read_tables(spark, data_dir, "messages", "held_messages", "conversions"), today, rules)
+
+
 def budget_allocation(
     spark: SparkSession,
     data_dir: str,

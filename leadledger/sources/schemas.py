@@ -50,6 +50,7 @@ SCHEMAS = {
     "messages": schema_of(
         id=LONG, lead_id=LONG, subid=TEXT, scenario_name=TEXT, status=TEXT, action=TEXT, postback_status=TEXT, date=DAY
     ),
+    "held_messages": schema_of(id=LONG, subid=TEXT, scenario_name=TEXT, action=TEXT, date=DAY),
     # sub_id_4 is the channel, sub_id_5 the partner and sub_id_7 the customer. ts is a traffic label, not a time.
     "conversions": schema_of(
         seq=LONG,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from leadledger.models import budget, forecast, fraud, new_leads, queries, segments
 from leadledger.plain_sql import plain_sql
 from leadledger.sources.tables import read_table, read_tables
-from tests.support import assert_same_rows, frame, message, rows_of, sale, sql_rows, touch, write_tables
+from tests.support import assert_same_rows, charge, frame, message, rows_of, sale, sql_rows, touch, write_tables
 
 EXAMPLES = """offer_clicks double, logins double, touches double, sales double,
               country string, source string, network string, partner string, label double"""
@@ -211,6 +211,26 @@ def test_uplift_is_the_planted_effect_not_the_difference_between_customers(spark
     ]
 
 
+def test_the_held_messages_show_the_planted_lift_among_very_unequal_customers(spark, tmp_path):
+    dice = random.Random(5)
+    tables = {"messages": [message("0", "2025-06-10", scenario_name="never held", id=-1)], "held_messages": []}
+    sales = []
+    for number in range(2000):
+        customer, flow, is_sent = str(number), dice.choice(["useful", "useless"]), dice.random() < 0.8
+        usual, effect = dice.uniform(0, 500), 3 * (is_sent and flow == "useful")
+        planned = message(customer, "2025-06-10", scenario_name=flow, id=number)
+        tables["messages" if is_sent else "held_messages"] += [planned] * (1 + number % 2)
+        amounts = {"2025-06-02": usual, "2025-06-17": usual + effect + dice.random(), "2025-06-18": 99 * is_sent}
+        sales += [sale(customer, day, f"{amount:.2f}") for day, amount in amounts.items()]
+
+    lifts = queries.message_holdout_lift(spark, write_tables(tmp_path, **tables, conversions=sales))
+    never_held, useful, useless = sorted(lifts.collect())
+    assert never_held == ("never held", "email", 1, 0, None, None)
+    assert useful.sent + useful.held + useless.sent + useless.held == 2000
+    assert (useful.lift, useless.lift) == pytest.approx((3, 0), abs=0.1)
+    assert useful.lift_error == pytest.approx((1 / 12 / useful.sent + 1 / 12 / useful.held) ** 0.5, rel=0.15)
+
+
 def spending_history(strengths, elasticity):
     """Five months in which each partner's income is its strength times a power of the spend on it."""
     tables = {"touches": [], "conversions": [], "payouts": []}
@@ -254,7 +274,7 @@ def test_budget_moves_until_the_last_dollar_returns_the_same(spark, tmp_path):
 def test_the_default_budget_is_todays_and_is_spent_better(spark, either_dir):
     plan = queries.budget_allocation(spark, either_dir).toPandas()
     assert plan.proposed_spend.sum() == pytest.approx(plan.current_spend.sum())
-    assert (plan.proposed_spend / plan.current_spend).between(0.5 - 1e-9, 2 + 1e-9).all()
+    assert plan.proposed_spend.between(plan.current_spend * (0.5 - 1e-9), plan.current_spend * (2 + 1e-9)).all()
     assert plan.expected_gain.sum() > 0
 
 
