@@ -174,7 +174,7 @@ def drop_near_duplicates(
 
     Null ids come last. Rows of one id are ordered by a hash of their text, then by their other columns.
     """
-    others = F.struct(*(docs[place] for place, name in enumerate(docs.columns) if name != text_column))
+    others = F.struct("*").dropFields(f"`{text_column}`")
     rows = packed(docs, id_column, text_column, text=F.col(text_column), others=others.cast("string"))
     rows = rows.withColumn("doc_id", F.struct(*reversed(IDENTITY)))
     groups = simhash_groups(rows, shingle_words=shingle_words, max_distance=max_distance)

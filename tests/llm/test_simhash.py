@@ -71,8 +71,8 @@ def test_odd_rows_and_a_large_group_of_copies(spark, like_a_cluster):
 def test_exactly_one_row_of_each_group_stays(spark):
     staying = [(1, "a b", "x"), (3, None, None), (5, "twice", "x"), (5, "same id", "x"), (None, "no id", "x")]
     going = [(2, "A  B", "x"), (None, "a b", "x"), (4, " ", "x"), (5, "twice", "x"), (5, "twice", "y"), staying[-1]]
-    docs = table(spark, going + staying, "doc_id long, text string, row string")
-    assert_same_rows(drop_near_duplicates(docs).collect(), staying)
+    docs = table(spark, [(*row, 0) for row in going + staying], "doc_id long, text string, row string, `a.b` int")
+    assert_same_rows(drop_near_duplicates(docs).collect(), [(*row, 0) for row in staying])
 
 
 def test_an_empty_table(spark):
