@@ -101,6 +101,8 @@ def remove_repeated_lines(
         busy = find_busy_keys(fingerprints, "doc_hash")
 
     text, affected = F.col("row")[text_column], F.col("repeated").isNotNull()
+    # A row of deletions grows with its document, so the size of their files is no safe ground for a broadcast.
+    deletions = deletions.hint("shuffle_hash")
     marked = salted_join(rows, deletions, IDENTITY, "left", spread_by=[F.col("row").cast("string")], busy=busy)
     split = marked.select("row", "repeated", F.when(affected, F.split(text, "\n")).alias("lines"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "repeated")
