@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadledger.llm import queries
 from leadledger.llm.mixing import Level, Recipe, mix_sources, mixture_budgets
-from tests.llm.corpus import table
+from tests.llm.corpus import table, table_rows
 from tests.support import assert_same_rows, rows_of
 
 TREE = "doc_id long, text string, domain string, lang string, source string, tokens long"
@@ -74,11 +74,33 @@ def test_impossible_recipes_are_refused():
         Recipe([Level("source")], max_epochs=0)
 
 
-def test_the_sample_reaches_the_weights(spark, large_dir):
-    by_domain, by_language = Counter(), Counter()
+def budgets_by_recursion(supplies, levels, budget, path=()):
+    """Serve the branches that are short in full, one at a time, and share what is left among the others."""
+    if not levels:
+        return {path: budget}
+    waiting, shares = Counter(), {}
+    for leaf, supply in supplies.items():
+        if leaf[: len(path)] == path:
+            waiting[leaf[len(path)]] += supply
+    weights = {name: levels[0].weights.get(name, levels[0].default_weight) for name in waiting}
+    for name in sorted(waiting, key=lambda name: waiting[name] / weights[name]):
+        fair = (budget - sum(shares.values())) * weights[name] / sum(weights[other] for other in waiting)
+        shares[name] = min(fair, waiting.pop(name))
+    below = (budgets_by_recursion(supplies, levels[1:], share, (*path, name)) for name, share in shares.items())
+    return {leaf: share for branch in below for leaf, share in branch.items()}
+
+
+def test_every_leaf_of_the_sample_meets_its_budget(spark, large_dir):
+    domains = {source: domain for domain, sources in queries.DOMAIN_SOURCES.items() for source in sources}
+    supplies, chosen = Counter(), defaultdict(list)
+    for doc in table_rows(large_dir, "documents"):
+        supplies[domains.get(doc["source"], "web"), doc["lang"], doc["source"]] += 2 * len(doc["text"].encode().split())
     for row in queries.training_mixture(spark, large_dir).collect():
-        by_domain[row.domain] += row.n_tokens
-        by_language[row.lang] += row.n_tokens
-    shares = {name: tokens / by_domain.total() for name, tokens in (by_domain + by_language).items()}
-    wanted = {"web": 0.5, "news": 0.25, "books": 0.25, "en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
-    assert shares == pytest.approx(wanted, abs=0.01)
+        chosen[row.domain, row.lang, row.source].append(row.n_tokens)
+
+    budgets = budgets_by_recursion(supplies, queries.training_recipe().levels, supplies.total() / 2)
+    assert any(budgets[leaf] == supplies[leaf] for leaf in budgets)
+    # Each of the three levels rounds by less than one token.
+    assert all(budget - 3 < sum(chosen[leaf]) < budget + 3 + max(chosen[leaf]) for leaf, budget in budgets.items())
+    shares = {domain: sum(sum(chosen[leaf]) for leaf in chosen if leaf[0] == domain) for domain in ("web", "books")}
+    assert shares == pytest.approx({"web": supplies.total() / 4, "books": supplies.total() / 8}, rel=0.02)
