@@ -157,7 +157,9 @@ def read_records(entries: DataFrame) -> DataFrame:
     binary `payload`. A field that a record lacks is null, and so is the payload of a revisit.
     """
     ranges = entries.select("package", "offset", "length")
-    dealt = ranges.repartition("package", F.floor(F.col("offset") / STRETCH_BYTES))
+    # Left to itself, Spark would size the tasks by these few bytes and not by the records that they stand for.
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = ranges.repartition(tasks, "package", F.floor(F.col("offset") / STRETCH_BYTES))
     return map_arrow(dealt.sortWithinPartitions("package", "offset"), _read_ranges, _spark_schema(_RECORD))
 
 
