@@ -25,6 +25,9 @@ from leadledger.operators.skew import find_busy_keys, salted_join
 from leadledger.sources.tables import store_table
 from leadledger.sources.workspace import materialize, scratch_folder
 
+# Every joined table grows with the corpus, and a row of deletions with its document, so none is ever broadcast.
+_BY_SHUFFLE = "shuffle_hash"
+
 
 def _hashed_lines(text: Column) -> Column:
     """`number`, `hash` and `chars` of the lines that are not blank, without the white space at their ends."""
@@ -61,7 +64,7 @@ def _fingerprints(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
 def _extended_matches(fingerprints: DataFrame, scratch: str) -> DataFrame:
     """The windows around every position whose fingerprint also occurs elsewhere."""
     shared = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
-    shared = store_table(shared, scratch, "shared_fingerprints")
+    shared = store_table(shared, scratch, "shared_fingerprints").hint(_BY_SHUFFLE)
     matches = salted_join(fingerprints, shared, "fingerprint", "left_semi", spread_by=["doc_hash", "windows"])
     return store_table(matches.select(*IDENTITY, F.inline("windows")), scratch, "extended_matches")
 
@@ -71,7 +74,7 @@ def _later_lines(windows: DataFrame, scratch: str) -> DataFrame:
     position = F.struct("doc_order", "doc_hash", "first")
     groups = windows.groupBy("content").agg(F.min(position).alias("earliest"), F.max(position).alias("latest"))
     originals = store_table(groups.where(F.col("earliest") < F.col("latest")).drop("latest"), scratch, "originals")
-    later = salted_join(windows, originals, "content", spread_by=["doc_hash", "first"])
+    later = salted_join(windows, originals.hint(_BY_SHUFFLE), "content", spread_by=["doc_hash", "first"])
     numbers = F.explode(F.sequence("first", "last")).alias("number")
     lines = later.where(position > F.col("earliest")).select(*IDENTITY, numbers)
     return lines.groupBy(*IDENTITY).agg(F.collect_set("number").alias("repeated"))
@@ -97,12 +100,11 @@ def remove_repeated_lines(
     rows = packed(docs, id_column, text_column, text=F.col(text_column))
     with scratch_folder(docs.sparkSession, "line_dedup") as scratch:
         fingerprints = store_table(_fingerprints(rows, min_lines, min_chars), scratch, "fingerprints")
-        deletions = materialize(_later_lines(_extended_matches(fingerprints, scratch), scratch), "repeated_lines")
+        deletions = _later_lines(_extended_matches(fingerprints, scratch), scratch)
+        deletions = materialize(deletions, "repeated_lines").hint(_BY_SHUFFLE)
         busy = find_busy_keys(fingerprints, "doc_hash")
 
     text, affected = F.col("row")[text_column], F.col("repeated").isNotNull()
-    # A row of deletions grows with its document, so the size of their files is no safe ground for a broadcast.
-    deletions = deletions.hint("shuffle_hash")
     marked = salted_join(rows, deletions, IDENTITY, "left", spread_by=[F.col("row").cast("string")], busy=busy)
     split = marked.select("row", "repeated", F.when(affected, F.split(text, "\n")).alias("lines"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "repeated")
