@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from leadledger.functions.numbers import repeated
 from leadledger.functions.predicates import is_billable_message
 from leadledger.operators.periods import covers
-from leadledger.operators.selection import by_day_then_key
+from leadledger.operators.selection import POSITION, at_positions, by_day_then_key
 from leadledger.plans.attribution import paid_periods
 from leadledger.plans.pricing import in_usd, with_rate
 from leadledger.rules import DEFAULT_RULES, Rules
-from leadledger.sources.batches import BatchLog, RunningTotals
+from leadledger.sources.batches import RunningTotals
 from leadledger.sources.schemas import DAY, LONG, MONEY_SUM, TEXT, schema_of
 from leadledger.sources.tables import store_table
-from leadledger.sources.workspace import new_folder, scratch_folder
+from leadledger.sources.workspace import materialize, scratch_folder
 from leadledger.streaming.job import StatefulJob
 
 _KEYS = ("date", "partner_id", "country", "action")
@@ -53,11 +53,9 @@ class MessageCost(StatefulJob):
         return RunningTotals(self.spark, self.output_dir, "message_cost", _TOTALS, _KEYS, by_day_then_key(*_KEYS))
 
     @cached_property
-    def _paid_periods(self) -> BatchLog:
-        periods, folder = paid_periods(self.touches, self.rules), new_folder(self.spark, "message_cost")
-        stored = BatchLog(self.spark, folder, "paid_periods", periods.schema, F.xxhash64("crm_id"))
-        stored.append(0, periods)
-        return stored
+    def _paid_periods(self) -> DataFrame:
+        periods = paid_periods(self.touches, self.rules).withColumn(POSITION, F.xxhash64("crm_id"))
+        return materialize(periods.sortWithinPartitions(POSITION), "paid_periods")
 
     def stream(self) -> DataFrame:
         """Each batch's new messages: those whose first batch is also their latest.
@@ -77,7 +75,8 @@ class MessageCost(StatefulJob):
         with scratch_folder(self.spark, "batch") as scratch:
             daily = batch.groupBy("crm_id", "date", "action").agg(F.count("*").alias("sends"))
             daily = store_table(daily, scratch, "daily")
-            charged = daily.join(self._paid_periods.read(like=daily), "crm_id").where(covers("date"))
+            periods = at_positions(self._paid_periods, daily.select(F.xxhash64("crm_id").alias(POSITION)))
+            charged = daily.join(periods, "crm_id").where(covers("date"))
             priced = with_rate(charged.select(*_KEYS, "sends"), self.card, "date")
             self.table.add(number, priced.withColumn("price", repeated(F.col("rate.price"), F.col("sends"))))
 

@@ -77,7 +77,7 @@ def despite_crashes(monkeypatch: pytest.MonkeyPatch) -> Callable[[Callable[[], o
                 try:
                     action()
                 except (OSError, StreamingQueryException) as error:
-                    assert "simulated crash" in str(error)
+                    assert "simulated crash" in str(error) and crashes < 30
                 else:
                     assert crashes > 0
                     return

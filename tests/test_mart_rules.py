@@ -9,6 +9,7 @@ from leadledger import CountryLabels, Rules, Sources
 from leadledger.plans import dashboard, queries
 from leadledger.plans.mart import mart_from_sources, mart_from_staging
 from leadledger.plans.staging import build_staging_layer
+from leadledger.sources.schemas import ALL_FEEDS
 from tests.support import message, rows_of, sale, settings, touch, write_tables
 
 ALWAYS = {"dt_from": "2025-01-01", "dt_to": None}
@@ -141,5 +142,5 @@ def test_the_mart_is_the_same_to_the_bit_however_it_is_computed(spark, messy_dir
     sources = Sources.read(spark, messy_dir)
     in_one_go = rows_of(mart_from_sources(sources))
     with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
-        scattered = Sources(**{name: table.repartition(5) for name, table in vars(sources).items()})
+        scattered = Sources(**{name: getattr(sources, name).repartition(5) for name in ALL_FEEDS})
         assert rows_of(mart_from_staging(build_staging_layer(scattered, str(tmp_path)))) == in_one_go
