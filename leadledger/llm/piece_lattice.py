@@ -24,7 +24,7 @@ from leadledger.llm.arrays import list_array, offsets_of, slices_within
 from leadledger.llm.piece_model import SPACE_MARK, Kind, PieceModel
 from leadledger.llm.suffix_array import find_occurrences
 
-INDEXED_CHARACTERS = 200_000
+INDEXED_CHARACTERS = 120_000
 REMEMBERED_PAIRS = 200_000
 # What a unigram model charges for a character that is no piece, beyond the score of its worst piece.
 UNKNOWN_PENALTY = 10.0

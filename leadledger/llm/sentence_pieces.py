@@ -7,19 +7,23 @@ are matched against the vocabulary together, through one suffix array (see `piec
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leadledger.llm.arrays import binary_array, offsets_of, slices_within, text_buffers
 from leadledger.llm.columns import clean_text, with_fields
 from leadledger.llm.piece_lattice import PieceLattice
 from leadledger.llm.piece_model import SPACE_MARK, Kind, Piece, PieceModel, read_piece_model
 from leadledger.llm.segments import BATCH_BYTES, SegmentEncoder
-from leadledger.operators.arrow_tasks import arrow_function
+from leadledger.operators.arrow_tasks import arrow_function, ship_package
+
+DECODED_IDS_AT_A_TIME = 250_000
 
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -71,7 +75,7 @@ class PieceCodec:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
         return self._encoder.lists(texts)
 
-    def decode(self, lists: pa.Array) -> pa.Array:
+    def _decode_batch(self, lists: pa.Array) -> pa.Array:
         unknown_id, known_ids = int(np.argmax(self._kinds == Kind.UNKNOWN)), len(self._kinds)
         offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         ids = lists.flatten().fill_null(unknown_id).to_numpy()
@@ -84,13 +88,16 @@ class PieceCodec:
         texts = [_as_text(raw) for raw in binary_array(data, byte_offsets[offsets]).to_pylist()]
         return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
-    def encode_and_check(self, texts: pa.Array) -> pa.StructArray:
-        results = []
-        for part in slices_within(pc.binary_length(texts).to_numpy() + 1, BATCH_BYTES):
+    def decode(self, lists: pa.Array) -> pa.Array:
+        parts = slices_within(pc.list_value_length(lists).fill_null(0).to_numpy(), DECODED_IDS_AT_A_TIME)
+        return pa.chunked_array([self._decode_batch(lists[part]) for part in parts], pa.string()).combine_chunks()
+
+    def encode_and_check(self, texts: pa.Array) -> Iterator[pa.StructArray]:
+        """The ids and whether they give the text back, in portions so that a large batch's are never all held."""
+        for part in slices_within(pc.binary_length(texts).to_numpy(), BATCH_BYTES):
             ids = self.encode(texts[part])
             restored = pc.equal(self.decode(ids), texts[part])
-            results.append(pa.StructArray.from_arrays([ids, restored], ["piece_ids", "round_trip"]))
-        return pa.concat_arrays(results)
+            yield pa.StructArray.from_arrays([ids, restored], ["piece_ids", "round_trip"])
 
 
 def encode_pieces(docs: DataFrame, model_file: str, *, text_column: str = "text") -> DataFrame:
@@ -104,8 +111,13 @@ def encode_pieces(docs: DataFrame, model_file: str, *, text_column: str = "text"
     Repeated rows get equal results. Of merges with equal scores, the leftmost comes first.
     """
     codec = docs.sparkSession.sparkContext.broadcast(PieceCodec(read_piece_model(model_file)))
-    result = "piece_ids array<int>, round_trip boolean"
-    encode = arrow_function(docs.sparkSession, lambda texts: codec.value.encode_and_check(texts), result)
+    ship_package(docs.sparkSession)
+
+    @F.arrow_udf("piece_ids array<int>, round_trip boolean")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from codec.value.encode_and_check(texts)
+
     return with_fields(docs, encode(clean_text(text_column)))
 
 

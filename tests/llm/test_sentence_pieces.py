@@ -99,9 +99,9 @@ def test_a_model_that_would_be_encoded_wrongly_is_refused(tmp_path):
 
 def test_odd_rows(spark):
     _, library = both(MODEL)
-    texts = [*ODD_TEXTS, "twice", "twice", "ab" * 150_000]
+    texts = [*ODD_TEXTS, "twice", "twice", "ab" * 150_000, "longer than one batch " * 200_000, "after it"]
     docs = table(spark, [(None, text, "old") for text in texts], "doc_id long, text string, piece_ids string")
-    rows = decode_pieces(encode_pieces(docs, MODEL), MODEL).collect()
+    rows = decode_pieces(encode_pieces(docs.coalesce(1), MODEL), MODEL).collect()
     assert len(rows) == len(texts)
     for row in rows:
         assert row.piece_ids == library.encode(row.text or "")
