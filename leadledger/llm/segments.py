@@ -1,8 +1,8 @@
 """Tokenizing texts of any length in batches of equal size, with each different word encoded only once.
 
-Most tokenizers never put a word and the white space after it into one token. Cutting a text there is safe: the
-segments' tokens, one after the other, are the tokens of the whole. So a batch can end in the middle of a long text,
-and a segment that was met before need not be encoded again.
+Most tokenizers never put a word and the white space or punctuation after it into one token. Cutting a text there is
+safe: the segments' tokens, one after the other, are the tokens of the whole. So a batch can end in the middle of a long
+text, and a segment that was met before need not be encoded again.
 """
 
 from __future__ import annotations
@@ -30,11 +30,12 @@ def _blank_endings() -> np.ndarray:
     return table
 
 
-_ENDS_BLANK = _blank_endings()
+_AFTER_NO_BLANK = ~_blank_endings()
+_AFTER_ASCII_LETTER = np.tile([bytes([byte]).isalpha() for byte in range(256)], (256, 1))
 
 
 def segment_batches(texts: pa.Array, separators: bytes, batch_bytes: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Cut texts before each of the `separators` that follows something other than a blank.
+    """Cut texts before the `separators`: white space unless it follows a blank, others after an ASCII letter.
 
     Yields about `batch_bytes` of segments at a time, with the offsets of every text's segments among them. A stretch
     without a safe boundary stays whole, however long it is.
@@ -46,7 +47,8 @@ def segment_batches(texts: pa.Array, separators: bytes, batch_bytes: int) -> Ite
         is_cut = np.zeros(len(window) + 1, bool)
         for separator in separators:
             found = np.flatnonzero(window == separator)
-            is_cut[found] = ~_ENDS_BLANK[data.take(found + low - 2, mode="clip"), data[found + low - 1]]
+            is_safe = _AFTER_NO_BLANK if chr(separator).isspace() else _AFTER_ASCII_LETTER
+            is_cut[found] = is_safe[data.take(found + low - 2, mode="clip"), data[found + low - 1]]
         is_cut[text_offsets[(text_offsets >= low) & (text_offsets <= low + len(window))] - low] = True
         cuts = np.flatnonzero(is_cut) + low
         edges = np.concatenate([[done], cuts[cuts > done]])

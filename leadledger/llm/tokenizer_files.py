@@ -5,21 +5,23 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import product
+from itertools import chain, pairwise, product
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Tokenizer
 
+from leadledger.llm.arrays import list_array, offsets_of
 from leadledger.llm.segments import BATCH_BYTES, SegmentEncoder, segment_batches
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 # The library returns a bulky object per input, so it is handed only this many segments at a time.
-SEGMENTS_PER_CALL = 2_000
+SEGMENTS_PER_CALL = 250
 
 # Every kind of character on both sides of every kind of gap, to find out where a tokenizer splits.
 _KINDS = ("word", "Éa", "7", ".", "'s", "語", "\u0301")
-_GAPS = (" ", "   ", "\n", "\n\n", " \n", "\n ", "\r\n", " \t")
+_GAPS = (" ", "   ", "\n", "\n\n", " \n", "\n ", "\r\n", " \t", ".", ",", ", ", "...", ".\n")
 _PROBE = "".join(map("".join, product(_KINDS, _GAPS, _KINDS)))
 
 
@@ -29,22 +31,27 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def safe_separators(tokenizer: Tokenizer) -> bytes:
-    """The characters before which a tokenizer splits anyway: space and line feed, only space, or none."""
+    """The characters before which a tokenizer splits anyway, out of space, line feed, full stop and comma."""
     added = tokenizer.get_added_tokens_decoder().values()
-    if tokenizer.pre_tokenizer is None or any(token.rstrip or {" ", "\n"} & set(token.content) for token in added):
+    if tokenizer.pre_tokenizer is None or any(token.rstrip for token in added):
         return b""
+    in_added_tokens = {byte for token in added for byte in token.content.encode()}
 
     def words(text: str) -> list[str]:
         normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer is not None else text
         return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
 
-    for separators in (b" \n", b" "):
+    for separators in filter(in_added_tokens.isdisjoint, (b" \n.,", b" \n", b" ")):
         [(segments, _)] = segment_batches(pa.array([_PROBE]), separators, BATCH_BYTES)
         if [word for segment in segments.to_pylist() for word in words(segment)] == words(_PROBE):
             return separators
     return b""
 
 
+def _portions(segments: list[str]) -> Iterator[list[str]]:
+    return (segments[start : start + SEGMENTS_PER_CALL] for start in range(0, len(segments), SEGMENTS_PER_CALL))
+
+
 class TokenizerFile:
     """A tokenizer that never truncates, pads or adds special tokens. Special strings in a text give their own ids.
 
@@ -63,25 +70,37 @@ class TokenizerFile:
         tokenizer.no_padding()
         return tokenizer
 
-    def _encodings(self, segments: list[str]) -> Iterator[list[Encoding]]:
-        for start in range(0, len(segments), SEGMENTS_PER_CALL):
-            some = segments[start : start + SEGMENTS_PER_CALL]
-            yield self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+    @cached_property
+    def _separators(self) -> bytes:
+        return safe_separators(self._tokenizer)
 
     def _lengths(self, segments: list[str]) -> pa.Array:
-        return pa.array([len(encoding) for some in self._encodings(segments) for encoding in some], pa.int32())
+        encodings = (self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in _portions(segments))
+        return pa.array([len(encoding) for some in encodings for encoding in some], pa.int32())
+
+    def _ids_by_offsets(self, segments: list[str]) -> pa.ListArray:
+        """Each input has a fixed cost, so neighbours are joined where that makes a safe boundary, and parted after."""
+        gaps, neighbours = set(filter(str.isspace, self._separators.decode())), enumerate(pairwise(["\0", *segments]))
+        firsts = [place for place, (left, right) in neighbours if not (left[-1].isalpha() and right[0] in gaps)]
+        texts = ["".join(segments[first:end]) for first, end in pairwise([*firsts, len(segments)])]
+        encodings = self._tokenizer.encode_batch(texts, add_special_tokens=False)
+
+        starts = offsets_of(np.fromiter(map(len, segments), np.int64))
+        token_starts = np.array([start for encoding in encodings for start, _ in encoding.offsets], np.int64)
+        token_starts += np.repeat(starts[firsts], [len(encoding) for encoding in encodings])
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        return list_array(ids, np.searchsorted(token_starts, starts))
 
     def _ids(self, segments: list[str]) -> pa.Array:
-        lists = ([encoding.ids for encoding in some] for some in self._encodings(segments))
-        return pa.chunked_array(lists, pa.list_(pa.int32())).combine_chunks()
+        return pa.chunked_array(map(self._ids_by_offsets, _portions(segments)), pa.list_(pa.int32())).combine_chunks()
 
     @cached_property
     def _counter(self) -> SegmentEncoder:
-        return SegmentEncoder(self._lengths, safe_separators(self._tokenizer), self._batch_bytes)
+        return SegmentEncoder(self._lengths, self._separators, self._batch_bytes)
 
     @cached_property
     def _encoder(self) -> SegmentEncoder:
-        return SegmentEncoder(self._ids, safe_separators(self._tokenizer), self._batch_bytes)
+        return SegmentEncoder(self._ids, self._separators, self._batch_bytes)
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens of each text. No id leaves the library."""

@@ -28,7 +28,7 @@ ODD_TEXTS = [
     "many words, " * 20_000,
 ]
 
-_FRAGMENTS = [*" \n\t\r 　▁́aesT.';{7é語😀\x00", "  ", "    ", "the", "ing", "'s", "<|endoftext|>"]
+_FRAGMENTS = [*" \n\t\r 　▁́aesT.,';{7é語😀\x00", "  ", "    ", "the", "ing", "'s", "<|endoftext|>"]
 awkward_texts = strategies.lists(
     strategies.lists(strategies.sampled_from(_FRAGMENTS), max_size=30).map("".join) | strategies.text(max_size=20),
     max_size=6,

@@ -51,7 +51,7 @@ def test_a_full_memory_changes_nothing(monkeypatch, sample_documents):
 
 
 def test_texts_are_cut_only_where_the_tokenizer_splits():
-    assert safe_separators(library(BYTE_LEVEL)) == safe_separators(library(WORD_LEVEL)) == b" \n"
+    assert safe_separators(library(BYTE_LEVEL)) == safe_separators(library(WORD_LEVEL)) == b" \n.,"
     changed = Tokenizer.from_file(BYTE_LEVEL)
     changed.pre_tokenizer = pre_tokenizers.Split(Regex(r" ?\w+| ?[^\s\w]+\n*|\s+"), "isolated")
     assert safe_separators(changed) == b" "
