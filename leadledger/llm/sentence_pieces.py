@@ -48,7 +48,8 @@ class PieceCodec:
         at_spaces = SPACE_MARK in texts and not any(SPACE_MARK in text.lstrip(SPACE_MARK) for text in texts)
         # Without byte fallback, a line feed could be part of a run of unknown characters, which is one piece.
         at_lines = self._model.byte_fallback and not any("\n" in text for text in texts)
-        return SegmentEncoder(PieceLattice(self._model).encode, b" " * at_spaces + b"\n" * at_lines)
+        at_marks = {".", ","} <= set(texts) and not any(re.search("[A-Za-z][.,]", text) for text in texts)
+        return SegmentEncoder(PieceLattice(self._model).encode, b" " * at_spaces + b"\n" * at_lines + b".," * at_marks)
 
     def _surface(self, piece: Piece, opening: bool) -> bytes:
         if piece.kind == Kind.BYTE:
