@@ -41,10 +41,20 @@ def ship_package(spark: SparkSession) -> None:
         _supplied_applications.add(application)
 
 
+def release_freed_memory() -> None:
+    """Arrow's pool keeps what it frees, and Spark reuses its workers, so a task's peak would burden all later ones."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_arrow(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` with a function of this library."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+
+    def on_batches(batches: Batches) -> Batches:
+        yield from compute(batches)
+        release_freed_memory()
+
+    return rows.mapInArrow(on_batches, schema)
 
 
 def arrow_function(spark: SparkSession, compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
@@ -52,6 +62,8 @@ def arrow_function(spark: SparkSession, compute: Callable[..., pa.Array], result
     ship_package(spark)
 
     def on_arrays(*arrays: pa.Array) -> pa.Array:
-        return compute(*arrays)
+        result = compute(*arrays)
+        release_freed_memory()
+        return result
 
     return F.arrow_udf(on_arrays, result_type)
