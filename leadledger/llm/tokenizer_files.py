@@ -52,36 +52,26 @@ def _portions(segments: list[str]) -> Iterator[list[str]]:
     return (segments[start : start + SEGMENTS_PER_CALL] for start in range(0, len(segments), SEGMENTS_PER_CALL))
 
 
-class TokenizerFile:
-    """A tokenizer that never truncates, pads or adds special tokens. Special strings in a text give their own ids.
-
-    Only the file's text is pickled. Each Python worker builds the tokenizer on first use and keeps it for the job.
-    """
-
-    def __init__(self, path: str, batch_bytes: int = BATCH_BYTES):
-        self._definition, self._batch_bytes = Path(path).read_text(encoding="utf-8"), batch_bytes
+class _SegmentTokenizer:
+    """The library's tokenizer, applied to the segments between safe boundaries."""
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
+    def __init__(self, definition: str):
         # Spark already runs one task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self.separators = safe_separators(self._tokenizer)
+        self._gaps = set(filter(str.isspace, self.separators.decode()))
 
-    @cached_property
-    def _separators(self) -> bytes:
-        return safe_separators(self._tokenizer)
-
-    def _lengths(self, segments: list[str]) -> pa.Array:
+    def lengths(self, segments: list[str]) -> pa.Array:
         encodings = (self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in _portions(segments))
         return pa.array([len(encoding) for some in encodings for encoding in some], pa.int32())
 
     def _ids_by_offsets(self, segments: list[str]) -> pa.ListArray:
         """Each input has a fixed cost, so neighbours are joined where that makes a safe boundary, and parted after."""
-        gaps, neighbours = set(filter(str.isspace, self._separators.decode())), enumerate(pairwise(["\0", *segments]))
-        firsts = [place for place, (left, right) in neighbours if not (left[-1].isalpha() and right[0] in gaps)]
+        neighbours = enumerate(pairwise(["\0", *segments]))
+        firsts = [place for place, (left, right) in neighbours if not (left[-1].isalpha() and right[0] in self._gaps)]
         texts = ["".join(segments[first:end]) for first, end in pairwise([*firsts, len(segments)])]
         encodings = self._tokenizer.encode_batch(texts, add_special_tokens=False)
 
@@ -91,16 +81,31 @@ class TokenizerFile:
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
         return list_array(ids, np.searchsorted(token_starts, starts))
 
-    def _ids(self, segments: list[str]) -> pa.Array:
+    def ids(self, segments: list[str]) -> pa.Array:
         return pa.chunked_array(map(self._ids_by_offsets, _portions(segments)), pa.list_(pa.int32())).combine_chunks()
 
+
+class TokenizerFile:
+    """A tokenizer that never truncates, pads or adds special tokens. Special strings in a text give their own ids.
+
+    Only the file's text is pickled. Each Python worker builds the tokenizer on first use and keeps it for the job.
+    Nothing that it builds refers back to it, so all is freed at once when the worker goes on to another job.
+    """
+
+    def __init__(self, path: str, batch_bytes: int = BATCH_BYTES):
+        self._definition, self._batch_bytes = Path(path).read_text(encoding="utf-8"), batch_bytes
+
+    @cached_property
+    def _tokenizer(self) -> _SegmentTokenizer:
+        return _SegmentTokenizer(self._definition)
+
     @cached_property
     def _counter(self) -> SegmentEncoder:
-        return SegmentEncoder(self._lengths, self._separators, self._batch_bytes)
+        return SegmentEncoder(self._tokenizer.lengths, self._tokenizer.separators, self._batch_bytes)
 
     @cached_property
     def _encoder(self) -> SegmentEncoder:
-        return SegmentEncoder(self._ids, self._separators, self._batch_bytes)
+        return SegmentEncoder(self._tokenizer.ids, self._tokenizer.separators, self._batch_bytes)
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens of each text. No id leaves the library."""

@@ -1,6 +1,7 @@
 """Token counts and token shards, against the tokenizers library on whole texts."""
 
 import struct
+import weakref
 import zlib
 from functools import cache
 from itertools import accumulate
@@ -50,6 +51,15 @@ def test_a_full_memory_changes_nothing(monkeypatch, sample_documents):
     assert TokenizerFile(WORD_LEVEL, 2_000).encode(pa.array(texts)).to_pylist() == library_ids(WORD_LEVEL, texts)
 
 
+def test_a_used_tokenizer_is_freed_without_the_garbage_collector():
+    tokenizer = TokenizerFile(WORD_LEVEL)
+    tokenizer.encode(pa.array(["some words"]))
+    tokenizer.count(pa.array(["some words"]))
+    watched = weakref.ref(tokenizer)
+    del tokenizer
+    assert watched() is None
+
+
 def test_texts_are_cut_only_where_the_tokenizer_splits():
     assert safe_separators(library(BYTE_LEVEL)) == safe_separators(library(WORD_LEVEL)) == b" \n.,"
     changed = Tokenizer.from_file(BYTE_LEVEL)
