@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain, pairwise, product
+from itertools import chain, compress, pairwise, product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from leadledger.llm.arrays import list_array, offsets_of
 from leadledger.llm.segments import BATCH_BYTES, SegmentEncoder, segment_batches
@@ -48,6 +49,15 @@ def safe_separators(tokenizer: Tokenizer) -> bytes:
     return b""
 
 
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """By id, whether a token is marked as the last of its word. None is, unless every byte can bear that mark."""
+    mark, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+    if mark and all(byte + mark in vocabulary for byte in ByteLevel.alphabet()):
+        is_end[[number for token, number in vocabulary.items() if token.endswith(mark)]] = True
+    return is_end
+
+
 def _portions(segments: list[str]) -> Iterator[list[str]]:
     return (segments[start : start + SEGMENTS_PER_CALL] for start in range(0, len(segments), SEGMENTS_PER_CALL))
 
@@ -63,6 +73,7 @@ class _SegmentTokenizer:
         self._tokenizer.no_padding()
         self.separators = safe_separators(self._tokenizer)
         self._gaps = set(filter(str.isspace, self.separators.decode()))
+        self._ends_word = _word_ends(self._tokenizer)
 
     def lengths(self, segments: list[str]) -> pa.Array:
         encodings = (self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in _portions(segments))
@@ -81,8 +92,20 @@ class _SegmentTokenizer:
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
         return list_array(ids, np.searchsorted(token_starts, starts))
 
+    def _ids_by_word_ends(self, words: list[str]) -> pa.ListArray:
+        """Offsets are costly. Each segment here ends a word, so if no other word ends, the ids show where to part."""
+        [encoding] = self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.int32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return list_array(ids, np.append(0, ends)) if len(ends) == len(words) else self._ids_by_offsets(words)
+
     def ids(self, segments: list[str]) -> pa.Array:
-        return pa.chunked_array(map(self._ids_by_offsets, _portions(segments)), pa.list_(pa.int32())).combine_chunks()
+        gaps = self._gaps if self._ends_word.any() else ()
+        is_word = np.array([segment[0] in gaps and segment[1:].isalpha() for segment in segments], bool)
+        words, others = (_portions(list(compress(segments, chosen.tolist()))) for chosen in (is_word, ~is_word))
+        lists = [*map(self._ids_by_word_ends, words), *map(self._ids_by_offsets, others)]
+        places = np.where(is_word, np.cumsum(is_word), is_word.sum() + np.cumsum(~is_word)) - 1
+        return pa.chunked_array(lists, pa.list_(pa.int32())).combine_chunks().take(places)
 
 
 class TokenizerFile:

@@ -60,6 +60,12 @@ def test_a_used_tokenizer_is_freed_without_the_garbage_collector():
     assert watched() is None
 
 
+def test_a_word_that_the_tokenizer_splits_does_not_shift_its_neighbours():
+    # In lower case, the dot of this capital I becomes a word of its own.
+    texts = ["in İzmir and Ankara", "from Ankara and", "to İzmir"]
+    assert TokenizerFile(WORD_LEVEL).encode(pa.array(texts)).to_pylist() == library_ids(WORD_LEVEL, texts)
+
+
 def test_texts_are_cut_only_where_the_tokenizer_splits():
     assert safe_separators(library(BYTE_LEVEL)) == safe_separators(library(WORD_LEVEL)) == b" \n.,"
     changed = Tokenizer.from_file(BYTE_LEVEL)
