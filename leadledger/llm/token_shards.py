@@ -105,13 +105,13 @@ def write_token_shards(
     """
     spark = docs.sparkSession
     carried = [F.col(id_column).alias("doc_id"), *([F.struct(*metadata).alias("metadata")] if metadata else [])]
-    rows = docs.select(*carried, clean_text(text_column).alias("text"))
+    rows = docs.select(*carried, F.col(text_column).alias("text"))
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ranges = rows.repartitionByRange(shards, *order) if shards else rows.repartitionByRange(*order)
 
     tokenizer = spark.sparkContext.broadcast(TokenizerFile(tokenizer_file))
     encoded = map_arrow(
-        ranges.sortWithinPartitions(*order),
+        ranges.sortWithinPartitions(*order).withColumn("text", clean_text("text")),
         lambda batches: _encode_shard(batches, tokenizer.value, end_id),
         f"{rows.drop('text').schema.toNullable().toDDL()}, {_ENCODED}",
     )
