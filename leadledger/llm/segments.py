@@ -7,7 +7,8 @@ text, and a segment that was met before need not be encoded again.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -20,22 +21,27 @@ REMEMBERED_BYTES = 40 << 20
 
 # Unicode's white space, and the block that SentencePiece writes for a space. A token may span a run of these.
 _BLANKS = [*(chr(code) for code in range(0x3001) if chr(code).isspace()), "▁"]
+# The letters up to the end of Latin Extended-B. None takes more than two bytes, so the bytes before a place show them.
+# Those that a normalizer may turn into a letter and a mark, such as İ, are left out.
+LATIN_LETTERS = "".join(
+    letter for letter in map(chr, range(0x250)) if letter.isalpha() and normalize("NFKC", letter.lower()).isalpha()
+)
 
 
-def _blank_endings() -> np.ndarray:
-    """By the two bytes before a place in UTF-8 text, whether they may be the end of a blank."""
+def _endings(characters: Iterable[str]) -> np.ndarray:
+    """By the two bytes before a place in UTF-8 text, whether they may be the end of one of the characters."""
     table = np.zeros((256, 256), bool)
-    for encoded in map(str.encode, _BLANKS):
+    for encoded in map(str.encode, characters):
         table[encoded[-2] if len(encoded) > 1 else slice(None), encoded[-1]] = True
     return table
 
 
-_AFTER_NO_BLANK = ~_blank_endings()
-_AFTER_ASCII_LETTER = np.tile([bytes([byte]).isalpha() for byte in range(256)], (256, 1))
+_AFTER_NO_BLANK = ~_endings(_BLANKS)
+_AFTER_LATIN_LETTER = _endings(LATIN_LETTERS)
 
 
 def segment_batches(texts: pa.Array, separators: bytes, batch_bytes: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Cut texts before the `separators`: white space unless it follows a blank, others after an ASCII letter.
+    """Cut texts before the `separators`: white space unless it follows a blank, others after a Latin letter.
 
     Yields about `batch_bytes` of segments at a time, with the offsets of every text's segments among them. A stretch
     without a safe boundary stays whole, however long it is.
@@ -47,7 +53,7 @@ def segment_batches(texts: pa.Array, separators: bytes, batch_bytes: int) -> Ite
         is_cut = np.zeros(len(window) + 1, bool)
         for separator in separators:
             found = np.flatnonzero(window == separator)
-            is_safe = _AFTER_NO_BLANK if chr(separator).isspace() else _AFTER_ASCII_LETTER
+            is_safe = _AFTER_NO_BLANK if chr(separator).isspace() else _AFTER_LATIN_LETTER
             is_cut[found] = is_safe[data.take(found + low - 2, mode="clip"), data[found + low - 1]]
         is_cut[text_offsets[(text_offsets >= low) & (text_offsets <= low + len(window))] - low] = True
         cuts = np.flatnonzero(is_cut) + low

@@ -20,11 +20,12 @@ from leadledger.llm.arrays import binary_array, offsets_of, slices_within, text_
 from leadledger.llm.columns import clean_text, with_fields
 from leadledger.llm.piece_lattice import PieceLattice
 from leadledger.llm.piece_model import SPACE_MARK, Kind, Piece, PieceModel, read_piece_model
-from leadledger.llm.segments import BATCH_BYTES, SegmentEncoder
+from leadledger.llm.segments import BATCH_BYTES, LATIN_LETTERS, SegmentEncoder
 from leadledger.operators.arrow_tasks import arrow_function, ship_package
 
 DECODED_IDS_AT_A_TIME = 250_000
 
+_LETTER_AND_MARK = re.compile(f"[{LATIN_LETTERS}][.,]")
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -48,7 +49,7 @@ class PieceCodec:
         at_spaces = SPACE_MARK in texts and not any(SPACE_MARK in text.lstrip(SPACE_MARK) for text in texts)
         # Without byte fallback, a line feed could be part of a run of unknown characters, which is one piece.
         at_lines = self._model.byte_fallback and not any("\n" in text for text in texts)
-        at_marks = {".", ","} <= set(texts) and not any(re.search("[A-Za-z][.,]", text) for text in texts)
+        at_marks = {".", ","} <= set(texts) and not any(map(_LETTER_AND_MARK.search, texts))
         return SegmentEncoder(PieceLattice(self._model).encode, b" " * at_spaces + b"\n" * at_lines + b".," * at_marks)
 
     def _surface(self, piece: Piece, opening: bool) -> bytes:

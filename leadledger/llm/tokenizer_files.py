@@ -21,7 +21,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 SEGMENTS_PER_CALL = 250
 
 # Every kind of character on both sides of every kind of gap, to find out where a tokenizer splits.
-_KINDS = ("word", "Éa", "7", ".", "'s", "語", "\u0301")
+_KINDS = ("word", "Éa", "aé", "7", ".", "'s", "語", "\u0301")
 _GAPS = (" ", "   ", "\n", "\n\n", " \n", "\n ", "\r\n", " \t", ".", ",", ", ", "...", ".\n")
 _PROBE = "".join(map("".join, product(_KINDS, _GAPS, _KINDS)))
 

@@ -23,6 +23,7 @@ ODD_TEXTS = [
     "It's 12,345.6 o'clock; they'LL see: <|endoftext|> <|startoftext|>x <s> <unk> <0x41>",
     "no  break　  wide\u0085 next  line \x1c\x1f  \x00 nul",
     "ΟΔΟΣ İstanbul é ́a ﬁn 日本語のテキスト 😀👩‍👩‍👧 \U000e0100 ▁  ▁▁ block",
+    " ".join(f"x{letter}. {letter},y{letter}..." for letter in map(chr, range(0xA1, 0x260))),
     "a" * 5_000,
     " " * 700 + "x",
     "many words, " * 20_000,
