@@ -23,6 +23,7 @@ from leadledger.functions.partner_keys import network_of
 from leadledger.functions.predicates import is_offer_click
 from leadledger.functions.times import in_period, midnight
 from leadledger.journeys.lifecycle import follow_customers, is_purchase
+from leadledger.models.slots import UsedSlots
 from leadledger.operators.timeline import Timeline
 from leadledger.plans.attribution import valid_sales
 from leadledger.rules import DEFAULT_RULES, Rules
@@ -122,6 +123,7 @@ def train_share(examples: DataFrame, unit: Callable[[float], float] = lambda mea
     slots = 1 << (features * SLOTS_PER_TRAIT).bit_length()
     stages = [
         FeatureHasher(inputCols=[*_ACTIVITY, *_TRAITS], outputCol="features", numFeatures=slots),
+        UsedSlots(),
         LogisticRegression(regParam=PRIOR_CUSTOMERS / size, standardization=False, weightCol="weight"),
         _constants(unit=unit(mean)),
     ]

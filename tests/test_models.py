@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from leadledger.models import budget, forecast, fraud, new_leads, queries, segments
@@ -80,6 +81,29 @@ def test_the_rarest_of_hundreds_of_partners_moves_its_leads_scores(spark):
     assert chances.pop("7_rare") > 0.33 > 0.26 > max(chances.values())
 
 
+def leads_of_partners(spark, partners, label):
+    dice = random.Random(6)
+    leads = [(*(dice.random() for _ in range(4)), *ORIGIN, partner, label(dice)) for partner in partners * 5]
+    return spark.createDataFrame(leads, EXAMPLES).coalesce(1)
+
+
+def test_the_fit_carries_only_used_slots_and_predicts_as_with_all(spark, tmp_path, monkeypatch):
+    partners = [None, *(f"7_{number}" for number in range(600))]
+    known, with_unseen = (
+        leads_of_partners(spark, some, lambda dice: float(dice.random() < 0.3)) for some in (partners[:301], partners)
+    )
+    new_leads.train_share(known).save(str(tmp_path / "model"))
+    narrow = PipelineModel.load(str(tmp_path / "model"))
+    assert narrow.stages[-2].numFeatures <= 4 + len(ORIGIN) + 300
+
+    monkeypatch.setattr(new_leads, "UsedSlots", lambda: SQLTransformer(statement="SELECT * FROM __THIS__"))
+    chances, with_all_slots = (
+        [row.prediction for row in new_leads.predict(model, with_unseen).collect()]
+        for model in (narrow, new_leads.train_share(known))
+    )
+    assert chances == pytest.approx(with_all_slots, abs=2e-6)
+
+
 def test_a_study_cannot_train_on_outcomes_that_are_not_known_yet():
     with pytest.raises(ValueError, match="must be known"):
         new_leads.Study(timedelta(days=30), date(2025, 8, 15), date(2025, 9, 1), date(2025, 10, 1))
