@@ -104,6 +104,14 @@ def test_the_fit_carries_only_used_slots_and_predicts_as_with_all(spark, tmp_pat
     assert chances == pytest.approx(with_all_slots, abs=2e-6)
 
 
+def test_the_value_model_carries_at_most_one_coefficient_per_feature(spark):
+    examples = leads_of_partners(spark, [f"7_{number}" for number in range(300)], lambda dice: dice.uniform(0, 20))
+    model = new_leads.train_amount(examples)
+    assert model.stages[-2].numFeatures <= 4 + len(ORIGIN) + 300
+    predicted, actual = new_leads.predict(model, examples).agg(F.avg("prediction"), F.avg("label")).first()
+    assert predicted == pytest.approx(actual, rel=0.01)
+
+
 def test_a_study_cannot_train_on_outcomes_that_are_not_known_yet():
     with pytest.raises(ValueError, match="must be known"):
         new_leads.Study(timedelta(days=30), date(2025, 8, 15), date(2025, 9, 1), date(2025, 10, 1))
