@@ -6,7 +6,8 @@ which it has touches and events. Touches and events lie in the order of their da
 - the stored events from its earliest touch of their customer on, or all of the customer's if the owner changes;
 - for an event older than its customer's latest touch, the touches of that day and of the last day with any before it.
 
-Rows that arrive on time read no earlier day, however long their customer's history is.
+Rows that arrive on time read no earlier day, however long their customer's history is. Most customers of a delivery
+have no event at stake; their touches and state are only stored.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from leadledger.concurrency import in_parallel
 from leadledger.functions.times import day_of
 from leadledger.operators.asof import asof_join
 from leadledger.operators.joins import stack
-from leadledger.operators.selection import by_day_then_key
+from leadledger.operators.selection import by_day_then_key, possibly_among
 from leadledger.operators.skew import BusyKeys, find_busy_keys, salted_join
 from leadledger.plans.attribution import ADDITIVE_COLUMNS, last_touch, owner
 from leadledger.sources.batches import BatchLog, UpsertTable
@@ -66,7 +68,7 @@ def _deciding_touch_days() -> Column:
     return F.when(has_late_event, F.array_intersect(stored, F.concat("new.event_days", days_before)))
 
 
-def _on(customers: DataFrame, days: Column) -> DataFrame:
+def _on(customers: DataFrame, days: str) -> DataFrame:
     return customers.select("crm_id", F.explode(days).alias("created_at"))
 
 
@@ -79,6 +81,7 @@ class CreditLedger:
     """The tables under `folder` from which a delivery's effect on credit is worked out."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
         by_day = by_day_then_key("created_at", "crm_id")
         events = schema_of(**_EVENT_KEYS, events=LONG, revenue=MONEY_SUM, last_touch=_TOUCH)
         self._customers = UpsertTable(spark, folder, "customers", schema_of(crm_id=TEXT, **_STATE), ["crm_id"])
@@ -95,26 +98,49 @@ class CreditLedger:
         """
         touches = touches.where(F.col("crm_id").isNotNull()).select("crm_id", *_TOUCH.names, "affid", "country")
         events = events.dropna(subset=["crm_id", "created_at"])
-        known = self._customers.read(number - 1, like=stack([touches, events]))
-        known = known.select("crm_id", F.struct(*_STATE).alias("old"))
-        customers = _delivered_states(touches, events).join(known, "crm_id", "left").withColumns(_merged_state())
+        timed = self._touches.append(number, touches.dropna(subset=["created_at"]))
+        customers = self._updated_customers(number, touches, events, size=stack([timed, events]).count())
         customers = store_table(customers, scratch, "customers")
-
-        before = self._events.read(number - 1, like=_on(customers, _unsettled_event_days()))
+        steps = {
+            "customers": lambda: self._customers.upsert(number, customers),
+            "events": lambda: self._settle(number, timed, events, customers.where("has_events_at_stake"), scratch),
+        }
+        return in_parallel(self._spark, steps, lambda name: steps[name]())["events"]
+
+    def _updated_customers(self, number: int, touches: DataFrame, events: DataFrame, size: int) -> DataFrame:
+        """The new state of the customers in a delivery of `size` rows, and what it takes to settle their events."""
+        # Searching takes several passes over the delivery, which is more work than reading a smaller table whole.
+        like = stack([touches, events]) if self._customers.stored_rows(number - 1) > size else None
+        known = self._customers.read(number - 1, like).select("crm_id", F.struct(*_STATE).alias("old"))
+        customers = _delivered_states(touches, events).join(known, "crm_id", "left").withColumns(_merged_state())
+        return customers.withColumn("unsettled_days", _unsettled_event_days()).select(
+            "crm_id",
+            *_STATE,
+            F.col("old.owner").alias("old_owner"),
+            F.col("old.last_touch").alias("old_touch"),
+            "unsettled_days",
+            _deciding_touch_days().alias("deciding_days"),
+            ((F.size("new.event_days") > 0) | (F.size("unsettled_days") > 0)).alias("has_events_at_stake"),
+        )
+
+    def _settle(
+        self, number: int, touches: DataFrame, events: DataFrame, customers: DataFrame, scratch: str
+    ) -> DataFrame:
+        """Find and store the last touch of the customers' new and unsettled events, and return them as in `apply`."""
+        before = self._events.read(number - 1, like=_on(customers, "unsettled_days"))
         before = store_table(before, scratch, "events_before")
         candidates = [
-            self._touches.append(number, touches.dropna(subset=["created_at"])),
-            self._touches.read(number - 1, like=_on(customers, _deciding_touch_days())),
-            customers.select("crm_id", "old.last_touch.*"),
+            possibly_among(touches, customers, "crm_id"),
+            self._touches.read(number - 1, like=_on(customers, "deciding_days")),
+            customers.select("crm_id", "old_touch.*").dropna(subset=["created_at"]),
         ]
         sums = (F.sum(name).alias(name) for name in ADDITIVE_COLUMNS)
         merged = stack([before, events]).groupBy(*_EVENT_KEYS).agg(*sums, F.max("last_touch").alias("last_touch"))
         busy = find_busy_keys(stack([touches, events, before]), "crm_id")
         matched = asof_join(merged, stack(candidates), "crm_id", "created_at", busy, found=last_touch())
 
-        self._customers.upsert(number, customers)
         after = matched.withColumn("last_touch", F.greatest("last_touch", "found")).to(self._events.schema)
         after = store_table(after, scratch, "events_after")
         self._events.upsert(number, after)
         undone = before.withColumns({name: -F.col(name) for name in ADDITIVE_COLUMNS})
-        return stack([_with_owner(after, customers, "owner", busy), _with_owner(undone, customers, "old.owner", busy)])
+        return stack([_with_owner(after, customers, "owner", busy), _with_owner(undone, customers, "old_owner", busy)])

@@ -15,11 +15,17 @@ from leadledger.functions.predicates import any_of
 from leadledger.functions.times import day_of
 from leadledger.operators.skew import lookup_join
 
+Ranges = list[tuple[int, int]]
+
 POSITION = "position"
 # Fewer ranges read more, but the rows are the same: the ranges always cover all wanted positions.
 RANGES = 64
+# Every row that is read is tested against the ranges, so more than a few pay only if they are this many times narrower.
+FEW_RANGES = 8
+_WORTHWHILE_NARROWING = 4
 _CELL_BITS = 14
 _KEY_BITS_PER_DAY = 40
+_BITMAP_WORDS = 1 << 18
 
 
 def by_day_then_key(time: str, *keys: str) -> Column:
@@ -28,20 +34,43 @@ def by_day_then_key(time: str, *keys: str) -> Column:
     return F.shiftleft(F.unix_date(day_of(time)).cast("long"), _KEY_BITS_PER_DAY) + key_bits
 
 
-def covering_ranges(wanted: DataFrame) -> list[tuple[int, int]]:
+def _merged(ranges: Ranges, count: int) -> Ranges:
+    """Join ascending ranges across their narrowest gaps until at most `count` are left."""
+    widest_first = sorted(range(1, len(ranges)), key=lambda after: ranges[after - 1][1] - ranges[after][0])
+    cuts = [0, *sorted(widest_first[: count - 1]), len(ranges)]
+    return [(ranges[first][0], ranges[end - 1][1]) for first, end in pairwise(cuts) if first < end]
+
+
+def _width(ranges: Ranges) -> int:
+    return sum(last - first + 1 for first, last in ranges)
+
+
+def covering_ranges(wanted: DataFrame) -> Ranges:
     """At most `RANGES` ranges, ends included, that hold all positions and leave out the widest gaps between them."""
     bounds = F.min(POSITION), F.max(POSITION)
     lowest, highest = wanted.agg(*bounds).first()
     if lowest is None:
         return []
     cell = F.shiftright(POSITION, max(0, (highest - lowest).bit_length() - _CELL_BITS))
-    cells = sorted(row[1:] for row in wanted.groupBy(cell).agg(*bounds).collect())
-    widest_first = sorted(range(1, len(cells)), key=lambda after: cells[after - 1][1] - cells[after][0])
-    cuts = [0, *sorted(widest_first[: RANGES - 1]), len(cells)]
-    return [(cells[first][0], cells[end - 1][1]) for first, end in pairwise(cuts)]
+    return _merged(sorted(row[1:] for row in wanted.groupBy(cell).agg(*bounds).collect()), RANGES)
 
 
 def at_positions(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     """The stored rows whose position occurs in `wanted`, which is read several times."""
-    within = stored.where(any_of([F.col(POSITION).between(*bounds) for bounds in covering_ranges(wanted)]))
+    many = covering_ranges(wanted)
+    few = _merged(many, FEW_RANGES)
+    ranges = many if _width(many) * _WORTHWHILE_NARROWING < _width(few) else few
+    within = stored.where(any_of([F.col(POSITION).between(*bounds) for bounds in ranges]))
     return lookup_join(within, wanted.distinct(), POSITION, "left_semi", spread_by=stored.columns)
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose key occurs in `wanted`, and some others, found without shuffling the rows.
+
+    The wanted keys are hashed into a bitmap of a fixed size, which is broadcast. The fuller it is, the more rows pass.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")

@@ -63,6 +63,10 @@ class BatchLog:
         """
         return self._read(list(self._needed(through)), like).drop("batch")
 
+    def stored_rows(self, through: int | None = None) -> int:
+        """How many rows reading the whole table goes through, superseded versions included."""
+        return self._read(list(self._needed(through))).count()
+
     def _generations(self) -> dict[int, int]:
         names = (name.partition(".") for name in list_folder(self.spark, f"{self.path}/_complete"))
         return {int(number): int(generation) for number, _, generation in names if number.isdigit()}
@@ -82,7 +86,10 @@ class BatchLog:
         return number not in complete
 
     def _commit(self, number: int, rows: DataFrame, generation: int = 0) -> None:
-        typed = rows.select(*self.schema.names).to(self.schema)
+        typed = rows.select(*self.schema.names)
+        if typed.schema.simpleString() != self.schema.simpleString():
+            # This rebuilds every array element by element, even one that has the right type.
+            typed = typed.to(self.schema)
         if self._position is not None:
             typed = typed.withColumn(POSITION, self._position).sortWithinPartitions(POSITION)
         writer = typed.write.mode("overwrite").option("parquet.page.row.count.limit", PAGE_ROWS)

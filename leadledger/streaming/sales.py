@@ -62,8 +62,10 @@ class RetentionRevenue(StreamJob):
         if number in self.totals.numbers():
             return
         with scratch_folder(self.spark, "batch") as scratch:
-            batch, is_sale = store_table(batch, scratch, "batch"), F.col("events").isNotNull()
-            concerned = self.credit.apply(number, batch.where(~is_sale), batch.where(is_sale), scratch)
+            # The ledger stores the touches itself, so only the sales are set aside for its repeated reads.
+            is_sale = F.col("events").isNotNull()
+            sales = store_table(batch.where(is_sale), scratch, "sales")
+            concerned = self.credit.apply(number, batch.where(~is_sale), sales, scratch)
             measures = {"events": "retention_sales", "revenue": "retention_revenue"}
             self.totals.add(number, credited(concerned, self.rules).withColumnsRenamed(measures))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from leadledger.audits.queries import mart_restatement
 from leadledger.functions.metrics import BASE_MEASURES
+from leadledger.incremental import credit
 from leadledger.incremental.conversions import CurrentConversions
 from leadledger.incremental.mart import IncrementalMart
 from leadledger.incremental.payouts import PayoutHistory
@@ -155,6 +156,25 @@ def test_a_small_delivery_for_a_busy_customer_reads_little_of_a_large_store(spar
     assert 0 < rows_scanned["touch_history"] < 1_000 and 0 < rows_scanned["customer_events"] < 2_500
 
 
+def test_a_large_delivery_matches_only_the_touches_of_customers_with_events(spark, tmp_path, rows_scanned, monkeypatch):
+    matched, asof_join = [], credit.asof_join
+
+    def measured(events, history, *arguments, **lookups):
+        matched.append(history.count())
+        return asof_join(events, history, *arguments, **lookups)
+
+    monkeypatch.setattr(credit, "asof_join", measured)
+    mart = IncrementalMart(spark, str(tmp_path), frame(spark, "email_rates", []), frame(spark, "sms_rates", []))
+    first = [touch(f"c{number}", "2025-01-01", affid="7_1", seq=number) for number in range(1000)]
+    sales = [sale("c1", "2025-01-15", 10), sale("c2", "2025-03-01", 5)]
+    mart.apply(1, {"touches": frame(spark, "touches", first), "conversions": frame(spark, "conversions", sales)})
+    second = [touch(f"c{number}", "2025-02-01", "google", seq=1000 + number) for number in range(2000)]
+    mart.apply(2, {"touches": frame(spark, "touches", second)})
+
+    assert [rows_of(mart.measures(through), "retention_revenue") for through in (1, 2)] == [[(15,)], [(10,)]]
+    assert matched == [2, 2] and "customers" not in rows_scanned
+
+
 def test_a_small_delivery_of_versions_reads_only_the_ranges_of_its_ids(spark, tmp_path, rows_scanned):
     conversions, charges = CurrentConversions(spark, str(tmp_path)), PayoutHistory(spark, str(tmp_path))
     for number, ids in enumerate([range(30_000), [7, 29_999, 30_000]], start=1):

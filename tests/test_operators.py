@@ -15,7 +15,7 @@ from leadledger.operators.levels import aggregate_levels
 from leadledger.operators.periods import effective_lookup, range_join
 from leadledger.operators.ranks import with_rank
 from leadledger.operators.runs import unchanged_periods
-from leadledger.operators.selection import POSITION, RANGES, at_positions, covering_ranges
+from leadledger.operators.selection import FEW_RANGES, POSITION, RANGES, at_positions, covering_ranges, possibly_among
 from leadledger.operators.skew import BUSY_ROWS_SETTING, BusyKeys, find_busy_keys, salted_join, with_key_totals
 from leadledger.operators.timeline import Span, Timeline, running_max, running_min, running_sum
 from tests.support import assert_same_rows, rows_of, settings
@@ -192,6 +192,20 @@ def test_ranges_cover_all_wanted_positions_and_leave_out_the_widest_gaps(spark,
     assert rows_of(at_positions(stored, positions)) == sorted((at,) for at in wanted * 2 if 0 <= at < 1000)
 
 
+def test_positions_all_over_a_table_are_read_through_few_ranges(spark):
+    found = at_positions(spark.range(3000).toDF(POSITION), spark.range(0, 3000, 3).toDF(POSITION))
+    assert rows_of(found) == [(position,) for position in range(0, 3000, 3)]
+    assert found._jdf.queryExecution().analyzed().toString().count(">=") == FEW_RANGES
+
+
+def test_the_bitmap_passes_every_wanted_key_and_few_others(spark):
+    rows = spark.range(100_000).select("id", F.col("id").cast("string").alias("key"))
+    wanted = rows.where("id % 10 = 0")
+    passed = possibly_among(rows, wanted.union(wanted), "key")
+    assert passed.where("id % 10 = 0").count() == 10_000 and passed.count() < 10_200
+    assert possibly_among(rows, wanted.limit(0), "key").isEmpty()
+
+
 def test_ranks_across_ranges_with_ties(spark):
     scores = [(number, float(number % 37 if number % 3 else 5)) for number in range(300)]
     with settings(spark, {"spark.sql.adaptive.enabled": "false", BUSY_ROWS_SETTING: "50"}):
